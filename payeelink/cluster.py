@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
@@ -23,6 +23,11 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Names are short but costly to work on, so even small partitions are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
+    # A streaming batch runs more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -115,6 +120,14 @@ def _width(value: Column, kind: T.DataType) -> Column:
     return F.coalesce(variable, F.lit(0)) + 16
 
 
+def in_background(spark: SparkSession, step: Callable[[], Any]) -> Future:
+    """Start a step's Spark actions now, and let the caller go on until it needs the result."""
+    pool = ThreadPoolExecutor(1)
+    started = pool.submit(inheritable_thread_target(spark)(step))
+    pool.shutdown(wait=False)
+    return started
+
+
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Any]], workers: int = 8) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(workers) as pool:

@@ -11,14 +11,20 @@ _TIE_MARGIN = 1e-9
 
 
 def trigrams(text: Column | str) -> Column:
-    """The sorted set of three-character substrings of the normalized text, padded with spaces.
+    """The set of three-character substrings of the normalized text, padded with spaces.
 
-    Normalized text is ASCII, so a substring's three bytes make one int. Null gives the empty set.
+    A substring is given by its hash, which differs for any two that normalized text can hold. Null
+    gives the empty set.
     """
-    whole = padded(F.coalesce(normalize(text), F.lit("")))
-    pieces = F.regexp_extract_all(whole, F.lit("(?s)(?=(...))"), 1)
-    codes = F.transform(pieces, lambda piece: F.conv(F.hex(piece), 16, 10).cast("int"))
-    return F.sort_array(F.array_distinct(codes))
+
+    def codes(ascii_bytes: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(ascii_bytes) - 2)
+        return F.transform(starts, lambda start: F.hash(F.substring(ascii_bytes, start, 3)))
+
+    # As the only element of an array, the text is normalized once and not for every substring.
+    whole = F.array(padded(normalize(text)).cast("binary"))
+    non_empty = F.filter(whole, lambda ascii_bytes: F.length(ascii_bytes) > 2)
+    return F.array_distinct(F.flatten(F.transform(non_empty, codes)))
 
 
 def shared_count(left: Column | str, right: Column | str) -> Column:

@@ -1,9 +1,12 @@
-"""A cleaned name's candidates: two searches, boosts for containment, and the merge of both."""
+"""A cleaned name's candidates: two searches, boosts for containment, and the merge of both.
+
+A name has a few dozen hits at most, so they stay in an array in its row and are never shuffled.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payeelink.columns import CLEAN, ENTITY_NAME, HITS, KEYWORD
+from payeelink.columns import CLEAN, ENTITY_ID, ENTITY_NAME, HITS, KEYWORD
 from payeelink.config import Config, Scoring
 from payeelink.functions.names import keyword, name_verdict
 from payeelink.functions.similarity import to_score
@@ -13,83 +16,83 @@ from payeelink.search.master import Search
 
 
 def search_twice(names: DataFrame, search: Search, scoring: Scoring) -> DataFrame:
-    """One row per cleaned name and ``search_kind``, with the search's ``weight`` and ``hits``.
+    """Each cleaned name with its keyword and the ``hits`` of both searches, the full name's first.
 
-    The keyword is searched unless it is the whole name. A text that several names share, as a
-    brand is, is searched only once.
+    A hit also has its ``search_kind``, ``rank`` and ``weight``. The keyword is searched unless it
+    is the whole name, and only once for all the names that share it.
     """
 
-    def planned(kind: str, text: str, weight: float) -> Column:
-        return F.struct(
-            F.lit(kind).alias("search_kind"),
-            F.col(text).alias("search_text"),
-            F.lit(float(weight)).alias("weight"),
-        )
+    def labelled(hits: str, kind: str, weight: float) -> Column:
+        def label(hit: Column, place: Column) -> Column:
+            return F.struct(
+                F.lit(kind).alias("search_kind"),
+                (place + 1).alias("rank"),
+                *(hit[field].alias(field) for field in (ENTITY_ID, ENTITY_NAME, "similarity")),
+                F.lit(float(weight)).alias("weight"),
+            )
 
-    adds_something = (F.col(KEYWORD) != "") & (F.col(KEYWORD) != F.col(CLEAN))
-    both = F.array(
-        planned("full", CLEAN, 1.0),
-        F.when(adds_something, planned("keyword", KEYWORD, scoring.keyword_weight)),
-    )
-    searches = names.withColumn(KEYWORD, keyword(CLEAN)).select(
-        CLEAN, F.inline(F.array_compact(both))
-    )
-    found = search(searches.select("search_text").distinct(), "search_text")
-    return Lookup.of(found, "search_text").attach(searches).drop("search_text")
+        return F.transform(F.coalesce(hits, F.array()), label)
 
+    brand = keyword(CLEAN)
+    second_text = F.when((brand != "") & (brand != F.col(CLEAN)), brand).alias("second_text")
+    second = search(names.select(second_text).dropna().distinct(), "second_text")
+    by_keyword = Lookup.of(second.withColumnRenamed(HITS, "second_hits"), "second_text")
+    both = by_keyword.attach(search(names, CLEAN).select("*", second_text), costly=True)
+    hits = labelled(HITS, "full", 1.0), labelled("second_hits", "keyword", scoring.keyword_weight)
+    return both.select(CLEAN, brand.alias(KEYWORD), F.concat(*hits).alias(HITS))
 
-def boost_hits(searches: DataFrame, config: Config) -> DataFrame:
-    """One row per hit, with ``candidate_name``, ``boost`` and ``score``.
 
-    ``candidate_name`` is null if the master name is unfit, and in the single row that stands for a
-    search without hits.
-    """
-    scoring = config.scoring
-    sought = searches.withColumns({"whole": F.upper(CLEAN), "brand": F.upper(keyword(CLEAN))})
-    flat = sought.select(*sought.drop(HITS).columns, F.posexplode_outer(HITS).alias("place", "hit"))
-    hits = flat.select("*", "hit.*", strip_white_space(f"hit.{ENTITY_NAME}").alias("stripped"))
-    hits = hits.withColumn("found", F.upper("stripped"))
-
-    boost = (
-        F.when((F.col("brand") != "") & F.contains("found", "brand"), scoring.keyword_in_candidate)
-        .when(F.contains("found", "whole"), scoring.name_in_candidate)
-        .when(F.contains("brand", "found"), scoring.candidate_in_keyword)
-        .otherwise(1.0)
-    )
-    verdict = name_verdict("stripped", config.cleaning.min_name_length, scoring.max_digit_share)
-    boosted = hits.withColumn("boost", boost).withColumns(
-        {
-            "rank": F.col("place") + 1,
-            "candidate_name": F.when(verdict == "valid", F.col("stripped")),
-            "score": to_score(F.col("similarity") * F.col("boost") * F.col("weight")),
-        }
-    )
-    return boosted.drop("whole", "brand", "place", "hit", "stripped", "found")
+def boost_hits(searched: DataFrame, config: Config) -> DataFrame:
+    """Keep the valid ``hits`` of each name, with ``candidate_name``, ``boost`` and ``score``."""
+    scoring, whole, brand = config.scoring, F.upper(CLEAN), F.upper(KEYWORD)
+    limits = config.cleaning.min_name_length, scoring.max_digit_share
 
+    def with_name(hit: Column) -> Column:
+        return hit.withField("candidate_name", strip_white_space(hit[ENTITY_NAME]))
 
-def best_candidates(searches: DataFrame, config: Config) -> DataFrame:
-    """One row per cleaned name with its best ``candidates``, and the first one's name and score.
+    def is_valid(hit: Column) -> Column:
+        return name_verdict(hit["candidate_name"], *limits) == "valid"
+
+    def with_boost(hit: Column) -> Column:
+        found = F.upper(hit["candidate_name"])
+        boost = (
+            F.when((brand != "") & found.contains(brand), scoring.keyword_in_candidate)
+            .when(found.contains(whole), scoring.name_in_candidate)
+            .when(brand.contains(found), scoring.candidate_in_keyword)
+        )
+        return hit.withField("boost", boost.otherwise(1.0))
+
+    def with_score(hit: Column) -> Column:
+        kept = "search_kind", "rank", ENTITY_ID, "candidate_name", "boost"
+        score = to_score(hit["similarity"] * hit["boost"] * hit["weight"])
+        return F.struct(*(hit[field].alias(field) for field in kept), score.alias("score"))
+
+    valid = F.filter(F.transform(HITS, with_name), is_valid)
+    return searched.withColumn(HITS, F.transform(F.transform(valid, with_boost), with_score))
+
+
+def best_candidates(searched: DataFrame, config: Config) -> DataFrame:
+    """Each cleaned name with its best ``candidates``, and the first one's name and score.
 
     Entities with equal names are one candidate with their highest score. Among equal scores, the
-    candidate that turned up first wins; the full name's hits come before the keyword's.
+    candidate that turned up first wins.
     """
-    position = F.col("rank") + F.when(
-        F.col("search_kind") == "keyword", config.scoring.hits_per_search
-    ).otherwise(0)
-    # Both groupings below are served by this one shuffle, made while hits are still packed.
-    merged = (
-        boost_hits(searches.repartition(CLEAN), config)
-        .groupBy(CLEAN, "candidate_name")
-        .agg(F.max("score").alias("score"), F.min(position).alias("position"))
-    )
-    candidate = F.struct(F.col("candidate_name").alias("name"), "score").alias("candidate")
-    sortable = F.struct(-F.col("score"), "position", candidate)
-    ranking = F.sort_array(F.collect_list(F.when(F.col("candidate_name").isNotNull(), sortable)))
-    kept = F.slice(ranking["candidate"], 1, config.scoring.candidates)
+
+    def sortable(hit: Column) -> Column:
+        name = hit["candidate_name"]
+        candidate = F.struct(name.alias("name"), hit["score"].alias("score")).alias("candidate")
+        return F.struct(-hit["score"], F.array_position("found", name), candidate)
+
+    def best_of(name: Column) -> Column:
+        return F.element_at("ranked", F.array_position("ranked.name", name).cast("int"))
+
+    leading = F.slice(F.array_distinct("ranked.name"), 1, config.scoring.candidates)
     first = F.get("candidates", 0)
     return (
-        merged.groupBy(CLEAN)
-        .agg(kept.alias("candidates"))
+        boost_hits(searched, config)
+        .withColumn("found", F.col(HITS)["candidate_name"])
+        .withColumn("ranked", F.sort_array(F.transform(HITS, sortable))["candidate"])
+        .select(CLEAN, F.transform(leading, best_of).alias("candidates"))
         .withColumn("raw_vector_score", F.coalesce(first["score"], F.lit(0.0)))
         .withColumn("top_candidate_name", F.coalesce(first["name"], F.lit("")))
     )

@@ -61,13 +61,17 @@ def decide_by_reply(candidates: DataFrame, replies: DataFrame, config: Config) -
     return candidates.join(replies, CLEAN, "left").withColumns(outcome).select(CLEAN, *outcome)
 
 
-def decide_by_ownership(searched: DataFrame, master: DataFrame, rollup: Rollup) -> DataFrame:
+def possible_owners(master: DataFrame) -> Lookup:
+    """The master in the form in which a hit's parent is looked up."""
+    entity = F.struct(ENTITY_ID, ENTITY_NAME).alias("_owner")
+    return Lookup.of(master.select(F.col(ENTITY_ID).alias("_owner_id"), entity), "_owner_id")
+
+
+def decide_by_ownership(searched: DataFrame, owners: Lookup, rollup: Rollup) -> DataFrame:
     """Searched names with a level and an entity: the hit itself if sure, its parent if near.
 
     The hits must carry the parent's id. A hit whose parent isn't in the master stands for itself.
     """
-    entity = F.struct(ENTITY_ID, ENTITY_NAME).alias("_owner")
-    owners = Lookup.of(master.select(F.col(ENTITY_ID).alias("_owner_id"), entity), "_owner_id")
     hit = F.struct(*(best_hit()[name].alias(name) for name in (ENTITY_ID, ENTITY_NAME)))
     level = F.col(LEVEL)
     chosen = F.when(level == CHILD, hit).when(level == PARENT, F.coalesce("_owner", hit))

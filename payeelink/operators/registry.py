@@ -71,9 +71,9 @@ class Resolution:
     def of(
         cls, spellings: Spellings, decisions: DataFrame, unsearched: Mapping[str, str]
     ) -> Resolution:
-        """Spread decisions over their spellings; ``unsearched`` is what rows without one get."""
+        """Spread decisions over ungrouped spellings; rows without one get ``unsearched``."""
         by_name = Lookup.of(decisions, spellings.key)
-        outcomes = by_name.attach(spellings.frame.select(RAW, spellings.key).distinct(), "inner")
+        outcomes = by_name.attach(spellings.frame.select(RAW, spellings.key), "inner")
         return cls(Lookup.of(outcomes.drop(spellings.key), RAW), unsearched, by_name.size.rows)
 
     def apply(self, rows: DataFrame) -> DataFrame:

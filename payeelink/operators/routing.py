@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payeelink.columns import FEATURES
+from payeelink.functions.similarity import trigrams
 from payeelink.search.texts import TrigramIndex, with_trigrams
 
 
@@ -15,4 +16,4 @@ def searchable_descriptions(descriptions: DataFrame) -> DataFrame:
 def closest_tables(wordings: DataFrame, searchable: DataFrame, k: int) -> DataFrame:
     """Rows with a distinct ``question``, with its ``hits`` among the searchable descriptions."""
     index = TrigramIndex(searchable.select("table_name", "business_rules", FEATURES), k)
-    return index.search(with_trigrams(wordings, "question"), "question")
+    return index.search(wordings, "question", trigrams("question"))

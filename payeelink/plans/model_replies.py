@@ -36,7 +36,7 @@ _REQUEST = ("prompt", "max_tokens", "temperature")
 def render_review_prompts(spark: SparkSession, data: str, config: Config = DEFAULT) -> DataFrame:
     """The prompt for each name in the uncertain band. Sure and hopeless names cost no call."""
     run = Run(spark, data, config)
-    banded = run.normalized.names().transform(run.banding(config.bands.candidates))
+    banded = run.banding(config.bands.candidates)(run.normalized.names())
     requests = with_requests(uncertain(banded), NORMALIZED, "banded", config.banded_model)
     return requests.select(NORMALIZED, CONFIDENCE, *_REQUEST)
 

@@ -22,7 +22,7 @@ from payeelink.config import DEFAULT, Config, Source
 from payeelink.functions.names import cleaned_key, denoise, keyword, normalized_key
 from payeelink.functions.text import normalize, normalized_words
 from payeelink.functions.values import total
-from payeelink.operators.registry import count_spellings
+from payeelink.operators.registry import Spellings, count_spellings
 from payeelink.plans.run import Run
 from payeelink.sources.inputs import Inputs
 
@@ -74,12 +74,13 @@ def name_registry_basic(spark: SparkSession, data: str, config: Config = DEFAULT
         return total(F.when(F.col(SOURCE) == source.table, F.col(ROW_COUNT)))
 
     counts = rows_in(sent).alias("origination_rows"), rows_in(received).alias("receipt_rows")
-    return Run(spark, data, config).normalized.counted_names(*counts).drop(ROW_COUNT)
+    by_source = count_spellings(Inputs(spark, data, config).raw_names(), SOURCE)
+    return Spellings.normalized(by_source).counted_names(*counts).drop(ROW_COUNT)
 
 
 def name_registry_denoised(spark: SparkSession, data: str, config: Config = DEFAULT) -> DataFrame:
     """Each cleaned name that is worth a search once, with its keyword, rows and spellings."""
-    names = Run(spark, data, config).cleaned.counted_names(F.count_distinct(RAW).alias("spellings"))
+    names = Run(spark, data, config).cleaned.counted_names(F.count("*").alias("spellings"))
     return names.select(CLEAN, keyword(CLEAN).alias(KEYWORD), ROW_COUNT, "spellings")
 
 

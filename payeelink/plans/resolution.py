@@ -112,7 +112,7 @@ def resolve_banded(
 ) -> DataFrame:
     """Accept high scores, reject low ones, and use the model's reply only in between."""
     run, outputs = Run(spark, data, config, judge, open_search), open_output(spark, output)
-    decided = run.normalized.names().transform(run.banded_deciding())
+    decided = run.banded_deciding()(run.normalized.names())
     if config.bands.strict:
         decided = checkpoint(decided)
         unreadable = F.col(REPLY).isNotNull() & F.col(ENTITY_NAME).isNull()
@@ -149,7 +149,7 @@ def resolve_parent_rollup(
 ) -> DataFrame:
     """Resolve without a model: sure matches keep their entity, near ones go to its parent."""
     run = Run(spark, data, config)
-    decided = with_audit_text(run.rolled_up(run.normalized.names()), config.rollup)
+    decided = with_audit_text(run.rolling_up()(run.normalized.names()), config.rollup)
     decisions = decided.select(NORMALIZED, ENTITY_ID, ENTITY_NAME, LEVEL, EXPLANATION)
     unsearched = {LEVEL: UNMATCHED, EXPLANATION: UNMATCHED_AUDIT_TEXT}
     resolution = Resolution.of(run.normalized, decisions, unsearched)

@@ -7,16 +7,22 @@ from functools import cached_property, partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payeelink.cluster import checkpoint, in_parallel
+from payeelink.cluster import checkpoint, in_background, in_parallel
 from payeelink.columns import CLEAN, ENTITY_NAME, EXPLANATION, LEVEL, NORMALIZED, PARENT_ID, SOURCE
 from payeelink.config import Config, Source
 from payeelink.functions.decisions import UNMATCHED
 from payeelink.operators.candidates import best_candidates, search_twice
-from payeelink.operators.decisions import decide_by_band, decide_by_ownership, uncertain, with_bands
+from payeelink.operators.decisions import (
+    decide_by_band,
+    decide_by_ownership,
+    possible_owners,
+    uncertain,
+    with_bands,
+)
 from payeelink.operators.model_calls import Judge
 from payeelink.operators.registry import Resolution, Spellings, count_spellings
 from payeelink.operators.replies import adjudicate, newest_replies
-from payeelink.search.master import SearchOpener, configured_search
+from payeelink.search.master import Search, SearchOpener, configured_search
 from payeelink.sources.inputs import Inputs
 from payeelink.sources.tables import Tables
 
@@ -48,22 +54,27 @@ class Run:
         self.config = config
         self.judge = judge
         self.inputs = Inputs(spark, data, config)
-        self._open_search = partial(open_search, self.inputs)
-        self._counts = count_spellings(self.inputs.raw_names(), SOURCE)
+        self.raw_names = self.inputs.raw_names()
+        self._open_search = open_search
 
     @cached_property
     def normalized(self) -> Spellings:
-        """The spellings of each source, keyed by their normalized name."""
-        return Spellings.normalized(self._counts)
+        """The spellings of all sources, keyed by their normalized name."""
+        return Spellings.normalized(count_spellings(self.raw_names))
 
     @cached_property
     def cleaned(self) -> Spellings:
-        """The spellings of each source, keyed by their cleaned name."""
-        return Spellings.cleaned(self._counts, self.config.cleaning)
+        """The spellings of all sources, keyed by their cleaned name."""
+        return Spellings.cleaned(count_spellings(self.raw_names), self.config.cleaning)
+
+    def searching(self, k: int, min_score: float | None = None) -> Search:
+        """A search of the master, whose index is prepared while the caller reads the sources."""
+        opened = in_background(self.spark, partial(self._open_search, self.inputs, k, min_score))
+        return lambda texts, column: opened.result()(texts, column)
 
     def banding(self, k: int, min_score: float | None = None) -> Step:
         """A step that searches distinct normalized names and adds candidates, score and band."""
-        search = self._open_search(k, min_score)
+        search = self.searching(k, min_score)
         return lambda names: with_bands(search(names, NORMALIZED), self.config.bands)
 
     def banded_deciding(self, weak_hits: bool = False) -> Step:
@@ -74,8 +85,8 @@ class Run:
         """
         bands, model, calls = self.config.bands, self.config.banded_model, self.config.calls
         if self.judge is None:
-            logged = newest_replies(self.inputs.reply_log("banded"), NORMALIZED)
             band = self.banding(1, None if weak_hits else bands.low)
+            logged = newest_replies(self.inputs.reply_log("banded"), NORMALIZED)
             return lambda names: decide_by_band(band(names), logged, bands)
 
         band = self.banding(bands.candidates)
@@ -87,15 +98,20 @@ class Run:
 
         return decide
 
-    def rolled_up(self, names: DataFrame) -> DataFrame:
-        """Distinct normalized names with their level and entity by score and ownership."""
+    def rolling_up(self) -> Step:
+        """A step that gives distinct normalized names a level and entity by score and ownership."""
         rollup = self.config.rollup
-        search = configured_search(self.inputs, 1, rollup.parent, also=[PARENT_ID])
-        return decide_by_ownership(search(names, NORMALIZED), self.inputs.master(), rollup)
+        search = in_background(
+            self.spark, lambda: configured_search(self.inputs, 1, rollup.parent, also=[PARENT_ID])
+        )
+        owners = in_background(self.spark, lambda: possible_owners(self.inputs.master()))
+        return lambda names: decide_by_ownership(
+            search.result()(names, NORMALIZED), owners.result(), rollup
+        )
 
     def searches(self) -> DataFrame:
         """The hits of both searches for each cleaned name."""
-        search = self._open_search(self.config.scoring.hits_per_search, None)
+        search = self.searching(self.config.scoring.hits_per_search)
         return search_twice(self.cleaned.names(), search, self.config.scoring)
 
     def candidates(self) -> DataFrame:

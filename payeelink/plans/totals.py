@@ -38,6 +38,7 @@ def _summed_figures() -> list[Column]:
 def entity_payment_totals(spark: SparkSession, data: str, config: Config = DEFAULT) -> DataFrame:
     """The number and sum of the payments that each entity sent and received, in any spelling."""
     run = Run(spark, data, config)
+    roll_up = run.rolling_up()
     figures = []
     for side, source in zip(_SIDES, config.sources, strict=True):
         own = F.col(SOURCE) == source.table
@@ -46,7 +47,7 @@ def entity_payment_totals(spark: SparkSession, data: str, config: Config = DEFAU
 
     payments = _payments(run.inputs.rows("loaded_at", "amount"), "amount")
     spellings = Spellings.normalized(payments.groupBy(RAW).agg(*figures))
-    entities = run.rolled_up(spellings.names()).select(NORMALIZED, ENTITY_ID, ENTITY_NAME)
+    entities = roll_up(spellings.names()).select(NORMALIZED, ENTITY_ID, ENTITY_NAME)
     return (
         spellings.decided(entities)
         .where(F.col(ENTITY_ID).isNotNull())
@@ -83,6 +84,7 @@ def churned_customers_still_paying(
     reads off the sum of the days after it.
     """
     run = Run(spark, data, config)
+    roll_up = run.rolling_up()
     sent = run.inputs.source_rows(config.sources[0], "loaded_at", "amount", "posted_at")
     customers = (
         run.inputs.table(CUSTOMERS)
@@ -92,7 +94,7 @@ def churned_customers_still_paying(
         .distinct()
     )
     spellings = Spellings.normalized(count_spellings(sent.select(RAW).union(customers.select(RAW))))
-    matched = run.rolled_up(spellings.names()).select(NORMALIZED, ENTITY_ID).dropna()
+    matched = roll_up(spellings.names()).select(NORMALIZED, ENTITY_ID).dropna()
     entities = Resolution.of(spellings, matched, unsearched={}).by_spelling
 
     figures = (

@@ -56,19 +56,26 @@ class Index(ABC):
         if min_score is not None:
             self.floor = max(self.floor, lowest_similarity(min_score))
         # Among entries with equal features only the k lowest ids can ever be hits.
-        searchable = entries.where(F.size(FEATURES) > 0)
-        lowest_ids = first_per_group(searchable, [FEATURES], entries.columns[:1], k)
-        self.entries = checkpoint(lowest_ids.drop("rank"))
+        lowest_ids = first_per_group(entries, [FEATURES], entries.columns[:1], k)
+        self.entries = checkpoint(lowest_ids.drop("rank")).where(F.size(FEATURES) > 0)
         self.size = measure(self.entries)
         hit = entries.drop(FEATURES, BLOCKS).withColumn("similarity", F.lit(0.0))
         self.hit_type = hit.schema.toNullable()
 
-    @abstractmethod
-    def search(self, queries: DataFrame, key: str) -> DataFrame:
-        """The queries with ``hits``, best first, in place of their ``features``.
+    def search(self, queries: DataFrame, key: str, features: Column) -> DataFrame:
+        """The queries with their ``hits``, best first.
 
         ``key`` is unique and never null. Null or empty features give no hits.
         """
+        spark = queries.sparkSession
+        tasks = SEARCH_TASKS.of(spark) or spark.sparkContext.defaultParallelism
+        # Queries are small but costly, so they are spread by number and not by size.
+        spread = queries.repartition(tasks, F.xxhash64(key))
+        return self._search(spread.withColumn(FEATURES, features), key)
+
+    @abstractmethod
+    def _search(self, queries: DataFrame, key: str) -> DataFrame:
+        """The queries with ``hits`` in place of their ``features``."""
 
     @property
     def _is_small(self) -> bool:
@@ -101,9 +108,7 @@ class Index(ABC):
                 lists = pa.ListArray.from_arrays(borders, hits)
                 yield batch.drop_columns(FEATURES).append_column(HITS, lists)
 
-        spark = queries.sparkSession
-        tasks = SEARCH_TASKS.of(spark) or spark.sparkContext.defaultParallelism
-        return queries.repartition(tasks, key).mapInArrow(add_hits, empty_handed.schema)
+        return queries.mapInArrow(add_hits, empty_handed.schema)
 
     def _search_blocks(self, queries: DataFrame, key: str, entries: DataFrame) -> DataFrame:
         """Add to checkpointed queries the best hits from their ``_floor`` in their ``blocks``."""

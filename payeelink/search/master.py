@@ -9,11 +9,12 @@ from pyspark.sql import types as T
 
 from payeelink.columns import EMBEDDING, ENTITY_ID, ENTITY_NAME, HITS
 from payeelink.config import Config
+from payeelink.functions.similarity import trigrams
 from payeelink.operators.lookup import Lookup
 from payeelink.operators.model_calls import Embedder, call_in_batches, embed
 from payeelink.search.index import Index
 from payeelink.search.texts import MinHashIndex, TrigramIndex, with_trigrams
-from payeelink.search.vectors import CellIndex, VectorIndex, with_vectors
+from payeelink.search.vectors import CellIndex, VectorIndex, search_embeddings, with_vectors
 from payeelink.sources.inputs import Inputs
 
 # Gets rows with distinct, non-null texts and the name of that column; adds their ``hits``.
@@ -28,7 +29,7 @@ RemoteIndex = Callable[[pd.Series, int], Sequence[Sequence[tuple[int, str, float
 
 def by_trigrams(index: Index) -> Search:
     """Search an index of trigram sets by the texts themselves."""
-    return lambda texts, column: index.search(with_trigrams(texts, column), column)
+    return lambda texts, column: index.search(texts, column, trigrams(column))
 
 
 def configured_search(
@@ -38,7 +39,8 @@ def configured_search(
     config = inputs.config
     if config.search in ("exact", "approximate"):
         index_type = TrigramIndex if config.search == "exact" else MinHashIndex
-        return by_trigrams(index_type(with_trigrams(inputs.master(*also), ENTITY_NAME), k, min_score))
+        entries = with_trigrams(inputs.master(*also), ENTITY_NAME)
+        return by_trigrams(index_type(entries, k, min_score))
 
     def supplied(texts: DataFrame, column: str) -> DataFrame:
         return inputs.text_vectors().select(F.col("query_text").alias(column), EMBEDDING)
@@ -91,6 +93,6 @@ def _by_vectors(
 
     def search(texts: DataFrame, column: str) -> DataFrame:
         embedded = texts.join(vectors_of(texts, column), column, "left")
-        return index.search(with_vectors(embedded, config.dimensions), column)
+        return search_embeddings(index, embedded, column, config.dimensions)
 
     return search

@@ -70,7 +70,7 @@ class TrigramIndex(Index):
         counts = trigram_counts(self.entries)
         return counts, rarest_first(self.entries, counts)
 
-    def search(self, queries: DataFrame, key: str) -> DataFrame:
+    def _search(self, queries: DataFrame, key: str) -> DataFrame:
         if self._is_small:
             return self._search_broadcast(queries, key)
 
@@ -112,13 +112,12 @@ class MinHashIndex(Index):
             return F.xxhash64(F.transform(seeds, least_hash))
 
         keys = F.transform(F.sequence(F.lit(1), F.lit(_BANDS)), band_key)
-        spread = frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
-        return checkpoint(spread.withColumn(BLOCKS, pack_blocks(keys, self.size.rows * _BANDS)))
+        return checkpoint(frame.withColumn(BLOCKS, pack_blocks(keys, self.size.rows * _BANDS)))
 
     @cached_property
     def _banded_entries(self) -> DataFrame:
         return self._with_bands(self.entries)
 
-    def search(self, queries: DataFrame, key: str) -> DataFrame:
+    def _search(self, queries: DataFrame, key: str) -> DataFrame:
         banded = self._with_bands(queries).withColumn(FLOOR, F.lit(self.floor))
         return self._search_blocks(banded, key, self._banded_entries).drop(FEATURES, FLOOR)

@@ -27,6 +27,12 @@ def with_vectors(frame: DataFrame, dimensions: int) -> DataFrame:
     return frame.withColumn(FEATURES, usable_vector(F.col(EMBEDDING), dimensions)).drop(EMBEDDING)
 
 
+def search_embeddings(index: Index, queries: DataFrame, key: str, dimensions: int) -> DataFrame:
+    """The queries with ``hits`` in place of their ``embedding``; an unusable one finds nothing."""
+    features = usable_vector(F.col(FEATURES), dimensions)
+    return index.search(queries.withColumnRenamed(EMBEDDING, FEATURES), key, features)
+
+
 def _rough_cells(entries: DataFrame, rows: int, count: int) -> Cells:
     share = min(1.0, max(count, 2) * _TRAINING_VECTORS_PER_CELL / rows)
     return Cells.fit(entries.sample(share, seed=1), count, _TRAINING_STEPS, init="random")
@@ -54,7 +60,7 @@ class VectorIndex(Index):
             radii[cell] = radius
         return cells, radii, entries
 
-    def search(self, queries: DataFrame, key: str) -> DataFrame:
+    def _search(self, queries: DataFrame, key: str) -> DataFrame:
         if self._is_small:
             return self._search_broadcast(queries, key)
         cells, radii, entries = self._divided
@@ -91,7 +97,7 @@ class CellIndex(Index):
         """The entries with their nearest cells as ``blocks``."""
         return entries.withColumn(BLOCKS, cells.nearest(FEATURES, _CELLS_PER_ENTRY))
 
-    def search(self, queries: DataFrame, key: str) -> DataFrame:
+    def _search(self, queries: DataFrame, key: str) -> DataFrame:
         if not self.size.rows:
             return self._search_broadcast(queries, key)
         opened = math.ceil(len(self.cells.centers) ** 0.4)

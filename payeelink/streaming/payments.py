@@ -158,7 +158,7 @@ def stream_late_replies(
         return replies.withColumns(outcome).drop(REPLY)
 
     if not resolutions.exists():
-        banded = run.normalized.names().transform(run.banding(1, config.bands.low))
+        banded = run.banding(1, config.bands.low)(run.normalized.names())
         unanswered = {"replied_at": "timestamp", "reply_id": "bigint", REPLY: "string"}
         blanks = (F.lit(None).cast(kind).alias(name) for name, kind in unanswered.items())
         resolutions.add(resolved(uncertain(banded).select(NORMALIZED, *blanks)), 0)
