@@ -11,12 +11,14 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_WIDTH = "_row_width"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -88,6 +90,19 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_with(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """A checkpoint, and aggregates over its rows that are taken while it is written."""
+    observation = Observation()
+    named = (figure.alias(name) for name, figure in figures.items())
+    return checkpoint(frame.observe(observation, *named)), observation.get
+
+
+def counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """A checkpoint and its number of rows."""
+    kept, figures = checkpoint_with(frame, rows=F.count("*"))
+    return kept, figures["rows"]
+
+
 @dataclass(frozen=True)
 class Size:
     """A frame's counted rows, their uncompressed bytes, and the bytes of the widest one."""
@@ -101,23 +116,31 @@ class Size:
         return self.bytes <= BROADCAST_BYTES.of(spark)
 
 
-def measure(frame: DataFrame) -> Size:
-    """Count a frame's rows and bytes. Estimates are not trusted with a broadcast."""
-    width = sum((_width(frame[field.name], field.dataType) for field in frame.schema), F.lit(16))
-    totals = frame.agg(F.count("*"), F.sum(width), F.max(width)).collect()[0]
-    return Size(*(value or 0 for value in totals))
+def measured(frame: DataFrame) -> tuple[DataFrame, Size]:
+    """A checkpoint and its counted size. Estimates are not trusted with a broadcast."""
+    widths = frame.withColumn(_WIDTH, _row_width(frame.schema))
+    kept, size = checkpoint_with(
+        widths, rows=F.count("*"), bytes=F.sum(_WIDTH), widest_row=F.max(_WIDTH)
+    )
+    return kept.drop(_WIDTH), Size(**{name: value or 0 for name, value in size.items()})
+
+
+def _row_width(schema: T.StructType) -> Column:
+    """About the bytes of a row in memory: 16 for each value, plus the texts and lists in it."""
+    contents = (_content_bytes(F.col(f"`{field.name}`"), field.dataType) for field in schema)
+    filled = (F.greatest(part, F.lit(0)) for part in contents if part is not None)
+    return sum(filled, F.lit(16 * len(schema)).cast("bigint"))
 
 
-def _width(value: Column, kind: T.DataType) -> Column:
+def _content_bytes(value: Column, kind: T.DataType) -> Column | None:
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        variable = F.octet_length(value)
-    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        variable = F.array_size(value) * 8
-    elif isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
-        variable = F.octet_length(F.to_json(value))
-    else:
-        return F.lit(8)
-    return F.coalesce(variable, F.lit(0)) + 16
+        return F.octet_length(value)
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        narrow = isinstance(kind.elementType, (T.IntegerType, T.FloatType))
+        return F.array_size(value) * (4 if narrow else 8)
+    if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
+        return F.octet_length(value.cast("string"))
+    return None
 
 
 def in_background(spark: SparkSession, step: Callable[[], Any]) -> Future:

@@ -5,8 +5,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from payeelink.config import Cleaning
-from payeelink.functions.text import WORD_END, WORD_START, normalize
+from payeelink.config import Cleaning, Config
+from payeelink.functions.text import WORD_END, WORD_START, normalize, strip_white_space
 
 
 def denoise(name: Column | str, cleaning: Cleaning) -> Column:
@@ -44,17 +44,23 @@ def digit_share(name: Column | str) -> Column:
     return F.try_divide(F.regexp_count(name, F.lit("[0-9]")), F.length(name))
 
 
-def name_verdict(name: Column | str, min_length: int, max_digit_share: float) -> Column:
+def name_verdict(name: Column | str, config: Config) -> Column:
     """'valid', or why the name can't be a candidate: 'blank', 'too_short' or 'mostly_digits'."""
     length = F.coalesce(F.length(name), F.lit(0))
     return (
         F.when(length == 0, "blank")
-        .when(length < min_length, "too_short")
-        .when(digit_share(name) >= max_digit_share, "mostly_digits")
+        .when(length < config.cleaning.min_name_length, "too_short")
+        .when(digit_share(name) >= config.scoring.max_digit_share, "mostly_digits")
         .otherwise("valid")
     )
 
 
+def candidate_name(legal_name: Column | str, config: Config) -> Column:
+    """A legal name without white space at its ends, or null if it can't be a candidate."""
+    name = strip_white_space(legal_name)
+    return F.when(name_verdict(name, config) == "valid", name)
+
+
 def looks_numeric(name: Column | str) -> Column:
     """Whether a name consists of digits, dots and hyphens alone. Never null."""
     return F.coalesce(F.regexp_like(name, F.lit(r"\A[0-9.-]+\z")), F.lit(False))

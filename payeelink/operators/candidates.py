@@ -1,98 +1,107 @@
 """A cleaned name's candidates: two searches, boosts for containment, and the merge of both.
 
-A name has a few dozen hits at most, so they stay in an array in its row and are never shuffled.
+A name has a few dozen hits at most, so they stay in arrays in its row and are never shuffled one
+by one. Boosting and merging expect the hits to carry candidate names, null for an entity whose
+name can't be one; the search works these out once per entity.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payeelink.columns import CLEAN, ENTITY_ID, ENTITY_NAME, HITS, KEYWORD
-from payeelink.config import Config, Scoring
-from payeelink.functions.names import keyword, name_verdict
+from payeelink.config import Scoring
+from payeelink.functions.names import keyword
 from payeelink.functions.similarity import to_score
-from payeelink.functions.text import strip_white_space
 from payeelink.operators.lookup import Lookup
+from payeelink.search.index import hit_rows
 from payeelink.search.master import Search
 
+KEYWORD_HITS = "keyword_hits"
 
-def search_twice(names: DataFrame, search: Search, scoring: Scoring) -> DataFrame:
-    """Each cleaned name with its keyword and the ``hits`` of both searches, the full name's first.
 
-    A hit also has its ``search_kind``, ``rank`` and ``weight``. The keyword is searched unless it
-    is the whole name, and only once for all the names that share it.
-    """
-
-    def labelled(hits: str, kind: str, weight: float) -> Column:
-        def label(hit: Column, place: Column) -> Column:
-            return F.struct(
-                F.lit(kind).alias("search_kind"),
-                (place + 1).alias("rank"),
-                *(hit[field].alias(field) for field in (ENTITY_ID, ENTITY_NAME, "similarity")),
-                F.lit(float(weight)).alias("weight"),
-            )
-
-        return F.transform(F.coalesce(hits, F.array()), label)
+def search_twice(names: DataFrame, search: Search) -> DataFrame:
+    """Each cleaned name with its keyword, its own ``hits`` and its ``keyword_hits``.
 
+    The keyword is searched unless it is the whole name, and only once for all names that share it.
+    """
     brand = keyword(CLEAN)
     second_text = F.when((brand != "") & (brand != F.col(CLEAN)), brand).alias("second_text")
     second = search(names.select(second_text).dropna().distinct(), "second_text")
-    by_keyword = Lookup.of(second.withColumnRenamed(HITS, "second_hits"), "second_text")
+    by_keyword = Lookup.of(second.withColumnRenamed(HITS, KEYWORD_HITS), "second_text")
     both = by_keyword.attach(search(names, CLEAN).select("*", second_text), costly=True)
-    hits = labelled(HITS, "full", 1.0), labelled("second_hits", "keyword", scoring.keyword_weight)
-    return both.select(CLEAN, brand.alias(KEYWORD), F.concat(*hits).alias(HITS))
+    keyword_hits = F.coalesce(KEYWORD_HITS, F.array()).alias(KEYWORD_HITS)
+    return both.select(CLEAN, brand.alias(KEYWORD), HITS, keyword_hits)
 
 
-def boost_hits(searched: DataFrame, config: Config) -> DataFrame:
-    """Keep the valid ``hits`` of each name, with ``candidate_name``, ``boost`` and ``score``."""
-    scoring, whole, brand = config.scoring, F.upper(CLEAN), F.upper(KEYWORD)
-    limits = config.cleaning.min_name_length, scoring.max_digit_share
+def dual_hit_rows(searched: DataFrame, scoring: Scoring) -> DataFrame:
+    """One row per hit of either search, with its ``search_kind``, ``weight`` and ``rank``."""
 
-    def with_name(hit: Column) -> Column:
-        return hit.withField("candidate_name", strip_white_space(hit[ENTITY_NAME]))
+    def search(kind: str, weight: float, hits: str) -> Column:
+        label = F.lit(kind).alias("search_kind"), F.lit(float(weight)).alias("weight")
+        return F.struct(*label, F.col(hits).alias(HITS))
 
-    def is_valid(hit: Column) -> Column:
-        return name_verdict(hit["candidate_name"], *limits) == "valid"
+    both = search("full", 1.0, HITS), search("keyword", scoring.keyword_weight, KEYWORD_HITS)
+    return hit_rows(searched.select(CLEAN, KEYWORD, F.inline(F.array(*both))))
 
-    def with_boost(hit: Column) -> Column:
-        found = F.upper(hit["candidate_name"])
-        boost = (
-            F.when((brand != "") & found.contains(brand), scoring.keyword_in_candidate)
-            .when(found.contains(whole), scoring.name_in_candidate)
-            .when(brand.contains(found), scoring.candidate_in_keyword)
-        )
-        return hit.withField("boost", boost.otherwise(1.0))
 
-    def with_score(hit: Column) -> Column:
-        kept = "search_kind", "rank", ENTITY_ID, "candidate_name", "boost"
-        score = to_score(hit["similarity"] * hit["boost"] * hit["weight"])
-        return F.struct(*(hit[field].alias(field) for field in kept), score.alias("score"))
+def containment_boost(candidate: Column, name: Column, brand: Column, scoring: Scoring) -> Column:
+    """The factor for a candidate that contains the keyword or the name, or lies in the keyword.
+
+    All three texts are expected in upper case.
+    """
+    return (
+        F.when((brand != "") & candidate.contains(brand), float(scoring.keyword_in_candidate))
+        .when(candidate.contains(name), scoring.name_in_candidate)
+        .when(brand.contains(candidate), scoring.candidate_in_keyword)
+        .otherwise(1.0)
+    )
 
-    valid = F.filter(F.transform(HITS, with_name), is_valid)
-    return searched.withColumn(HITS, F.transform(F.transform(valid, with_boost), with_score))
 
+def boosted_hit_rows(searched: DataFrame, scoring: Scoring) -> DataFrame:
+    """One row per valid hit, with its ``candidate_name``, ``boost`` and ``score``."""
+    boost = containment_boost(F.upper(ENTITY_NAME), F.upper(CLEAN), F.upper(KEYWORD), scoring)
+    valid = dual_hit_rows(searched, scoring).where(F.col(ENTITY_NAME).isNotNull())
+    return valid.withColumn("boost", boost).select(
+        CLEAN,
+        "search_kind",
+        "rank",
+        ENTITY_ID,
+        F.col(ENTITY_NAME).alias("candidate_name"),
+        "boost",
+        to_score(F.col("similarity") * F.col("boost") * F.col("weight")).alias("score"),
+    )
 
-def best_candidates(searched: DataFrame, config: Config) -> DataFrame:
+
+def best_candidates(searched: DataFrame, scoring: Scoring) -> DataFrame:
     """Each cleaned name with its best ``candidates``, and the first one's name and score.
 
     Entities with equal names are one candidate with their highest score. Among equal scores, the
     candidate that turned up first wins.
     """
 
-    def sortable(hit: Column) -> Column:
-        name = hit["candidate_name"]
-        candidate = F.struct(name.alias("name"), hit["score"].alias("score")).alias("candidate")
-        return F.struct(-hit["score"], F.array_position("found", name), candidate)
+    def sort_keys(hits: str, weight: float) -> Column:
+        def key(hit: Column) -> Column:
+            name = hit[ENTITY_NAME]
+            boost = containment_boost(F.upper(name), F.col("whole"), F.col("brand"), scoring)
+            first_seen = F.array_position("found", name).cast("int")
+            score = to_score(hit["similarity"] * boost * weight)
+            return F.struct((-score).alias("minus_score"), first_seen.alias("first_seen"))
+
+        return F.transform(F.filter(hits, lambda hit: hit[ENTITY_NAME].isNotNull()), key)
 
-    def best_of(name: Column) -> Column:
-        return F.element_at("ranked", F.array_position("ranked.name", name).cast("int"))
+    def candidate(first_seen: Column) -> Column:
+        best = F.element_at("ranked", F.array_position("ranked.first_seen", first_seen).cast("int"))
+        name, score = F.element_at("found", first_seen), -best["minus_score"]
+        return F.struct(name.alias("name"), score.alias("score"))
 
-    leading = F.slice(F.array_distinct("ranked.name"), 1, config.scoring.candidates)
+    found = F.concat(F.col(HITS)[ENTITY_NAME], F.col(KEYWORD_HITS)[ENTITY_NAME])
+    keys = F.concat(sort_keys(HITS, 1.0), sort_keys(KEYWORD_HITS, scoring.keyword_weight))
+    leading = F.slice(F.array_distinct("ranked.first_seen"), 1, scoring.candidates)
     first = F.get("candidates", 0)
     return (
-        boost_hits(searched, config)
-        .withColumn("found", F.col(HITS)["candidate_name"])
-        .withColumn("ranked", F.sort_array(F.transform(HITS, sortable))["candidate"])
-        .select(CLEAN, F.transform(leading, best_of).alias("candidates"))
+        searched.withColumns({"found": found, "whole": F.upper(CLEAN), "brand": F.upper(KEYWORD)})
+        .withColumn("ranked", F.sort_array(keys))
+        .select(CLEAN, F.transform(leading, candidate).alias("candidates"))
         .withColumn("raw_vector_score", F.coalesce(first["score"], F.lit(0.0)))
         .withColumn("top_candidate_name", F.coalesce(first["name"], F.lit("")))
     )

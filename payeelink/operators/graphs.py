@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payeelink.cluster import TASK_LINKS, checkpoint, measure
+from payeelink.cluster import TASK_LINKS, Size, checkpoint, checkpoint_with, counted
 from payeelink.operators.lookup import Lookup
 
 
@@ -18,9 +18,15 @@ def find_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     A root's parent is null, itself or unknown. In each pass a node takes over the pointer of the
     ancestor it points to, which doubles its reach.
     """
+    arrived = F.col("arrived")
+
+    def advance(pointers: DataFrame) -> tuple[DataFrame, int]:
+        kept, figures = checkpoint_with(pointers, underway=F.count_if(~arrived))
+        return kept, figures["underway"]
+
     existing = Lookup.of(nodes.select(F.col(key).alias(parent), F.lit(True).alias("known")), parent)
     is_root = F.col("known").isNull() | (F.col(parent) == F.col(key))
-    pointers = checkpoint(
+    pointers, underway = advance(
         existing.attach(nodes.select(key, parent)).select(
             key,
             F.when(is_root, F.col(key)).otherwise(F.col(parent)).alias("ancestor"),
@@ -28,16 +34,17 @@ def find_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
             is_root.alias("arrived"),
         )
     )
-    size, arrived = measure(pointers), F.col("arrived")
-    underway = size.rows
+    # A pointer holds two keys and two small values, so it is at most twice as wide as a known key.
+    before, width = existing.size.rows, 2 * existing.size.widest_row
+    size = Size(before, before * width, width)
     # Depths have no gaps, so once a pass brings nobody to a root, only rings are left.
-    while 0 < (still_underway := pointers.where(~arrived).count()) < underway:
-        underway = still_underway
+    while 0 < underway < before:
         onward = Lookup(pointers.toDF("ancestor", "next", "steps", "final"), ("ancestor",), size)
         moved = onward.attach(pointers.where(~arrived)).select(
             key, "next", F.col("depth") + F.col("steps"), "final"
         )
-        pointers = checkpoint(pointers.where(arrived).union(moved).hint("rebalance"))
+        before = underway
+        pointers, underway = advance(pointers.where(arrived).union(moved).hint("rebalance"))
     return pointers.select(
         key,
         F.when(arrived, F.col("ancestor")).alias("root"),
@@ -52,12 +59,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     lowest hash, which shrinks any graph by a constant factor, until what is left of it is counted
     to be small enough for one task.
     """
-    links = checkpoint(links.toDF("left", "right").distinct())
+    links, remaining = counted(links.toDF("left", "right").distinct())
     passes = []
-    while links.count() > TASK_LINKS.of(links.sparkSession):
+    while remaining > TASK_LINKS.of(links.sparkSession):
         leaders = _choose_leaders(links, seed=len(passes))
         passes.append(leaders.frame)
-        links = _contract(links, leaders)
+        links, remaining = counted(_contract(links, leaders))
 
     components = links.repartition(1).mapInArrow(
         _label_remainder, links.toDF("node", "component").schema
@@ -79,7 +86,7 @@ def _contract(links: DataFrame, leaders: Lookup) -> DataFrame:
     half = checkpoint(leaders.attach(links.toDF("node", "other")).select("other", "leader"))
     moved = leaders.attach(half.toDF("node", "other")).where(F.col("other") != F.col("leader"))
     ends = F.least("other", "leader").alias("left"), F.greatest("other", "leader").alias("right")
-    return checkpoint(moved.select(*ends).distinct())
+    return moved.select(*ends).distinct()
 
 
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

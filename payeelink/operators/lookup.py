@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payeelink.cluster import BROADCAST_BYTES, Size, checkpoint, measure
+from payeelink.cluster import BROADCAST_BYTES, Size, checkpoint, checkpoint_with, measured
+from payeelink.columns import ROW_COUNT
 
 _KEY_HASH = "_key_hash"
 
@@ -17,8 +18,8 @@ class Lookup:
     """A table with one row per key whose size has been counted.
 
     If it fits the broadcast limit, the rows that it is attached to are never shuffled. If not,
-    the most frequent keys, as many as fit, are still served by broadcast, and only the long tail
-    is shuffled. So no key can overload a task.
+    the frequent keys are still served by broadcast, and only the long tail is shuffled. So no key
+    can overload a task.
     """
 
     frame: DataFrame
@@ -27,30 +28,49 @@ class Lookup:
 
     @classmethod
     def of(cls, frame: DataFrame, *keys: str) -> Lookup:
-        """Compute the frame once and measure it."""
-        kept = checkpoint(frame)
-        return cls(kept, keys, measure(kept))
+        """Compute the frame once, measuring it on the way."""
+        kept, size = measured(frame)
+        return cls(kept, keys, size)
 
-    def attach(self, rows: DataFrame, how: str = "left", costly: bool = False) -> DataFrame:
+    def attach(
+        self,
+        rows: DataFrame,
+        how: str = "left",
+        costly: bool = False,
+        counts: DataFrame | None = None,
+    ) -> DataFrame:
         """Join the table to ``rows``; ``how`` is left, inner, left_semi or left_anti.
 
         Beyond the broadcast limit the rows are read more than once. Those that are ``costly`` to
-        compute, unlike a table or a checkpoint, are then checkpointed first.
+        compute, unlike a table or a checkpoint, are then checkpointed first. ``counts``, the
+        ``row_count`` of each key if that is known already, saves one of the readings.
         """
         keys = list(self.keys)
         if self.size.fits_broadcast(rows.sparkSession):
             return rows.join(F.broadcast(self.frame), keys, how)
 
         rows = checkpoint(rows) if costly else rows
-        key_hash = F.xxhash64(*(F.col(key).cast(self.frame.schema[key].dataType) for key in keys))
-        capacity = BROADCAST_BYTES.of(rows.sparkSession) // self.size.widest_row
-        frequency = rows.groupBy(key_hash.alias(_KEY_HASH)).count()
-        hot = checkpoint(frequency.orderBy(F.desc("count")).limit(max(capacity, 1)).drop("count"))
+        hot = self._hot_keys(rows.withColumn(ROW_COUNT, F.lit(1)) if counts is None else counts)
 
         def part(frame: DataFrame, side: str) -> DataFrame:
-            hashed = frame.withColumn(_KEY_HASH, key_hash)
+            hashed = frame.withColumn(_KEY_HASH, self._key_hash())
             return hashed.join(F.broadcast(hot), _KEY_HASH, side).drop(_KEY_HASH)
 
         head = part(rows, "left_semi").join(F.broadcast(part(self.frame, "left_semi")), keys, how)
         tail = part(rows, "left_anti").join(self.frame.hint("merge"), keys, how)
         return head.unionByName(tail)
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*(F.col(key).cast(self.frame.schema[key].dataType) for key in self.keys))
+
+    def _hot_keys(self, counts: DataFrame) -> DataFrame:
+        """The hashes of the keys with over 1/n of all rows, where n table rows fit a broadcast.
+
+        There can't be n such keys, which bounds both broadcasts.
+        """
+        room = max(BROADCAST_BYTES.of(counts.sparkSession) // self.size.widest_row, 1)
+        by_hash = counts.groupBy(self._key_hash().alias(_KEY_HASH))
+        totals, overall = checkpoint_with(
+            by_hash.agg(F.sum(ROW_COUNT).alias(ROW_COUNT)), rows=F.sum(ROW_COUNT)
+        )
+        return totals.where(F.col(ROW_COUNT) > (overall["rows"] or 0) // room).select(_KEY_HASH)

@@ -9,7 +9,7 @@ from payeelink.cluster import checkpoint, in_parallel
 from payeelink.columns import CLEAN, EMBEDDING, ENTITY_ID, ENTITY_NAME, FEATURES, HITS, RAW
 from payeelink.config import DEFAULT, Config
 from payeelink.functions.names import keyword, normalized_key
-from payeelink.functions.similarity import usable_vector
+from payeelink.functions.similarity import trigrams, usable_vector
 from payeelink.functions.text import strip_white_space
 from payeelink.operators.changes import apply_changes
 from payeelink.operators.lookup import Lookup
@@ -103,7 +103,7 @@ def estimate_vectors(texts: DataFrame, known: DataFrame) -> DataFrame:
     The blend has length 1. It is null if no known text shares a trigram with the text.
     """
     entries = with_trigrams(known.groupBy("text").agg(F.min(EMBEDDING).alias(EMBEDDING)), "text")
-    found = TrigramIndex(entries, _NEIGHBOURS).search(with_trigrams(texts, "text"), "text")
+    found = TrigramIndex(entries, _NEIGHBOURS).search(texts, "text", trigrams("text"))
 
     def add(blend: Column, hit: Column) -> Column:
         weight = hit["similarity"] ** 4

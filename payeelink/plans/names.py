@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payeelink.cluster import checkpoint
+from payeelink.cluster import counted
 from payeelink.columns import (
     CLEAN,
     ENTITY_NAME,
@@ -162,8 +162,9 @@ def noise_word_candidates(
 ) -> DataFrame:
     """Suggest noise words: those common in cleaned names and several times rarer in the master."""
     run = Run(spark, data, config)
-    registry, master = checkpoint(run.cleaned.names()), run.inputs.master()
-    names, entities = max(registry.count(), 1), max(master.count(), 1)
+    registry, names = counted(run.cleaned.names())
+    master = run.inputs.master()
+    entities = max(master.count(), 1)
 
     def words_of(frame: DataFrame, column: str, in_master: bool) -> DataFrame:
         word = F.explode(normalized_words(column)).alias("word")
@@ -182,5 +183,5 @@ def noise_word_candidates(
     common = here >= max(min_names, math.ceil(Fraction(str(min_share)) * names))
     exact = "decimal(19,0)"
     excessive = here.cast(exact) * entities >= there.cast(exact) * (min_excess * names)
-    shares = {"source_share": here / names, "master_share": there / entities}
+    shares = {"source_share": here / max(names, 1), "master_share": there / entities}
     return counts.where(common & excessive).withColumns(shares)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from payeelink.cluster import checkpoint, in_background, in_parallel
 from payeelink.columns import CLEAN, ENTITY_NAME, EXPLANATION, LEVEL, NORMALIZED, PARENT_ID, SOURCE
 from payeelink.config import Config, Source
 from payeelink.functions.decisions import UNMATCHED
+from payeelink.functions.names import candidate_name
 from payeelink.operators.candidates import best_candidates, search_twice
 from payeelink.operators.decisions import (
     decide_by_band,
@@ -22,7 +24,7 @@ from payeelink.operators.decisions import (
 from payeelink.operators.model_calls import Judge
 from payeelink.operators.registry import Resolution, Spellings, count_spellings
 from payeelink.operators.replies import adjudicate, newest_replies
-from payeelink.search.master import Search, SearchOpener, configured_search
+from payeelink.search.master import Search, SearchOpener, Wanted, configured_search
 from payeelink.sources.inputs import Inputs
 from payeelink.sources.tables import Tables
 
@@ -67,14 +69,14 @@ class Run:
         """The spellings of all sources, keyed by their cleaned name."""
         return Spellings.cleaned(count_spellings(self.raw_names), self.config.cleaning)
 
-    def searching(self, k: int, min_score: float | None = None) -> Search:
+    def searching(self, wanted: Wanted) -> Search:
         """A search of the master, whose index is prepared while the caller reads the sources."""
-        opened = in_background(self.spark, partial(self._open_search, self.inputs, k, min_score))
+        opened = in_background(self.spark, partial(self._open_search, self.inputs, wanted))
         return lambda texts, column: opened.result()(texts, column)
 
     def banding(self, k: int, min_score: float | None = None) -> Step:
         """A step that searches distinct normalized names and adds candidates, score and band."""
-        search = self.searching(k, min_score)
+        search = self.searching(Wanted(k, min_score))
         return lambda names: with_bands(search(names, NORMALIZED), self.config.bands)
 
     def banded_deciding(self, weak_hits: bool = False) -> Step:
@@ -101,22 +103,24 @@ class Run:
     def rolling_up(self) -> Step:
         """A step that gives distinct normalized names a level and entity by score and ownership."""
         rollup = self.config.rollup
-        search = in_background(
-            self.spark, lambda: configured_search(self.inputs, 1, rollup.parent, also=[PARENT_ID])
-        )
+        opening = partial(configured_search, self.inputs, Wanted(1, rollup.parent), [PARENT_ID])
+        search = in_background(self.spark, opening)
         owners = in_background(self.spark, lambda: possible_owners(self.inputs.master()))
         return lambda names: decide_by_ownership(
             search.result()(names, NORMALIZED), owners.result(), rollup
         )
 
-    def searches(self) -> DataFrame:
-        """The hits of both searches for each cleaned name."""
-        search = self.searching(self.config.scoring.hits_per_search)
-        return search_twice(self.cleaned.names(), search, self.config.scoring)
+    def searches(self, as_candidates: bool) -> DataFrame:
+        """The hits of both searches for each cleaned name, under stored or candidate names."""
+        wanted = Wanted(self.config.scoring.hits_per_search)
+        if as_candidates:
+            wanted = replace(wanted, label=partial(candidate_name, config=self.config))
+        search = self.searching(wanted)
+        return search_twice(self.cleaned.names(), search)
 
     def candidates(self) -> DataFrame:
         """The best candidates of each cleaned name."""
-        return best_candidates(self.searches(), self.config)
+        return best_candidates(self.searches(as_candidates=True), self.config.scoring)
 
     def tagged_replies(self, candidates: DataFrame) -> DataFrame:
         """At most one reply per cleaned name, from the judge or else from the log."""

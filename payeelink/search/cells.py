@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
@@ -14,12 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payeelink.columns import FEATURES
-from payeelink.search.scorers import unit_rows
+from payeelink.search.scorers import CosineScorer, Pairs, first_ranked, unit_rows
+from payeelink.search.tiles import BLOCKS
 
 # The centers travel with every task, so their number is bounded.
 MAX_CELLS = 4096
 
 _SEED = 7
+_CHUNK_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -60,21 +64,28 @@ class Cells:
         rows = list(enumerate(self.centers.tolist()))
         return spark.createDataFrame(rows, "cell int, center array<double>")
 
-    def _distances(self, vectors: pa.Array) -> np.ndarray:
-        squared = 1 + (self.centers**2).sum(axis=1) - 2 * unit_rows(vectors) @ self.centers.T
-        return np.sqrt(squared.clip(0))
+    def _distances(self, vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In chunks, the positions of the non-null vectors and their distances to all centers."""
+        filled, offsets = np.flatnonzero(vectors.is_valid()), 1 + (self.centers**2).sum(axis=1)
+        for start in range(0, len(filled), _CHUNK_ROWS):
+            rows = filled[start : start + _CHUNK_ROWS]
+            squared = offsets - 2 * unit_rows(vectors.take(rows)) @ self.centers.T
+            yield rows, np.sqrt(squared.clip(0))
+
+    def nearest_in_batch(self, vectors: pa.Array, count: int) -> pa.Array:
+        """Inside a task, the lists that ``nearest`` gives."""
+        count = min(count, len(self.centers))
+        chosen = np.zeros((len(vectors), len(self.centers)), bool)
+        for rows, distances in self._distances(vectors):
+            chosen[rows[:, None], np.argpartition(distances, count - 1, axis=1)[:, :count]] = True
+        return _cell_lists(chosen)
 
     def nearest(self, vector: Column | str, count: int) -> Column:
         """The ``count`` cells nearest to a vector, in no order; none for a null vector."""
-        count = min(count, len(self.centers))
 
         @F.arrow_udf("array<int>")
         def choose(vectors: pa.Array) -> pa.Array:
-            chosen = np.zeros((len(vectors), len(self.centers)), bool)
-            if (rows := np.flatnonzero(vectors.is_valid())).size:
-                order = np.argpartition(self._distances(vectors.take(rows)), count - 1, axis=1)
-                chosen[rows[:, None], order[:, :count]] = True
-            return _cell_lists(chosen)
+            return self.nearest_in_batch(vectors, count)
 
         return choose(vector)
 
@@ -84,9 +95,9 @@ class Cells:
         @F.arrow_udf("array<int>")
         def choose(vectors: pa.Array, cosines: pa.Array) -> pa.Array:
             chosen = np.zeros((len(vectors), len(self.centers)), bool)
-            if (rows := np.flatnonzero(vectors.is_valid())).size:
-                reach = np.sqrt((2 - 2 * cosines.to_numpy()[rows]).clip(0)) + 1e-6
-                chosen[rows] = self._distances(vectors.take(rows)) - radii <= reach[:, None]
+            reach = np.sqrt((2 - 2 * cosines.to_numpy()).clip(0)) + 1e-6
+            for rows, distances in self._distances(vectors):
+                chosen[rows] = distances - radii <= reach[rows, None]
             return _cell_lists(chosen)
 
         return choose(vector, cosine)
@@ -102,6 +113,34 @@ class Cells:
         return to_center(vector, cell)
 
 
+class CellRanker:
+    """Inside a task, ranks for each query only the entries filed under its nearest cells."""
+
+    def __init__(self, cells: Cells, opened: int, entries: pa.RecordBatch):
+        self.cells, self.opened = cells, opened
+        self.members = _rows_by_cell(entries[BLOCKS])
+        self.scorers = {
+            cell: CosineScorer(entries[FEATURES].take(rows)) for cell, rows in self.members.items()
+        }
+
+    def best(self, queries: pa.Array, floors: np.ndarray, k: int) -> Pairs:
+        """Each query's best ``k`` pairs from its floor, ordered by query and then best first."""
+        found = []
+        for cell, rows in _rows_by_cell(self.cells.nearest_in_batch(queries, self.opened)).items():
+            if cell in self.scorers:
+                pairs = self.scorers[cell].pairs(queries.take(rows), floors[rows], k)
+                found += [(rows[i], self.members[cell][j], cosine) for i, j, cosine in pairs]
+        together = [tuple(map(np.concatenate, zip(*found)))] if found else []
+        return first_ranked(together, k, CosineScorer.decimals)
+
+
+def _rows_by_cell(lists: pa.Array) -> dict[int, np.ndarray]:
+    """For each cell in any of the lists, the positions of the lists that hold it."""
+    filed = pa.table({"cell": lists.flatten(), "row": pc.list_parent_indices(lists)})
+    groups = filed.group_by("cell", use_threads=False).aggregate([("row", "list")])
+    return dict(zip(groups["cell"].to_pylist(), groups["row_list"].to_numpy()))
+
+
 def _with_unit(vectors: DataFrame) -> DataFrame:
     dense = vectors.withColumn("dense", array_to_vector(F.col(FEATURES).cast("array<double>")))
     return Normalizer(inputCol="dense", outputCol="unit").transform(dense)

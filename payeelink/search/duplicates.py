@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payeelink.cluster import checkpoint
+from payeelink.cluster import checkpoint, counted
 from payeelink.columns import FEATURES
 from payeelink.functions.similarity import lowest_similarity, to_score
 from payeelink.functions.text import normalize
@@ -89,8 +89,8 @@ def _self_join(
 ) -> DataFrame:
     """Let texts meet on their rare trigrams, and summarize the close pairs of each tile."""
     floor = max(lowest_similarity(min_score), DiceScorer.lowest)
-    sets = checkpoint(with_trigrams(forms, _FORM).drop(_FORM))
-    blocks = rare_trigram_blocks(F.lit(floor), sets.count())
+    sets, rows = counted(with_trigrams(forms, _FORM).drop(_FORM))
+    blocks = rare_trigram_blocks(F.lit(floor), rows)
     blocked = rarest_first(sets, trigram_counts(sets)).withColumn(BLOCKS, blocks)
 
     def score(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:

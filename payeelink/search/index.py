@@ -1,7 +1,7 @@
 """What all top-k searches share: the shape of their hits, and the two ways to reach the entries."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payeelink.cluster import SEARCH_TASKS, checkpoint, measure
+from payeelink.cluster import SEARCH_TASKS, measured
 from payeelink.columns import FEATURES, HITS
 from payeelink.functions.similarity import lowest_similarity, to_score
 from payeelink.operators.ordered import first_per_group
-from payeelink.search.scorers import Scorer
+from payeelink.search.scorers import Ranker, Scorer
 from payeelink.search.tiles import BLOCKS, score_tiles
 
 FLOOR = "_floor"
@@ -56,9 +56,10 @@ class Index(ABC):
         if min_score is not None:
             self.floor = max(self.floor, lowest_similarity(min_score))
         # Among entries with equal features only the k lowest ids can ever be hits.
-        lowest_ids = first_per_group(entries, [FEATURES], entries.columns[:1], k)
-        self.entries = checkpoint(lowest_ids.drop("rank")).where(F.size(FEATURES) > 0)
-        self.size = measure(self.entries)
+        # The hash leads the window's sort, which would otherwise compare whole arrays.
+        hashed = entries.where(F.size(FEATURES) > 0).withColumn("_hash", F.xxhash64(FEATURES))
+        lowest_ids = first_per_group(hashed, ["_hash", FEATURES], entries.columns[:1], k)
+        self.entries, self.size = measured(lowest_ids.drop("_hash", "rank"))
         hit = entries.drop(FEATURES, BLOCKS).withColumn("similarity", F.lit(0.0))
         self.hit_type = hit.schema.toNullable()
 
@@ -83,22 +84,27 @@ class Index(ABC):
 
     @cached_property
     def _broadcast_entries(self) -> Broadcast:
-        table = self.entries.drop(BLOCKS).toArrow().sort_by(self.entries.columns[0])
+        table = self.entries.toArrow().sort_by(self.entries.columns[0])
         batch = table.combine_chunks().to_batches()[0]
         return self.entries.sparkSession.sparkContext.broadcast(batch)
 
     def _no_hits(self) -> Column:
         return F.array().cast(T.ArrayType(self.hit_type))
 
-    def _search_broadcast(self, queries: DataFrame, key: str) -> DataFrame:
-        """Search an index that was measured to be small, where the queries lie."""
+    def _search_broadcast(
+        self, queries: DataFrame, prepare: Callable[[pa.RecordBatch], Ranker] | None = None
+    ) -> DataFrame:
+        """Search an index that was measured to be small, where the queries lie.
+
+        ``prepare`` makes of the entries what ranks them in a task, if not the index's scorer.
+        """
         empty_handed = queries.drop(FEATURES).withColumn(HITS, self._no_hits())
         if not self.size.rows:
             return empty_handed
         shared, scorer_type, k, floor = self._broadcast_entries, self.scorer, self.k, self.floor
 
         def add_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            scorer = scorer_type(shared.value[FEATURES])
+            scorer = prepare(shared.value) if prepare else scorer_type(shared.value[FEATURES])
             for batch in batches:
                 rows = np.flatnonzero(batch[FEATURES].is_valid())
                 features, floors = batch[FEATURES].take(rows), np.full(len(rows), floor)
@@ -141,5 +147,6 @@ class Index(ABC):
 
 
 def _hits(entries: pa.RecordBatch, positions: np.ndarray, similarity: np.ndarray) -> pa.RecordBatch:
-    chosen = entries.drop_columns(FEATURES).take(positions)
+    details = [name for name in entries.column_names if name not in (FEATURES, BLOCKS)]
+    chosen = entries.select(details).take(positions)
     return chosen.append_column("similarity", pa.array(similarity))

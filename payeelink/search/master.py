@@ -1,9 +1,10 @@
 """The search of the entity master that a configuration asks for."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,11 +18,28 @@ from payeelink.search.texts import MinHashIndex, TrigramIndex, with_trigrams
 from payeelink.search.vectors import CellIndex, VectorIndex, search_embeddings, with_vectors
 from payeelink.sources.inputs import Inputs
 
+
+@dataclass(frozen=True)
+class Wanted:
+    """What a job needs from a search: up to ``k`` hits per text, none under ``min_score``.
+
+    ``label`` turns an entity's stored name into the name that its hits carry.
+    """
+
+    k: int
+    min_score: float | None = None
+    label: Callable[[Column], Column] = lambda name: name
+
+    def labelled(self, entries: DataFrame) -> DataFrame:
+        """The entries under the names that their hits are to carry."""
+        return entries.withColumn(ENTITY_NAME, self.label(F.col(ENTITY_NAME)))
+
+
 # Gets rows with distinct, non-null texts and the name of that column; adds their ``hits``.
 Search = Callable[[DataFrame, str], DataFrame]
 
-# Gets the inputs, the number of hits per text and the lowest score of interest, if there is one.
-SearchOpener = Callable[[Inputs, int, float | None], Search]
+# Prepares a search of the master among the given inputs.
+SearchOpener = Callable[[Inputs, Wanted], Search]
 
 # Gets texts and a number of hits; gives for each text a list of (id, name, similarity), best first.
 RemoteIndex = Callable[[pd.Series, int], Sequence[Sequence[tuple[int, str, float]]]]
@@ -32,64 +50,66 @@ def by_trigrams(index: Index) -> Search:
     return lambda texts, column: index.search(texts, column, trigrams(column))
 
 
-def configured_search(
-    inputs: Inputs, k: int, min_score: float | None = None, also: Sequence[str] = ()
-) -> Search:
+def configured_search(inputs: Inputs, wanted: Wanted, also: Sequence[str] = ()) -> Search:
     """Search the stored master; hits carry id, name and the master's columns in ``also``."""
     config = inputs.config
     if config.search in ("exact", "approximate"):
         index_type = TrigramIndex if config.search == "exact" else MinHashIndex
-        entries = with_trigrams(inputs.master(*also), ENTITY_NAME)
-        return by_trigrams(index_type(entries, k, min_score))
+        entries = wanted.labelled(with_trigrams(inputs.master(*also), ENTITY_NAME))
+        return by_trigrams(index_type(entries, wanted.k, wanted.min_score))
+
+    vectors = inputs.text_vectors()
 
     def supplied(texts: DataFrame, column: str) -> DataFrame:
-        return inputs.text_vectors().select(F.col("query_text").alias(column), EMBEDDING)
+        return vectors.select(F.col("query_text").alias(column), EMBEDDING)
 
-    return _by_vectors(inputs.master(*also, EMBEDDING), supplied, config, k, min_score)
+    return _by_vectors(inputs.master(*also, EMBEDDING), supplied, config, wanted)
 
 
 def embedding_search(embedder: Embedder) -> SearchOpener:
     """Search by vectors that an embedding model computes now, for the master and the texts."""
 
-    def open_search(inputs: Inputs, k: int, min_score: float | None) -> Search:
+    def open_search(inputs: Inputs, wanted: Wanted) -> Search:
         def computed(texts: DataFrame, column: str) -> DataFrame:
             return embed(texts, column, embedder, inputs.config.calls)
 
         vectors = Lookup.of(computed(inputs.master(), ENTITY_NAME), ENTITY_NAME)
         master = vectors.attach(inputs.master()).select(ENTITY_ID, ENTITY_NAME, EMBEDDING)
-        return _by_vectors(master, computed, inputs.config, k, min_score)
+        return _by_vectors(master, computed, inputs.config, wanted)
 
     return open_search
 
 
 def remote_search(index: RemoteIndex) -> SearchOpener:
     """Search an index service. A text on which it fails has no hits."""
+    hit_type = T.StructType().add(ENTITY_ID, "long").add(ENTITY_NAME, "string")
+    result = T.StructField(HITS, T.ArrayType(hit_type.add("similarity", "double")))
+
+    def open_search(inputs: Inputs, wanted: Wanted) -> Search:
+        k = wanted.k
 
-    def open_search(inputs: Inputs, k: int, min_score: float | None) -> Search:
-        hit = T.StructType().add(ENTITY_ID, "long").add(ENTITY_NAME, "string")
-        result = T.StructField(HITS, T.ArrayType(hit.add("similarity", "double")))
+        def labelled(hit: Column) -> Column:
+            return hit.withField(ENTITY_NAME, wanted.label(hit[ENTITY_NAME]))
 
         def search(texts: DataFrame, column: str) -> DataFrame:
             keep = [column, *texts.drop(column).columns]
             found = call_in_batches(
                 texts, lambda rows: index(rows[column], k), keep, result, inputs.config.calls
             )
-            return found.withColumn(HITS, F.coalesce(HITS, F.array()))
+            return found.withColumn(HITS, F.transform(F.coalesce(HITS, F.array()), labelled))
 
         return search
 
     return open_search
 
 
-def _by_vectors(
-    master: DataFrame, vectors_of: Search, config: Config, k: int, min_score: float | None
-) -> Search:
-    entries = with_vectors(master, config.dimensions)
+def _by_vectors(master: DataFrame, vectors_of: Search, config: Config, wanted: Wanted) -> Search:
+    entries = wanted.labelled(with_vectors(master, config.dimensions))
     if config.search == "approximate_vectors":
         cells = CellIndex.learn(entries)
-        index: Index = CellIndex(CellIndex.file(entries, cells), cells, k, min_score)
+        index: Index = CellIndex(CellIndex.file(entries, cells), cells, wanted.k, wanted.min_score)
     else:
-        index = VectorIndex(entries, k, min_score)
+        index = VectorIndex(entries, wanted.k, wanted.min_score)
 
     def search(texts: DataFrame, column: str) -> DataFrame:
         embedded = texts.join(vectors_of(texts, column), column, "left")

@@ -1,7 +1,9 @@
 """The arithmetic inside a search task: a batch of queries against a bounded set of entries."""
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -10,22 +12,52 @@ import pyarrow.compute as pc
 # Query positions, entry positions and the similarities of these pairs.
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-# Queries are scored in chunks that touch at most about this many of the entries' values.
-_CHUNK_VALUES = 4_000_000
+# Covers the error of single precision, in which bounds are computed.
+_MARGIN = 2e-5
 
-# Covers the error of single precision, in which pairs are shortlisted.
-_SHORTLIST_MARGIN = 2e-5
+
+class Ranker(Protocol):
+    """Whatever picks the best entries for a batch of queries."""
+
+    def best(self, queries: pa.Array, floors: np.ndarray, k: int) -> Pairs:
+        """Each query's best ``k`` pairs from its floor, ordered by query and then best first."""
+
+
+def first_ranked(chunks: Iterable[Pairs], k: int, decimals: int) -> Pairs:
+    """Each query's first ``k`` different pairs. All pairs of a query are in one chunk."""
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for chunk in chunks:
+        query, entry, similarity = chunk
+        order = np.lexsort((entry, -similarity.round(decimals), query))
+        order = order[np.diff(query[order], prepend=-1) | np.diff(entry[order], prepend=-1) != 0]
+        place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+        found.append(tuple(values[order[place < k]] for values in chunk))
+    return tuple(np.concatenate(values) for values in zip(*found))
 
 
 class Scorer(ABC):
-    """Shortlists pairs in single precision and scores the shortlist in double precision."""
+    """Finds each query's best entries without working out every similarity.
+
+    The entries lie in bundles. A cheap measure of agreement is tallied, and its maximum in a bundle
+    bounds the bundle's similarities. Only bundles that may hold a hit are opened.
+    """
 
     # Similarities that agree to this many decimals tie, and the earlier entry wins.
     decimals: int
     # No hit has a lower similarity.
     lowest: float
+    # Queries are taken in chunks that keep the tally within the processor's cache.
     chunk_rows: int
 
+    def __init__(self, order: np.ndarray):
+        """Cut the entries, in this order, into bundles. The last entry fills up the last bundle."""
+        self.count = len(order)
+        self.depth = max(1, math.isqrt(self.count // 32))
+        filled = np.pad(order, (0, -self.count % self.depth), mode="edge")
+        self.bundles = filled.reshape(-1, self.depth)
+        # With each bundle as a column, maxima are taken across whole rows, which is far faster.
+        self.slots = self.bundles.T.ravel()
+
     @abstractmethod
     def _score_chunk(self, queries: pa.Array, floors: np.ndarray, k: int | None) -> Pairs:
         """At least the pairs that reach their floor and are among their query's best ``k``."""
@@ -40,12 +72,19 @@ class Scorer(ABC):
 
     def best(self, queries: pa.Array, floors: np.ndarray, k: int) -> Pairs:
         """Each query's best ``k`` pairs from its floor, ordered by query and then best first."""
-        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for query, entry, similarity in self.pairs(queries, floors, k):
-            order = np.lexsort((-similarity.round(self.decimals), query))
-            place = np.arange(len(query)) - np.searchsorted(query, query)
-            found.append(tuple(values[order[place < k]] for values in (query, entry, similarity)))
-        return tuple(np.concatenate(values) for values in zip(*found))
+        return first_ranked(self.pairs(queries, floors, k), k, self.decimals)
+
+    def _raised(self, floors: np.ndarray, reached: np.ndarray, k: int | None) -> np.ndarray:
+        """The floors as a column, each raised to what ``k`` of its query's bundles surely reach."""
+        if k is not None and k <= len(self.bundles):
+            floors = np.maximum(floors, np.partition(reached, -k, axis=1)[:, -k])
+        return (floors - _MARGIN).astype(np.float32)[:, None]
+
+    def _members(self, query: np.ndarray, bundle: np.ndarray, chosen: np.ndarray) -> Pairs:
+        """Query, entry and mask of the chosen members of opened bundles, leaving out the filling."""
+        chosen &= bundle[:, None] * self.depth + np.arange(self.depth) < self.count
+        opened, member = np.nonzero(chosen)
+        return query[opened], self.bundles[bundle[opened], member], chosen
 
 
 class DiceScorer(Scorer):
@@ -55,43 +94,74 @@ class DiceScorer(Scorer):
     lowest = 1e-12
 
     def __init__(self, entries: pa.Array):
-        elements = entries.flatten().to_numpy()
-        order = np.argsort(elements, kind="stable")
-        self.elements = elements[order]
-        self.holders = pc.list_parent_indices(entries).to_numpy()[order]
-        self.sizes = entries.value_lengths().to_numpy().astype(np.float32)
-        self.chunk_rows = max(1, _CHUNK_VALUES // len(elements))
+        sizes = entries.value_lengths().to_numpy()
+        super().__init__(np.argsort(sizes, kind="stable"))
+        self.sizes = sizes[self.bundles].astype(np.float32)
+        self.chunk_rows = max(16, 2**22 // len(self.slots))
+
+        placed = entries.take(self.slots)
+        held = placed.flatten().to_numpy()
+        holders = pc.list_parent_indices(placed).to_numpy()[np.argsort(held, kind="stable")]
+        self.elements, lengths = np.unique(held, return_counts=True)
+        self.lists = pa.LargeListArray.from_arrays(np.append(0, lengths.cumsum()), holders)
+        # A long list is quicker to add as a row of zeros and ones.
+        self.is_long = lengths > 50 + len(self.slots) // 128
+        self.rows = {place: self._as_row(place) for place in np.flatnonzero(self.is_long).tolist()}
+
+    def _as_row(self, place: int) -> np.ndarray:
+        row = np.zeros(len(self.slots), np.uint8)
+        row[self.lists[place].values] = 1
+        return row
+
+    def _shared(self, queries: pa.Array, largest: int) -> np.ndarray:
+        """How many elements each query shares with the entry in each slot."""
+        held, query = queries.flatten().to_numpy(), pc.list_parent_indices(queries).to_numpy()
+        place = np.searchsorted(self.elements, held).clip(max=len(self.elements) - 1)
+        known = self.elements[place] == held
+        long, short = known & self.is_long[place], known & ~self.is_long[place]
+
+        shared = np.zeros((len(queries), len(self.slots)), np.min_scalar_type(largest))
+        tallies = list(shared)
+        for asking, element in zip(query[long].tolist(), place[long].tolist()):
+            tallies[asking] += self.rows[element]
+        lists = self.lists.take(place[short])
+        starts = np.repeat(query[short] * len(self.slots), lists.value_lengths().to_numpy())
+        np.add.at(shared.ravel(), starts + lists.flatten().to_numpy(), shared.dtype.type(1))
+        return shared.reshape(len(queries), self.depth, -1)
 
     def _score_chunk(self, queries: pa.Array, floors: np.ndarray, k: int | None) -> Pairs:
-        elements, sizes = queries.flatten().to_numpy(), queries.value_lengths().to_numpy()
-        starts = np.searchsorted(self.elements, elements, "left")
-        lengths = np.searchsorted(self.elements, elements, "right") - starts
-        postings = np.arange(lengths.sum()) + np.repeat(starts + lengths - lengths.cumsum(), lengths)
-        row_starts = np.repeat(np.arange(len(sizes)) * len(self.sizes), sizes)
+        sizes = queries.value_lengths().to_numpy()
+        shared, own = self._shared(queries, sizes.max()), sizes.astype(np.float32)[:, None]
+        most = shared.max(axis=1) * np.float32(2)
+        needed = self._raised(floors, most / (own + self.sizes[:, -1]), k).clip(self.lowest)
+        query, bundle = np.nonzero(most >= needed * (own + self.sizes[:, 0]))
 
-        shared = np.zeros((len(sizes), len(self.sizes)), np.float32)
-        cells = np.repeat(row_starts, lengths) + self.holders[postings]
-        np.add.at(shared.ravel(), cells, np.float32(2))
-        totals = sizes.astype(np.float32)[:, None] + self.sizes
-        query, entry = _shortlist(shared / totals, floors * (1 - _SHORTLIST_MARGIN), k)
-        return query, entry, shared[query, entry].astype(float) / totals[query, entry]
+        doubled, totals = shared[query, :, bundle] * np.float32(2), own[query] + self.sizes[bundle]
+        query, entry, chosen = self._members(query, bundle, doubled >= needed[query] * totals)
+        return query, entry, doubled[chosen].astype(float) / totals[chosen]
 
 
 class CosineScorer(Scorer):
-    """Cosines of vectors, by matrix product."""
+    """Cosines of vectors: roughly by a matrix product, then in double precision for the best."""
 
     decimals = 9
     lowest = -2.0
 
     def __init__(self, entries: pa.Array):
+        super().__init__(np.arange(len(entries)))
         self.entries = unit_rows(entries)
-        self.rough = self.entries.astype(np.float32)
-        self.chunk_rows = max(32, _CHUNK_VALUES // self.entries.size)
+        self.rough_entries = self.entries[self.slots].astype(np.float32).T
+        self.chunk_rows = max(64, 2**19 // len(self.slots))
 
     def _score_chunk(self, queries: pa.Array, floors: np.ndarray, k: int | None) -> Pairs:
         vectors = unit_rows(queries)
-        rough = vectors.astype(np.float32) @ self.rough.T
-        query, entry = _shortlist(rough, floors - _SHORTLIST_MARGIN, k)
+        products = vectors.astype(np.float32) @ self.rough_entries
+        rough = products.reshape(len(queries), self.depth, -1)
+        most = rough.max(axis=1)
+        needed = self._raised(floors, most, k)
+        query, bundle = np.nonzero(most >= needed)
+
+        query, entry, _ = self._members(query, bundle, rough[query, :, bundle] >= needed[query])
         return query, entry, np.einsum("ij,ij->i", vectors[query], self.entries[entry]).clip(-1, 1)
 
 
@@ -99,14 +169,3 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
     """Equally long, non-zero vectors as the rows of a matrix, each scaled to length 1."""
     matrix = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _shortlist(scores: np.ndarray, floors: np.ndarray, k: int | None) -> tuple[np.ndarray, ...]:
-    """Rows and columns, in that order, of the scores that can be among their row's best."""
-    width = scores.shape[1]
-    if k is not None and k < width:
-        # The k-th best of a row is at least the k-th best of the maxima of its stretches.
-        stretches = np.arange(0, width, max(1, width // (4 * k)))
-        maxima = np.maximum.reduceat(scores, stretches, axis=1)
-        floors = np.maximum(floors, np.partition(maxima, -k, axis=1)[:, -k] - _SHORTLIST_MARGIN)
-    return np.divmod(np.flatnonzero(scores >= floors.astype(np.float32)[:, None]), width)

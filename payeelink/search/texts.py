@@ -2,6 +2,8 @@
 
 from functools import cached_property, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,7 +74,7 @@ class TrigramIndex(Index):
 
     def _search(self, queries: DataFrame, key: str) -> DataFrame:
         if self._is_small:
-            return self._search_broadcast(queries, key)
+            return self._search_broadcast(queries)
 
         counts, entries = self._by_rarity
 
@@ -93,31 +95,44 @@ class TrigramIndex(Index):
         return reduce(DataFrame.unionByName, settled).drop(FEATURES, FLOOR)
 
 
+def minhash_bands(sets: Column | str) -> Column:
+    """One key per band, made of a set's least hashes under several seeds; none for an empty set."""
+
+    @F.arrow_udf("array<bigint>")
+    def band_keys(batch: pa.Array) -> pa.Array:
+        sizes, elements = batch.value_lengths().to_numpy(), batch.flatten().to_numpy()
+        starts = (sizes.cumsum() - sizes)[sizes > 0]
+        # The elements are hashes already, so an odd multiplier is enough to shuffle their order.
+        seeds = np.random.default_rng(0).integers(2**63, size=(_BANDS, _HASHES_PER_BAND)) | 1
+        keys = np.zeros((len(starts), _BANDS), np.int64)
+        for (band, _), seed in np.ndenumerate(seeds):
+            keys[:, band] += np.minimum.reduceat(elements * seed, starts)
+        borders = np.append(0, (sizes > 0).cumsum()) * _BANDS
+        return pa.ListArray.from_arrays(borders, keys.ravel())
+
+    return band_keys(sets)
+
+
 class MinHashIndex(Index):
     """Approximate search: a query meets only the entries that share a MinHash band with it.
 
     The work per query hardly grows with the index. Similarities are true ones and equal texts
-    always meet, but hits are missed more often the further they lie under a score of 75.
+    always meet, but hits are missed more often the further they lie under a score of 75. An index
+    small enough for a broadcast is searched exactly, because at that size this is the faster way.
     """
 
     scorer = DiceScorer
 
     def _with_bands(self, frame: DataFrame) -> DataFrame:
-        def band_key(band: Column) -> Column:
-            def least_hash(seed: Column) -> Column:
-                return F.array_min(F.transform(FEATURES, lambda gram: F.xxhash64(gram, seed)))
-
-            first = band * _HASHES_PER_BAND
-            seeds = F.sequence(first, first + _HASHES_PER_BAND - 1)
-            return F.xxhash64(F.transform(seeds, least_hash))
-
-        keys = F.transform(F.sequence(F.lit(1), F.lit(_BANDS)), band_key)
-        return checkpoint(frame.withColumn(BLOCKS, pack_blocks(keys, self.size.rows * _BANDS)))
+        blocks = pack_blocks(minhash_bands(FEATURES), self.size.rows * _BANDS)
+        return checkpoint(frame.withColumn(BLOCKS, blocks))
 
     @cached_property
     def _banded_entries(self) -> DataFrame:
         return self._with_bands(self.entries)
 
     def _search(self, queries: DataFrame, key: str) -> DataFrame:
+        if self._is_small:
+            return self._search_broadcast(queries)
         banded = self._with_bands(queries).withColumn(FLOOR, F.lit(self.floor))
         return self._search_blocks(banded, key, self._banded_entries).drop(FEATURES, FLOOR)

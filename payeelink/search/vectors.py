@@ -1,16 +1,16 @@
 """Searching embeddings by cosine, exactly or approximately."""
 
 import math
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payeelink.cluster import TILE_VALUES, checkpoint
+from payeelink.cluster import TILE_VALUES, checkpoint, counted
 from payeelink.columns import EMBEDDING, FEATURES, HITS
 from payeelink.functions.similarity import usable_vector
-from payeelink.search.cells import Cells
+from payeelink.search.cells import CellRanker, Cells
 from payeelink.search.index import FLOOR, Index
 from payeelink.search.scorers import CosineScorer
 from payeelink.search.tiles import BLOCKS
@@ -62,7 +62,7 @@ class VectorIndex(Index):
 
     def _search(self, queries: DataFrame, key: str) -> DataFrame:
         if self._is_small:
-            return self._search_broadcast(queries, key)
+            return self._search_broadcast(queries)
         cells, radii, entries = self._divided
         first = queries.withColumns({FLOOR: F.lit(self.floor), BLOCKS: cells.nearest(FEATURES, 1)})
         near = self._search_blocks(checkpoint(first), key, entries)
@@ -86,8 +86,7 @@ class CellIndex(Index):
     @staticmethod
     def learn(entries: DataFrame) -> Cells:
         """Cells that suit the entries, their number growing with the root of the entries'."""
-        usable = checkpoint(entries.select(FEATURES).dropna())
-        rows = usable.count()
+        usable, rows = counted(entries.select(FEATURES).dropna())
         if not rows:
             return Cells(np.zeros((0, 0)))
         return _rough_cells(usable, rows, 2 * math.isqrt(rows))
@@ -98,9 +97,9 @@ class CellIndex(Index):
         return entries.withColumn(BLOCKS, cells.nearest(FEATURES, _CELLS_PER_ENTRY))
 
     def _search(self, queries: DataFrame, key: str) -> DataFrame:
-        if not self.size.rows:
-            return self._search_broadcast(queries, key)
         opened = math.ceil(len(self.cells.centers) ** 0.4)
+        if self._is_small:
+            return self._search_broadcast(queries, partial(CellRanker, self.cells, opened))
         probing = queries.withColumns(
             {FLOOR: F.lit(self.floor), BLOCKS: self.cells.nearest(FEATURES, opened)}
         )
