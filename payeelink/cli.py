@@ -7,7 +7,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from payeelink import plans, streaming
 from payeelink.cluster import build_session
@@ -57,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("payeelink").setLevel(logging.INFO)
-    spark = build_session()
+    spark = SparkSession.getActiveSession() or build_session()
     result = job(spark, given.data, **options)
     if given.save_result:
         result = open_tables(spark, given.save_result).write(given.job, result)

@@ -28,6 +28,12 @@ SESSION_SETTINGS = {
     # Names are short but costly to work on, so even small partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "1m",
+    # ICU's case tables take many seconds to set up in each JVM; Java's own give the same names.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # The registry of names never expires, so its state must not have to fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A streaming batch runs more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -52,7 +58,7 @@ BROADCAST_BYTES = Limit("spark.payeelink.broadcastBytes", 64 * 2**20)
 TILE_VALUES = Limit("spark.payeelink.tileValues", 1_000_000)
 HOT_GROUP_ROWS = Limit("spark.payeelink.hotGroupRows", 10_000)
 TASK_LINKS = Limit("spark.payeelink.taskLinks", 200_000)
-SEARCH_TASKS = Limit("spark.payeelink.searchTasks", 0)
+SPREAD_TASKS = Limit("spark.payeelink.spreadTasks", 0)
 
 
 def build_session(
@@ -116,13 +122,18 @@ class Size:
         return self.bytes <= BROADCAST_BYTES.of(spark)
 
 
-def measured(frame: DataFrame) -> tuple[DataFrame, Size]:
-    """A checkpoint and its counted size. Estimates are not trusted with a broadcast."""
-    widths = frame.withColumn(_WIDTH, _row_width(frame.schema))
+def measured(frame: DataFrame, where: Column | None = None) -> tuple[DataFrame, Size]:
+    """A checkpoint and its counted size. Estimates are not trusted with a broadcast.
+
+    ``where`` is applied to the checkpoint. Before it, Spark would push the filter down and compute
+    the columns that it tests twice.
+    """
+    wanted = F.lit(True) if where is None else where
+    widths = frame.withColumn(_WIDTH, F.when(wanted, _row_width(frame.schema)))
     kept, size = checkpoint_with(
-        widths, rows=F.count("*"), bytes=F.sum(_WIDTH), widest_row=F.max(_WIDTH)
+        widths, rows=F.count(_WIDTH), bytes=F.sum(_WIDTH), widest_row=F.max(_WIDTH)
     )
-    return kept.drop(_WIDTH), Size(**{name: value or 0 for name, value in size.items()})
+    return kept.where(wanted).drop(_WIDTH), Size(**{name: n or 0 for name, n in size.items()})
 
 
 def _row_width(schema: T.StructType) -> Column:
@@ -143,6 +154,16 @@ def _content_bytes(value: Column, kind: T.DataType) -> Column | None:
     return None
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """The rows dealt out by their unique keys to all cores, for work that outweighs their size.
+
+    Spark would otherwise merge partitions that are small in bytes into a few long tasks.
+    """
+    spark = frame.sparkSession
+    tasks = SPREAD_TASKS.of(spark) or spark.sparkContext.defaultParallelism
+    return frame.repartition(tasks, F.xxhash64(*keys))
+
+
 def in_background(spark: SparkSession, step: Callable[[], Any]) -> Future:
     """Start a step's Spark actions now, and let the caller go on until it needs the result."""
     pool = ThreadPoolExecutor(1)

@@ -6,6 +6,7 @@ to the churn rule although no description says so.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,9 +54,9 @@ class WordModel:
     def fit(cls, examples: DataFrame) -> WordModel:
         """Learn from a frame of text, label and weight.
 
-        A word counts for a label by how much of the label's examples hold it, times the log of how
-        much more that is than for the average label. Labels come from the catalog, so there is a
-        bounded number of them in each word's group.
+        A word counts for a label by the root of the share of the label's examples that hold it,
+        times how unevenly the word is spread over all labels, which is one less its entropy. Labels
+        come from the catalog, so there is a bounded number of them in each word's group.
         """
         examples = checkpoint(examples.toDF("text", "label", "weight"))
         totals = Lookup.of(examples.groupBy("label").agg(F.sum("weight").alias("total")), "label")
@@ -64,10 +65,12 @@ class WordModel:
             .groupBy("word", "label")
             .agg(F.sum("weight").alias("held"))
         )
-        share = F.col("held") / F.col("total")
-        usual = F.sum(share).over(Window.partitionBy("word")) / (totals.size.rows + 1)
+        share, word = F.col("held") / F.col("total"), Window.partitionBy("word")
+        shares = F.sum(share).over(word)
+        entropy = F.log(shares) - F.sum(share * F.log(share)).over(word) / shares
+        unevenness = 1 - entropy / math.log(totals.size.rows + 2)
         # Whole numbers add up alike in any order, so ties between labels fall the same way.
-        weight = F.floor(1000 * share * F.log(share / usual)).alias("weight")
+        weight = F.round(1000 * F.sqrt(share) * unevenness).cast("bigint").alias("weight")
         weights = totals.attach(held, costly=True).select("word", "label", weight)
         labels = F.collect_list(F.struct("label", "weight")).alias("labels")
         return cls.of(weights.where(F.col("weight") > 0).groupBy("word").agg(labels))

@@ -125,7 +125,7 @@ def answer(
     """Exchanges that have ``routes``, with their last ``sql_text``, ``outcome`` and ``answer``.
 
     Only ``tables`` may be read. Where a statement names another, the exchange is tried again with
-    its next route. Equal statements are run once for all who asked.
+    the error and without any route to that table. Equal statements are run once for all who asked.
     """
     kept = routed.drop("routes").columns
     pending = routed.withColumn("error", F.lit(None).cast("string"))
@@ -133,20 +133,23 @@ def answer(
     unknown = F.get(F.array_except(named_tables("sql_text"), allowed), 0)
     outcome = F.when(unknown.isNotNull(), "unknown_table").otherwise(F.col("outcome"))
     not_found = F.concat(F.lit(f"[{TABLE_NOT_FOUND}] "), unknown)
-    may_retry = (F.col("outcome") == "unknown_table") & F.get("routes", 1).isNotNull()
+    findings = {"outcome": outcome, "unknown": unknown, "error": F.coalesce("error", not_found)}
+    other_routes = F.filter("routes", lambda route: route["table_name"] != F.col("unknown"))
+    may_retry = F.col("unknown").isNotNull() & F.get(other_routes, 0).isNotNull()
 
     finished = []
     for attempt in range(1, attempts + 1):
         written = checkpoint(pending.join(writer(pending), "message_id").drop("error"))
         results = run_statements(written.select("sql_text").dropna().distinct(), tables)
-        results = results.withColumns({"outcome": outcome, "error": F.coalesce("error", not_found)})
-        tried = Lookup.of(results, "sql_text").attach(written).fillna({"outcome": "not_understood"})
+        by_statement = Lookup.of(results.withColumns(findings), "sql_text")
+        tried = by_statement.attach(written).fillna({"outcome": "not_understood"})
 
         again = may_retry & F.lit(attempt < attempts)
         done = tried.where(~again).withColumns({"attempts": F.lit(attempt), "answer": _reply()})
         finished.append(done.select(*kept, "attempts", "sql_text", "outcome", "answer"))
-        next_routes = F.slice("routes", 2, F.size("routes")).alias("routes")
-        pending = tried.where(again).select(*kept, next_routes, "error")
+        pending = tried.where(again).select(*kept, other_routes.alias("routes"), "error")
+        if pending.isEmpty():
+            break
     return reduce(DataFrame.union, finished)
 
 

@@ -6,25 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payeelink.cluster import checkpoint, in_parallel
-from payeelink.columns import CLEAN, EMBEDDING, ENTITY_ID, ENTITY_NAME, FEATURES, HITS, RAW
+from payeelink.columns import CLEAN, EMBEDDING, ENTITY_ID, ENTITY_NAME, FEATURES, RAW
 from payeelink.config import DEFAULT, Config
 from payeelink.functions.names import keyword, normalized_key
-from payeelink.functions.similarity import trigrams, usable_vector
+from payeelink.functions.similarity import usable_vector
 from payeelink.functions.text import strip_white_space
+from payeelink.learning.vectors import TrigramVectors
 from payeelink.operators.changes import apply_changes
 from payeelink.operators.lookup import Lookup
 from payeelink.operators.model_calls import Embedder, embed
 from payeelink.plans.run import Run
 from payeelink.search.cells import Cells
-from payeelink.search.texts import TrigramIndex, with_trigrams
 from payeelink.search.vectors import with_vectors
 from payeelink.sources.inputs import Inputs
 from payeelink.sources.tables import Folder, open_output, work_folder
 
 __all__ = ["embed_company_names", "cluster_master_vectors"]
 
-_NEIGHBOURS = 5
-
 
 def embed_company_names(
     spark: SparkSession,
@@ -37,8 +35,8 @@ def embed_company_names(
 
     These are the entities that the change feed adds or renames or that have no usable vector, and
     the search texts that the vector table lacks. Each text goes to the ``embedder`` once. Without
-    one, a vector that the feed brings is kept, and any other is estimated from the supplied vectors
-    of similar texts, which keeps it comparable with them. The result lists what was added.
+    one, a vector that the feed brings is kept, and any other is estimated by a model that is learned
+    from the supplied vectors, which keeps it comparable with them. The result lists what was added.
     """
     run, outputs = Run(spark, data, config), open_output(spark, output)
     usable, supplied = usable_vector(F.col(EMBEDDING), config.dimensions), run.inputs.text_vectors()
@@ -58,7 +56,7 @@ def embed_company_names(
     else:
         named = run.inputs.master(EMBEDDING).select(ENTITY_NAME, usable)
         known = supplied.select("query_text", usable).union(named).toDF("text", EMBEDDING)
-        computed = estimate_vectors(texts, known.dropna())
+        computed = TrigramVectors.fit(known.dropna(), config.dimensions).embed(texts)
     origin = F.when(F.col("from_feed").isNotNull(), "feed").when(usable.isNull(), "failed")
     answered = Lookup.of(computed, "text").attach(wanted)
     added = answered.select(
@@ -97,25 +95,6 @@ def _unseen_texts(run: Run) -> DataFrame:
     return checkpoint(in_use.join(run.inputs.text_vectors(), "query_text", "left_anti"))
 
 
-def estimate_vectors(texts: DataFrame, known: DataFrame) -> DataFrame:
-    """For each distinct ``text``, a blend of the embeddings of the known texts spelled most alike.
-
-    The blend has length 1. It is null if no known text shares a trigram with the text.
-    """
-    entries = with_trigrams(known.groupBy("text").agg(F.min(EMBEDDING).alias(EMBEDDING)), "text")
-    found = TrigramIndex(entries, _NEIGHBOURS).search(texts, "text", trigrams("text"))
-
-    def add(blend: Column, hit: Column) -> Column:
-        weight = hit["similarity"] ** 4
-        return F.zip_with(blend, hit[EMBEDDING], lambda so_far, value: so_far + weight * value)
-
-    zeros = F.transform(F.get(HITS, 0)[EMBEDDING], lambda _: F.lit(0.0))
-    blended = found.select("text", F.aggregate(HITS, zeros, add).alias("blend"))
-    length = F.sqrt(F.aggregate("blend", F.lit(0.0), lambda so_far, value: so_far + value * value))
-    scaled = F.zip_with("blend", F.array_repeat(length, F.size("blend")), F.try_divide)
-    return blended.select("text", scaled.cast("array<float>").alias(EMBEDDING))
-
-
 def cluster_master_vectors(
     spark: SparkSession,
     data: str,

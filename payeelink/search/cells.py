@@ -15,6 +15,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payeelink.cluster import counted
 from payeelink.columns import FEATURES
 from payeelink.search.scorers import CosineScorer, Pairs, first_ranked, unit_rows
 from payeelink.search.tiles import BLOCKS
@@ -34,15 +35,22 @@ class Cells:
 
     @classmethod
     def fit(cls, vectors: DataFrame, count: int, steps: int, init: str = "k-means||") -> Cells:
-        """Learn up to ``count`` cells from non-empty, usable ``features`` with k-means."""
+        """Learn up to ``count`` cells from usable ``features`` with k-means.
+
+        Copies of a vector are one point with a weight, so they can't claim several cells.
+        """
+        points, distinct = counted(_with_unit(vectors).groupBy("unit").count())
+        if distinct < 2:
+            return cls(np.array([point.unit.toArray() for point in points.collect()]))
         means = KMeans(
             featuresCol="unit",
+            weightCol="count",
             k=min(max(count, 2), MAX_CELLS),
             initMode=init,
             maxIter=steps,
             seed=_SEED,
         )
-        return cls(np.array(means.fit(_with_unit(vectors).select("unit")).clusterCenters()))
+        return cls(np.array(means.fit(points).clusterCenters()))
 
     @classmethod
     def around(cls, members: DataFrame) -> Cells:
@@ -66,7 +74,7 @@ class Cells:
 
     def _distances(self, vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """In chunks, the positions of the non-null vectors and their distances to all centers."""
-        filled, offsets = np.flatnonzero(vectors.is_valid()), 1 + (self.centers**2).sum(axis=1)
+        filled, offsets = np.flatnonzero(vectors.is_valid()), 1 + (self.centers**2).sum(axis=-1)
         for start in range(0, len(filled), _CHUNK_ROWS):
             rows = filled[start : start + _CHUNK_ROWS]
             squared = offsets - 2 * unit_rows(vectors.take(rows)) @ self.centers.T

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payeelink.cluster import checkpoint, counted
+from payeelink.cluster import checkpoint, counted, spread
 from payeelink.columns import FEATURES
 from payeelink.functions.similarity import lowest_similarity, to_score
 from payeelink.functions.text import normalize
@@ -55,10 +55,8 @@ def similar_pairs(rows: DataFrame, key: str, text: str, min_score: float) -> Dat
         to_score(F.col("similarity")).alias("score"),
         F.col("members").alias("partners"),
     )
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
     pairs = (
-        contents.attach(halves)
-        .repartition(tasks)
+        spread(contents.attach(halves), "id", "partners")
         .select("same_parcel", "score", "members", F.explode("partners").alias("one"))
         .select("same_parcel", "score", "one", F.explode("members").alias("other"))
         .where(~F.col("same_parcel") | (F.col("one") < F.col("other")))
@@ -89,7 +87,7 @@ def _self_join(
 ) -> DataFrame:
     """Let texts meet on their rare trigrams, and summarize the close pairs of each tile."""
     floor = max(lowest_similarity(min_score), DiceScorer.lowest)
-    sets, rows = counted(with_trigrams(forms, _FORM).drop(_FORM))
+    sets, rows = counted(with_trigrams(spread(forms, "id"), _FORM).drop(_FORM))
     blocks = rare_trigram_blocks(F.lit(floor), rows)
     blocked = rarest_first(sets, trigram_counts(sets)).withColumn(BLOCKS, blocks)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payeelink.cluster import SEARCH_TASKS, measured
+from payeelink.cluster import measured, spread
 from payeelink.columns import FEATURES, HITS
 from payeelink.functions.similarity import lowest_similarity, to_score
 from payeelink.operators.ordered import first_per_group
@@ -57,9 +57,9 @@ class Index(ABC):
             self.floor = max(self.floor, lowest_similarity(min_score))
         # Among entries with equal features only the k lowest ids can ever be hits.
         # The hash leads the window's sort, which would otherwise compare whole arrays.
-        hashed = entries.where(F.size(FEATURES) > 0).withColumn("_hash", F.xxhash64(FEATURES))
+        hashed = entries.withColumn("_hash", F.xxhash64(FEATURES))
         lowest_ids = first_per_group(hashed, ["_hash", FEATURES], entries.columns[:1], k)
-        self.entries, self.size = measured(lowest_ids.drop("_hash", "rank"))
+        self.entries, self.size = measured(lowest_ids.drop("_hash", "rank"), F.size(FEATURES) > 0)
         hit = entries.drop(FEATURES, BLOCKS).withColumn("similarity", F.lit(0.0))
         self.hit_type = hit.schema.toNullable()
 
@@ -68,11 +68,7 @@ class Index(ABC):
 
         ``key`` is unique and never null. Null or empty features give no hits.
         """
-        spark = queries.sparkSession
-        tasks = SEARCH_TASKS.of(spark) or spark.sparkContext.defaultParallelism
-        # Queries are small but costly, so they are spread by number and not by size.
-        spread = queries.repartition(tasks, F.xxhash64(key))
-        return self._search(spread.withColumn(FEATURES, features), key)
+        return self._search(spread(queries, key).withColumn(FEATURES, features), key)
 
     @abstractmethod
     def _search(self, queries: DataFrame, key: str) -> DataFrame:

@@ -34,11 +34,13 @@ class SyncedEntries:
         return self.table.current(before=1 if as_built else None).drop(*CHANGE_ORDER)
 
 
-def stored_cell_index(entries: DataFrame, settings: object, tables: Tables, k: int) -> CellIndex:
+def stored_cell_index(
+    entries: DataFrame, settings: object, tables: Tables, k: int, min_score: float | None = None
+) -> CellIndex:
     """The approximate vector index kept in ``tables``, built first if it is missing or stale."""
     spark = entries.sparkSession
     stages = Stages(tables, fingerprint(settings, [entries]))
     centers = stages.ensure("vector_index_cells", lambda: CellIndex.learn(entries).to_frame(spark))
     cells = Cells.from_frame(centers)
     filed = stages.ensure("vector_index_entries", lambda: CellIndex.file(entries, cells))
-    return CellIndex(filed, cells, k)
+    return CellIndex(filed, cells, k, min_score)

@@ -1,8 +1,10 @@
 """Searching texts by the Dice coefficient of their trigram sets, exactly or approximately."""
 
+from collections.abc import Iterator
 from functools import cached_property, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,19 +31,25 @@ def with_trigrams(frame: DataFrame, text: Column | str) -> DataFrame:
     return frame.withColumn(FEATURES, trigrams(text))
 
 
-def trigram_counts(entries: DataFrame) -> DataFrame:
-    """How many entries hold each trigram. With 43 characters there are at most 79,507 rows."""
-    grams = entries.select(F.explode(FEATURES).alias("_gram"))
-    return checkpoint(grams.groupBy("_gram").agg(F.count("*").alias("_holders")))
+def trigram_counts(entries: DataFrame) -> pd.Series:
+    """How many entries hold each trigram. With 43 characters there are at most 79,507 of these."""
+    counts = entries.select(F.explode(FEATURES).alias("trigram")).groupBy("trigram").count()
+    return counts.toArrow().to_pandas().set_index("trigram")["count"]
 
 
-def rarest_first(frame: DataFrame, counts: DataFrame) -> DataFrame:
-    """A checkpoint of distinct rows whose ``features`` are put in one common order by rarity."""
-    others = frame.drop(FEATURES).columns
-    grams = frame.select(*others, F.explode_outer(FEATURES).alias("_gram"))
-    ordered = F.sort_array(F.collect_list(F.struct("_holders", "_gram")))["_gram"]
-    counted = grams.join(F.broadcast(counts), "_gram", "left")
-    return checkpoint(counted.groupBy(*others).agg(F.array_compact(ordered).alias(FEATURES)))
+def rarest_first(frame: DataFrame, counts: pd.Series) -> DataFrame:
+    """A checkpoint of the rows with their ``features`` in one common order, by rarity."""
+
+    def reorder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets, place = batch[FEATURES], batch.schema.get_field_index(FEATURES)
+            elements, sizes = sets.flatten().to_numpy(), sets.value_lengths().to_numpy()
+            holders = counts.reindex(elements, fill_value=0).to_numpy()
+            order = np.lexsort((elements, holders, np.repeat(np.arange(len(sizes)), sizes)))
+            ordered = pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), elements[order])
+            yield batch.set_column(place, FEATURES, ordered)
+
+    return checkpoint(frame.mapInArrow(reorder, frame.schema.toNullable()))
 
 
 def rare_trigram_blocks(similarity: Column, entry_rows: int) -> Column:
@@ -68,7 +76,7 @@ class TrigramIndex(Index):
     scorer = DiceScorer
 
     @cached_property
-    def _by_rarity(self) -> tuple[DataFrame, DataFrame]:
+    def _by_rarity(self) -> tuple[pd.Series, DataFrame]:
         counts = trigram_counts(self.entries)
         return counts, rarest_first(self.entries, counts)
 

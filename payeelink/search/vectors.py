@@ -16,7 +16,7 @@ from payeelink.search.scorers import CosineScorer
 from payeelink.search.tiles import BLOCKS
 
 # Cells only steer a search, so a few k-means steps over this many vectors each are enough.
-_TRAINING_VECTORS_PER_CELL, _TRAINING_STEPS = 100, 4
+_TRAINING_VECTORS_PER_CELL, _TRAINING_STEPS = 32, 3
 
 # An approximate index files each entry under this many cells.
 _CELLS_PER_ENTRY = 4
@@ -34,7 +34,7 @@ def search_embeddings(index: Index, queries: DataFrame, key: str, dimensions: in
 
 
 def _rough_cells(entries: DataFrame, rows: int, count: int) -> Cells:
-    share = min(1.0, max(count, 2) * _TRAINING_VECTORS_PER_CELL / rows)
+    share = min(1.0, max(count, 2) * _TRAINING_VECTORS_PER_CELL / max(rows, 1))
     return Cells.fit(entries.sample(share, seed=1), count, _TRAINING_STEPS, init="random")
 
 
@@ -54,9 +54,9 @@ class VectorIndex(Index):
         cells = _rough_cells(self.entries, self.size.rows, count)
         entries = checkpoint(self.entries.withColumn(BLOCKS, cells.nearest(FEATURES, 1)))
         home = F.col(BLOCKS)[0]
-        spread = entries.select(home.alias("cell"), cells.distance(FEATURES, home).alias("offset"))
+        offsets = entries.select(home.alias("cell"), cells.distance(FEATURES, home).alias("offset"))
         radii = np.full(len(cells.centers), -np.inf)
-        for cell, radius in spread.groupBy("cell").max("offset").collect():
+        for cell, radius in offsets.groupBy("cell").max("offset").collect():
             radii[cell] = radius
         return cells, radii, entries
 
@@ -87,8 +87,6 @@ class CellIndex(Index):
     def learn(entries: DataFrame) -> Cells:
         """Cells that suit the entries, their number growing with the root of the entries'."""
         usable, rows = counted(entries.select(FEATURES).dropna())
-        if not rows:
-            return Cells(np.zeros((0, 0)))
         return _rough_cells(usable, rows, 2 * math.isqrt(rows))
 
     @staticmethod

@@ -22,11 +22,22 @@ _MARKER = "_COMPLETE"
 
 
 class AppendTable:
-    """All rows of all batches. Every ``compact_every`` batches they are folded into a snapshot."""
+    """All rows of all batches.
 
-    def __init__(self, spark: SparkSession, path: str, compact_every: int | None = None):
+    A table that is looked up by ``keys`` is folded into a snapshot every ``compact_every`` batches.
+    Snapshots are sorted by the keys, so that a lookup can skip most of their files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        compact_every: int = COMPACT_EVERY,
+    ):
         self.spark = spark
         self.path = path
+        self.keys = list(keys)
         self.compact_every = compact_every
         self._schema: T.StructType | None = None
 
@@ -42,8 +53,8 @@ class AppendTable:
         """Store a batch, unless one with its number is complete already."""
         number = self.next_number() if number is None else number
         self._write(self._reduce(batch), f"batch={number}")
-        if self.compact_every and len(self._folders(number + 1)) > self.compact_every:
-            self._write(self.read(before=number + 1), f"snapshot={number}")
+        if self.keys and len(self._folders(number + 1)) > self.compact_every:
+            self._write(self.read(before=number + 1).orderBy(*self.keys), f"snapshot={number}")
 
     def read(self, before: int | None = None, narrow: Narrowing | None = None) -> DataFrame:
         """The table, or what it was before a batch. ``narrow`` picks keys ahead of any shuffle."""
@@ -58,18 +69,19 @@ class AppendTable:
         """The stored rows of one batch."""
         return self._reader().parquet(f"{self.path}/batch={number}")
 
-    def unseen(self, rows: DataFrame, key: str, before: int) -> DataFrame:
-        """Those of the rows, unique by key, whose key no earlier batch holds."""
+    def unseen(self, rows: DataFrame, before: int) -> DataFrame:
+        """Those of the rows, unique by the keys, whose keys no earlier batch holds."""
         if not self.exists(before):
             return rows
-        return rows.join(self.read(before).select(key), key, "left_anti")
+        return rows.join(self.read(before).select(*self.keys), self.keys, "left_anti")
 
     def superseded(self) -> list[str]:
         """Folders that a snapshot older than the last batch covers; retention may remove them."""
         complete = self._complete()
         last = max(complete["batch"], default=0)
         covered = max((number for number in complete["snapshot"] if number < last), default=0)
-        return [f"{self.path}/{kind}={n}" for kind in complete for n in complete[kind] if n < covered]
+        older = ((kind, n) for kind, numbers in complete.items() for n in numbers if n < covered)
+        return [f"{self.path}/{kind}={number}" for kind, number in older]
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -112,8 +124,7 @@ class KeyedTable(AppendTable):
         order: Sequence[str] = (),
         compact_every: int = COMPACT_EVERY,
     ):
-        super().__init__(spark, path, compact_every)
-        self.keys = keys
+        super().__init__(spark, path, keys, compact_every)
         self.order = order
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
@@ -141,10 +152,6 @@ class FeedTable(KeyedTable):
 class SumTable(AppendTable):
     """One row per key, with the sums of all other columns. A batch holds what is to be added."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path, COMPACT_EVERY)
-        self.keys = keys
-
     def _reduce(self, rows: DataFrame) -> DataFrame:
         figures = rows.drop(*self.keys).schema
         sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in figures)
@@ -157,12 +164,11 @@ class DecisionTable(AppendTable):
     def __init__(
         self, spark: SparkSession, path: str, key: str, decide: Callable[[DataFrame], DataFrame]
     ):
-        super().__init__(spark, path, COMPACT_EVERY)
-        self.key = key
+        super().__init__(spark, path, [key])
         self.decide = decide
 
     def decisions(self, keys: DataFrame, number: int | None = None) -> DataFrame:
         """The decision for each of the distinct keys. New ones are stored as a batch."""
         number = self.next_number() if number is None else number
-        self.add(self.decide(self.unseen(keys, self.key, number)), number)
-        return self.read(number + 1).join(keys, self.key, "left_semi")
+        self.add(self.decide(self.unseen(keys, number)), number)
+        return self.read(number + 1).join(keys, self.keys, "left_semi")

@@ -14,7 +14,7 @@ from payeelink.operators.conversations import SESSION_ORDER, SQL_TOOL, calls_of,
 from payeelink.operators.lookup import Lookup
 from payeelink.operators.ordered import OrderedGroups, least_so_far
 from payeelink.plans.catalog import MESSAGES
-from payeelink.sources.stored import COMPACT_EVERY, AppendTable, KeyedTable
+from payeelink.sources.stored import AppendTable, KeyedTable
 from payeelink.streaming.feeds import StreamJob, touched_by
 
 __all__ = ["stream_chat_sessions", "stream_tool_outcomes"]
@@ -27,7 +27,7 @@ def stream_chat_sessions(
 ) -> DataFrame:
     """Keep one row per session: when it began, whether it ended, and what happened till then."""
     job = StreamJob(spark, "chat_sessions", data, output, every)
-    facts = AppendTable(spark, f"{job.folder}/message_facts", COMPACT_EVERY)
+    facts = AppendTable(spark, f"{job.folder}/message_facts", ["session_id"])
     sessions = KeyedTable(spark, f"{job.folder}/sessions", ["session_id"], ["revision"])
 
     def track(batch: DataFrame, number: int) -> None:
@@ -69,7 +69,7 @@ def stream_tool_outcomes(
 ) -> DataFrame:
     """Pair each tool call with the first output that answers it in time, and rate the outcome."""
     job = StreamJob(spark, "tool_outcomes", data, output, every)
-    events = AppendTable(spark, f"{job.folder}/tool_events", COMPACT_EVERY)
+    events = AppendTable(spark, f"{job.folder}/tool_events", ["session_id"])
     call = ["message_id", "call_index"]
     outcomes = KeyedTable(spark, f"{job.folder}/outcomes", call, ["revision"])
 

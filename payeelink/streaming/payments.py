@@ -16,7 +16,7 @@ from payeelink.operators.registry import Resolution, Spellings, count_spellings
 from payeelink.operators.replies import REPLY_ORDER, newest_replies
 from payeelink.plans.run import BANDED_OUTCOME, BANDED_UNSEARCHED, Run, by_source
 from payeelink.sources.inputs import harmonize
-from payeelink.sources.stored import COMPACT_EVERY, AppendTable, DecisionTable, KeyedTable, SumTable
+from payeelink.sources.stored import AppendTable, DecisionTable, KeyedTable, SumTable
 from payeelink.streaming.feeds import StreamJob, within_range_of
 
 __all__ = [
@@ -79,11 +79,11 @@ def stream_name_registry(
     job = StreamJob(spark, "name_registry", data, output, every)
     # A name's count only ever rises, so the highest one is its newest row.
     registry = KeyedTable(spark, f"{job.folder}/registry", [CLEAN], [ROW_COUNT])
-    queue = AppendTable(spark, f"{job.folder}/search_queue", COMPACT_EVERY)
+    queue = AppendTable(spark, f"{job.folder}/search_queue", [CLEAN])
 
     def register(updated: DataFrame, number: int) -> None:
         names = checkpoint(updated.withColumn(KEYWORD, keyword(CLEAN)))
-        new = queue.unseen(names.select(CLEAN, KEYWORD), CLEAN, number)
+        new = queue.unseen(names.select(CLEAN, KEYWORD), number)
         in_parallel(spark, [partial(registry.add, names, number), partial(queue.add, new, number)])
 
     figures = {

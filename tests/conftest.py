@@ -4,15 +4,9 @@ import os
 
 import pytest
 
-from payeelink.cluster import (
-    BROADCAST_BYTES,
-    HOT_GROUP_ROWS,
-    TASK_LINKS,
-    TILE_VALUES,
-    build_session,
-)
+from payeelink.cluster import build_session
 from tests.odd_rows import odd_tables
-from tests.support import write_tables
+from tests.support import TINY_LIMITS, session_with, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +15,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.payeelink.spreadTasks": "3",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -30,6 +25,18 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def cramped_spark(spark):
+    """A session in which a few hundred rows are too many for a broadcast, a tile or one task."""
+    return session_with(spark, TINY_LIMITS)
+
+
+@pytest.fixture(params=["spark", "cramped_spark"])
+def any_spark(request):
+    """Runs a test both ways: as for small data, and as for data too large for any shortcut."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def sample_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -45,34 +52,12 @@ def odd_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
 
 
-@pytest.fixture
-def settings(spark):
-    """A function that changes session settings until the test ends."""
-    before = {}
-
-    def change(values):
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture
-def tiny_limits(settings):
-    """Makes a few hundred rows count as too many for a broadcast, a tile or one task."""
-    settings(
-        {
-            BROADCAST_BYTES.setting: 300,
-            TILE_VALUES.setting: 400,
-            HOT_GROUP_ROWS.setting: 1,
-            TASK_LINKS.setting: 20,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+def output(tmp_path):
+    """A folder for a job's output that doesn't exist yet."""
+    return str(tmp_path / "output")

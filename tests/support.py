@@ -1,14 +1,29 @@
-"""Writing small tables, and comparing results with DuckDB's."""
+"""Writing small tables, and comparing results with DuckDB's and with brute force."""
 
 import math
+import re
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-_ID, _TEXT, _TIME, _VECTOR = pa.int64(), pa.string(), pa.timestamp("us", "UTC"), pa.list_(pa.float32())
+from payeelink.cluster import BROADCAST_BYTES, HOT_GROUP_ROWS, TASK_LINKS, TILE_VALUES
+
+TINY_LIMITS = {
+    BROADCAST_BYTES.setting: 300,
+    TILE_VALUES.setting: 400,
+    HOT_GROUP_ROWS.setting: 1,
+    TASK_LINKS.setting: 20,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+_ID, _TEXT, _TIME = pa.int64(), pa.string(), pa.timestamp("us", "UTC")
+_VECTOR = pa.list_(pa.float32())
 _PAYMENT = dict(entry_class=_TEXT, amount=pa.decimal128(14, 2), posted_at=_TIME, loaded_at=_TIME)
 _ENTITY = dict(childcompanyid=_ID, childcompanyname=_TEXT, parentcompanyid=_ID, embedding=_VECTOR)
 _CUSTOMER = dict(
@@ -54,6 +69,25 @@ COLUMNS = {
 }
 
 
+def session_with(spark, settings):
+    """Another session on the same cluster, with some settings of its own."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def trigram_set(text):
+    """The trigrams of a text, worked out in plain Python."""
+    form = re.sub(r"(?a)[^\w\s]", "", (text or "").upper()).strip(" ")
+    return {f" {form} "[start : start + 3] for start in range(len(form))}
+
+
+def dice(left, right):
+    """The similarity of two sets, worked out in plain Python."""
+    return 2 * len(left & right) / max(len(left) + len(right), 1)
+
+
 def at(days=0, seconds=0):
     """An instant counted from the start of 2026."""
     return datetime(2026, 1, 1, tzinfo=timezone.utc) + timedelta(days, seconds)
@@ -84,6 +118,23 @@ def run_sql(sql, data):
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql, data):
+    """The result of DuckDB SQL as tuples in a fixed order."""
+    return sorted(zip(*run_sql(sql, data).to_pydict().values()), key=_sort_key)
+
+
+def stored_rows(spark, folder, table, *columns):
+    """The rows of a table that a job wrote to a folder."""
+    return rows_of(spark.read.parquet(f"{folder}/{table}.parquet"), *columns)
+
+
+def plan_of(frame):
+    """The text of a frame's physical plan."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(frame, *columns):
     """A frame's rows as tuples in a fixed order."""
     return sorted(map(tuple, frame.select(*columns or "*").collect()), key=_sort_key)

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives exactly what DuckDB finds by brute force."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from payeelink.plans import (
@@ -29,7 +31,7 @@ from payeelink.plans import (
     totals_sql,
 )
 from payeelink.streaming import changes, messages, payments, results_sql
-from tests.support import assert_matches_sql
+from tests.support import TINY_LIMITS, assert_matches_sql, session_with
 
 STATED_IN_SQL = {
     names.load_sources: names_sql.TAGGED_ROWS,
@@ -57,6 +59,7 @@ STATED_IN_SQL = {
     resolution.resolve_banded_strict: resolution_sql.STRICTLY_BANDED_ROWS,
     resolution.resolve_banded_vectors: resolution_sql.BANDED_ROWS_BY_VECTORS,
     resolution.resolve_parent_rollup: resolution_sql.ROLLED_UP_ROWS,
+    continued.resolve_resumable: resolution_sql.REPLY_FIRST_ROWS,
     continued.resolve_resume_after_stop: resolution_sql.REPLY_FIRST_ROWS,
     continued.resolve_incremental_upsert: continued_sql.NEWEST_BANDED_PAYMENTS,
     reports.run_metrics: reports_sql.RUN_COUNTS,
@@ -108,28 +111,54 @@ AT_SCALE = (
     resolution.resolve_banded_vectors,
     totals.churned_customers_still_paying,
     master.master_duplicate_pairs,
+    reports.unmatched_name_clusters,
     customers.customer_status_history,
     chats.audit_assistant_rules,
     messages.stream_tool_outcomes,
 )
 
+# Small jobs mostly wait for Spark, so a few are run side by side.
+_SIDE_BY_SIDE = 4
+
 
 def job_name(job):
     return job.__name__
 
 
-@pytest.mark.parametrize("job", STATED_IN_SQL, ids=job_name)
-def test_on_sample_tables(spark, sample_data, job):
-    assert_matches_sql(job(spark, sample_data), STATED_IN_SQL[job], sample_data)
+@pytest.fixture(scope="class")
+def comparisons(request, spark):
+    """Starts the comparison for each selected test of a class, with its data and settings."""
+    session = session_with(spark, request.cls.settings)
+    data = request.getfixturevalue(request.cls.data)
+    jobs = [item.callspec.params["job"] for item in request.session.items if item.cls is request.cls]
+
+    def compare(job):
+        assert_matches_sql(job(session, data), STATED_IN_SQL[job], data)
+
+    pool = ThreadPoolExecutor(_SIDE_BY_SIDE)
+    yield {job: pool.submit(compare, job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnSampleTables:
+    data, settings = "sample_data", {}
+
+    @pytest.mark.parametrize("job", STATED_IN_SQL, ids=job_name)
+    def test_result(self, comparisons, job):
+        comparisons[job].result()
+
+
+class TestOnOddRowsInAFarTimeZone(TestOnSampleTables):
+    data, settings = "odd_data", {"spark.sql.session.timeZone": "Pacific/Kiritimati"}
+
 
+class TestOnEmptyTables(TestOnSampleTables):
+    data = "empty_data"
 
-@pytest.mark.parametrize("job", STATED_IN_SQL, ids=job_name)
-def test_on_odd_rows_in_a_far_time_zone(spark, settings, odd_data, job):
-    settings({"spark.sql.session.timeZone": "Pacific/Kiritimati"})
-    assert_matches_sql(job(spark, odd_data), STATED_IN_SQL[job], odd_data)
 
+class TestWithTinySizeLimits:
+    data, settings = "odd_data", TINY_LIMITS
 
-@pytest.mark.usefixtures("tiny_limits")
-@pytest.mark.parametrize("job", AT_SCALE, ids=job_name)
-def test_size_limits_change_no_result(spark, odd_data, job):
-    assert_matches_sql(job(spark, odd_data), STATED_IN_SQL[job], odd_data)
+    @pytest.mark.parametrize("job", AT_SCALE, ids=job_name)
+    def test_result(self, comparisons, job):
+        comparisons[job].result()
