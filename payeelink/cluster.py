@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
@@ -121,6 +121,14 @@ class Size:
         """Whether so much may be sent to every executor."""
         return self.bytes <= BROADCAST_BYTES.of(spark)
 
+    def fits_once_shuffled(self, spark: SparkSession) -> bool:
+        """Whether a task may hold its share in memory after an even shuffle."""
+        return self.bytes <= BROADCAST_BYTES.of(spark) * _shuffle_partitions(spark)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
 def measured(frame: DataFrame, where: Column | None = None) -> tuple[DataFrame, Size]:
     """A checkpoint and its counted size. Estimates are not trusted with a broadcast.
@@ -129,29 +137,38 @@ def measured(frame: DataFrame, where: Column | None = None) -> tuple[DataFrame,
     the columns that it tests twice.
     """
     wanted = F.lit(True) if where is None else where
-    widths = frame.withColumn(_WIDTH, F.when(wanted, _row_width(frame.schema)))
+    widths = frame.withColumn(_WIDTH, F.when(wanted, row_width(frame)))
     kept, size = checkpoint_with(
         widths, rows=F.count(_WIDTH), bytes=F.sum(_WIDTH), widest_row=F.max(_WIDTH)
     )
     return kept.where(wanted).drop(_WIDTH), Size(**{name: n or 0 for name, n in size.items()})
 
 
-def _row_width(schema: T.StructType) -> Column:
+def row_width(frame: DataFrame) -> Column:
     """About the bytes of a row in memory: 16 for each value, plus the texts and lists in it."""
-    contents = (_content_bytes(F.col(f"`{field.name}`"), field.dataType) for field in schema)
+    return _width([(F.col(f"`{field.name}`"), field.dataType) for field in frame.schema])
+
+
+def _width(values: Sequence[tuple[Column, T.DataType]]) -> Column:
+    contents = (_content_bytes(value, kind) for value, kind in values)
     filled = (F.greatest(part, F.lit(0)) for part in contents if part is not None)
-    return sum(filled, F.lit(16 * len(schema)).cast("bigint"))
+    return sum(filled, F.lit(16 * len(values)).cast("bigint"))
 
 
 def _content_bytes(value: Column, kind: T.DataType) -> Column | None:
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return F.octet_length(value)
-    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+    if isinstance(kind, T.MapType):
+        return F.octet_length(value.cast("string"))
+    if isinstance(kind, T.StructType):
+        return _width([(value[field.name], field.dataType) for field in kind])
+    if not isinstance(kind, T.ArrayType):
+        return None
+    if isinstance(kind.elementType, T.NumericType):
         narrow = isinstance(kind.elementType, (T.IntegerType, T.FloatType))
         return F.array_size(value) * (4 if narrow else 8)
-    if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
-        return F.octet_length(value.cast("string"))
-    return None
+    nothing = F.lit(0).cast("bigint")
+    return F.aggregate(value, nothing, lambda total, item: total + _width([(item, kind.elementType)]))
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -159,9 +176,14 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
     Spark would otherwise merge partitions that are small in bytes into a few long tasks.
     """
-    spark = frame.sparkSession
-    tasks = SPREAD_TASKS.of(spark) or spark.sparkContext.defaultParallelism
-    return frame.repartition(tasks, F.xxhash64(*keys))
+    return frame.repartition(task_count(frame.sparkSession), F.xxhash64(*keys))
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that keeps the cluster busy, even one that has yet to grow."""
+    cores = spark.sparkContext.defaultParallelism
+    grows = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return SPREAD_TASKS.of(spark) or (max(cores, _shuffle_partitions(spark)) if grows else cores)
 
 
 def in_background(spark: SparkSession, step: Callable[[], Any]) -> Future:

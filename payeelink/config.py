@@ -53,6 +53,10 @@ class Cleaning:
     noise_words: tuple[str, ...] = NOISE_WORDS
     min_name_length: int = 2
 
+    def __post_init__(self) -> None:
+        if isinstance(self.noise_words, str) or not all(self.noise_words):
+            raise ValueError(f"noise words must be a list of words, not {self.noise_words!r}")
+
 
 @dataclass(frozen=True)
 class Scoring:

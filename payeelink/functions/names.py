@@ -1,6 +1,7 @@
 """Cleaning of typed company names, and checks on the legal names that they resolve to."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,12 +18,18 @@ def denoise(name: Column | str, cleaning: Cleaning) -> Column:
     """
     text = F.regexp_replace(F.upper(name), cleaning.code_pattern, "")
     if cleaning.noise_words:
-        longest_first = sorted(cleaning.noise_words, key=len, reverse=True)
-        choices = "|".join(re.escape(word.upper()) for word in longest_first)
-        text = F.regexp_replace(text, f"{WORD_START}(?:{choices}){WORD_END}", "")
+        text = F.regexp_replace(text, _whole_words(cleaning.noise_words), "")
     return F.initcap(F.trim(text))
 
 
+def _whole_words(words: Sequence[str]) -> str:
+    """A pattern for any of the words. Testing the initial first rules out most places cheaply."""
+    longest_first = sorted((word.upper() for word in words), key=len, reverse=True)
+    initials = re.escape("".join(sorted({word[0] for word in longest_first})))
+    choices = "|".join(map(re.escape, longest_first))
+    return f"(?=[{initials}]){WORD_START}(?:{choices}){WORD_END}"
+
+
 def keyword(name_clean: Column | str) -> Column:
     """A cleaned name up to its first white space, which is usually the brand."""
     return F.regexp_extract(name_clean, r"^\S*", 0)

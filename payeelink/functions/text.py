@@ -22,7 +22,7 @@ def strip_white_space(text: Column | str) -> Column:
 
 def normalize(text: Column | str) -> Column:
     """Upper case with only A-Z, digits, underscores and ASCII white space, trimmed of spaces."""
-    return F.trim(F.regexp_replace(F.upper(text), r"[^A-Z0-9_\s]+", ""))
+    return F.trim(F.regexp_replace(F.upper(text), r"[^\w\s]", ""))
 
 
 def normalized_words(text: Column | str) -> Column:

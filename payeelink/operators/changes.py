@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payeelink.operators.ordered import OrderedGroups, count_so_far, greatest_before
+from payeelink.operators.ordered import (
+    OrderedGroups,
+    count_so_far,
+    first_per_group,
+    greatest_before,
+)
 
 CHANGE_ORDER = ("changed_at", "change_id")
 CHANGE_COLUMNS = {"change_id": "bigint", "change_type": "string", "changed_at": "timestamp"}
@@ -16,8 +21,8 @@ def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     others = [column for column in frame.columns if column not in keys]
     if not others:
         return frame.distinct()
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
-    return frame.groupBy(*keys).agg(winner).select(*keys, "_winner.*")
+    descending = [F.desc_nulls_last(column) for column in order]
+    return first_per_group(frame, keys, descending, 1).select(*keys, *others)
 
 
 def as_changes(snapshot: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payeelink.cluster import task_count
 from payeelink.functions.sql_text import is_three_part, named_tables, strip_fences
 from payeelink.operators.lookup import Lookup
 from payeelink.operators.ordered import OrderedGroups, count_so_far
@@ -93,9 +94,8 @@ def histories(turns: DataFrame) -> DataFrame:
     last_page = F.max("page").over(Window.partitionBy("session_id"))
     readers = F.explode(F.sequence("page", "last_page")).alias("reader")
     handed_on = pages.withColumn("last_page", last_page).select("session_id", readers, "turns")
-    tasks = turns.sparkSession.sparkContext.defaultParallelism
     so_far = (
-        handed_on.repartition(tasks, "session_id", "reader")
+        handed_on.repartition(task_count(turns.sparkSession), "session_id", "reader")
         .groupBy("session_id", "reader")
         .agg(F.sort_array(F.collect_list("turns")).alias("pages"))
         .withColumn("history", F.flatten(F.flatten("pages")["entries"]))

@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payeelink.cluster import BROADCAST_BYTES, Size, checkpoint, checkpoint_with, measured
+from payeelink.cluster import BROADCAST_BYTES, Size, checkpoint, measured, row_width
 from payeelink.columns import ROW_COUNT
 
-_KEY_HASH = "_key_hash"
+_KEY_HASH, _HASH_BYTES = "_key_hash", 16
 
 
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row per key whose size has been counted.
 
-    If it fits the broadcast limit, the rows that it is attached to are never shuffled. If not,
-    the frequent keys are still served by broadcast, and only the long tail is shuffled. So no key
-    can overload a task.
+    If it fits the broadcast limit, the rows that it is attached to are never shuffled. If not, as
+    many of the most frequent keys as fit are still served by broadcast, and only the long tail is
+    shuffled. So no key can overload a task.
     """
 
     frame: DataFrame
     keys: tuple[str, ...]
     size: Size
+    frequent: DataFrame | None = None
 
     @classmethod
     def of(cls, frame: DataFrame, *keys: str) -> Lookup:
@@ -32,45 +34,57 @@ class Lookup:
         kept, size = measured(frame)
         return cls(kept, keys, size)
 
-    def attach(
-        self,
-        rows: DataFrame,
-        how: str = "left",
-        costly: bool = False,
-        counts: DataFrame | None = None,
-    ) -> DataFrame:
+    def expecting(self, counts: DataFrame) -> Lookup:
+        """The table, told the ``row_count`` of each key so that it needn't count any rows."""
+        if self.size.fits_broadcast(counts.sparkSession):
+            return self
+        return replace(self, frequent=self._frequent_keys(counts))
+
+    def attach(self, rows: DataFrame, how: str = "left", costly: bool = False) -> DataFrame:
         """Join the table to ``rows``; ``how`` is left, inner, left_semi or left_anti.
 
         Beyond the broadcast limit the rows are read more than once. Those that are ``costly`` to
-        compute, unlike a table or a checkpoint, are then checkpointed first. ``counts``, the
-        ``row_count`` of each key if that is known already, saves one of the readings.
+        compute, unlike a table or a checkpoint, are then checkpointed first.
         """
-        keys = list(self.keys)
-        if self.size.fits_broadcast(rows.sparkSession):
+        spark, keys = rows.sparkSession, list(self.keys)
+        if self.size.fits_broadcast(spark):
             return rows.join(F.broadcast(self.frame), keys, how)
 
-        rows = checkpoint(rows) if costly else rows
-        hot = self._hot_keys(rows.withColumn(ROW_COUNT, F.lit(1)) if counts is None else counts)
+        rows, frequent = checkpoint(rows) if costly else rows, self.frequent
+        if frequent is None:
+            frequent = self._frequent_keys(rows.withColumn(ROW_COUNT, F.lit(1)))
 
         def part(frame: DataFrame, side: str) -> DataFrame:
-            hashed = frame.withColumn(_KEY_HASH, self._key_hash())
-            return hashed.join(F.broadcast(hot), _KEY_HASH, side).drop(_KEY_HASH)
+            return self._hashed(frame).join(F.broadcast(frequent), _KEY_HASH, side).drop(_KEY_HASH)
 
+        # A hash join spares the rows a sort, but holds its share of the table in memory.
+        strategy = "shuffle_hash" if self.size.fits_once_shuffled(spark) else "merge"
         head = part(rows, "left_semi").join(F.broadcast(part(self.frame, "left_semi")), keys, how)
-        tail = part(rows, "left_anti").join(self.frame.hint("merge"), keys, how)
+        tail = part(rows, "left_anti").join(self.frame.hint(strategy), keys, how)
         return head.unionByName(tail)
 
-    def _key_hash(self) -> Column:
-        return F.xxhash64(*(F.col(key).cast(self.frame.schema[key].dataType) for key in self.keys))
+    def _hashed(self, frame: DataFrame) -> DataFrame:
+        keys = (F.col(key).cast(self.frame.schema[key].dataType) for key in self.keys)
+        return frame.withColumn(_KEY_HASH, F.xxhash64(*keys))
 
-    def _hot_keys(self, counts: DataFrame) -> DataFrame:
-        """The hashes of the keys with over 1/n of all rows, where n table rows fit a broadcast.
+    def _frequent_keys(self, counts: DataFrame) -> DataFrame:
+        """The hashes of the most frequent keys that, with their table rows, fit the limit.
 
-        There can't be n such keys, which bounds both broadcasts.
+        Keys are put in tiers by the logarithm of their counts, of which there are at most 64. A key
+        that the table lacks, such as null, is counted too, since its rows could swamp a task.
         """
-        room = max(BROADCAST_BYTES.of(counts.sparkSession) // self.size.widest_row, 1)
-        by_hash = counts.groupBy(self._key_hash().alias(_KEY_HASH))
-        totals, overall = checkpoint_with(
-            by_hash.agg(F.sum(ROW_COUNT).alias(ROW_COUNT)), rows=F.sum(ROW_COUNT)
+        widths = self._hashed(self.frame.select(*self.keys, row_width(self.frame).alias("bytes")))
+        tier = F.floor(F.log2(F.sum(ROW_COUNT))).alias("tier")
+        width = (F.coalesce(F.sum("bytes"), F.lit(0)) + _HASH_BYTES).alias("bytes")
+        tiered = checkpoint(
+            self._hashed(counts)
+            .select(_KEY_HASH, ROW_COUNT)
+            .unionByName(widths.select(_KEY_HASH, "bytes"), allowMissingColumns=True)
+            .groupBy(_KEY_HASH)
+            .agg(tier, width)
+            .where(F.col("tier") > 0)
         )
-        return totals.where(F.col(ROW_COUNT) > (overall["rows"] or 0) // room).select(_KEY_HASH)
+        tiers = sorted(tiered.groupBy("tier").sum("bytes").collect(), reverse=True)
+        limit, totals = BROADCAST_BYTES.of(counts.sparkSession), accumulate(n for _, n in tiers)
+        fitting = [tier for (tier, _), so_far in zip(tiers, totals) if so_far <= limit]
+        return tiered.where(F.col("tier").isin(fitting)).select(_KEY_HASH)

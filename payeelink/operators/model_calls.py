@@ -5,7 +5,6 @@ must be picklable and should open its connection on first use.
 """
 
 import logging
-import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -68,10 +67,10 @@ def _isolating_failures(hook: Hook, rows: pd.DataFrame) -> list:
 
 
 def embed(texts: DataFrame, column: str, embedder: Embedder, calls: Calls) -> DataFrame:
-    """Each distinct non-null text with its ``embedding``."""
+    """Rows with distinct, non-null texts, each with the ``embedding`` of its text."""
     result = T.StructField(EMBEDDING, T.ArrayType(T.FloatType()))
-    distinct = texts.select(column).dropna().distinct()
-    return call_in_batches(distinct, lambda rows: embedder(rows[column]), [column], result, calls)
+    keep = [column, *texts.drop(column).columns]
+    return call_in_batches(texts, lambda rows: embedder(rows[column]), keep, result, calls)
 
 
 @dataclass(frozen=True)
@@ -93,14 +92,16 @@ class BestCandidateJudge:
 class HashingEmbedder:
     """An offline embedder that adds up hashed trigrams: it knows spelling but not meaning."""
 
-    dimensions: int = 256
+    dimensions: int = 128
 
-    def __call__(self, texts: pd.Series) -> list[np.ndarray]:
+    def __call__(self, texts: pd.Series) -> np.ndarray:
         spelled = " " + texts.str.upper().str.findall(r"\w+").str.join(" ") + " "
-        return [self._vector(text) for text in spelled]
-
-    def _vector(self, text: str) -> np.ndarray:
-        pieces = {text[start : start + 3] for start in range(len(text) - 2)}
-        hashes = np.array([zlib.crc32(piece.encode()) for piece in pieces], dtype=np.int64)
-        signs = np.where(hashes >> 31, 1.0, -1.0)
-        return np.bincount(hashes % self.dimensions, signs, self.dimensions).astype(np.float32)
+        letters = np.frombuffer("".join(spelled).encode("utf-32-le"), np.uint32).astype(np.int64)
+        text = np.repeat(np.arange(len(texts)), spelled.str.len())
+        inside = text[:-2] == text[2:]
+        hashes = pd.util.hash_array((letters[:-2] << 42 | letters[1:-1] << 21 | letters[2:])[inside])
+
+        vectors = np.zeros((len(texts), self.dimensions), np.float32)
+        signs = np.where(hashes >> 63, 1, -1)
+        np.add.at(vectors, (text[2:][inside], hashes % self.dimensions), signs)
+        return vectors

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from payeelink.cluster import HOT_GROUP_ROWS, checkpoint
+from payeelink.cluster import HOT_GROUP_ROWS, checkpoint, task_count
 
 _GROUP, _SLICE = "_group", "_slice"
 
@@ -64,7 +64,7 @@ class OrderedGroups:
         spark = frame.sparkSession
         sizes = frame.groupBy(*keys).count()
         largest, rows = sizes.agg(F.max("count"), F.sum("count")).collect()[0]
-        fair_share = (rows or 0) / max(spark.sparkContext.defaultParallelism, 8)
+        fair_share = (rows or 0) / max(task_count(spark), 8)
         return cls(keys, order, (largest or 0) > max(fair_share, HOT_GROUP_ROWS.of(spark)))
 
     def distinct(self, frame: DataFrame) -> DataFrame:

@@ -63,7 +63,6 @@ class Spellings:
 class Resolution:
     """The outcome for every spelling, ready to be put on any number of rows."""
 
-    spellings: Spellings
     by_spelling: Lookup
     unsearched: Mapping[str, str]
     names_searched: int
@@ -75,11 +74,11 @@ class Resolution:
         """Spread decisions over ungrouped spellings; rows without one get ``unsearched``."""
         by_name = Lookup.of(decisions, spellings.key)
         outcomes = by_name.attach(spellings.frame.select(RAW, spellings.key), "inner")
-        by_spelling = Lookup.of(outcomes.drop(spellings.key), RAW)
-        return cls(spellings, by_spelling, unsearched, by_name.size.rows)
+        by_spelling = Lookup.of(outcomes.drop(spellings.key), RAW).expecting(spellings.frame)
+        return cls(by_spelling, unsearched, by_name.size.rows)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Every row exactly once, followed by its outcome."""
         outcome = self.by_spelling.frame.drop(RAW).columns
-        resolved = self.by_spelling.attach(rows, counts=self.spellings.frame)
-        return resolved.fillna(dict(self.unsearched)).select(*rows.columns, *outcome)
+        resolved = self.by_spelling.attach(rows).fillna(dict(self.unsearched))
+        return resolved.select(*rows.columns, *outcome)

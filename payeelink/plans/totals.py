@@ -24,7 +24,7 @@ _SIDES = ("originated", "received")
 def _payments(rows: DataFrame, *tie_breakers: str) -> DataFrame:
     """The last version of each payment that has an id."""
     identified = rows.where(F.col(ROW_ID).isNotNull())
-    return latest(identified, [SOURCE, ROW_ID], ["loaded_at", RAW, *tie_breakers])
+    return latest(identified, [ROW_ID, SOURCE], ["loaded_at", RAW, *tie_breakers])
 
 
 def _summed_figures() -> list[Column]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from payeelink.cluster import counted
 from payeelink.columns import FEATURES
-from payeelink.search.scorers import CosineScorer, Pairs, first_ranked, unit_rows
+from payeelink.search.scorers import CosineScorer, Pairs, first_ranked, joined, unit_rows
 from payeelink.search.tiles import BLOCKS
 
 # The centers travel with every task, so their number is bounded.
@@ -138,8 +138,7 @@ class CellRanker:
             if cell in self.scorers:
                 pairs = self.scorers[cell].pairs(queries.take(rows), floors[rows], k)
                 found += [(rows[i], self.members[cell][j], cosine) for i, j, cosine in pairs]
-        together = [tuple(map(np.concatenate, zip(*found)))] if found else []
-        return first_ranked(together, k, CosineScorer.decimals)
+        return first_ranked(joined(found), k, CosineScorer.decimals)
 
 
 def _rows_by_cell(lists: pa.Array) -> dict[int, np.ndarray]:

@@ -9,15 +9,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payeelink.cluster import checkpoint, counted, spread
+from payeelink.cluster import checkpoint, measured, spread
 from payeelink.columns import FEATURES
 from payeelink.functions.similarity import lowest_similarity, to_score
 from payeelink.functions.text import normalize
 from payeelink.operators.graphs import connected_components, lowest_linked
 from payeelink.operators.lookup import Lookup
-from payeelink.search.scorers import DiceScorer, Pairs
-from payeelink.search.texts import rare_trigram_blocks, rarest_first, trigram_counts, with_trigrams
-from payeelink.search.tiles import BLOCKS, score_tiles
+from payeelink.search.dice import DiceScorer
+from payeelink.search.scorers import Pairs
+from payeelink.search.texts import (
+    KEYS_PER_NAME,
+    rarest_first,
+    telling_trigrams,
+    trigram_counts,
+    with_trigrams,
+)
+from payeelink.search.tiles import (
+    BLOCKS,
+    Tile,
+    block_count,
+    broadcast_entries,
+    pack_blocks,
+    score_tiles,
+)
 
 _FORM = "_form"
 
@@ -85,17 +99,29 @@ def _self_join(
     summarize: Callable[[pa.Array, pa.Array, Iterator[Pairs]], pa.RecordBatch],
     schema: T.StructType,
 ) -> DataFrame:
-    """Let texts meet on their rare trigrams, and summarize the close pairs of each tile."""
+    """Summarize the close pairs of texts batch by batch, or among very many tile by tile."""
     floor = max(lowest_similarity(min_score), DiceScorer.lowest)
-    sets, rows = counted(with_trigrams(spread(forms, "id"), _FORM).drop(_FORM))
-    blocks = rare_trigram_blocks(F.lit(floor), rows)
-    blocked = rarest_first(sets, trigram_counts(sets)).withColumn(BLOCKS, blocks)
+    sets, size = measured(with_trigrams(spread(forms, "id"), _FORM).drop(_FORM))
 
-    def score(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:
-        close = DiceScorer(right[FEATURES]).pairs(left[FEATURES], np.full(len(left), floor), None)
+    def compare(left: pa.RecordBatch, right: pa.RecordBatch, scorer: DiceScorer) -> pa.RecordBatch:
+        close = scorer.pairs(left[FEATURES], np.full(len(left), floor), None)
         return summarize(left["id"], right["id"], close)
 
-    return score_tiles(blocked, blocked, score, schema)
+    if size.rows and size.fits_broadcast(forms.sparkSession):
+        shared = broadcast_entries(sets, size)
+
+        def against_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            scorer = DiceScorer(shared.value[FEATURES])
+            return (compare(batch, shared.value, scorer) for batch in batches)
+
+        return sets.mapInArrow(against_all, schema)
+
+    def within(tile: Tile) -> pa.RecordBatch:
+        return compare(tile.queries, tile.entries, DiceScorer(tile.entries[FEATURES]))
+
+    blocks = pack_blocks(telling_trigrams(F.lit(floor)), block_count(size.rows * KEYS_PER_NAME))
+    blocked = rarest_first(sets, trigram_counts(sets)).withColumn(BLOCKS, blocks)
+    return score_tiles(blocked, blocked, within, schema)
 
 
 def _ordered_pairs(left: pa.Array, right: pa.Array, close: Iterator[Pairs]) -> pa.RecordBatch:

@@ -11,15 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payeelink.cluster import measured, spread
+from payeelink.cluster import checkpoint, measured, spread
 from payeelink.columns import FEATURES, HITS
 from payeelink.functions.similarity import lowest_similarity, to_score
 from payeelink.operators.ordered import first_per_group
 from payeelink.search.scorers import Ranker, Scorer
-from payeelink.search.tiles import BLOCKS, score_tiles
+from payeelink.search.tiles import BLOCKS, Tile, broadcast_entries, score_tiles
 
 FLOOR = "_floor"
 
+# Given a tile and pairs of positions in it, says which of the pairs this tile is to report.
+Ownership = Callable[[Tile, np.ndarray, np.ndarray], np.ndarray]
+
 
 def best_hit() -> Column:
     """The first of a row's hits; null if it has none."""
@@ -44,6 +47,9 @@ class Index(ABC):
     The entries' first column is their unique id, which breaks ties; ``features`` is what is
     compared; all other columns are handed on in the hits. A ``min_score`` lets the search skip
     whatever can't reach it, which is much faster on a large index.
+
+    Entries that are measured to fit the broadcast limit are searched where the queries lie. Any
+    more are joined to the queries on blocks, which each kind of index forms in its own way.
     """
 
     scorer: type[Scorer]
@@ -68,81 +74,101 @@ class Index(ABC):
 
         ``key`` is unique and never null. Null or empty features give no hits.
         """
-        return self._search(spread(queries, key).withColumn(FEATURES, features), key)
+        queries = spread(queries, key).withColumn(FEATURES, features)
+        if self.size.fits_broadcast(queries.sparkSession):
+            return self._search_broadcast(queries)
+        floored = queries.withColumn(FLOOR, F.lit(self.floor))
+        return self._search_shuffled(floored, key).drop(FEATURES, FLOOR)
 
     @abstractmethod
-    def _search(self, queries: DataFrame, key: str) -> DataFrame:
-        """The queries with ``hits`` in place of their ``features``."""
+    def _search_shuffled(self, queries: DataFrame, key: str) -> DataFrame:
+        """Queries that have ``features`` and a ``_floor``, with their ``hits``."""
 
-    @property
-    def _is_small(self) -> bool:
-        return self.size.fits_broadcast(self.entries.sparkSession)
+    def _ranker(self) -> Callable[[pa.RecordBatch], Ranker]:
+        """What a task calls to prepare the broadcast entries. It must not hold on to the index."""
+        scorer_type = self.scorer
+        return lambda entries: scorer_type(entries[FEATURES])
 
     @cached_property
     def _broadcast_entries(self) -> Broadcast:
-        table = self.entries.toArrow().sort_by(self.entries.columns[0])
-        batch = table.combine_chunks().to_batches()[0]
-        return self.entries.sparkSession.sparkContext.broadcast(batch)
+        return broadcast_entries(self.entries, self.size)
 
     def _no_hits(self) -> Column:
         return F.array().cast(T.ArrayType(self.hit_type))
 
-    def _search_broadcast(
-        self, queries: DataFrame, prepare: Callable[[pa.RecordBatch], Ranker] | None = None
-    ) -> DataFrame:
-        """Search an index that was measured to be small, where the queries lie.
-
-        ``prepare`` makes of the entries what ranks them in a task, if not the index's scorer.
-        """
+    def _search_broadcast(self, queries: DataFrame) -> DataFrame:
         empty_handed = queries.drop(FEATURES).withColumn(HITS, self._no_hits())
         if not self.size.rows:
             return empty_handed
-        shared, scorer_type, k, floor = self._broadcast_entries, self.scorer, self.k, self.floor
+        shared, prepare, k, floor = self._broadcast_entries, self._ranker(), self.k, self.floor
 
         def add_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            scorer = prepare(shared.value) if prepare else scorer_type(shared.value[FEATURES])
+            ranker = prepare(shared.value)
             for batch in batches:
                 rows = np.flatnonzero(batch[FEATURES].is_valid())
                 features, floors = batch[FEATURES].take(rows), np.full(len(rows), floor)
-                query, entry, similarity = scorer.best(features, floors, k)
+                query, entry, similarity = ranker.best(features, floors, k)
                 borders = np.searchsorted(rows[query], np.arange(len(batch) + 1))
-                hits = _hits(shared.value, entry, similarity).to_struct_array()
-                lists = pa.ListArray.from_arrays(borders, hits)
+                lists = pa.ListArray.from_arrays(borders, _hits(shared.value, entry, similarity))
                 yield batch.drop_columns(FEATURES).append_column(HITS, lists)
 
         return queries.mapInArrow(add_hits, empty_handed.schema)
 
-    def _search_blocks(self, queries: DataFrame, key: str, entries: DataFrame) -> DataFrame:
-        """Add to checkpointed queries the best hits from their ``_floor`` in their ``blocks``."""
+    def _raise_floors(self, queries: DataFrame, key: str, entries: DataFrame) -> DataFrame:
+        """Lift the ``_floor`` of checkpointed queries to what ``k`` entries in a block reach."""
+        scorer_type, k, tie_width = self.scorer, self.k, 2 * 10.0**-self.scorer.decimals
+
+        def last_of_best(tile: Tile) -> pa.RecordBatch:
+            query, _, similarity = _best_in_tile(tile, scorer_type, k)
+            last = np.arange(len(query)) - np.searchsorted(query, query) == k - 1
+            keys = tile.queries[key].take(query[last])
+            return pa.record_batch({key: keys, "_reached": similarity[last] - tie_width})
+
+        schema = T.StructType([queries.schema[key]]).add("_reached", "double")
+        by_tile = score_tiles(_probes(queries, key), entries, last_of_best, schema)
+        reached = by_tile.groupBy(key).agg(F.max("_reached").alias("_reached"))
+        both = queries.drop(BLOCKS).join(reached.hint("merge"), key, "left")
+        return checkpoint(both.withColumn(FLOOR, F.greatest(FLOOR, "_reached")).drop("_reached"))
+
+    def _search_blocks(
+        self, queries: DataFrame, key: str, entries: DataFrame, owned: Ownership | None = None
+    ) -> DataFrame:
+        """Add to checkpointed queries the best hits from their ``_floor`` in their ``blocks``.
+
+        A pair may meet in several blocks. With ``owned``, only one of them sends it on.
+        """
         scorer_type, k = self.scorer, self.k
 
-        def best_in_tile(asked: pa.RecordBatch, offered: pa.RecordBatch) -> pa.RecordBatch:
-            scorer = scorer_type(offered[FEATURES])
-            query, entry, similarity = scorer.best(asked[FEATURES], asked[FLOOR].to_numpy(), k)
-            hits = _hits(offered, entry, similarity).to_struct_array()
-            return pa.record_batch({key: asked[key].take(query), "hit": hits})
+        def report(tile: Tile) -> pa.RecordBatch:
+            query, entry, similarity = _best_in_tile(tile, scorer_type, k)
+            kept = owned(tile, query, entry) if owned else slice(None)
+            hits = _hits(tile.entries, entry[kept], similarity[kept])
+            return pa.record_batch({key: tile.queries[key].take(query[kept]), "hit": hits})
 
-        probes = queries.where(F.size(FEATURES) > 0).select(key, FEATURES, FLOOR, BLOCKS)
-        schema = T.StructType([queries.schema[key], T.StructField("hit", self.hit_type)])
-        found = score_tiles(probes, entries, best_in_tile, schema)
+        schema = T.StructType([queries.schema[key]]).add("hit", self.hit_type)
+        found = score_tiles(_probes(queries, key), entries, report, schema)
 
         hit, entry_id = F.col("hit"), F.col("hit")[self.hit_type.names[0]]
         distance = -F.rint(hit["similarity"] * 10.0**scorer_type.decimals)
         ranked = found.select(key, distance.alias("distance"), entry_id.alias("id"), hit)
-        distinct = ranked.repartition(key).dropDuplicates([key, "id"])
+        distinct = ranked if owned else ranked.repartition(key).dropDuplicates([key, "id"])
         best = first_per_group(distinct, [key], ["distance", "id"], k)
         in_order = F.sort_array(F.collect_list(F.struct("rank", "hit")))["hit"]
         hits = best.groupBy(key).agg(in_order.alias(HITS))
         answered = queries.drop(BLOCKS).join(hits.hint("merge"), key, "left")
         return answered.withColumn(HITS, F.coalesce(HITS, self._no_hits()))
 
-    def _proven_floor(self) -> Column:
-        """A similarity that all of a row's true hits reach, judging by those found so far."""
-        tie_width = 2 * 10.0**-self.scorer.decimals
-        return F.greatest(F.col(FLOOR), F.get(HITS, self.k - 1)["similarity"] - tie_width)
+
+def _probes(queries: DataFrame, key: str) -> DataFrame:
+    return queries.where(F.size(FEATURES) > 0).select(key, FEATURES, FLOOR, BLOCKS)
+
+
+def _best_in_tile(tile: Tile, scorer_type: type[Scorer], k: int) -> tuple[np.ndarray, ...]:
+    floors = tile.queries[FLOOR].to_numpy()
+    return scorer_type(tile.entries[FEATURES]).best(tile.queries[FEATURES], floors, k)
 
 
-def _hits(entries: pa.RecordBatch, positions: np.ndarray, similarity: np.ndarray) -> pa.RecordBatch:
+def _hits(entries: pa.RecordBatch, positions: np.ndarray, similarity: np.ndarray) -> pa.Array:
     details = [name for name in entries.column_names if name not in (FEATURES, BLOCKS)]
     chosen = entries.select(details).take(positions)
-    return chosen.append_column("similarity", pa.array(similarity))
+    return chosen.append_column("similarity", pa.array(similarity)).to_struct_array()

@@ -61,7 +61,8 @@ def configured_search(inputs: Inputs, wanted: Wanted, also: Sequence[str] = ())
     vectors = inputs.text_vectors()
 
     def supplied(texts: DataFrame, column: str) -> DataFrame:
-        return vectors.select(F.col("query_text").alias(column), EMBEDDING)
+        by_text = vectors.select(F.col("query_text").alias(column), EMBEDDING)
+        return texts.join(by_text, column, "left")
 
     return _by_vectors(inputs.master(*also, EMBEDDING), supplied, config, wanted)
 
@@ -73,7 +74,8 @@ def embedding_search(embedder: Embedder) -> SearchOpener:
         def computed(texts: DataFrame, column: str) -> DataFrame:
             return embed(texts, column, embedder, inputs.config.calls)
 
-        vectors = Lookup.of(computed(inputs.master(), ENTITY_NAME), ENTITY_NAME)
+        names = inputs.master().select(ENTITY_NAME).dropna().distinct()
+        vectors = Lookup.of(computed(names, ENTITY_NAME), ENTITY_NAME)
         master = vectors.attach(inputs.master()).select(ENTITY_ID, ENTITY_NAME, EMBEDDING)
         return _by_vectors(master, computed, inputs.config, wanted)
 
@@ -103,7 +105,7 @@ def remote_search(index: RemoteIndex) -> SearchOpener:
     return open_search
 
 
-def _by_vectors(master: DataFrame, vectors_of: Search, config: Config, wanted: Wanted) -> Search:
+def _by_vectors(master: DataFrame, embedded: Search, config: Config, wanted: Wanted) -> Search:
     entries = wanted.labelled(with_vectors(master, config.dimensions))
     if config.search == "approximate_vectors":
         cells = CellIndex.learn(entries)
@@ -112,7 +114,6 @@ def _by_vectors(master: DataFrame, vectors_of: Search, config: Config, wanted: W
         index = VectorIndex(entries, wanted.k, wanted.min_score)
 
     def search(texts: DataFrame, column: str) -> DataFrame:
-        embedded = texts.join(vectors_of(texts, column), column, "left")
-        return search_embeddings(index, embedded, column, config.dimensions)
+        return search_embeddings(index, embedded(texts, column), column, config.dimensions)
 
     return search

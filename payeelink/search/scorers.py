@@ -7,13 +7,15 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 # Query positions, entry positions and the similarities of these pairs.
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 # Covers the error of single precision, in which bounds are computed.
-_MARGIN = 2e-5
+MARGIN = 2e-5
+
+# Matrix products are taken over so many entries at a time, which the processor's cache holds.
+_CACHED_ENTRIES = 1024
 
 
 class Ranker(Protocol):
@@ -23,40 +25,41 @@ class Ranker(Protocol):
         """Each query's best ``k`` pairs from its floor, ordered by query and then best first."""
 
 
-def first_ranked(chunks: Iterable[Pairs], k: int, decimals: int) -> Pairs:
-    """Each query's first ``k`` different pairs. All pairs of a query are in one chunk."""
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for chunk in chunks:
-        query, entry, similarity = chunk
-        order = np.lexsort((entry, -similarity.round(decimals), query))
-        order = order[np.diff(query[order], prepend=-1) | np.diff(entry[order], prepend=-1) != 0]
-        place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-        found.append(tuple(values[order[place < k]] for values in chunk))
-    return tuple(np.concatenate(values) for values in zip(*found))
+def joined(chunks: Iterable[Pairs]) -> Pairs:
+    """The pairs of all chunks."""
+    nothing = np.empty(0, int), np.empty(0, int), np.empty(0)
+    return tuple(np.concatenate(values) for values in zip(nothing, *chunks))
 
 
-class Scorer(ABC):
-    """Finds each query's best entries without working out every similarity.
+def first_ranked(pairs: Pairs, k: int, decimals: int) -> Pairs:
+    """Each query's first ``k`` different pairs, ordered by query and then best first."""
+    query, entry, similarity = pairs
+    order = np.lexsort((entry, -similarity.round(decimals), query))
+    order = order[np.diff(query[order], prepend=-1) | np.diff(entry[order], prepend=-1) != 0]
+    place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+    return tuple(values[order[place < k]] for values in pairs)
 
-    The entries lie in bundles. A cheap measure of agreement is tallied, and its maximum in a bundle
-    bounds the bundle's similarities. Only bundles that may hold a hit are opened.
-    """
+
+def raised_floors(floors: np.ndarray, reached: np.ndarray, k: int | None) -> np.ndarray:
+    """The floors as a column, each raised to the ``k``-th best that its row of ``reached`` has."""
+    if k is not None and k <= reached.shape[1]:
+        floors = np.maximum(floors, np.partition(reached, -k, axis=1)[:, -k])
+    return (floors - MARGIN).astype(np.float32)[:, None]
+
+
+class Scorer(ABC):
+    """Finds each query's best entries, working out only the similarities that may be among them."""
 
     # Similarities that agree to this many decimals tie, and the earlier entry wins.
     decimals: int
     # No hit has a lower similarity.
     lowest: float
-    # Queries are taken in chunks that keep the tally within the processor's cache.
+    # Queries are taken in chunks of this many, which bounds the memory of a task.
     chunk_rows: int
 
-    def __init__(self, order: np.ndarray):
-        """Cut the entries, in this order, into bundles. The last entry fills up the last bundle."""
-        self.count = len(order)
-        self.depth = max(1, math.isqrt(self.count // 32))
-        filled = np.pad(order, (0, -self.count % self.depth), mode="edge")
-        self.bundles = filled.reshape(-1, self.depth)
-        # With each bundle as a column, maxima are taken across whole rows, which is far faster.
-        self.slots = self.bundles.T.ravel()
+    @abstractmethod
+    def __init__(self, entries: pa.Array):
+        """Prepare the features of at least one entry."""
 
     @abstractmethod
     def _score_chunk(self, queries: pa.Array, floors: np.ndarray, k: int | None) -> Pairs:
@@ -72,100 +75,48 @@ class Scorer(ABC):
 
     def best(self, queries: pa.Array, floors: np.ndarray, k: int) -> Pairs:
         """Each query's best ``k`` pairs from its floor, ordered by query and then best first."""
-        return first_ranked(self.pairs(queries, floors, k), k, self.decimals)
-
-    def _raised(self, floors: np.ndarray, reached: np.ndarray, k: int | None) -> np.ndarray:
-        """The floors as a column, each raised to what ``k`` of its query's bundles surely reach."""
-        if k is not None and k <= len(self.bundles):
-            floors = np.maximum(floors, np.partition(reached, -k, axis=1)[:, -k])
-        return (floors - _MARGIN).astype(np.float32)[:, None]
-
-    def _members(self, query: np.ndarray, bundle: np.ndarray, chosen: np.ndarray) -> Pairs:
-        """Query, entry and mask of the chosen members of opened bundles, leaving out the filling."""
-        chosen &= bundle[:, None] * self.depth + np.arange(self.depth) < self.count
-        opened, member = np.nonzero(chosen)
-        return query[opened], self.bundles[bundle[opened], member], chosen
-
-
-class DiceScorer(Scorer):
-    """Dice coefficients of sets, counted along an inverted list for each element."""
-
-    decimals = 14
-    lowest = 1e-12
-
-    def __init__(self, entries: pa.Array):
-        sizes = entries.value_lengths().to_numpy()
-        super().__init__(np.argsort(sizes, kind="stable"))
-        self.sizes = sizes[self.bundles].astype(np.float32)
-        self.chunk_rows = max(16, 2**22 // len(self.slots))
-
-        placed = entries.take(self.slots)
-        held = placed.flatten().to_numpy()
-        holders = pc.list_parent_indices(placed).to_numpy()[np.argsort(held, kind="stable")]
-        self.elements, lengths = np.unique(held, return_counts=True)
-        self.lists = pa.LargeListArray.from_arrays(np.append(0, lengths.cumsum()), holders)
-        # A long list is quicker to add as a row of zeros and ones.
-        self.is_long = lengths > 50 + len(self.slots) // 128
-        self.rows = {place: self._as_row(place) for place in np.flatnonzero(self.is_long).tolist()}
-
-    def _as_row(self, place: int) -> np.ndarray:
-        row = np.zeros(len(self.slots), np.uint8)
-        row[self.lists[place].values] = 1
-        return row
-
-    def _shared(self, queries: pa.Array, largest: int) -> np.ndarray:
-        """How many elements each query shares with the entry in each slot."""
-        held, query = queries.flatten().to_numpy(), pc.list_parent_indices(queries).to_numpy()
-        place = np.searchsorted(self.elements, held).clip(max=len(self.elements) - 1)
-        known = self.elements[place] == held
-        long, short = known & self.is_long[place], known & ~self.is_long[place]
-
-        shared = np.zeros((len(queries), len(self.slots)), np.min_scalar_type(largest))
-        tallies = list(shared)
-        for asking, element in zip(query[long].tolist(), place[long].tolist()):
-            tallies[asking] += self.rows[element]
-        lists = self.lists.take(place[short])
-        starts = np.repeat(query[short] * len(self.slots), lists.value_lengths().to_numpy())
-        np.add.at(shared.ravel(), starts + lists.flatten().to_numpy(), shared.dtype.type(1))
-        return shared.reshape(len(queries), self.depth, -1)
-
-    def _score_chunk(self, queries: pa.Array, floors: np.ndarray, k: int | None) -> Pairs:
-        sizes = queries.value_lengths().to_numpy()
-        shared, own = self._shared(queries, sizes.max()), sizes.astype(np.float32)[:, None]
-        most = shared.max(axis=1) * np.float32(2)
-        needed = self._raised(floors, most / (own + self.sizes[:, -1]), k).clip(self.lowest)
-        query, bundle = np.nonzero(most >= needed * (own + self.sizes[:, 0]))
-
-        doubled, totals = shared[query, :, bundle] * np.float32(2), own[query] + self.sizes[bundle]
-        query, entry, chosen = self._members(query, bundle, doubled >= needed[query] * totals)
-        return query, entry, doubled[chosen].astype(float) / totals[chosen]
+        chunks = self.pairs(queries, floors, k)
+        return joined(first_ranked(chunk, k, self.decimals) for chunk in chunks)
 
 
 class CosineScorer(Scorer):
-    """Cosines of vectors: roughly by a matrix product, then in double precision for the best."""
+    """Cosines of vectors.
+
+    The entries lie in bundles. A matrix product in single precision finds the highest cosine in
+    each, and only the bundles that may hold a hit are worked out in double precision.
+    """
 
     decimals = 9
     lowest = -2.0
 
     def __init__(self, entries: pa.Array):
-        super().__init__(np.arange(len(entries)))
-        self.entries = unit_rows(entries)
-        self.rough_entries = self.entries[self.slots].astype(np.float32).T
-        self.chunk_rows = max(64, 2**19 // len(self.slots))
+        self.count, self.depth = len(entries), max(1, math.isqrt(len(entries) // 128))
+        self.chunk_rows = max(128, 2**18 // self.count)
+        filled = np.pad(unit_rows(entries), [(0, -self.count % self.depth), (0, 0)], mode="edge")
+        self.bundles = filled.reshape(-1, self.depth, filled.shape[1])
+        pieces = np.array_split(self.bundles, math.ceil(self.count / _CACHED_ENTRIES))
+        self.rough_pieces = [np.vstack(piece, dtype=np.float32) for piece in pieces]
 
     def _score_chunk(self, queries: pa.Array, floors: np.ndarray, k: int | None) -> Pairs:
         vectors = unit_rows(queries)
-        products = vectors.astype(np.float32) @ self.rough_entries
-        rough = products.reshape(len(queries), self.depth, -1)
-        most = rough.max(axis=1)
-        needed = self._raised(floors, most, k)
-        query, bundle = np.nonzero(most >= needed)
+        rough = vectors.astype(np.float32).T
+        by_bundle = ((piece @ rough).reshape(-1, self.depth, len(queries)) for piece in self.rough_pieces)
+        highest = np.ascontiguousarray(np.vstack([cosines.max(axis=1) for cosines in by_bundle]).T)
+        needed = raised_floors(floors, highest, k)
+
+        def worked_out(opened: np.ndarray) -> Pairs:
+            query, bundle = np.divmod(opened, len(self.bundles))
+            cosines = np.einsum("ijk,ik->ij", self.bundles[bundle], vectors[query]).clip(-1, 1)
+            entry = bundle[:, None] * self.depth + np.arange(self.depth)
+            chosen = (cosines >= needed[query]) & (entry < self.count)
+            return query[np.nonzero(chosen)[0]], entry[chosen], cosines[chosen]
 
-        query, entry, _ = self._members(query, bundle, rough[query, :, bundle] >= needed[query])
-        return query, entry, np.einsum("ij,ij->i", vectors[query], self.entries[entry]).clip(-1, 1)
+        opened = np.flatnonzero(highest >= needed)
+        pieces = 1 + len(opened) * self.depth // _CACHED_ENTRIES
+        return joined(map(worked_out, np.array_split(opened, pieces)))
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
     """Equally long, non-zero vectors as the rows of a matrix, each scaled to length 1."""
     matrix = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]

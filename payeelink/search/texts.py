@@ -1,7 +1,7 @@
 """Searching texts by the Dice coefficient of their trigram sets, exactly or approximately."""
 
 from collections.abc import Iterator
-from functools import cached_property, reduce
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -10,17 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payeelink.cluster import checkpoint
-from payeelink.columns import FEATURES, HITS
+from payeelink.columns import FEATURES
 from payeelink.functions.similarity import trigrams
+from payeelink.search.dice import DiceScorer, shared_members
 from payeelink.search.index import FLOOR, Index
-from payeelink.search.scorers import DiceScorer
-from payeelink.search.tiles import BLOCKS, pack_blocks
-
-# The similarities down to which successive passes over a large index look.
-_DESCENT = (0.75, 0.5)
+from payeelink.search.tiles import BLOCKS, Tile, block_count, pack_blocks
 
 # About how many of its trigrams a name is filed under. Only the size of blocks depends on it.
-_KEYS_PER_NAME = 8
+KEYS_PER_NAME = 8
+
+# A search with a floor under this one first samples the blocks of the trigrams at these places,
+# on a scale from a name's rarest trigram to its commonest. Only its speed depends on them.
+_SELECTIVE_FLOOR, _SAMPLED_PLACES = 0.6, (0.2, 0.45, 0.7)
 
 # A pair with Dice 0.75 has Jaccard 0.6, and meets with probability 1 - (1 - 0.6**4)**28 = 0.98.
 _BANDS, _HASHES_PER_BAND = 28, 4
@@ -52,8 +53,8 @@ def rarest_first(frame: DataFrame, counts: pd.Series) -> DataFrame:
     return checkpoint(frame.mapInArrow(reorder, frame.schema.toNullable()))
 
 
-def rare_trigram_blocks(similarity: Column, entry_rows: int) -> Column:
-    """Blocks that any two sets with at least this similarity have one of in common.
+def telling_trigrams(similarity: Column) -> Column:
+    """The rarest ``features``, of which any two sets with this similarity have one in common.
 
     Such a partner shares at least ``size * similarity / (2 - similarity)`` of a set's trigrams.
     The rarest shared one is followed by all the others, so that many less one can be left out at
@@ -61,16 +62,22 @@ def rare_trigram_blocks(similarity: Column, entry_rows: int) -> Column:
     """
     size = F.size(FEATURES)
     must_share = F.greatest(F.ceil(size * similarity / (2 - similarity) - 1e-9), F.lit(1))
-    telling = F.slice(FEATURES, 1, F.greatest(size - must_share + 1, F.lit(0)).cast("int"))
-    return pack_blocks(telling, entry_rows * _KEYS_PER_NAME)
+    return F.slice(FEATURES, 1, F.greatest(size - must_share + 1, F.lit(0)).cast("int"))
+
+
+def _first_meeting(blocks: int, tile: Tile, query: np.ndarray, entry: np.ndarray) -> np.ndarray:
+    """Whether the tile's block is that of the rarest trigram that each pair shares."""
+    sets = tile.queries[FEATURES].take(query), tile.entries[FEATURES].take(entry)
+    pair, trigram = shared_members(*sets)
+    return trigram[np.searchsorted(pair, np.arange(len(query)))] % blocks == tile.block
 
 
 class TrigramIndex(Index):
     """Exact search.
 
-    A large index is joined to the queries on their rare trigrams. The first pass is cheap and
-    finds every close hit. Only queries that still lack ``k`` of them look further, and only as far
-    as their hits so far leave room for a better one.
+    A large index is joined to the queries on their rare trigrams, and the higher a query's floor,
+    the fewer of these it needs. So a search that wants weak hits too first samples a few blocks for
+    a similarity that ``k`` entries surely reach, and then looks only for what can match that.
     """
 
     scorer = DiceScorer
@@ -80,27 +87,21 @@ class TrigramIndex(Index):
         counts = trigram_counts(self.entries)
         return counts, rarest_first(self.entries, counts)
 
-    def _search(self, queries: DataFrame, key: str) -> DataFrame:
-        if self._is_small:
-            return self._search_broadcast(queries)
+    def _search_shuffled(self, queries: DataFrame, key: str) -> DataFrame:
+        blocks = block_count(self.size.rows * KEYS_PER_NAME)
 
-        counts, entries = self._by_rarity
-
-        def down_to(similarity: float, pending: DataFrame) -> DataFrame:
-            wanted = rare_trigram_blocks(F.greatest(FLOOR, F.lit(similarity)), self.size.rows)
-            offered = rare_trigram_blocks(F.lit(similarity), self.size.rows)
-            return self._search_blocks(
-                pending.withColumn(BLOCKS, wanted), key, entries.withColumn(BLOCKS, offered)
-            )
+        def filed(frame: DataFrame, under: Column) -> DataFrame:
+            return frame.withColumn(BLOCKS, pack_blocks(under, blocks))
 
-        pending = rarest_first(queries, counts).withColumn(FLOOR, F.lit(self.floor))
-        settled = []
-        for similarity in (step for step in _DESCENT if step > self.floor + 0.05):
-            found = checkpoint(down_to(similarity, pending).withColumn(FLOOR, self._proven_floor()))
-            settled.append(found.where(F.col(FLOOR) >= similarity))
-            pending = found.where(F.col(FLOOR) < similarity).drop(HITS)
-        settled.append(down_to(self.floor, pending))
-        return reduce(DataFrame.unionByName, settled).drop(FEATURES, FLOOR)
+        counts, entries = self._by_rarity
+        entries = filed(entries, telling_trigrams(F.lit(self.floor)))
+        queries = rarest_first(queries, counts)
+        if self.floor < _SELECTIVE_FLOOR:
+            places = ((F.size(FEATURES) * place).cast("int") for place in _SAMPLED_PLACES)
+            sampled = F.array_compact(F.array(*(F.get(FEATURES, place) for place in places)))
+            queries = self._raise_floors(filed(queries, sampled), key, entries)
+        asked = filed(queries, telling_trigrams(F.col(FLOOR)))
+        return self._search_blocks(asked, key, entries, partial(_first_meeting, blocks))
 
 
 def minhash_bands(sets: Column | str) -> Column:
@@ -132,15 +133,12 @@ class MinHashIndex(Index):
     scorer = DiceScorer
 
     def _with_bands(self, frame: DataFrame) -> DataFrame:
-        blocks = pack_blocks(minhash_bands(FEATURES), self.size.rows * _BANDS)
+        blocks = pack_blocks(minhash_bands(FEATURES), block_count(self.size.rows * _BANDS))
         return checkpoint(frame.withColumn(BLOCKS, blocks))
 
     @cached_property
     def _banded_entries(self) -> DataFrame:
         return self._with_bands(self.entries)
 
-    def _search(self, queries: DataFrame, key: str) -> DataFrame:
-        if self._is_small:
-            return self._search_broadcast(queries)
-        banded = self._with_bands(queries).withColumn(FLOOR, F.lit(self.floor))
-        return self._search_blocks(banded, key, self._banded_entries).drop(FEATURES, FLOOR)
+    def _search_shuffled(self, queries: DataFrame, key: str) -> DataFrame:
+        return self._search_blocks(self._with_bands(queries), key, self._banded_entries)

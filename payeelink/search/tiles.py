@@ -1,13 +1,15 @@
-"""Bringing together the queries and entries that share a block, in pieces of bounded size."""
+"""Bringing queries and entries together: by broadcast, or block by block in bounded tiles."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payeelink.cluster import TILE_VALUES, checkpoint
+from payeelink.cluster import TILE_VALUES, Size, checkpoint
 from payeelink.columns import FEATURES
 
 BLOCKS = "blocks"
@@ -15,32 +17,48 @@ BLOCKS = "blocks"
 # Block numbers stay under this bound, which is also the bound of the broadcast tile layout.
 MAX_BLOCKS = 2**20
 
-_ENTRIES_PER_BLOCK = 256
+_ENTRIES_PER_BLOCK = 512
 _TILE = ["_block", "_query_part", "_entry_part"]
 
 
-def pack_blocks(keys: Column, expected_keys: int) -> Column:
-    """Hash an array of blocking keys to block numbers.
+class Tile(NamedTuple):
+    """Some of a block's queries and some of its entries, the latter ordered by key."""
 
-    Equal keys always meet. Rare keys share a block, so that each is worth a call to numpy when
-    the entries hold about ``expected_keys`` keys in all.
-    """
-    count = min(max(expected_keys // _ENTRIES_PER_BLOCK, 1), MAX_BLOCKS)
-    numbers = F.transform(keys, lambda key: F.pmod(F.xxhash64(key), F.lit(count)).cast("int"))
-    return F.array_distinct(numbers)
+    block: int
+    queries: pa.RecordBatch
+    entries: pa.RecordBatch
+
+
+def broadcast_entries(entries: DataFrame, size: Size) -> Broadcast:
+    """Entries as one Arrow batch on every executor, ordered by the key in their first column."""
+    if not size.fits_broadcast(entries.sparkSession):
+        raise ValueError(f"{size.bytes} bytes of entries are too many for a broadcast")
+    rows = entries.toArrow().sort_by(entries.columns[0])
+    columns = [column.combine_chunks() for column in rows.columns]
+    return entries.sparkSession.sparkContext.broadcast(pa.record_batch(columns, rows.column_names))
+
+
+def block_count(expected_keys: int) -> int:
+    """So many blocks that each is worth a call to numpy, if entries hold that many keys in all."""
+    return min(max(expected_keys // _ENTRIES_PER_BLOCK, 1), MAX_BLOCKS)
+
+
+def pack_blocks(hashes: Column, count: int) -> Column:
+    """Block numbers for an array of hashed keys. Equal keys always meet; rare ones share blocks."""
+    return F.array_distinct(F.transform(hashes, lambda key: F.pmod(key, F.lit(count)).cast("int")))
 
 
 def score_tiles(
     queries: DataFrame,
     entries: DataFrame,
-    score: Callable[[pa.RecordBatch, pa.RecordBatch], pa.RecordBatch],
+    score: Callable[[Tile], pa.RecordBatch],
     schema: T.StructType,
 ) -> DataFrame:
     """Call ``score`` so that it sees each query with each entry that shares one of its blocks.
 
     Both frames start with a unique key and hold ``features`` and an array of ``blocks``. Both
     sides of a crowded block are cut into parts, and every two parts make a tile of their own, so
-    the block spreads over many tasks and nothing is dropped. Entries arrive ordered by key.
+    the block spreads over many tasks and nothing is dropped.
     """
     block = F.explode(BLOCKS).alias("_block")
     parts = F.ceil(F.sum("values") / TILE_VALUES.of(queries.sparkSession)).cast("int")
@@ -60,14 +78,15 @@ def score_tiles(
         row = F.struct(*frame.drop(BLOCKS).columns).alias("row")
         return placed.select("_block", own_part.alias(own), every_other_part.alias(other), row)
 
-    def score_tile(query_rows: pa.Table, entry_rows: pa.Table) -> pa.Table:
-        tile_queries, tile_entries = (
+    def score_tile(place: tuple, query_rows: pa.Table, entry_rows: pa.Table) -> pa.Table:
+        if not (len(query_rows) and len(entry_rows)):
+            return pa.table({})
+        asked, offered = (
             pa.RecordBatch.from_struct_array(rows["row"].combine_chunks())
             for rows in (query_rows, entry_rows)
         )
-        if not (len(tile_queries) and len(tile_entries)):
-            return pa.table({})
-        return pa.table(score(tile_queries, tile_entries.sort_by(tile_entries.column_names[0])))
+        by_key = offered.sort_by(offered.column_names[0])
+        return pa.table(score(Tile(place[0].as_py(), asked, by_key)))
 
     query_tiles = tiled(queries, "_query_part", "_entry_part").groupBy(*_TILE)
     entry_tiles = tiled(entries, "_entry_part", "_query_part").groupBy(*_TILE)

@@ -1,18 +1,20 @@
 """Searching embeddings by cosine, exactly or approximately."""
 
 import math
+from collections.abc import Callable
 from functools import cached_property, partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payeelink.cluster import TILE_VALUES, checkpoint, counted
-from payeelink.columns import EMBEDDING, FEATURES, HITS
+from payeelink.columns import EMBEDDING, FEATURES
 from payeelink.functions.similarity import usable_vector
 from payeelink.search.cells import CellRanker, Cells
 from payeelink.search.index import FLOOR, Index
-from payeelink.search.scorers import CosineScorer
+from payeelink.search.scorers import CosineScorer, Ranker
 from payeelink.search.tiles import BLOCKS
 
 # Cells only steer a search, so a few k-means steps over this many vectors each are enough.
@@ -60,15 +62,12 @@ class VectorIndex(Index):
             radii[cell] = radius
         return cells, radii, entries
 
-    def _search(self, queries: DataFrame, key: str) -> DataFrame:
-        if self._is_small:
-            return self._search_broadcast(queries)
+    def _search_shuffled(self, queries: DataFrame, key: str) -> DataFrame:
         cells, radii, entries = self._divided
-        first = queries.withColumns({FLOOR: F.lit(self.floor), BLOCKS: cells.nearest(FEATURES, 1)})
-        near = self._search_blocks(checkpoint(first), key, entries)
-        bounded = near.withColumn(FLOOR, self._proven_floor()).drop(HITS)
-        second = bounded.withColumn(BLOCKS, cells.within_reach(FEATURES, FLOOR, radii))
-        return self._search_blocks(checkpoint(second), key, entries).drop(FEATURES, FLOOR)
+        at_home = checkpoint(queries.withColumn(BLOCKS, cells.nearest(FEATURES, 1)))
+        bounded = self._raise_floors(at_home, key, entries)
+        asked = bounded.withColumn(BLOCKS, cells.within_reach(FEATURES, FLOOR, radii))
+        return self._search_blocks(checkpoint(asked), key, entries)
 
 
 class CellIndex(Index):
@@ -82,6 +81,7 @@ class CellIndex(Index):
     def __init__(self, filed: DataFrame, cells: Cells, k: int, min_score: float | None = None):
         super().__init__(filed, k, min_score)
         self.cells = cells
+        self.opened = math.ceil(len(cells.centers) ** 0.4)
 
     @staticmethod
     def learn(entries: DataFrame) -> Cells:
@@ -94,11 +94,9 @@ class CellIndex(Index):
         """The entries with their nearest cells as ``blocks``."""
         return entries.withColumn(BLOCKS, cells.nearest(FEATURES, _CELLS_PER_ENTRY))
 
-    def _search(self, queries: DataFrame, key: str) -> DataFrame:
-        opened = math.ceil(len(self.cells.centers) ** 0.4)
-        if self._is_small:
-            return self._search_broadcast(queries, partial(CellRanker, self.cells, opened))
-        probing = queries.withColumns(
-            {FLOOR: F.lit(self.floor), BLOCKS: self.cells.nearest(FEATURES, opened)}
-        )
-        return self._search_blocks(checkpoint(probing), key, self.entries).drop(FEATURES, FLOOR)
+    def _ranker(self) -> Callable[[pa.RecordBatch], Ranker]:
+        return partial(CellRanker, self.cells, self.opened)
+
+    def _search_shuffled(self, queries: DataFrame, key: str) -> DataFrame:
+        asked = queries.withColumn(BLOCKS, self.cells.nearest(FEATURES, self.opened))
+        return self._search_blocks(checkpoint(asked), key, self.entries)

@@ -1,10 +1,11 @@
 """The configured inputs of a resolution job, each brought into the shape that the jobs expect."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payeelink.cluster import in_parallel
 from payeelink.columns import EMBEDDING, ENTITY_ID, ENTITY_NAME, PARENT_ID, RAW, ROW_ID, SOURCE
 from payeelink.config import DEFAULT, Config, Master, Source
 from payeelink.operators.changes import CHANGE_COLUMNS
@@ -67,15 +68,17 @@ class Inputs:
         """The rows of one source."""
         return harmonize(self.table(source.table), source, *also)
 
+    def _each_source(self, *also: str) -> list[DataFrame]:
+        opening = (partial(self.source_rows, source, *also) for source in self.config.sources)
+        return in_parallel(self.spark, opening)
+
     def rows(self, *also: str) -> DataFrame:
         """The rows of all sources."""
-        parts = [self.source_rows(source, *also) for source in self.config.sources]
-        return reduce(DataFrame.unionByName, parts)
+        return reduce(DataFrame.unionByName, self._each_source(*also))
 
     def raw_names(self) -> DataFrame:
         """Source and raw name of all rows. The sources' ids may be of any types."""
-        parts = [self.source_rows(source).drop(ROW_ID) for source in self.config.sources]
-        return reduce(DataFrame.unionByName, parts)
+        return reduce(DataFrame.unionByName, (rows.drop(ROW_ID) for rows in self._each_source()))
 
     def source_names(self) -> DataFrame:
         """One row for each source, so that reports can list those without rows too."""

@@ -2,11 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from payeelink.operators.graphs import lowest_linked
-from payeelink.search.scorers import CosineScorer, DiceScorer
+from payeelink.search.dice import PROBED_ENTRIES, PROBED_FLOOR, DiceScorer
+from payeelink.search.scorers import CosineScorer
 from tests.support import dice
 
 SEEDS, ENTRY_COUNTS, KS = st.integers(0, 10**6), st.integers(1, 700), st.integers(1, 20)
@@ -21,7 +23,7 @@ def brute_force(similarities, floor, k, decimals):
     return [
         (query, entry)
         for query, row in enumerate(similarities)
-        for entry in sorted(range(len(row)), key=lambda e: -round(row[e], decimals))[:k]
+        for entry in np.argsort(-row.round(decimals), kind="stable")[:k]
         if row[entry] >= floor
     ]
 
@@ -45,6 +47,29 @@ def test_dice_finds_the_best_sets(seed, count, k, universe, floor):
     assert (found == true[query, entry]).all()
 
 
+@pytest.mark.parametrize("floor", [PROBED_FLOOR, 0.75, 0.8, 1.0])
+@pytest.mark.parametrize("k", [1, 50])
+def test_probing_many_sets_loses_no_close_pair(floor, k):
+    draw = np.random.default_rng(k)
+
+    def some(most):
+        return set(draw.integers(-(2**31), 2**31, draw.integers(1, most)).tolist())
+
+    def varied(stem):
+        return {element for element in stem if draw.random() < 0.9} | some(3)
+
+    # A third of the entries are variants of one set, which makes its lists too long to probe.
+    stems = [some(20)] * 150 + [some(20) for _ in range(290)] + [some(600) for _ in range(10)]
+    entries = [varied(stem) for stem in stems for _ in range(PROBED_ENTRIES // 400)]
+    queries = [*map(varied, stems[140::3]), *stems[::9], *entries[::99], set()]
+    scorer = DiceScorer(as_lists(entries, pa.int32()))
+    query, entry, found = scorer.best(as_lists(queries, pa.int32()), np.full(len(queries), floor), k)
+
+    true = np.array([[dice(one, other) for other in entries] for one in queries])
+    assert list(zip(query, entry)) == brute_force(true, floor, k, DiceScorer.decimals)
+    assert len(found) > 30 and (found == true[query, entry]).all()
+
+
 @repeatably
 @given(SEEDS, ENTRY_COUNTS, KS, st.sampled_from([1e-30, 1.0, 1e30]), st.sampled_from([-2.0, 0.33]))
 def test_cosine_finds_the_best_vectors(seed, count, k, length, floor):
