@@ -14,6 +14,8 @@ from payeelink.cluster import build_session
 from payeelink.operators.statements import PREVIEW_ROWS
 from payeelink.sources.tables import open_tables
 
+_JOB_OPTIONS = ("output", "config", "every")
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name. A module of jobs lists them in its ``__all__``."""
@@ -49,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = parser.parse_args(argv)
     job = known[given.job]
     accepted = inspect.signature(job).parameters
-    options = {name: value for name in ("output", "config", "every") if (value := vars(given)[name])}
+    options = {name: value for name in _JOB_OPTIONS if (value := vars(given)[name])}
     if unwanted := sorted(options.keys() - accepted.keys()):
         parser.error(f"{given.job} takes no --{unwanted[0]}")
     if given.config:

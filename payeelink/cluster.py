@@ -167,8 +167,8 @@ def _content_bytes(value: Column, kind: T.DataType) -> Column | None:
     if isinstance(kind.elementType, T.NumericType):
         narrow = isinstance(kind.elementType, (T.IntegerType, T.FloatType))
         return F.array_size(value) * (4 if narrow else 8)
-    nothing = F.lit(0).cast("bigint")
-    return F.aggregate(value, nothing, lambda total, item: total + _width([(item, kind.elementType)]))
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate(value, zero, lambda total, item: total + _width([(item, kind.elementType)]))
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

@@ -142,10 +142,16 @@ BANDED_MODEL = Model(
 )
 
 ORIGINATIONS = Source(
-    "ach_originations", "sor_id0", "originator_company_name", "entity_resolution_ach_origination_llm"
+    table="ach_originations",
+    id_column="sor_id0",
+    name_column="originator_company_name",
+    output_table="entity_resolution_ach_origination_llm",
 )
 RECEIPTS = Source(
-    "ach_receipts", "sor_id", "dest_customer_nm", "entity_resolution_ach_received_llm"
+    table="ach_receipts",
+    id_column="sor_id",
+    name_column="dest_customer_nm",
+    output_table="entity_resolution_ach_received_llm",
 )
 
 
@@ -157,6 +163,7 @@ class Config:
     master: Master = Master()
     replies_table: str = "model_replies"
     vectors_table: str = "name_vectors"
+    reviews_table: str = "match_reviews"
     dimensions: int = 64
     search: str = "exact"
     cleaning: Cleaning = Cleaning()

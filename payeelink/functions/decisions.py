@@ -38,6 +38,11 @@ def banded_outcome(
 ) -> dict[str, Column]:
     """Name, level and explanation by band. Only the middle band listens to the reply."""
     said = _strict_reading(reply) if bands.strict else read_banded(reply)
+    return outcome_by_band(band, candidate, said)
+
+
+def outcome_by_band(band: Column, candidate: Column, said: Reading) -> dict[str, Column]:
+    """The best candidate in the top band, what was ``said`` in the middle one, else no match."""
 
     def by_band(review: Column, auto: Column | str, reject: str) -> Column:
         return F.when(band == REVIEW, review).when(band == AUTO, auto).when(band == REJECT, reject)

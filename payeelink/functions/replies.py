@@ -45,7 +45,7 @@ def prompt(style: str, model: Model, name: Column | str, candidates: Column | st
 
 
 def read_banded(reply: Column | str) -> Reading:
-    """Read a two-line reply leniently: nothing is trimmed, and a blank value takes the next line."""
+    """Read a two-line reply leniently: nothing is trimmed; a blank value takes the next line."""
     return Reading(
         F.translate(F.regexp_extract(reply, BANDED_NAME, 1), BANDED_MARKUP, ""),
         F.regexp_extract(reply, BANDED_EXPLANATION, 1),

@@ -8,15 +8,15 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payeelink.cluster import checkpoint, in_parallel
-from payeelink.functions.sql_text import strip_fences
+from payeelink.cluster import checkpoint, in_parallel, spread
+from payeelink.functions.sql_text import named_tables, strip_fences
 from payeelink.functions.text import words
-from payeelink.operators.changes import latest
-from payeelink.operators.conversations import SQL_TOOL, exchanges, table_mentions, tool_calls
+from payeelink.operators.conversations import SQL_TOOL, exchanges, with_table_verdicts
 from payeelink.operators.lookup import Lookup
 from payeelink.operators.ordered import first_per_group
 from payeelink.operators.rules import CONDITION, business_rules
@@ -30,18 +30,17 @@ _NO_RULE = ""
 
 def answered_questions(live: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Each exchange whose SQL read a described table, with the last such statement and table."""
-    turn = ["session_id", "turn"]
-    calls = tool_calls(live.withColumnRenamed("position", "step"), *turn, "step")
-    statements = calls.where(F.col("name") == SQL_TOOL).select(
-        *turn, "step", "call_index", strip_fences(F.col("query")).alias("sql_text")
-    )
-    mentions = table_mentions(statements, descriptions)
-    leading = mentions.where((F.col("position") == 1) & (F.col("verdict") == "described"))
-    used = latest(leading, turn, ["step", "call_index"])
-    asked = exchanges(live).where(F.col("question").isNotNull())
-    return asked.join(used, turn).select(
-        "message_id", "sent_at", "question", "sql_text", F.col("table_ref").alias("table_name")
+    statement = F.when(F.col("call.name") == SQL_TOOL, strip_fences(F.col("call.query")))
+    calls = (
+        live.select("*", F.posexplode_outer("tool_calls").alias("call_index", "call"))
+        .withColumn("sql_text", statement)
+        .withColumn("table_ref", F.get(named_tables("sql_text"), 0))
     )
+    use = F.struct("position", "call_index", "sql_text", F.col("table_ref").alias("table_name"))
+    last_use = F.max(F.when(F.col("verdict") == "described", use)).alias("used")
+    turns = exchanges(with_table_verdicts(calls, descriptions), last_use)
+    answered = turns.where(F.col("question").isNotNull() & F.col("used").isNotNull())
+    return answered.select("message_id", "sent_at", "question", "used.sql_text", "used.table_name")
 
 
 @dataclass(frozen=True)
@@ -58,7 +57,8 @@ class WordModel:
         times how unevenly the word is spread over all labels, which is one less its entropy. Labels
         come from the catalog, so there is a bounded number of them in each word's group.
         """
-        examples = checkpoint(examples.toDF("text", "label", "weight"))
+        repeats = examples.toDF("text", "label", "weight").groupBy("text", "label")
+        examples = checkpoint(repeats.agg(F.sum("weight").alias("weight")))
         totals = Lookup.of(examples.groupBy("label").agg(F.sum("weight").alias("total")), "label")
         held = (
             examples.withColumn("word", F.explode(F.array_distinct(words("text"))))
@@ -82,8 +82,8 @@ class WordModel:
 
     def evidence(self, wordings: DataFrame) -> DataFrame:
         """The ``evidence`` in each distinct ``question`` for each ``label`` that it has any for."""
-        pieces = wordings.select("question", F.explode(F.array_distinct(words("question"))))
-        known = self.weights.attach(pieces.toDF("question", "word"), "inner")
+        word = F.explode(F.array_distinct(words("question"))).alias("word")
+        known = self.weights.attach(spread(wordings, "question").select("question", word), "inner")
         votes = known.select("question", F.inline("labels"))
         return votes.groupBy("question", "label").agg(F.sum("weight").alias("evidence"))
 
@@ -133,9 +133,10 @@ def route_by_meaning(
     rule_list = F.collect_list(F.struct("label", "column_name", "code")).alias("rules")
     rule_lists = rules.groupBy("table_name").agg(rule_list)
     texts = catalog.groupBy("table_name").agg(F.min("business_rules").alias("business_rules"))
-    table_model, rule_model, details = in_parallel(
+    wordings, table_model, rule_model, details = in_parallel(
         wordings.sparkSession,
         [
+            partial(checkpoint, wordings),
             lambda: fit_tables(answered, descriptions),
             lambda: _fit_rules(answered, rules),
             lambda: Lookup.of(texts.join(rule_lists, "table_name", "left"), "table_name"),

@@ -76,16 +76,15 @@ class TrigramVectors:
         return sets.mapInArrow(add_vectors, f"text string, {EMBEDDING} array<float>")
 
     def _memberships(self, sets: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, the known trigram and the share of each occurrence. Long texts count no more."""
+        """Text and known trigram of each occurrence, and per text a factor to even out length."""
         sizes = sets.value_lengths().to_numpy()
         text = np.repeat(np.arange(len(sets)), sizes)
         trigram = self.trigrams.get_indexer(sets.flatten().to_numpy())
-        text, trigram = text[trigram >= 0], trigram[trigram >= 0]
-        return text, trigram, sizes[text] ** -0.5
+        return text[trigram >= 0], trigram[trigram >= 0], sizes.clip(1) ** -0.5
 
     def _sums_by_text(self, sets: pa.Array) -> np.ndarray:
         text, trigram, share = self._memberships(sets)
-        return np.array([np.bincount(text, row[trigram] * share, len(sets)) for row in self.weights])
+        return share * [np.bincount(text, row[trigram], len(sets)) for row in self.weights]
 
     def _sums_by_trigram(self, examples: DataFrame, supplied: bool = False) -> np.ndarray:
         """For each trigram, the sum of its texts' vectors: the supplied ones or this model's."""
@@ -96,7 +95,7 @@ class TrigramVectors:
                 sets = batch[FEATURES]
                 vectors = unit_rows(batch[EMBEDDING]).T if supplied else self._sums_by_text(sets)
                 text, trigram, share = self._memberships(sets)
-                sums += [np.bincount(trigram, row[text] * share, sums.shape[1]) for row in vectors]
+                sums += [np.bincount(trigram, row[text], sums.shape[1]) for row in vectors * share]
             yield pa.record_batch({"dimension": np.arange(len(sums)), "sums": list(sums)})
 
         rows = examples if supplied else examples.select(FEATURES)

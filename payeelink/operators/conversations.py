@@ -122,17 +122,16 @@ def sql_calls(messages: DataFrame) -> DataFrame:
 
 def table_mentions(statements: DataFrame, descriptions: DataFrame) -> DataFrame:
     """One row per table that a ``sql_text`` names: ``position``, ``table_ref`` and ``verdict``."""
+    named = F.posexplode(named_tables("sql_text")).alias("position", "table_ref")
+    mentions = statements.select("*", named).withColumn("position", F.col("position") + 1)
+    return with_table_verdicts(mentions, descriptions)
+
+
+def with_table_verdicts(mentions: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """Rows with the ``verdict`` on their ``table_ref``: not_three_part, described or unknown."""
     names = descriptions.select(F.lower("table_name").alias("table_ref")).distinct()
     described = Lookup.of(names.withColumn("verdict", F.lit("described")), "table_ref")
-    mentions = statements.select(
-        "*", F.posexplode(named_tables("sql_text")).alias("position", "table_ref")
-    )
     verdict = F.when(~is_three_part(F.col("table_ref")), "not_three_part").otherwise(
         F.coalesce("verdict", F.lit("unknown"))
     )
-    return described.attach(mentions).select(
-        *statements.columns,
-        (F.col("position") + 1).alias("position"),
-        "table_ref",
-        verdict.alias("verdict"),
-    )
+    return described.attach(mentions).select(*mentions.columns, verdict.alias("verdict"))

@@ -1,4 +1,4 @@
-"""Ownership chains and clusters of linked names, in a number of passes logarithmic in their size."""
+"""Ownership chains and clusters of linked names, in logarithmically many passes."""
 
 from collections.abc import Iterable, Iterator
 

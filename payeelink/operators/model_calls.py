@@ -99,7 +99,8 @@ class HashingEmbedder:
         letters = np.frombuffer("".join(spelled).encode("utf-32-le"), np.uint32).astype(np.int64)
         text = np.repeat(np.arange(len(texts)), spelled.str.len())
         inside = text[:-2] == text[2:]
-        hashes = pd.util.hash_array((letters[:-2] << 42 | letters[1:-1] << 21 | letters[2:])[inside])
+        triples = letters[:-2] << 42 | letters[1:-1] << 21 | letters[2:]
+        hashes = pd.util.hash_array(triples[inside])
 
         vectors = np.zeros((len(texts), self.dimensions), np.float32)
         signs = np.where(hashes >> 63, 1, -1)

@@ -25,6 +25,11 @@ def count_spellings(rows: DataFrame, *by: Column | str) -> DataFrame:
     return rows.groupBy(*by, RAW).agg(F.count("*").alias(ROW_COUNT))
 
 
+def commonest_spelling() -> Column:
+    """An aggregate over counted spellings: the one with most rows, and of those the smallest."""
+    return F.min(F.struct(-F.col(ROW_COUNT), RAW))[RAW]
+
+
 @dataclass(frozen=True)
 class Spellings:
     """Counted raw names with the ``key`` that each is searched by; null if it can't be searched."""

@@ -25,7 +25,9 @@ def reply_status(names: DataFrame, log: DataFrame, key: str) -> DataFrame:
     """Each name's newest reply, number of attempts, and 'answered', 'failed' or 'missing'."""
     attempts = log.select(F.col("name_key").alias(key), *REPLY_ORDER, REPLY).distinct()
     reply = F.when(F.col(REPLY).isNotNull(), F.struct(*REPLY_ORDER, REPLY))
-    history = attempts.groupBy(key).agg(F.count("*").alias("attempts"), F.max(reply).alias("newest"))
+    history = attempts.groupBy(key).agg(
+        F.count("*").alias("attempts"), F.max(reply).alias("newest")
+    )
     status = (
         F.when(F.col("newest").isNotNull(), "answered")
         .when(F.col("attempts").isNotNull(), "failed")

@@ -1,10 +1,11 @@
 """Running SQL that a model wrote: read-only, on allowed tables, and ten rows at most."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
 from itertools import islice
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +17,14 @@ from payeelink.sources.stored import AppendTable
 
 PREVIEW_ROWS = 10
 
-_RESULT_SCHEMA = (
-    "sql_text string, outcome string, preview_columns array<string>,"
-    " preview array<array<string>>, error string"
+_RESULT = pa.struct(
+    {
+        "sql_text": pa.string(),
+        "outcome": pa.string(),
+        "preview_columns": pa.list_(pa.string()),
+        "preview": pa.list_(pa.list_(pa.string())),
+        "error": pa.string(),
+    }
 )
 _STATEMENTS_AT_A_TIME = 1000
 
@@ -28,7 +34,7 @@ _RUNS_CODE = re.compile(
 )
 
 
-def preview(frame: DataFrame, rows: int = PREVIEW_ROWS, order_by: Collection[str] = ()) -> DataFrame:
+def preview(frame: DataFrame, rows: int = PREVIEW_ROWS, order_by: Sequence[str] = ()) -> DataFrame:
     """At most so many rows: any, which lets the scan stop early, or the first by ``order_by``."""
     return (frame.orderBy(*order_by) if order_by else frame).limit(rows)
 
@@ -55,7 +61,8 @@ def run_statements(statements: DataFrame, tables: Collection[str], parallel: int
     results = AppendTable(spark, new_folder(spark, "previews"))
     while (texts := list(islice(pending, _STATEMENTS_AT_A_TIME))) or not results.exists():
         done = in_parallel(spark, (partial(_run, spark, text) for text in texts), parallel)
-        results.add(spark.createDataFrame(done, _RESULT_SCHEMA).coalesce(1))
+        previews = pa.Table.from_struct_array(pa.array(done, _RESULT))
+        results.add(spark.createDataFrame(previews).coalesce(1))
     return statements.join(results.read(), "sql_text", "left").fillna({"outcome": "refused"})
 
 

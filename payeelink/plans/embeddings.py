@@ -35,7 +35,7 @@ def embed_company_names(
 
     These are the entities that the change feed adds or renames or that have no usable vector, and
     the search texts that the vector table lacks. Each text goes to the ``embedder`` once. Without
-    one, a vector that the feed brings is kept, and any other is estimated by a model that is learned
+    one, a vector that the feed brings is kept, and any other is estimated by a model learned
     from the supplied vectors, which keeps it comparable with them. The result lists what was added.
     """
     run, outputs = Run(spark, data, config), open_output(spark, output)

@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payeelink.cluster import checkpoint, in_parallel
+from payeelink.cluster import checkpoint, in_parallel, spread
 from payeelink.columns import ENTITY_ID, ENTITY_NAME, RAW
 from payeelink.config import DEFAULT, Config
 from payeelink.functions.similarity import dice, to_score, trigrams
@@ -15,6 +15,7 @@ from payeelink.learning.matches import MatchScorer, calibrate
 from payeelink.learning.router import answered_questions, fit_tables
 from payeelink.operators.changes import latest
 from payeelink.operators.lookup import Lookup
+from payeelink.operators.verdicts import REVIEW_ORDER
 from payeelink.plans.catalog import DESCRIPTIONS
 from payeelink.plans.chats import live_chat
 from payeelink.plans.customers import distinct_customers
@@ -29,18 +30,12 @@ __all__ = [
     "learn_churn_risk",
 ]
 
-REVIEWS = "match_reviews"
-
 # Models learn from what happened before this instant and are applied to what came after.
 TRAINING_END = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
 
-def _verdicts(inputs: Inputs) -> DataFrame:
-    return inputs.table(REVIEWS).where(F.col("is_match").isNotNull())
-
-
 def _with_entity_names(inputs: Inputs, verdicts: DataFrame) -> DataFrame:
-    return Lookup.of(inputs.master(), ENTITY_ID).attach(verdicts, "inner")
+    return spread(Lookup.of(inputs.master(), ENTITY_ID).attach(verdicts, "inner"), "review_id")
 
 
 def _scored(inputs: Inputs, verdicts: DataFrame) -> DataFrame:
@@ -54,8 +49,8 @@ def review_precision_recall(
 ) -> DataFrame:
     """Precision and recall of every whole score threshold, by each pair's latest verdict."""
     inputs = Inputs(spark, data, config)
-    named = _verdicts(inputs).where(F.col(RAW).isNotNull())
-    pairs = latest(named, [RAW, ENTITY_ID], ["reviewed_at", "review_id"])
+    named = inputs.verdicts().where(F.col(RAW).isNotNull())
+    pairs = latest(named, [RAW, ENTITY_ID], REVIEW_ORDER)
     by_score = _scored(inputs, pairs).groupBy("score", "is_match").count()
 
     accepted, true = F.col("score") >= F.col("threshold"), F.col("is_match")
@@ -81,7 +76,7 @@ def review_precision_recall(
 def calibrate_match_scores(spark: SparkSession, data: str, config: Config = DEFAULT) -> DataFrame:
     """The probability that a match with a given score is right, fitted to all verdicts."""
     inputs = Inputs(spark, data, config)
-    return calibrate(_scored(inputs, _verdicts(inputs)))
+    return calibrate(_scored(inputs, inputs.verdicts()))
 
 
 def learn_match_scorer(
@@ -93,7 +88,7 @@ def learn_match_scorer(
 ) -> DataFrame:
     """Learn a match probability from earlier verdicts, save the model, and score later pairs."""
     inputs = Inputs(spark, data, config)
-    examples = _with_entity_names(inputs, _verdicts(inputs))
+    examples = _with_entity_names(inputs, inputs.verdicts())
     earlier = F.col("reviewed_at") < training_end
     scorer = MatchScorer.fit(examples.where(earlier), config.cleaning)
     scorer.save(f"{work_folder(spark, output)}/match_scorer")

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from payeelink.cluster import checkpoint
 from payeelink.columns import CLEAN, CONFIDENCE, ENTITY_NAME, NORMALIZED, REPLY
 from payeelink.config import DEFAULT, Config
-from payeelink.functions.decisions import declines
+from payeelink.functions.decisions import REFUSALS, UNMATCHED, declines
 from payeelink.functions.names import normalized_key
-from payeelink.functions.replies import Reading, read_banded, read_tagged
-from payeelink.functions.text import normalize
+from payeelink.functions.replies import Reading, read_banded, read_banded_strictly, read_tagged
+from payeelink.functions.text import normalize, strip_white_space
 from payeelink.operators.decisions import uncertain
 from payeelink.operators.lookup import Lookup
 from payeelink.operators.model_calls import BestCandidateJudge, Judge
-from payeelink.operators.replies import reply_status, with_requests
+from payeelink.operators.replies import REPLY_ORDER, reply_status, with_requests
 from payeelink.plans.run import Run
 from payeelink.sources.inputs import Inputs
 from payeelink.sources.model_files import ReplyStore, read_reply_lines, write_requests
@@ -28,6 +28,7 @@ __all__ = [
     "parse_banded_replies",
     "parse_tagged_replies",
     "reply_grounding_check",
+    "conflicting_replies",
 ]
 
 _REQUEST = ("prompt", "max_tokens", "temperature")
@@ -121,3 +122,30 @@ def reply_grounding_check(spark: SparkSession, data: str, config: Config = DEFAU
         "verdict",
         F.when(F.col("verdict") == "candidate", rank).alias("candidate_rank"),
     )
+
+
+def conflicting_replies(spark: SparkSession, data: str, config: Config = DEFAULT) -> DataFrame:
+    """The names that the model has given different answers for, which are worth asking again.
+
+    Resolution trusts the newest reply; ``outvoted`` says that another answer came more often.
+    Answers are compared normalized, all refusals as 'UNMATCHED'. Unreadable replies don't count.
+    """
+    log = Inputs(spark, data, config).table(config.replies_table)
+    name, is_banded = ["prompt_style", "name_key"], F.col("prompt_style") == "banded"
+    said = F.when(is_banded, read_banded_strictly(REPLY).name).otherwise(read_tagged(REPLY).name)
+    answers = (
+        log.select(*name, *REPLY_ORDER, normalize(strip_white_space(said)).alias("answer"))
+        .replace({refusal.upper(): UNMATCHED for refusal in REFUSALS}, subset=["answer"])
+        .distinct()
+        .where(F.col("answer") != "")
+        .groupBy(*name, "answer")
+        .agg(F.count("*").alias("votes"), F.max(F.struct(*REPLY_ORDER)).alias("last"))
+    )
+    by_name = answers.groupBy(*name).agg(
+        F.sum("votes").alias("replies"),
+        F.count("*").alias("answers"),
+        F.max_by("answer", "last").alias("newest_answer"),
+        F.max_by("answer", F.struct("votes", "last")).alias("commonest_answer"),
+    )
+    outvoted = F.col("newest_answer") != F.col("commonest_answer")
+    return by_name.where(F.col("answers") > 1).withColumn("outvoted", outvoted)

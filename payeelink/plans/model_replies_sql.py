@@ -1,6 +1,6 @@
 """What the jobs on model replies return, in DuckDB SQL."""
 
-from payeelink.plans.common_sql import ASCII_SPACE, REST_OF_LINE, normalized
+from payeelink.plans.common_sql import ASCII_SPACE, REST_OF_LINE, normalized, stripped
 from payeelink.plans.names_sql import CLEANED_REGISTRY
 from payeelink.plans.searches_sql import CANDIDATES
 
@@ -67,3 +67,21 @@ FROM (SELECT *, CASE WHEN length(matched_name) < 2 THEN 'unreadable'
                      ELSE 'invented' END AS verdict
       FROM said)
 """
+
+CONFLICTING_ANSWERS = rf"""
+WITH said AS (
+         SELECT DISTINCT prompt_style, r.name_key, reply_id, replied_at,
+                coalesce(matched_name, regexp_replace(
+                    regexp_extract(llm_raw, 'MATCHED_NAME:{REST_OF_LINE}', 1), '[*\[\]]', '', 'g'))
+                    AS name
+         FROM model_replies r LEFT JOIN ({TAGGED_READINGS}) USING (reply_id)),
+     answers AS (
+         SELECT *, if(form IN ('INVALID', 'NO CLEAR MATCH'), 'UNMATCHED', form) AS answer
+         FROM (SELECT *, {normalized(stripped("name"))} AS form FROM said) WHERE form <> '')
+SELECT prompt_style, name_key, count(*) AS replies, count(DISTINCT answer) AS answers,
+       first(answer ORDER BY replied_at DESC, reply_id DESC) AS newest_answer,
+       first(answer ORDER BY votes DESC, replied_at DESC, reply_id DESC) AS commonest_answer,
+       newest_answer <> commonest_answer AS outvoted
+FROM (SELECT *, count(*) OVER (PARTITION BY prompt_style, name_key, answer) AS votes FROM answers)
+GROUP BY 1, 2 HAVING count(DISTINCT answer) > 1
+"""

@@ -48,7 +48,8 @@ def _banded_names(bands: str, readings: str = BANDED_READINGS) -> str:
     """
 
 
-def _banded_rows(names: str) -> str:
+def banded_rows(names: str) -> str:
+    """Every payment row with the outcome that ``names`` has for its normalized name."""
     return f"""
     SELECT source, sor_id, src_company_name_raw, childcompanyname,
            coalesce(match_level, 'UNMATCHED') AS match_level, match_explanation
@@ -91,9 +92,9 @@ REPLY_FIRST_ROWS_WITH_PROFILES = _reply_first_rows(
 )
 
 BANDED_NAMES = _banded_names(BANDS)
-BANDED_ROWS = _banded_rows(BANDED_NAMES)
-STRICTLY_BANDED_ROWS = _banded_rows(_banded_names(BANDS, _STRICT_READINGS))
-BANDED_ROWS_BY_VECTORS = _banded_rows(_banded_names(banded(vector_hits(NORMALIZED_NAMES, 1))))
+BANDED_ROWS = banded_rows(BANDED_NAMES)
+STRICTLY_BANDED_ROWS = banded_rows(_banded_names(BANDS, _STRICT_READINGS))
+BANDED_ROWS_BY_VECTORS = banded_rows(_banded_names(banded(vector_hits(NORMALIZED_NAMES, 1))))
 
 ROLLED_UP_ROWS = f"""
 SELECT source, sor_id, src_company_name_raw, childcompanyid, childcompanyname,

@@ -15,7 +15,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payeelink.cluster import counted
+from payeelink.cluster import checkpoint, counted
 from payeelink.columns import FEATURES
 from payeelink.search.scorers import CosineScorer, Pairs, first_ranked, joined, unit_rows
 from payeelink.search.tiles import BLOCKS
@@ -23,6 +23,7 @@ from payeelink.search.tiles import BLOCKS
 # The centers travel with every task, so their number is bounded.
 MAX_CELLS = 4096
 
+_SAMPLED_PER_CELL, _ROUGH_STEPS = 32, 2
 _SEED = 7
 _CHUNK_ROWS = 512
 
@@ -34,7 +35,7 @@ class Cells:
     centers: np.ndarray
 
     @classmethod
-    def fit(cls, vectors: DataFrame, count: int, steps: int, init: str = "k-means||") -> Cells:
+    def fit(cls, vectors: DataFrame, count: int, steps: int) -> Cells:
         """Learn up to ``count`` cells from usable ``features`` with k-means.
 
         Copies of a vector are one point with a weight, so they can't claim several cells.
@@ -46,12 +47,29 @@ class Cells:
             featuresCol="unit",
             weightCol="count",
             k=min(max(count, 2), MAX_CELLS),
-            initMode=init,
             maxIter=steps,
             seed=_SEED,
         )
         return cls(np.array(means.fit(points).clusterCenters()))
 
+    @classmethod
+    def rough(cls, vectors: DataFrame, rows: int, count: int) -> Cells:
+        """Up to ``count`` cells from a few k-means steps over a sample of the ``rows`` vectors.
+
+        That is enough for cells that only steer a search, and its cost doesn't grow with the rows.
+        """
+        count = min(max(count, 2), MAX_CELLS)
+        share = min(1.0, count * _SAMPLED_PER_CELL / max(rows, 1))
+        sample = checkpoint(vectors.select(FEATURES).sample(share, _SEED).distinct())
+        seeds = sample.orderBy(F.xxhash64(FEATURES)).limit(count).toArrow()[FEATURES]
+        if not len(seeds):
+            return cls(np.zeros((0, 0)))
+        cells = cls(unit_rows(seeds.combine_chunks()))
+        for _ in range(_ROUGH_STEPS):
+            means = cls.around(sample.withColumn("cell", cells.nearest(FEATURES, 1)[0])).centers
+            cells = cls(means[means.any(axis=1)])
+        return cells
+
     @classmethod
     def around(cls, members: DataFrame) -> Cells:
         """The cells whose centers are the means of the scaled ``features`` of each ``cell``."""
@@ -69,8 +87,9 @@ class Cells:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """A table of ``cell`` and ``center``."""
-        rows = list(enumerate(self.centers.tolist()))
-        return spark.createDataFrame(rows, "cell int, center array<double>")
+        cells = pa.array(range(len(self.centers)), pa.int32())
+        centers = pa.array(list(self.centers), pa.list_(pa.float64()))
+        return spark.createDataFrame(pa.table({"cell": cells, "center": centers})).coalesce(1)
 
     def _distances(self, vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """In chunks, the positions of the non-null vectors and their distances to all centers."""

@@ -83,26 +83,33 @@ class _InvertedLists:
         smallest, largest = own * floor / (2 - floor), 2 * remaining / floor - own
 
         opened = np.flatnonzero(smallest <= largest)
-        start, end = (
-            self.postings.searchsorted(element[opened] << 32 | self.sizes.searchsorted(size[opened]))
-            for size in (smallest, largest)
-        )
+        start, end = (self._from_size(element[opened], n[opened]) for n in (smallest, largest))
         too_broad = np.bincount(query[opened], end - start, len(queries)) > len(self.sizes) // 8
         length = np.where(too_broad[query[opened]], 0, end - start)
-        asking, met = np.repeat(query[opened], length), self.read(start, length)
+        met = np.repeat(query[opened], length), self.read(start, length)
+        return self._verified(queries, floors, *met), np.flatnonzero(too_broad)
 
-        # Each bit in which two sketches differ proves an element that only one of the sets holds.
-        (coarse, fine), (held_coarse, held_fine) = _sketches(queries), self._sketches
-        differences = np.bitwise_count(coarse[asking] ^ held_coarse[met])
-        alike = np.flatnonzero(differences <= np.repeat(((1 - floor) * (own + largest))[opened], length))
-        asking, met = asking[alike], met[alike]
-        differences = np.bitwise_count(fine[asking] ^ held_fine[met]).sum(axis=1)
-        alike = differences <= (1 - floors[asking]) * (sizes[asking] + self.sizes[met])
+    def _from_size(self, elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Where in each element's list the entries with at least the given size begin."""
+        return self.postings.searchsorted(elements << 32 | self.sizes.searchsorted(sizes))
 
-        asking, met = np.divmod(np.unique(asking[alike] << 32 | met[alike]), 2**32)
-        pair, _ = shared_members(queries.take(asking), self.entries.take(met))
-        similarity = 2 * np.bincount(pair, minlength=len(met)) / (sizes[asking] + self.sizes[met])
-        return (asking, met, similarity), np.flatnonzero(too_broad)
+    def _verified(
+        self, queries: pa.Array, floors: np.ndarray, query: np.ndarray, entry: np.ndarray
+    ) -> Pairs:
+        """Each of the pairs once with its similarity, unless their sketches rule it out.
+
+        Every bit in which two sketches differ proves an element that only one of the sets holds.
+        """
+        sizes = _sizes(queries)
+        for asked, held in zip(_sketches(queries), self._sketches):
+            differences = np.bitwise_count(asked[query] ^ held[entry]).sum(axis=1)
+            alike = differences <= (1 - floors[query]) * (sizes[query] + self.sizes[entry])
+            query, entry = query[alike], entry[alike]
+
+        query, entry = np.divmod(np.unique(query << 32 | entry), 2**32)
+        pair, _ = shared_members(queries.take(query), self.entries.take(entry))
+        shared = np.bincount(pair, minlength=len(entry))
+        return query, entry, 2 * shared / (sizes[query] + self.sizes[entry])
 
 
 class _Tally:
@@ -174,4 +181,4 @@ def _sketches(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     fine, (row, element) = np.zeros((len(sets), 4), np.uint64), _members(sets)
     bit = np.uint64(1) << (element & 63).astype(np.uint64)
     np.bitwise_xor.at(fine.ravel(), 4 * row + (element >> 6 & 3), bit)
-    return np.bitwise_xor.reduce(fine, axis=1), fine
+    return np.bitwise_xor.reduce(fine, axis=1, keepdims=True), fine

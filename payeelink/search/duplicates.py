@@ -1,6 +1,7 @@
 """Texts of one table that resemble each other, as pairs or as clusters."""
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,16 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payeelink.cluster import checkpoint, measured, spread
+from payeelink.cluster import HOT_GROUP_ROWS, Size, checkpoint, measured, spread
 from payeelink.columns import FEATURES
 from payeelink.functions.similarity import lowest_similarity, to_score
 from payeelink.functions.text import normalize
+from payeelink.operators.changes import latest
 from payeelink.operators.graphs import connected_components, lowest_linked
 from payeelink.operators.lookup import Lookup
 from payeelink.search.dice import DiceScorer
+from payeelink.search.index import hit_rows
 from payeelink.search.scorers import Pairs
 from payeelink.search.texts import (
     KEYS_PER_NAME,
+    TrigramIndex,
     rarest_first,
     telling_trigrams,
     trigram_counts,
@@ -38,6 +42,9 @@ _FORM = "_form"
 # The copies of one text are paired in parcels of about this many.
 _PARCEL_ROWS = 500
 
+# Families of near copies are found around so many hubs. No result depends on these numbers.
+_HUBS, _HUBS_PER_TEXT = 1000, 3
+
 
 def similar_pairs(rows: DataFrame, key: str, text: str, min_score: float) -> DataFrame:
     """Every two rows whose texts reach ``min_score``: ``left``, ``right`` and their ``score``.
@@ -59,7 +66,8 @@ def similar_pairs(rows: DataFrame, key: str, text: str, min_score: float) -> Dat
     parcels = checkpoint(parcels.select("id", f"parcel.{_FORM}", "members"))
     id_type = parcels.schema["id"].dataType
     schema = T.StructType().add("left", id_type).add("right", id_type).add("similarity", "double")
-    close = _self_join(parcels.select("id", _FORM), min_score, _ordered_pairs, schema)
+    sets, size = _trigram_sets(parcels.select("id", _FORM))
+    close = _self_join(sets, size, min_score, _ordered_pairs, schema)
 
     contents = Lookup.of(parcels.select("id", "members"), "id")
     close = checkpoint(close.distinct().toDF("id", "other", "similarity"))
@@ -83,45 +91,79 @@ def similar_clusters(rows: DataFrame, text: str, min_score: float) -> DataFrame:
     """The rows with a ``cluster`` that they share if a chain of similar texts connects them.
 
     It is null where the text is null or normalizes to nothing. The pairs are never listed: copies
-    count once, and each tile hands on only one link for each of its texts.
+    count once, a large family of near copies isn't compared with itself, and each task hands on
+    only one link for each of its texts.
     """
     rows = rows.withColumn(_FORM, F.nullif(normalize(text), F.lit("")))
-    forms = rows.select(F.col(_FORM).alias("id"), _FORM).dropna().distinct()
+    sets, size = _trigram_sets(rows.select(F.col(_FORM).alias("id"), _FORM).dropna().distinct())
     schema = T.StructType().add("node", "string").add("component", "string")
-    components = connected_components(_self_join(forms, min_score, _spanning_links, schema))
-    labelled = Lookup.of(components.toDF(_FORM, "cluster"), _FORM).attach(rows)
+    join = partial(_self_join, sets, size, min_score, _spanning_links, schema)
+    if size.rows > HOT_GROUP_ROWS.of(rows.sparkSession):
+        families = _families(sets, min_score)
+        links = join(partial(_outside_largest, families)).union(families.frame)
+    else:
+        links = join()
+    labelled = Lookup.of(connected_components(links).toDF(_FORM, "cluster"), _FORM).attach(rows)
     return labelled.withColumn("cluster", F.coalesce("cluster", _FORM)).drop(_FORM)
 
 
+def _trigram_sets(forms: DataFrame) -> tuple[DataFrame, Size]:
+    return measured(with_trigrams(spread(forms, "id"), _FORM).drop(_FORM))
+
+
+def _families(sets: DataFrame, min_score: float) -> Lookup:
+    """The ``family`` of each text that is linked to one of a few hubs; a cluster or a part of one.
+
+    Hubs are drawn by hash, so any group that is a sizable share of all texts has some among them.
+    """
+    hubs = TrigramIndex(sets.orderBy(F.xxhash64("id")).limit(_HUBS), _HUBS_PER_TEXT, min_score)
+    found = hubs.search(sets.withColumnRenamed("id", "text"), "text", F.col(FEATURES))
+    components = connected_components(hit_rows(found).select("text", "id"))
+    return Lookup.of(components.toDF("id", "family"), "id")
+
+
+def _outside_largest(families: Lookup, blocked: DataFrame) -> DataFrame:
+    """Each text once for each of its blocks in which its family isn't the largest.
+
+    That family is linked within already, and any link out of it is found from the other end.
+    """
+    placed = families.attach(blocked).withColumn("block", F.explode(BLOCKS))
+    sizes = placed.dropna(subset="family").groupBy("block", "family").count()
+    largest = latest(sizes, ["block"], ["count", "family"]).drop("count")
+    outside = Lookup.of(largest, "block", "family").attach(placed, "left_anti", costly=True)
+    return outside.select("id", FEATURES, F.array("block").alias(BLOCKS))
+
+
 def _self_join(
-    forms: DataFrame,
+    sets: DataFrame,
+    size: Size,
     min_score: float,
     summarize: Callable[[pa.Array, pa.Array, Iterator[Pairs]], pa.RecordBatch],
     schema: T.StructType,
+    asking: Callable[[DataFrame], DataFrame] = lambda blocked: blocked,
 ) -> DataFrame:
-    """Summarize the close pairs of texts batch by batch, or among very many tile by tile."""
+    """Summarize the close pairs that the ``asking`` texts have, by batch or else by tile."""
     floor = max(lowest_similarity(min_score), DiceScorer.lowest)
-    sets, size = measured(with_trigrams(spread(forms, "id"), _FORM).drop(_FORM))
 
     def compare(left: pa.RecordBatch, right: pa.RecordBatch, scorer: DiceScorer) -> pa.RecordBatch:
         close = scorer.pairs(left[FEATURES], np.full(len(left), floor), None)
         return summarize(left["id"], right["id"], close)
 
-    if size.rows and size.fits_broadcast(forms.sparkSession):
+    if size.rows and size.fits_broadcast(sets.sparkSession):
         shared = broadcast_entries(sets, size)
 
         def against_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             scorer = DiceScorer(shared.value[FEATURES])
             return (compare(batch, shared.value, scorer) for batch in batches)
 
-        return sets.mapInArrow(against_all, schema)
+        return asking(sets.withColumn(BLOCKS, F.lit([0]))).mapInArrow(against_all, schema)
 
     def within(tile: Tile) -> pa.RecordBatch:
         return compare(tile.queries, tile.entries, DiceScorer(tile.entries[FEATURES]))
 
     blocks = pack_blocks(telling_trigrams(F.lit(floor)), block_count(size.rows * KEYS_PER_NAME))
     blocked = rarest_first(sets, trigram_counts(sets)).withColumn(BLOCKS, blocks)
-    return score_tiles(blocked, blocked, within, schema)
+    return score_tiles(asking(blocked), blocked, within, schema)
 
 
 def _ordered_pairs(left: pa.Array, right: pa.Array, close: Iterator[Pairs]) -> pa.RecordBatch:

@@ -100,8 +100,9 @@ class CosineScorer(Scorer):
     def _score_chunk(self, queries: pa.Array, floors: np.ndarray, k: int | None) -> Pairs:
         vectors = unit_rows(queries)
         rough = vectors.astype(np.float32).T
-        by_bundle = ((piece @ rough).reshape(-1, self.depth, len(queries)) for piece in self.rough_pieces)
-        highest = np.ascontiguousarray(np.vstack([cosines.max(axis=1) for cosines in by_bundle]).T)
+        by_bundle = -1, self.depth, len(queries)
+        maxima = [(piece @ rough).reshape(by_bundle).max(axis=1) for piece in self.rough_pieces]
+        highest = np.ascontiguousarray(np.vstack(maxima).T)
         needed = raised_floors(floors, highest, k)
 
         def worked_out(opened: np.ndarray) -> Pairs:

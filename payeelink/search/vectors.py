@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payeelink.cluster import TILE_VALUES, checkpoint, counted
+from payeelink.cluster import TILE_VALUES, checkpoint, counted, spread
 from payeelink.columns import EMBEDDING, FEATURES
 from payeelink.functions.similarity import usable_vector
 from payeelink.search.cells import CellRanker, Cells
@@ -17,9 +17,6 @@ from payeelink.search.index import FLOOR, Index
 from payeelink.search.scorers import CosineScorer, Ranker
 from payeelink.search.tiles import BLOCKS
 
-# Cells only steer a search, so a few k-means steps over this many vectors each are enough.
-_TRAINING_VECTORS_PER_CELL, _TRAINING_STEPS = 32, 3
-
 # An approximate index files each entry under this many cells.
 _CELLS_PER_ENTRY = 4
 
@@ -35,11 +32,6 @@ def search_embeddings(index: Index, queries: DataFrame, key: str, dimensions: in
     return index.search(queries.withColumnRenamed(EMBEDDING, FEATURES), key, features)
 
 
-def _rough_cells(entries: DataFrame, rows: int, count: int) -> Cells:
-    share = min(1.0, max(count, 2) * _TRAINING_VECTORS_PER_CELL / max(rows, 1))
-    return Cells.fit(entries.sample(share, seed=1), count, _TRAINING_STEPS, init="random")
-
-
 class VectorIndex(Index):
     """Exact search.
 
@@ -53,7 +45,7 @@ class VectorIndex(Index):
     def _divided(self) -> tuple[Cells, np.ndarray, DataFrame]:
         values = self.entries.agg(F.sum(F.size(FEATURES))).collect()[0][0]
         count = math.ceil(values / TILE_VALUES.of(self.entries.sparkSession))
-        cells = _rough_cells(self.entries, self.size.rows, count)
+        cells = Cells.rough(self.entries, self.size.rows, count)
         entries = checkpoint(self.entries.withColumn(BLOCKS, cells.nearest(FEATURES, 1)))
         home = F.col(BLOCKS)[0]
         offsets = entries.select(home.alias("cell"), cells.distance(FEATURES, home).alias("offset"))
@@ -87,12 +79,13 @@ class CellIndex(Index):
     def learn(entries: DataFrame) -> Cells:
         """Cells that suit the entries, their number growing with the root of the entries'."""
         usable, rows = counted(entries.select(FEATURES).dropna())
-        return _rough_cells(usable, rows, 2 * math.isqrt(rows))
+        return Cells.rough(usable, rows, 2 * math.isqrt(rows))
 
     @staticmethod
     def file(entries: DataFrame, cells: Cells) -> DataFrame:
         """The entries with their nearest cells as ``blocks``."""
-        return entries.withColumn(BLOCKS, cells.nearest(FEATURES, _CELLS_PER_ENTRY))
+        nearest = cells.nearest(FEATURES, _CELLS_PER_ENTRY)
+        return spread(entries, entries.columns[0]).withColumn(BLOCKS, nearest)
 
     def _ranker(self) -> Callable[[pa.RecordBatch], Ranker]:
         return partial(CellRanker, self.cells, self.opened)

@@ -32,7 +32,7 @@ class CatalogTable:
         """Create the schema, with its files under ``folder``, and the table, where missing."""
         location = _quoted(f"{folder}/{self.schema}")
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.catalog}.{self.schema} LOCATION {location}")
-        comments = {name: f" COMMENT {_quoted(text)}" for name, text in self.column_comments.items()}
+        comments = {n: f" COMMENT {_quoted(text)}" for n, text in self.column_comments.items()}
         columns = ", ".join(f"{n} {kind}{comments.get(n, '')}" for n, kind in self.columns.items())
         provider = spark.conf.get("spark.sql.sources.default")
         properties = f" TBLPROPERTIES ('{CHANGE_TRACKING}' = 'true')" if track_changes else ""

@@ -102,3 +102,7 @@ class Inputs:
     def text_vectors(self) -> DataFrame:
         """The supplied embedding of each search text, once."""
         return self.table(self.config.vectors_table).dropDuplicates(["query_text"])
+
+    def verdicts(self) -> DataFrame:
+        """The stewards' reviews of raw names and entities that came to a verdict."""
+        return self.table(self.config.reviews_table).where(F.col("is_match").isNotNull())

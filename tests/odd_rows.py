@@ -92,7 +92,8 @@ def odd_tables(seed):
     spellings = [mistyped(name) for name in master_names * 2 if name] + ODD_NAMES
 
     def entity(name):
-        damaged = [None, [0.0] * 64, [1.0] * 63, *([odd] + [1.0] * 63 for odd in (None, NAN, INFINITY))]
+        damaged = [None, [0.0] * 64, [1.0] * 63]
+        damaged += [[odd] + [1.0] * 63 for odd in (None, NAN, INFINITY)]
         return name, pick([None, 7, pick(ids)]), pick([vector_of(name)] * 20 + damaged)
 
     def payments(count):
@@ -157,7 +158,9 @@ def odd_tables(seed):
         "customer_metrics": with_copies([(number, *profile()) for number in range(150)]),
         "customer_changes": feed([0] * 20 + list(range(120, 170)), profile, 200),
         "table_descriptions": with_copies(list(zip(TABLES, PURPOSES[::-1], RULES))),
-        "description_changes": feed([*TABLES[1:], "é.b.c"], lambda: (pick(PURPOSES), pick(RULES)), 9),
+        "description_changes": feed(
+            [*TABLES[1:], "é.b.c"], lambda: (pick(PURPOSES), pick(RULES)), 9
+        ),
         "chat_messages": with_copies([message(number) for number in range(600)]),
     }
 

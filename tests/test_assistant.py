@@ -48,7 +48,8 @@ def test_bootstrap_reports_the_catalog_and_can_be_repeated(spark, tables):
     )
     assert len(first) == 9
     assert ("data_layer", "customer_metrics", "status_code", 4, "int", *comments, True, 15) in first
-    assert first[1] == ("ai_metadata", "table_descriptions", "table_name", 1, "string", None, None, True, 2)
+    assert first[1][:5] == ("ai_metadata", "table_descriptions", "table_name", 1, "string")
+    assert first[1][5:] == (None, None, True, 2)
     assert rows_of(catalog.catalog_bootstrap(spark, tables())) == first
 
 
@@ -83,9 +84,10 @@ def test_replay_runs_only_harmless_statements_and_survives_failures(spark, table
     assert spark.table(TABLE).count() == len(CUSTOMERS)
 
 
+COUNT = f"SELECT count(*) FROM {TABLE}"
 LOGGED = [
-    [("How many clients have left us?", f"SELECT count(*) FROM {TABLE} WHERE status_code = 0")],
-    [("How many clients are still with us?", f"SELECT count(*) FROM {TABLE} WHERE status_code = 1")],
+    [("How many clients have left us?", f"{COUNT} WHERE status_code = 0")],
+    [("How many clients are still with us?", f"{COUNT} WHERE status_code = 1")],
     [("How many bills are running late?", "SELECT 1 FROM hub.sales.invoices WHERE stage_id = 2")],
 ]
 

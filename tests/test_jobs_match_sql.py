@@ -27,6 +27,8 @@ from payeelink.plans import (
     resolution_sql,
     searches,
     searches_sql,
+    stewards,
+    stewards_sql,
     totals,
     totals_sql,
 )
@@ -52,6 +54,7 @@ STATED_IN_SQL = {
     model_replies.parse_banded_replies: model_replies_sql.BANDED_READINGS,
     model_replies.parse_tagged_replies: model_replies_sql.TAGGED_READINGS,
     model_replies.reply_grounding_check: model_replies_sql.REPLY_GROUNDING,
+    model_replies.conflicting_replies: model_replies_sql.CONFLICTING_ANSWERS,
     resolution.resolve_config_driven: resolution_sql.REPLY_FIRST_ROWS,
     resolution.resolve_config_driven_vectors: resolution_sql.REPLY_FIRST_ROWS_BY_VECTORS,
     resolution.resolve_added_source: resolution_sql.REPLY_FIRST_ROWS_WITH_PROFILES,
@@ -62,6 +65,8 @@ STATED_IN_SQL = {
     continued.resolve_resumable: resolution_sql.REPLY_FIRST_ROWS,
     continued.resolve_resume_after_stop: resolution_sql.REPLY_FIRST_ROWS,
     continued.resolve_incremental_upsert: continued_sql.NEWEST_BANDED_PAYMENTS,
+    stewards.resolve_with_steward_verdicts: stewards_sql.OVERRULED_ROWS,
+    stewards.resolution_accuracy: stewards_sql.GRADED_VARIANTS,
     reports.run_metrics: reports_sql.RUN_COUNTS,
     reports.band_threshold_sweep: reports_sql.BANDS_UNDER_OTHER_LIMITS,
     reports.approx_score_quantiles: reports_sql.SCORE_QUANTILES,
@@ -130,7 +135,8 @@ def comparisons(request, spark):
     """Starts the comparison for each selected test of a class, with its data and settings."""
     session = session_with(spark, request.cls.settings)
     data = request.getfixturevalue(request.cls.data)
-    jobs = [item.callspec.params["job"] for item in request.session.items if item.cls is request.cls]
+    selected = (item for item in request.session.items if item.cls is request.cls)
+    jobs = [item.callspec.params["job"] for item in selected]
 
     def compare(job):
         assert_matches_sql(job(session, data), STATED_IN_SQL[job], data)

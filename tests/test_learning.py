@@ -34,7 +34,7 @@ def area_under_curve(scores, truth):
     return (ranks.mean() - (true_rows + 1) / 2) / (len(truth) - true_rows)
 
 
-def test_the_match_scorer_beats_plain_similarity_on_later_verdicts(spark, large_sample_data, output):
+def test_the_match_scorer_beats_similarity_on_later_verdicts(spark, large_sample_data, output):
     scored = learned.learn_match_scorer(spark, large_sample_data, output).toPandas()
     verdicts = run_sql(learned_sql.SCORED_VERDICTS, large_sample_data).to_pandas()
     is_later = verdicts["reviewed_at"] >= learned.TRAINING_END
@@ -49,7 +49,8 @@ def test_the_match_scorer_beats_plain_similarity_on_later_verdicts(spark, large_
     # The names are made up.
     pairs = [("VELMO FREIGHT", "Velmo Freight LLC"), ("ORBEK FREIGHT", "Velmo Freight LLC")]
     frame = spark.createDataFrame(pairs, "src_company_name_raw string, childcompanyname string")
-    same, other = MatchScorer.load(f"{output}/match_scorer", DEFAULT.cleaning).score(frame).collect()
+    saved = MatchScorer.load(f"{output}/match_scorer", DEFAULT.cleaning)
+    same, other = saved.score(frame).collect()
     assert same.match_probability > 0.5 > other.match_probability
 
 
@@ -77,7 +78,8 @@ def test_the_router_beats_trigram_routing_on_later_questions(spark, large_sample
 
     saved = WordModel.of(spark.read.parquet(f"{output}/question_router.parquet"))
     question = spark.createDataFrame([("How many customers have left us?",)], "question string")
-    assert rows_of(saved.best(question, 1), "label") == [("spark_catalog.data_layer.customer_metrics",)]
+    chosen = rows_of(saved.best(question, 1), "label")
+    assert chosen == [("spark_catalog.data_layer.customer_metrics",)]
 
 
 def test_routing_by_meaning_picks_the_rule_that_the_logged_sql_used(spark, large_sample_data):
@@ -139,8 +141,9 @@ def test_churn_risk_ranks_well_and_is_calibrated(spark, large_sample_data):
 def test_a_customers_own_status_has_no_part_in_their_risk(spark, tmp_path):
     def own_risk(status):
         others = [row for row in odd_tables(seed=1)["customer_metrics"] if row[0] != 0]
-        data = write_tables(tmp_path / str(status), customer_metrics=[(0, "", "Elm", status), *others])
-        risks = dict(rows_of(learned.learn_churn_risk(spark, data), "customer_id", "churn_probability"))
+        customers = [(0, "", "Elm", status), *others]
+        data = write_tables(tmp_path / str(status), customer_metrics=customers)
+        risks = dict(rows_of(learned.learn_churn_risk(spark, data).drop("churned")))
         assert all(0 <= risk <= 1 for risk in risks.values())
         return risks[0]
 

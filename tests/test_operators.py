@@ -21,7 +21,8 @@ def test_lookup_equals_a_plain_join(any_spark, how):
     keys = [7] * 200 + [None] * 50 + list(range(150))
     rows = any_spark.createDataFrame(list(zip(keys, range(400))), "key int, row int")
     table = any_spark.range(100).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
-    assert rows_of(Lookup.of(table, "key").attach(rows, how)) == rows_of(rows.join(table, "key", how))
+    attached = Lookup.of(table, "key").attach(rows, how)
+    assert rows_of(attached) == rows_of(rows.join(table, "key", how))
 
 
 def test_a_hot_key_is_kept_out_of_the_shuffle(cramped_spark):

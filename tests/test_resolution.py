@@ -18,7 +18,8 @@ from tests.support import at, rows_of, stored_rows, write_rows, write_tables
 SENT, RECEIVED = ORIGINATIONS.output_table, RECEIPTS.output_table
 
 MASTER = [(1, "Velmo Freight Lines", 3), (2, "Orbek Optics Holdings"), (3, "Tarnwick Group")]
-SURE, NEAR, GARBLED, UNKNOWN = "Velmo Freight Lines", "Velmo Freight Line", "Orbek Optics Hold", "Zz"
+SURE, NEAR = "Velmo Freight Lines", "Velmo Freight Line"
+GARBLED, UNKNOWN = "Orbek Optics Hold", "Zz"
 REPLIES = [
     (1, "banded", NEAR.upper(), "MATCHED_NAME: Velmo Freight Lines\nEXPLANATION: typo", at()),
     (2, "banded", GARBLED.upper(), "I am not sure.", at()),
@@ -103,7 +104,10 @@ def test_the_roll_up_reads_and_writes_catalog_tables(spark, data):
     "source, complaint",
     [
         (Source("wires", "id", "name", "resolved_wires"), "no table wires"),
-        (Source("customer_metrics", "customer_id", "nm", "out"), "customer_metrics has no column nm"),
+        (
+            Source("customer_metrics", "customer_id", "nm", "out"),
+            "customer_metrics has no column nm",
+        ),
     ],
 )
 def test_a_bad_source_is_refused_before_any_write(spark, data, output, job, source, complaint):
@@ -141,7 +145,8 @@ def test_each_name_is_judged_once_in_batches_of_the_set_size(spark, data, judge)
     config = Config(calls=Calls(parallel=1, batch_size=3))
     judged = model_replies.adjudicate_with_hook(spark, data, config, judge)
     assert rows_of(judged) == rows_of(judged)
-    assert sorted((len(c["prompts"]), c["max_tokens"]) for c in judge.calls()) == [(1, 150), (3, 150)]
+    calls = sorted((len(call["prompts"]), call["max_tokens"]) for call in judge.calls())
+    assert calls == [(1, 150), (3, 150)]
 
 
 def test_a_failure_on_one_name_spares_the_others(spark, data):

@@ -39,8 +39,8 @@ def test_dice_finds_the_best_sets(seed, count, k, universe, floor):
 
     entries = sets(count, 1)
     queries = sets(15, 0) + entries[:3] + [set(), {10**6}]
-    scorer = DiceScorer(as_lists(entries, pa.int32()))
-    query, entry, found = scorer.best(as_lists(queries, pa.int32()), np.full(len(queries), floor), k)
+    scorer, floors = DiceScorer(as_lists(entries, pa.int32())), np.full(len(queries), floor)
+    query, entry, found = scorer.best(as_lists(queries, pa.int32()), floors, k)
 
     true = np.array([[dice(one, other) for other in entries] for one in queries])
     assert list(zip(query, entry)) == brute_force(true, floor, k, DiceScorer.decimals)
@@ -62,8 +62,8 @@ def test_probing_many_sets_loses_no_close_pair(floor, k):
     stems = [some(20)] * 150 + [some(20) for _ in range(290)] + [some(600) for _ in range(10)]
     entries = [varied(stem) for stem in stems for _ in range(PROBED_ENTRIES // 400)]
     queries = [*map(varied, stems[140::3]), *stems[::9], *entries[::99], set()]
-    scorer = DiceScorer(as_lists(entries, pa.int32()))
-    query, entry, found = scorer.best(as_lists(queries, pa.int32()), np.full(len(queries), floor), k)
+    scorer, floors = DiceScorer(as_lists(entries, pa.int32())), np.full(len(queries), floor)
+    query, entry, found = scorer.best(as_lists(queries, pa.int32()), floors, k)
 
     true = np.array([[dice(one, other) for other in entries] for one in queries])
     assert list(zip(query, entry)) == brute_force(true, floor, k, DiceScorer.decimals)

@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from payeelink.cluster import BROADCAST_BYTES
+from payeelink.cluster import BROADCAST_BYTES, HOT_GROUP_ROWS
 from payeelink.functions.similarity import trigrams
 from payeelink.plans import embeddings, resolution, resolution_sql, searches, searches_sql
-from payeelink.search.duplicates import similar_pairs
+from payeelink.search.duplicates import similar_clusters, similar_pairs
 from payeelink.search.index import hit_rows
 from payeelink.search.texts import MinHashIndex, TrigramIndex, with_trigrams
 from tests.odd_rows import ODD_NAMES, odd_tables, vector_of
@@ -37,7 +37,8 @@ def sized_spark(spark, request):
 
 
 def search(spark, index_type, k, min_score=None):
-    entries = with_trigrams(spark.createDataFrame(list(enumerate(NAMES)), "id int, name string"), "name")
+    names = spark.createDataFrame(list(enumerate(NAMES)), "id int, name string")
+    entries = with_trigrams(names, "name")
     texts = spark.createDataFrame([(text,) for text in TEXTS], "text string")
     found = index_type(entries, k, min_score).search(texts, "text", trigrams("text"))
     assert found.count() == len(TEXTS)
@@ -63,6 +64,12 @@ def test_exact_name_search(any_spark, k, min_score, lowest):
     assert search(any_spark, TrigramIndex, k, min_score) == brute_force(k, lowest)
 
 
+def test_exact_name_search_over_many_blocks(spark, sample_data):
+    shuffling = session_with(spark, {BROADCAST_BYTES.setting: 0})
+    found = searches.topk_name_search(shuffling, sample_data)
+    assert_matches_sql(found, searches_sql.NEAREST_BY_NAME, sample_data)
+
+
 def test_equal_texts_always_meet_in_a_minhash_index(cramped_spark):
     assert brute_force(1, 1.0) <= search(cramped_spark, MinHashIndex, 1)
 
@@ -126,6 +133,26 @@ def test_many_copies_of_a_name_are_all_paired(spark):
     assert sorted(map(tuple, pairs.collect())) == list(combinations(range(601), 2))
 
 
+def test_families_of_near_copies_keep_every_link_that_leads_out(sized_spark):
+    chain = "Velmo Freight Lines Depot of Tarnwick Quistrand Dairy and Bakery Holdings"
+    names = [
+        *(f"Velmo Freight Lines Depot {number}" for number in range(900)),
+        *(f"Orbek Optics Holdings Branch {number}" for number in range(600)),
+        *(chain[start : start + 26] for start in range(0, 46, 3)),
+        *(f"{number:x} {number**3:x}" for number in range(7000, 9000, 7)),
+    ]
+    sets, clusters = [trigram_set(name) for name in names], []
+    for id, own in enumerate(sets):
+        linked = [c for c in clusters if any(dice(own, sets[other]) >= 0.74995 for other in c)]
+        clusters = [c for c in clusters if c not in linked] + [sorted(sum(linked, [id]))]
+
+    session = session_with(sized_spark, {HOT_GROUP_ROWS.setting: 1000})
+    session.conf.set(BROADCAST_BYTES.setting, BROADCAST_BYTES.of(sized_spark))
+    rows = session.createDataFrame(list(enumerate(names)), "id int, name string")
+    found = similar_clusters(rows, "name", 75).groupBy("cluster").agg(F.collect_list("id"))
+    assert sorted(sorted(ids) for _, ids in found.collect()) == sorted(clusters)
+
+
 def test_cells_are_tight_and_stored(spark, sample_data, output):
     members = embeddings.cluster_master_vectors(spark, sample_data, output).toPandas()
     members = members.sort_values("childcompanyid")

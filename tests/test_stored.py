@@ -37,8 +37,9 @@ def test_snapshots_change_no_result(spark, output):
     sums = SumTable(spark, f"{output}/sums", ["key"], compact_every=2)
     newest = KeyedTable(spark, f"{output}/newest", ["key"], ["value"], compact_every=2)
     for number in range(6):
+        batch = spark.range(1).select(F.lit(number % 2), F.lit(number)).toDF("key", "value")
         for table in (sums, newest):
-            table.add(spark.range(1).select(F.lit(number % 2).alias("key"), F.lit(number).alias("value")))
+            table.add(batch)
     assert rows_of(sums.read()) == [(0, 6), (1, 9)]
     assert rows_of(sums.read(before=3)) == [(0, 2), (1, 1)]
     assert rows_of(newest.read()) == [(0, 4), (1, 5)]
@@ -58,9 +59,10 @@ def test_applying_the_changes_again_changes_nothing(spark, odd_data, output, job
 
 def test_corrected_resolutions_equal_a_fresh_run_on_the_new_master(spark, odd_data, output):
     assert master.reresolve_after_master_changes(spark, odd_data, output).count() > 0
-    stored = KeyedTable(spark, f"{output}/name_resolutions", ["src_company_name_normalized"], ["revision"])
-    matched = stored.read().where("match_level != 'UNMATCHED'")
-    fresh = resolution_sql.rolled_up(names_sql.NORMALIZED_NAMES, "new_master")
     columns = "src_company_name_normalized", "childcompanyid", "childcompanyname", "match_level"
-    assert rows_of(matched, *columns) == sql_rows(f"WITH new_master AS ({CHANGED_MASTER}) {fresh}", odd_data)
+    stored = KeyedTable(spark, f"{output}/name_resolutions", columns[:1], ["revision"])
+    matched = stored.read().where("match_level != 'UNMATCHED'")
+    rolled_up = resolution_sql.rolled_up(names_sql.NORMALIZED_NAMES, "new_master")
+    fresh = sql_rows(f"WITH new_master AS ({CHANGED_MASTER}) {rolled_up}", odd_data)
+    assert rows_of(matched, *columns) == fresh
     assert master.reresolve_after_master_changes(spark, odd_data, output).count() == 0
