@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from payeelink.config import DEFAULT
 from payeelink.functions.similarity import usable_vector
 from payeelink.learning.matches import MatchScorer
-from payeelink.learning.router import WordModel, answered_questions
+from payeelink.learning.router import WordModel, answered_questions, route_by_meaning
 from payeelink.learning.vectors import TrigramVectors
 from payeelink.operators.model_calls import HashingEmbedder
 from payeelink.plans import (
-    assistant,
     catalog_sql,
     embeddings,
     learned,
@@ -82,14 +81,19 @@ def test_the_router_beats_trigram_routing_on_later_questions(spark, large_sample
     assert chosen == [("spark_catalog.data_layer.customer_metrics",)]
 
 
-def test_routing_by_meaning_picks_the_rule_that_the_logged_sql_used(spark, large_sample_data):
-    routed = assistant.route_questions_by_meaning(spark, large_sample_data, k=1).toPandas()
+def test_routing_by_meaning_picks_the_rule_that_later_sql_used(spark, large_sample_data):
     inputs = Inputs(spark, large_sample_data)
-    logged = answered_questions(live_chat(inputs), inputs.table("table_descriptions")).toPandas()
-    both = logged.merge(routed, on=["message_id", "table_name"])
-    used = both["sql_text"].str.extract(r"WHERE \w+ = (\d+)")[0].astype(float).fillna(-1)
-    assert len(both) > 0.9 * len(logged)
-    assert (used == both["code"].fillna(-1)).mean() > 0.9
+    descriptions = inputs.table("table_descriptions")
+    answered = answered_questions(live_chat(inputs), descriptions)
+    is_later = F.col("sent_at") >= learned.TRAINING_END
+    wordings = answered.where(is_later).select("question").distinct()
+    routed = route_by_meaning(wordings, answered.where(~is_later), descriptions, k=1)
+
+    later = answered.where(is_later).toPandas()
+    both = later.merge(routed.select("question", F.inline("routes")).toPandas())
+    used = both["sql_text"].str.extract(r"(?i)(?:WHERE|AND) \w+ = (\d+)")[0].astype(float)
+    assert len(both) > 0.9 * len(later)
+    assert (used.fillna(-1) == both["code"].fillna(-1)).mean() > 0.9
 
 
 def test_estimated_vectors_are_close_to_supplied_ones_for_unseen_brands(spark, large_sample_data):
