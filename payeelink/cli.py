@@ -2,10 +2,12 @@
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,9 +43,29 @@ def _parser(known: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentPars
     parser.add_argument("--config", help="a JSON file with settings that replace the defaults")
     parser.add_argument("--every", help="keep a streaming job running at this pace, as '1 minute'")
     parser.add_argument("--save-result", metavar="PLACE", help="store the whole result there")
+    further = dict(action="append", dest="further", default=[])
+    parser.add_argument(
+        "--set", metavar="NAME=VALUE", type=_value, help="another argument of the job", **further
+    )
+    parser.add_argument(
+        "--hook", metavar="NAME=MODULE:OBJECT", type=_hook, help="an argument to import", **further
+    )
     return parser
 
 
+def _value(assignment: str) -> tuple[str, Any]:
+    name, text = assignment.split("=", 1)
+    try:
+        return name, json.loads(text)
+    except json.JSONDecodeError:
+        return name, text
+
+
+def _hook(assignment: str) -> tuple[str, Any]:
+    name, path = assignment.split("=", 1)
+    return name, pkgutil.resolve_name(path)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     known = jobs()
@@ -52,8 +74,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = known[given.job]
     accepted = inspect.signature(job).parameters
     options = {name: value for name in _JOB_OPTIONS if (value := vars(given)[name])}
+    options.update(given.further)
     if unwanted := sorted(options.keys() - accepted.keys()):
-        parser.error(f"{given.job} takes no --{unwanted[0]}")
+        flag = "--" if unwanted[0] in _JOB_OPTIONS else "argument "
+        parser.error(f"{given.job} takes no {flag}{unwanted[0]}")
     if given.config:
         options["config"] = accepted["config"].default.updated_from_file(given.config)
 

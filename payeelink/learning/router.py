@@ -27,6 +27,9 @@ _NAME_WEIGHT, _PURPOSE_WEIGHT, _LABEL_WEIGHT = 3.0, 1.0, 3.0
 # The label of questions that no rule applies to.
 _NO_RULE = ""
 
+# The word that every question is taken to hold.
+_ANY_WORD = ""
+
 
 def answered_questions(live: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Each exchange whose SQL read a described table, with the last such statement and table."""
@@ -80,11 +83,17 @@ class WordModel:
         """The model whose weights were stored as this table."""
         return cls(Lookup.of(weights, "word"))
 
+    def falling_back_on(self, label: str) -> WordModel:
+        """The model that gives this label to a question without any known word."""
+        vote = F.struct(F.lit(label).alias("label"), F.lit(0).cast("bigint").alias("weight"))
+        one_row = self.weights.frame.sparkSession.range(0, 1, numPartitions=1)
+        return self.of(self.weights.frame.union(one_row.select(F.lit(_ANY_WORD), F.array(vote))))
+
     def evidence(self, wordings: DataFrame) -> DataFrame:
         """The ``evidence`` in each distinct ``question`` for each ``label`` that it has any for."""
-        word = F.explode(F.array_distinct(words("question"))).alias("word")
-        known = self.weights.attach(spread(wordings, "question").select("question", word), "inner")
-        votes = known.select("question", F.inline("labels"))
+        word = F.explode(F.array_union(words("question"), F.lit([_ANY_WORD]))).alias("word")
+        pieces = spread(wordings, "question").select("question", word)
+        votes = self.weights.attach(pieces, "inner").select("question", F.inline("labels"))
         return votes.groupBy("question", "label").agg(F.sum("weight").alias("evidence"))
 
     def best(self, wordings: DataFrame, k: int) -> DataFrame:

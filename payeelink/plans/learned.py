@@ -110,21 +110,18 @@ def learn_question_router(
     earlier = answered.where(F.col("sent_at") < training_end)
     later = answered.where(F.col("sent_at") >= training_end)
 
-    model = fit_tables(earlier, descriptions)
     uses = earlier.select("table_name").union(descriptions.select(F.lower("table_name")).distinct())
-    _, most_used, predictions = in_parallel(
+    most_used = uses.agg(F.mode("table_name", deterministic=True)).first()[0]
+    model = fit_tables(earlier, descriptions).falling_back_on(most_used)
+    _, predictions = in_parallel(
         spark,
         [
             lambda: open_output(spark, output).write("question_router", model.weights.frame),
-            lambda: uses.agg(F.mode("table_name", deterministic=True)).collect()[0][0],
             lambda: Lookup.of(model.best(later.select("question").distinct(), 1), "question"),
         ],
     )
-    return predictions.attach(later).select(
-        "message_id",
-        F.col("table_name").alias("used_table"),
-        F.coalesce("label", F.lit(most_used)).alias("predicted_table"),
-    )
+    routed = predictions.attach(later).select("message_id", "table_name", "label")
+    return routed.toDF("message_id", "used_table", "predicted_table")
 
 
 def learn_churn_risk(spark: SparkSession, data: str) -> DataFrame:

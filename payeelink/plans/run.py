@@ -26,6 +26,7 @@ from payeelink.operators.registry import Resolution, Spellings, count_spellings
 from payeelink.operators.replies import adjudicate, newest_replies
 from payeelink.search.master import Search, SearchOpener, Wanted, configured_search
 from payeelink.sources.inputs import Inputs
+from payeelink.sources.stored import DecisionTable
 from payeelink.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -100,6 +101,15 @@ class Run:
 
         return decide
 
+    def banded_decisions(self, path: str) -> DecisionTable:
+        """A store of banded outcomes that searches a name only the first time it is asked for."""
+        decide = self.banded_deciding()
+
+        def outcomes(names: DataFrame) -> DataFrame:
+            return decide(names).select(NORMALIZED, *BANDED_OUTCOME)
+
+        return DecisionTable(self.spark, path, NORMALIZED, outcomes)
+
     def rolling_up(self) -> Step:
         """A step that gives distinct normalized names a level and entity by score and ownership."""
         rollup = self.config.rollup

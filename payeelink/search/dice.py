@@ -1,5 +1,7 @@
 """Inside a search task, the Dice coefficients of sets of 32-bit hashes."""
 
+from __future__ import annotations
+
 import math
 from functools import cached_property
 
@@ -9,118 +11,170 @@ import pyarrow.compute as pc
 
 from payeelink.search.scorers import MARGIN, Pairs, Scorer, joined, raised_floors
 
-# Probing pays only among so many entries, and for floors from this similarity.
-PROBED_ENTRIES, PROBED_FLOOR = 3000, 0.6
+# Sifting pays for floors from this similarity. Among so many entries it goes by inverted lists.
+SIFTED_FLOOR, LISTED_ENTRIES = 0.7, 3000
 
 
 class DiceScorer(Scorer):
-    """Scores sets along inverted lists, each query in the cheaper of two exact ways.
+    """Scores each query in the cheaper of two exact ways.
 
-    With a high floor, a query probes just the lists of its rarest elements. Otherwise it tallies
-    all its lists, and looks only into those bundles of entries whose best tally may be a hit.
+    With a high floor, entries are sifted by bit sketches and the few that remain are compared.
+    Otherwise, or if too many remain, the query's shared elements are tallied for all entries.
     """
 
     decimals = 14
     lowest = 1e-12
 
     def __init__(self, entries: pa.Array):
-        self.positions = np.argsort(_sizes(entries), kind="stable")
-        self.lists = _InvertedLists(entries.take(self.positions))
-        self.chunk_rows = max(16, 2**22 // len(entries))
+        self.positions = np.argsort(entries.value_lengths(), kind="stable")
+        self.entries = _Sets(entries.take(self.positions))
+        self.chunk_rows = min(max(2**22 // len(entries), 32), 256)
+
+    @cached_property
+    def _lists(self) -> _InvertedLists:
+        return _InvertedLists(self.entries)
 
     @cached_property
-    def _tally(self) -> "_Tally":
-        return _Tally(self.lists)
+    def _tally(self) -> _Tally:
+        return _Tally(self._lists)
 
     def _score_chunk(self, queries: pa.Array, floors: np.ndarray, k: int | None) -> Pairs:
         found, rest = [], np.arange(len(queries))
-        if len(self.positions) >= PROBED_ENTRIES and np.median(floors) >= PROBED_FLOOR:
-            close, rest = self.lists.probe(queries, floors)
+        if floors.min() >= SIFTED_FLOOR:
+            close, rest = self._sift(_Sets(queries), floors - MARGIN)
             found.append(close)
         if len(rest):
-            query, entry, similarity = self._tally.pairs(queries.take(rest), floors[rest], k)
+            query, entry, similarity = self._tally.pairs(_Sets(queries.take(rest)), floors[rest], k)
             found.append((rest[query], entry, similarity))
         query, entry, similarity = joined(found)
         return query, self.positions[entry], similarity
 
+    def _sift(self, queries: _Sets, floors: np.ndarray) -> tuple[Pairs, np.ndarray]:
+        """At least all pairs from the floors, and the queries left out as quicker to tally.
+
+        Two sets reach a floor only if at most ``1 - floor`` of their elements are unshared, and
+        each bit in which their sketches differ proves one that is.
+        """
+        entries, count = self.entries, len(self.positions)
+        if count >= LISTED_ENTRIES:
+            query, entry, crowded = self._lists.alike(queries, floors)
+        else:
+            slack = np.float32(1 - floors.min())
+            differing = queries.coarse_sketches[:, None] ^ entries.coarse_sketches
+            excess = np.bitwise_count(differing) - slack * entries.sizes.astype(np.float32)
+            alike = excess <= slack * queries.sizes.astype(np.float32)[:, None]
+            (query, entry), crowded = np.divmod(np.flatnonzero(alike), count), False
+
+        differing = queries.fine_sketches[query] ^ entries.fine_sketches[entry]
+        allowed = (1 - floors[query]) * (queries.sizes[query] + entries.sizes[entry])
+        alike = np.bitwise_count(differing).sum(axis=1) <= allowed
+        pairs = np.unique(query[alike] * count + entry[alike])
+        crowded |= np.bincount(pairs // count, minlength=len(floors)) > 16 + count // 256
+        query, entry = np.divmod(pairs[~crowded[pairs // count]], count)
+
+        pair, _ = shared_members(queries.arrays.take(query), entries.arrays.take(entry))
+        shared = np.bincount(pair, minlength=len(query))
+        similarity = 2 * shared / (queries.sizes[query] + entries.sizes[entry])
+        return (query, entry, similarity), np.flatnonzero(crowded)
+
+
+def shared_members(left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row and element of all that the sets in the same row share, in the order of the left ones."""
+    (row, element), (other_row, other_element) = _Sets(left).members(), _Sets(right).members()
+    sought, held = (row << 32) + element, np.sort((other_row << 32) + other_element)
+    shared = held[held.searchsorted(sought).clip(max=len(held) - 1)] == sought
+    return row[shared], element[shared]
+
+
+class _Sets:
+    """Arrow lists of distinct hashes, with their sizes and sketches."""
+
+    def __init__(self, arrays: pa.Array):
+        self.arrays = arrays
+        self.sizes = arrays.value_lengths().to_numpy().astype(float)
+
+    def members(self) -> tuple[np.ndarray, np.ndarray]:
+        """The row and the value of every element."""
+        rows = pc.list_parent_indices(self.arrays).to_numpy()
+        return rows, self.arrays.flatten().to_numpy().astype(np.int64)
+
+    @cached_property
+    def fine_sketches(self) -> np.ndarray:
+        """Four words of 64 bits for each set, of which every element flips one bit."""
+        words, (row, element) = np.zeros((len(self.sizes), 4), np.uint64), self.members()
+        bit = np.uint64(1) << (element & 63).astype(np.uint64)
+        np.bitwise_xor.at(words.ravel(), 4 * row + (element >> 6 & 3), bit)
+        return words
+
+    @cached_property
+    def coarse_sketches(self) -> np.ndarray:
+        """The same, folded into one word."""
+        return np.bitwise_xor.reduce(self.fine_sketches, axis=1)
+
 
 class _InvertedLists:
     """For each element, the entries that hold it. Entries are given and listed by size."""
 
-    def __init__(self, entries: pa.Array):
-        self.entries, self.sizes = entries, _sizes(entries)
-        holder, element = _members(entries)
+    def __init__(self, entries: _Sets):
+        self.entries = entries
+        holder, element = entries.members()
         self.postings = np.sort(element << 32 | holder)
         self.holders = self.postings.astype(np.int32)
         self.elements, self.lengths = np.unique(self.postings >> 32, return_counts=True)
         self.starts = self.lengths.cumsum() - self.lengths
 
     @cached_property
-    def _sketches(self) -> tuple[np.ndarray, np.ndarray]:
-        return _sketches(self.entries)
+    def _sketches(self) -> np.ndarray:
+        return self.entries.coarse_sketches[self.holders]
 
     def locate(self, elements: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and length of each element's list in ``holders``; unknown ones have length 0."""
         place = self.elements.searchsorted(elements).clip(max=len(self.elements) - 1)
         return self.starts[place], self.lengths[place] * (self.elements[place] == elements)
 
-    def read(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The entries in these stretches of ``holders``, one stretch after the other."""
-        shifts = np.repeat(starts + lengths - lengths.cumsum(), lengths)
-        return self.holders[shifts + np.arange(len(shifts))]
-
-    def probe(self, queries: pa.Array, floors: np.ndarray) -> tuple[Pairs, np.ndarray]:
-        """At least all pairs from the floors, and the queries left out as quicker to tally.
+    def alike(self, queries: _Sets, floors: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Query and entry of the pairs that share a rare element and have close coarse sketches.
 
-        An entry that a query first meets in some list shares at most the elements that remain from
-        there. That limits its size, so only a stretch of the list is read, if any.
+        A query takes its lists from the shortest on. An entry that it first meets in one of them
+        shares at most the elements that remain, which limits the entry's size, so only a stretch of
+        the list is read, if any. The third array marks queries whose stretches were too long.
         """
-        sizes, floors = _sizes(queries), (floors - MARGIN).clip(DiceScorer.lowest)
-        query, element = _members(queries)
+        query, element = queries.members()
         element = element[np.argsort(query << 32 | self.locate(element)[1])]
-        own, floor = sizes[query], floors[query]
-        remaining = sizes.cumsum()[query] - np.arange(len(query))
+        own, floor = queries.sizes[query], floors[query]
+        remaining = queries.sizes.cumsum()[query] - np.arange(len(query))
         smallest, largest = own * floor / (2 - floor), 2 * remaining / floor - own
+        allowed = ((1 - floor) * (own + largest)).clip(0, 64).astype(np.uint8)
 
-        opened = np.flatnonzero(smallest <= largest)
-        start, end = (self._from_size(element[opened], n[opened]) for n in (smallest, largest))
-        too_broad = np.bincount(query[opened], end - start, len(queries)) > len(self.sizes) // 8
-        length = np.where(too_broad[query[opened]], 0, end - start)
-        met = np.repeat(query[opened], length), self.read(start, length)
-        return self._verified(queries, floors, *met), np.flatnonzero(too_broad)
+        opened = smallest <= largest
+        query, element, allowed = query[opened], element[opened], allowed[opened]
+        start, end = (self._from_size(element, size[opened]) for size in (smallest, largest))
+        too_long = np.bincount(query, end - start, len(floors)) > len(self.entries.sizes) // 2
+        end = np.where(too_long[query], start, end)
+
+        length, stretches = end - start, map(slice, [0, *start.tolist()], [0, *end.tolist()])
+        differing = np.concatenate([self._sketches[stretch] for stretch in stretches])
+        differing ^= np.repeat(queries.coarse_sketches[query], length)
+        close = np.flatnonzero(np.bitwise_count(differing) <= np.repeat(allowed, length))
+        stretch = length.cumsum().searchsorted(close, "right")
+        return query[stretch], self.holders[close + (end - length.cumsum())[stretch]], too_long
 
     def _from_size(self, elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Where in each element's list the entries with at least the given size begin."""
-        return self.postings.searchsorted(elements << 32 | self.sizes.searchsorted(sizes))
-
-    def _verified(
-        self, queries: pa.Array, floors: np.ndarray, query: np.ndarray, entry: np.ndarray
-    ) -> Pairs:
-        """Each of the pairs once with its similarity, unless their sketches rule it out.
-
-        Every bit in which two sketches differ proves an element that only one of the sets holds.
-        """
-        sizes = _sizes(queries)
-        for asked, held in zip(_sketches(queries), self._sketches):
-            differences = np.bitwise_count(asked[query] ^ held[entry]).sum(axis=1)
-            alike = differences <= (1 - floors[query]) * (sizes[query] + self.sizes[entry])
-            query, entry = query[alike], entry[alike]
-
-        query, entry = np.divmod(np.unique(query << 32 | entry), 2**32)
-        pair, _ = shared_members(queries.take(query), self.entries.take(entry))
-        shared = np.bincount(pair, minlength=len(entry))
-        return query, entry, 2 * shared / (sizes[query] + self.sizes[entry])
+        return self.postings.searchsorted(elements << 32 | self.entries.sizes.searchsorted(sizes))
 
 
 class _Tally:
-    """Counts the shared elements for all entries, which lie in bundles of similar size."""
+    """Counts shared elements for all entries, and looks into only the best bundles of them."""
 
     def __init__(self, lists: _InvertedLists):
-        self.lists, self.depth = lists, max(1, math.isqrt(len(lists.sizes) // 32))
-        filled = np.pad(lists.sizes, (0, -len(lists.sizes) % self.depth), mode="edge")
+        sizes = lists.entries.sizes
+        self.lists, self.depth = lists, max(1, math.isqrt(len(sizes) // 32))
+        filled = np.pad(sizes, (0, -len(sizes) % self.depth), mode="edge")
         self.sizes = filled.reshape(-1, self.depth).astype(np.float32)
         # With each bundle as a column, maxima are taken across whole rows, which is far faster.
-        self.slots = np.arange(len(filled)).reshape(self.depth, -1).T.ravel()
+        slots = np.arange(len(filled), dtype=np.int32).reshape(self.depth, -1).T.ravel()
+        self.slots = slots[lists.holders]
         # A long list is quicker to add as a row of zeros and ones.
         self.longest_short = 50 + len(filled) // 128
         long = lists.lengths > self.longest_short
@@ -128,27 +182,29 @@ class _Tally:
         self.rows = {start: self._as_row(start, length) for start, length in stretches}
 
     def _as_row(self, start: int, length: int) -> np.ndarray:
-        row = np.zeros(len(self.slots), np.uint8)
-        row[self.slots[self.lists.holders[start : start + length]]] = 1
+        row = np.zeros(self.sizes.size, np.uint8)
+        row[self.slots[start : start + length]] = 1
         return row
 
-    def _shared(self, queries: pa.Array, largest: int) -> np.ndarray:
+    def _shared(self, queries: _Sets) -> np.ndarray:
         """How many elements each query shares with each member of each bundle."""
-        query, element = _members(queries)
+        query, element = queries.members()
         start, length = self.lists.locate(element)
-        shared = np.zeros((len(queries), len(self.slots)), np.min_scalar_type(largest))
+        counter = np.min_scalar_type(int(queries.sizes.max()))
+        shared = np.zeros((len(queries.sizes), self.sizes.size), counter)
         tallies, short = list(shared), length <= self.longest_short
         for asking, row in zip(query[~short].tolist(), start[~short].tolist()):
             tallies[asking] += self.rows[row]
-        places = np.repeat(query[short] * len(self.slots), length[short])
-        places += self.slots[self.lists.read(start[short], length[short])]
-        np.add.at(shared.ravel(), places, shared.dtype.type(1))
-        return shared.reshape(len(queries), self.depth, -1)
 
-    def pairs(self, queries: pa.Array, floors: np.ndarray, k: int | None) -> Pairs:
+        query, start, length = query[short], start[short], length[short]
+        postings = np.repeat(start + length - length.cumsum(), length) + np.arange(length.sum())
+        places = np.repeat(query * self.sizes.size, length) + self.slots[postings]
+        np.add.at(shared.ravel(), places, counter.type(1))
+        return shared.reshape(len(shared), self.depth, -1)
+
+    def pairs(self, queries: _Sets, floors: np.ndarray, k: int | None) -> Pairs:
         """At least the pairs that reach their floor and are among their query's best ``k``."""
-        own = _sizes(queries).astype(np.float32)[:, None]
-        shared = self._shared(queries, int(own.max()))
+        shared, own = self._shared(queries), queries.sizes.astype(np.float32)[:, None]
         most = shared.max(axis=1) * np.float32(2)
         needed = raised_floors(floors, most / (own + self.sizes[:, -1]), k).clip(DiceScorer.lowest)
         opened = np.flatnonzero(most >= needed * (own + self.sizes[:, 0]))
@@ -158,27 +214,3 @@ class _Tally:
         row, member = chosen = np.nonzero(doubled >= needed[query] * totals)
         similarity = doubled[chosen].astype(float) / totals[chosen]
         return query[row], bundle[row] * self.depth + member, similarity
-
-
-def shared_members(left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Row and element of all that the sets in the same row share, in the order of the left ones."""
-    (row, element), (other_row, other_element) = _members(left), _members(right)
-    sought, held = (row << 32) + element, np.sort((other_row << 32) + other_element)
-    shared = held[held.searchsorted(sought).clip(max=len(held) - 1)] == sought
-    return row[shared], element[shared]
-
-
-def _sizes(sets: pa.Array) -> np.ndarray:
-    return sets.value_lengths().to_numpy().astype(float)
-
-
-def _members(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return pc.list_parent_indices(sets).to_numpy(), sets.flatten().to_numpy().astype(np.int64)
-
-
-def _sketches(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """64 and 256 bits for each set, of which every element flips one."""
-    fine, (row, element) = np.zeros((len(sets), 4), np.uint64), _members(sets)
-    bit = np.uint64(1) << (element & 63).astype(np.uint64)
-    np.bitwise_xor.at(fine.ravel(), 4 * row + (element >> 6 & 3), bit)
-    return np.bitwise_xor.reduce(fine, axis=1, keepdims=True), fine

@@ -1,5 +1,6 @@
 """Searching texts by the Dice coefficient of their trigram sets, exactly or approximately."""
 
+import math
 from collections.abc import Iterator
 from functools import cached_property, partial
 
@@ -23,8 +24,11 @@ KEYS_PER_NAME = 8
 # on a scale from a name's rarest trigram to its commonest. Only its speed depends on them.
 _SELECTIVE_FLOOR, _SAMPLED_PLACES = 0.6, (0.2, 0.45, 0.7)
 
-# A pair with Dice 0.75 has Jaccard 0.6, and meets with probability 1 - (1 - 0.6**4)**28 = 0.98.
-_BANDS, _HASHES_PER_BAND = 28, 4
+# MinHash gets so many bands that a pair with Dice 0.75, which is Jaccard 0.6, meets this surely.
+_CLOSE_JACCARD, _CLOSE_RECALL = 0.6, 0.98
+
+# Longer bands part unlike names better but take more copies, which pays from this many entries.
+_LONG_BANDS_FROM = 10_000_000
 
 
 def with_trigrams(frame: DataFrame, text: Column | str) -> DataFrame:
@@ -104,7 +108,7 @@ class TrigramIndex(Index):
         return self._search_blocks(asked, key, entries, partial(_first_meeting, blocks))
 
 
-def minhash_bands(sets: Column | str) -> Column:
+def minhash_bands(sets: Column | str, bands: int, hashes_per_band: int) -> Column:
     """One key per band, made of a set's least hashes under several seeds; none for an empty set."""
 
     @F.arrow_udf("array<bigint>")
@@ -112,11 +116,11 @@ def minhash_bands(sets: Column | str) -> Column:
         sizes, elements = batch.value_lengths().to_numpy(), batch.flatten().to_numpy()
         starts = (sizes.cumsum() - sizes)[sizes > 0]
         # The elements are hashes already, so an odd multiplier is enough to shuffle their order.
-        seeds = np.random.default_rng(0).integers(2**63, size=(_BANDS, _HASHES_PER_BAND)) | 1
-        keys = np.zeros((len(starts), _BANDS), np.int64)
+        seeds = np.random.default_rng(0).integers(2**63, size=(bands, hashes_per_band)) | 1
+        keys = np.zeros((len(starts), bands), np.int64)
         for (band, _), seed in np.ndenumerate(seeds):
             keys[:, band] += np.minimum.reduceat(elements * seed, starts)
-        borders = np.append(0, (sizes > 0).cumsum()) * _BANDS
+        borders = np.append(0, (sizes > 0).cumsum()) * bands
         return pa.ListArray.from_arrays(borders, keys.ravel())
 
     return band_keys(sets)
@@ -133,7 +137,10 @@ class MinHashIndex(Index):
     scorer = DiceScorer
 
     def _with_bands(self, frame: DataFrame) -> DataFrame:
-        blocks = pack_blocks(minhash_bands(FEATURES), block_count(self.size.rows * _BANDS))
+        length = 3 if self.size.rows < _LONG_BANDS_FROM else 4
+        bands = round(math.log(1 - _CLOSE_RECALL, 1 - _CLOSE_JACCARD**length))
+        keys = minhash_bands(FEATURES, bands, length)
+        blocks = pack_blocks(keys, block_count(self.size.rows * bands))
         return checkpoint(frame.withColumn(BLOCKS, blocks))
 
     @cached_property

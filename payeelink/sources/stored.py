@@ -6,26 +6,42 @@ batch number is recognized and skipped. One job at a time may write to a table.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from payeelink.cluster import checkpoint
 from payeelink.operators.changes import CHANGE_ORDER, as_changes, latest, without_deleted
+from payeelink.operators.lookup import Lookup
 from payeelink.sources import files
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
-COMPACT_EVERY = 20
+MERGE_EVERY = 16
 
 _MARKER = "_COMPLETE"
 
 
+class _Span(NamedTuple):
+    """The numbers of the first and the last batch whose rows a folder holds."""
+
+    first: int
+    last: int
+
+    @property
+    def folder(self) -> str:
+        single = self.first == self.last
+        return f"batch={self.first}" if single else f"merged={self.first}-{self.last}"
+
+
 class AppendTable:
     """All rows of all batches.
 
-    A table that is looked up by ``keys`` is folded into a snapshot every ``compact_every`` batches.
-    Snapshots are sorted by the keys, so that a lookup can skip most of their files.
+    In a table that is looked up by ``keys``, every ``merge_every`` batches are merged into one
+    folder, as many of those into one again, and so on. So a reader opens few folders, and a row is
+    rewritten only a few times. Merged rows are sorted by the keys, which lets lookups skip files.
     """
 
     def __init__(
@@ -33,84 +49,81 @@ class AppendTable:
         spark: SparkSession,
         path: str,
         keys: Sequence[str] = (),
-        compact_every: int = COMPACT_EVERY,
+        merge_every: int = MERGE_EVERY,
     ):
+        if merge_every < 2:
+            raise ValueError(f"it takes two batches to merge, not {merge_every}")
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self.compact_every = compact_every
+        self.merge_every = merge_every
         self._schema: T.StructType | None = None
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any batch, or any with a number under ``before``, is complete."""
-        return bool(self._folders(before))
+        return bool(self._covering(before))
 
     def next_number(self) -> int:
         """The number after that of the last complete batch."""
-        return max(self._complete()["batch"], default=-1) + 1
+        return max((span.last for span in self._complete()), default=-1) + 1
 
     def add(self, batch: DataFrame, number: int | None = None) -> None:
         """Store a batch, unless one with its number is complete already."""
         number = self.next_number() if number is None else number
-        self._write(self._reduce(batch), f"batch={number}")
-        if self.keys and len(self._folders(number + 1)) > self.compact_every:
-            self._write(self.read(before=number + 1).orderBy(*self.keys), f"snapshot={number}")
+        self._write(self._reduce(batch), _Span(number, number))
+
+        end, batches = number + 1, 1
+        while end % (batches * self.merge_every) == 0:
+            batches *= self.merge_every
+        if self.keys and batches > 1:
+            merged = self._reduce(self._load(self._covering(end, since=end - batches)))
+            self._write(merged.orderBy(*self.keys), _Span(end - batches, number))
 
     def read(self, before: int | None = None, narrow: Narrowing | None = None) -> DataFrame:
         """The table, or what it was before a batch. ``narrow`` picks keys ahead of any shuffle."""
-        folders = self._folders(before)
-        if not folders:
+        spans = self._covering(before)
+        if not spans:
             raise FileNotFoundError(f"nothing complete is stored at {self.path}")
-        rows = self._reader().parquet(*folders)
-        rows = narrow(rows) if narrow else rows
-        return rows if len(folders) == 1 else self._reduce(rows)
+        rows = narrow(self._load(spans)) if narrow else self._load(spans)
+        return rows if len(spans) == 1 else self._reduce(rows)
 
     def batch(self, number: int) -> DataFrame:
         """The stored rows of one batch."""
-        return self._reader().parquet(f"{self.path}/batch={number}")
-
-    def unseen(self, rows: DataFrame, before: int) -> DataFrame:
-        """Those of the rows, unique by the keys, whose keys no earlier batch holds."""
-        if not self.exists(before):
-            return rows
-        return rows.join(self.read(before).select(*self.keys), self.keys, "left_anti")
+        return self._load([_Span(number, number)])
 
     def superseded(self) -> list[str]:
-        """Folders that a snapshot older than the last batch covers; retention may remove them."""
-        complete = self._complete()
-        last = max(complete["batch"], default=0)
-        covered = max((number for number in complete["snapshot"] if number < last), default=0)
-        older = ((kind, n) for kind, numbers in complete.items() for n in numbers if n < covered)
-        return [f"{self.path}/{kind}={number}" for kind, number in older]
+        """Folders that were merged before the last batch came; retention may remove them."""
+        last = self.next_number() - 1
+        earlier = {span for span in self._complete() if span.last < last}
+        return [f"{self.path}/{span.folder}" for span in earlier - set(self._covering(last))]
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.schema(self._schema) if self._schema else self.spark.read
+    def _load(self, spans: Sequence[_Span]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(*(f"{self.path}/{span.folder}" for span in spans))
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        marker = f"{self.path}/{folder}/{_MARKER}"
+    def _write(self, rows: DataFrame, span: _Span) -> None:
+        folder = f"{self.path}/{span.folder}"
         self._schema = self._schema or rows.schema
-        if not files.exists(self.spark, marker):
-            rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
-            files.touch(self.spark, marker)
-
-    def _complete(self) -> dict[str, list[int]]:
-        numbers: dict[str, list[int]] = {"batch": [], "snapshot": []}
-        for marker in files.matching(self.spark, f"{self.path}/*/{_MARKER}"):
-            kind, number = marker.split("/")[-2].split("=")
-            numbers[kind].append(int(number))
-        return numbers
-
-    def _folders(self, before: int | None) -> list[str]:
-        visible = {
-            kind: sorted(n for n in numbers if before is None or n < before)
-            for kind, numbers in self._complete().items()
-        }
-        covered = max(visible["snapshot"], default=-1)
-        snapshot = [f"{self.path}/snapshot={covered}"] if covered >= 0 else []
-        return snapshot + [f"{self.path}/batch={n}" for n in visible["batch"] if n > covered]
+        if not files.exists(self.spark, f"{folder}/{_MARKER}"):
+            rows.write.mode("overwrite").parquet(folder)
+            files.touch(self.spark, f"{folder}/{_MARKER}")
+
+    def _complete(self) -> list[_Span]:
+        markers = files.matching(self.spark, f"{self.path}/*/{_MARKER}")
+        numbers = (marker.split("/")[-2].split("=")[1].split("-") for marker in markers)
+        return [_Span(int(ends[0]), int(ends[-1])) for ends in numbers]
+
+    def _covering(self, before: int | None, since: int = 0) -> list[_Span]:
+        """The fewest folders that hold each complete batch in this range of numbers once."""
+        chosen = []
+        for span in sorted(self._complete(), key=lambda span: (span.first, -span.last)):
+            if span.first >= since and (before is None or span.last < before):
+                chosen.append(span)
+                since = span.last + 1
+        return chosen
 
 
 class KeyedTable(AppendTable):
@@ -122,9 +135,9 @@ class KeyedTable(AppendTable):
         path: str,
         keys: Sequence[str],
         order: Sequence[str] = (),
-        compact_every: int = COMPACT_EVERY,
+        merge_every: int = MERGE_EVERY,
     ):
-        super().__init__(spark, path, keys, compact_every)
+        super().__init__(spark, path, keys, merge_every)
         self.order = order
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
@@ -168,7 +181,15 @@ class DecisionTable(AppendTable):
         self.decide = decide
 
     def decisions(self, keys: DataFrame, number: int | None = None) -> DataFrame:
-        """The decision for each of the distinct keys. New ones are stored as a batch."""
+        """The decision for each of the distinct keys. New ones are stored as a batch.
+
+        Unless the keys are very many, the stored decisions are only scanned and not shuffled.
+        """
         number = self.next_number() if number is None else number
-        self.add(self.decide(self.unseen(keys, number)), number)
-        return self.read(number + 1).join(keys, self.keys, "left_semi")
+        if not self.exists(number):
+            self.add(self.decide(keys), number)
+            return self.batch(number)
+        wanted = Lookup.of(keys, *self.keys)
+        known = checkpoint(wanted.attach(self.read(number), "left_semi"))
+        self.add(self.decide(wanted.frame.join(known, self.keys, "left_anti")), number)
+        return known.unionByName(self.batch(number))

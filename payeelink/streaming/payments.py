@@ -45,13 +45,7 @@ def stream_resolve_payments(
     A name is searched the first time it is seen, and looked up from then on.
     """
     job = StreamJob(spark, "resolve_payments", data, output, every)
-    decide = Run(spark, data, config).banded_deciding()
-    names = DecisionTable(
-        spark,
-        f"{job.folder}/resolved_names",
-        NORMALIZED,
-        lambda unseen: decide(unseen).select(NORMALIZED, *BANDED_OUTCOME),
-    )
+    names = Run(spark, data, config).banded_decisions(f"{job.folder}/resolved_names")
     outputs = {s: AppendTable(spark, f"{job.folder}/{s.output_table}") for s in config.sources}
 
     def resolve(batch: DataFrame, number: int) -> None:
@@ -79,12 +73,17 @@ def stream_name_registry(
     job = StreamJob(spark, "name_registry", data, output, every)
     # A name's count only ever rises, so the highest one is its newest row.
     registry = KeyedTable(spark, f"{job.folder}/registry", [CLEAN], [ROW_COUNT])
-    queue = AppendTable(spark, f"{job.folder}/search_queue", [CLEAN])
+
+    def with_keywords(names: DataFrame) -> DataFrame:
+        return names.withColumn(KEYWORD, keyword(CLEAN))
+
+    queue = DecisionTable(spark, f"{job.folder}/search_queue", CLEAN, with_keywords)
 
     def register(updated: DataFrame, number: int) -> None:
-        names = checkpoint(updated.withColumn(KEYWORD, keyword(CLEAN)))
-        new = queue.unseen(names.select(CLEAN, KEYWORD), number)
-        in_parallel(spark, [partial(registry.add, names, number), partial(queue.add, new, number)])
+        # A repeated batch may be stored already, but Spark's state moves on only if it is read.
+        names = checkpoint(updated)
+        store = partial(registry.add, with_keywords(names), number)
+        in_parallel(spark, [store, partial(queue.decisions, names.select(CLEAN), number)])
 
     figures = {
         ROW_COUNT: F.count("*"),
@@ -122,7 +121,7 @@ def stream_daily_bands(
         NORMALIZED,
         lambda unseen: band(unseen).select(NORMALIZED, "band"),
     )
-    seen = AppendTable(spark, f"{job.folder}/distinct_payments")
+    seen = AppendTable(spark, f"{job.folder}/distinct_payments", ["loaded_at"])
     figures = SumTable(spark, f"{job.folder}/daily_figures", ["posted_date", "band"])
 
     def count(batch: DataFrame, number: int) -> None:

@@ -76,9 +76,9 @@ def test_the_router_beats_trigram_routing_on_later_questions(spark, large_sample
     assert accuracy > max(0.9, (routed["message_id"].map(closest) == routed["used_table"]).mean())
 
     saved = WordModel.of(spark.read.parquet(f"{output}/question_router.parquet"))
-    question = spark.createDataFrame([("How many customers have left us?",)], "question string")
-    chosen = rows_of(saved.best(question, 1), "label")
-    assert chosen == [("spark_catalog.data_layer.customer_metrics",)]
+    asked = spark.createDataFrame([("How many customers have left us?",), ("?",)], ["question"])
+    chosen = rows_of(saved.best(asked, 1), "label")
+    assert chosen == [("spark_catalog.data_layer.customer_metrics",)] * 2
 
 
 def test_routing_by_meaning_picks_the_rule_that_later_sql_used(spark, large_sample_data):

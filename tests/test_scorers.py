@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from payeelink.operators.graphs import lowest_linked
-from payeelink.search.dice import PROBED_ENTRIES, PROBED_FLOOR, DiceScorer
+from payeelink.search.dice import LISTED_ENTRIES, SIFTED_FLOOR, DiceScorer
 from payeelink.search.scorers import CosineScorer
 from tests.support import dice
 
@@ -47,9 +47,10 @@ def test_dice_finds_the_best_sets(seed, count, k, universe, floor):
     assert (found == true[query, entry]).all()
 
 
-@pytest.mark.parametrize("floor", [PROBED_FLOOR, 0.75, 0.8, 1.0])
+@pytest.mark.parametrize("floor", [SIFTED_FLOOR, 0.75, 0.8, 1.0])
 @pytest.mark.parametrize("k", [1, 50])
-def test_probing_many_sets_loses_no_close_pair(floor, k):
+@pytest.mark.parametrize("variants", [LISTED_ENTRIES // 900, LISTED_ENTRIES // 400])
+def test_sifting_loses_no_close_pair(floor, k, variants):
     draw = np.random.default_rng(k)
 
     def some(most):
@@ -58,10 +59,10 @@ def test_probing_many_sets_loses_no_close_pair(floor, k):
     def varied(stem):
         return {element for element in stem if draw.random() < 0.9} | some(3)
 
-    # A third of the entries are variants of one set, which makes its lists too long to probe.
+    # A third of the entries are variants of one set, so that too many pass the sieve.
     stems = [some(20)] * 150 + [some(20) for _ in range(290)] + [some(600) for _ in range(10)]
-    entries = [varied(stem) for stem in stems for _ in range(PROBED_ENTRIES // 400)]
-    queries = [*map(varied, stems[140::3]), *stems[::9], *entries[::99], set()]
+    entries = [varied(stem) for stem in stems for _ in range(variants)]
+    queries = [*map(varied, stems[140::3]), *stems[::9], *entries[:: 14 * variants], set()]
     scorer, floors = DiceScorer(as_lists(entries, pa.int32())), np.full(len(queries), floor)
     query, entry, found = scorer.best(as_lists(queries, pa.int32()), floors, k)
 

@@ -102,6 +102,21 @@ def test_the_command_line_runs_a_job_with_a_settings_file(spark, odd_data, tmp_p
     assert "name_keyword" in capsys.readouterr().out
 
 
+def shrugging_judge(requests, model):
+    return ["no idea"] * len(requests)
+
+
+def test_the_command_line_passes_on_values_and_hooks(spark, odd_data, output):
+    cli.main(["preview_query_rows", odd_data, "--set", "rows=3", "--save-result", output])
+    assert len(stored_rows(spark, output, "preview_query_rows")) == 3
+    with pytest.raises(SystemExit):
+        cli.main(["preview_query_rows", odd_data, "--set", "lines=3"])
+
+    hook = f"judge={__name__}:shrugging_judge"
+    cli.main(["adjudicate_with_hook", odd_data, "--hook", hook, "--save-result", output])
+    assert set(stored_rows(spark, output, "adjudicate_with_hook", "llm_raw")) == {("no idea",)}
+
+
 def test_the_command_line_refuses_an_option_that_the_job_lacks(capsys):
     with pytest.raises(SystemExit):
         cli.main(["final_answers", "anywhere", "--every", "1 minute"])

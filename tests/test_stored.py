@@ -33,9 +33,9 @@ def test_a_failed_batch_leaves_the_table_readable_and_can_be_repeated(spark, out
     assert table.read().count() == 101
 
 
-def test_snapshots_change_no_result(spark, output):
-    sums = SumTable(spark, f"{output}/sums", ["key"], compact_every=2)
-    newest = KeyedTable(spark, f"{output}/newest", ["key"], ["value"], compact_every=2)
+def test_merging_batches_changes_no_result(spark, output):
+    sums = SumTable(spark, f"{output}/sums", ["key"], merge_every=2)
+    newest = KeyedTable(spark, f"{output}/newest", ["key"], ["value"], merge_every=2)
     for number in range(6):
         batch = spark.range(1).select(F.lit(number % 2), F.lit(number)).toDF("key", "value")
         for table in (sums, newest):
@@ -44,7 +44,9 @@ def test_snapshots_change_no_result(spark, output):
     assert rows_of(sums.read(before=3)) == [(0, 2), (1, 1)]
     assert rows_of(newest.read()) == [(0, 4), (1, 5)]
     superseded = {folder.rsplit("/", 1)[1] for folder in sums.superseded()}
-    assert superseded == {"snapshot=2", *(f"batch={number}" for number in range(4))}
+    assert superseded == {"merged=0-1", *(f"batch={number}" for number in range(4))}
+    read = {path.split("/")[-2] for path in sums.read().inputFiles()}
+    assert read == {"merged=0-3", "merged=4-5"}
 
 
 @pytest.mark.parametrize(
