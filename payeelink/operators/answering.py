@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from payeelink.cluster import checkpoint
 from payeelink.config import Calls
+from payeelink.functions.questions import plain_wording, spliced, statement_for
 from payeelink.functions.sql_text import (
     ERROR_PREFIX,
     NO_RESULTS,
@@ -36,17 +37,8 @@ INSTRUCTIONS = (
     " full three-part names, and follow their business rules. Reply with the statement alone."
 )
 
-# What a question says, and the statement for it; the first that fits is taken.
-_TEMPLATES = {
-    r"\b(by|per|each) location\b": "SELECT location, COUNT(*) n FROM %s GROUP BY 1 ORDER BY -n, 1",
-    r"\b(by|per|each) status\b": "SELECT status_code, COUNT(*) n FROM %s GROUP BY 1 ORDER BY 1",
-    r"\b(how many|number of)\b|^count\b": "SELECT COUNT(*) n FROM %s",
-    r"^(?=.*\baverage\b).*\bspen[dt]\b": "SELECT ROUND(AVG(total_spend), 2) average FROM %s",
-    r"^(?=.*\btotal\b).*\bspen[dt]\b": "SELECT ROUND(SUM(total_spend), 2) total FROM %s",
-    r"\bhighest spend\b": "SELECT * FROM %s ORDER BY total_spend DESC, 1",
-    r"\blatest login\b": "SELECT * FROM %s ORDER BY last_login_date DESC, 1",
-    r"\b(list|show)\b": "SELECT * FROM %s ORDER BY ALL",
-}
+# A route takes the place of one whose table is missing only with this share of its evidence.
+_ABOUT_AS_LIKELY = 0.95
 
 
 @dataclass(frozen=True)
@@ -74,22 +66,16 @@ class TemplateWriter:
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         route = F.get("routes", 0)
-        rule = F.concat(route["column_name"], F.lit(" = "), route["code"].cast("string"))
         # A place consists of letters, digits and spaces, so it needs no quoting of its own.
         location = r"trim(regexp_replace(lower(location), r'[^\p{L}\p{Nd}]+', ' '))"
-        at_place = F.concat(F.lit(f"{location} = '"), "place", F.lit("'"))
-        conditions = F.nullif(F.concat_ws(" AND ", rule, at_place), F.lit(""))
-        where = F.coalesce(F.concat(F.lit(" WHERE "), conditions), F.lit(""))
-        rows = F.concat(F.lit("(SELECT DISTINCT * FROM "), route["table_name"], where, F.lit(")"))
-        described = requests.join(self.places, "message_id").select(
-            "message_id", phrase("question").alias("wording"), rows.alias("rows")
-        )
-        fitting = (
-            F.when(F.col("wording").rlike(pattern), F.format_string(template, "rows"))
-            for pattern, template in _TEMPLATES.items()
-        )
-        statement = F.when(F.col("rows").isNotNull(), F.coalesce(*fitting))
-        return described.select("message_id", statement.alias("sql_text"))
+        parts = {
+            "wording": plain_wording("question"),
+            "table": route["table_name"],
+            "rule": spliced("`", route["column_name"], "` = ", route["code"].cast("string")),
+            "at_place": spliced(f"{location} = '", F.col("place"), "'"),
+        }
+        described = requests.join(self.places, "message_id").withColumns(parts)
+        return described.select("message_id", statement_for(*map(F.col, parts)).alias("sql_text"))
 
 
 @dataclass(frozen=True)
@@ -125,7 +111,7 @@ def answer(
     """Exchanges that have ``routes``, with their last ``sql_text``, ``outcome`` and ``answer``.
 
     Only ``tables`` may be read. Where a statement names another, the exchange is tried again with
-    the error and without any route to that table. Equal statements are run once for all who asked.
+    the error, if a likely route is left. Equal statements are run once for all who asked.
     """
     kept = routed.drop("routes").columns
     pending = routed.withColumn("error", F.lit(None).cast("string"))
@@ -134,7 +120,7 @@ def answer(
     outcome = F.when(unknown.isNotNull(), "unknown_table").otherwise(F.col("outcome"))
     not_found = F.concat(F.lit(f"[{TABLE_NOT_FOUND}] "), unknown)
     findings = {"outcome": outcome, "unknown": unknown, "error": F.coalesce("error", not_found)}
-    other_routes = F.filter("routes", lambda route: route["table_name"] != F.col("unknown"))
+    other_routes = _routes_without(F.col("unknown"))
     may_retry = F.col("unknown").isNotNull() & F.get(other_routes, 0).isNotNull()
 
     finished = []
@@ -153,6 +139,16 @@ def answer(
     return reduce(DataFrame.union, finished)
 
 
+def _routes_without(missing: Column) -> Column:
+    """All ``routes`` if the missing table was a guess; if it was one of them, those as likely.
+
+    A less likely table would answer another question than the one that was asked.
+    """
+    lost = F.get(F.filter("routes", lambda route: route["table_name"] == missing), 0)
+    needed = _ABOUT_AS_LIKELY * F.coalesce(lost["evidence"], F.lit(0))
+    return F.filter("routes", lambda r: (r["table_name"] != missing) & (r["evidence"] >= needed))
+
+
 def _reply() -> Column:
     lines = F.concat(F.array("preview_columns"), "preview")
     table = F.array_join(F.transform(lines, lambda line: F.array_join(line, " | ", "NULL")), "\n")

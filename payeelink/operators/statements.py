@@ -2,17 +2,17 @@
 
 import re
 from collections.abc import Collection, Sequence
-from functools import partial
+from functools import cache, partial
 from itertools import islice
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payeelink.cluster import checkpoint, in_parallel, new_folder
-from payeelink.functions.sql_text import named_tables
+from payeelink.functions.sql_text import is_three_part, named_tables
 from payeelink.sources.stored import AppendTable
 
 PREVIEW_ROWS = 10
@@ -39,6 +39,22 @@ def preview(frame: DataFrame, rows: int = PREVIEW_ROWS, order_by: Sequence[str]
     return (frame.orderBy(*order_by) if order_by else frame).limit(rows)
 
 
+def existing_tables(descriptions: DataFrame) -> list[str]:
+    """The described three-part names, in lower case, that the session has a table for."""
+    spark, name = descriptions.sparkSession, F.lower("table_name")
+
+    @cache
+    def tables_in(schema: str) -> set[str]:
+        try:
+            listed = spark.sql("SHOW TABLES IN IDENTIFIER(?)", [schema])
+        except AnalysisException:
+            return set()
+        return {f"{schema}.{row.tableName.lower()}" for row in listed.collect()}
+
+    described = descriptions.where(is_three_part(name)).select(name).distinct().toLocalIterator()
+    return [table for (table,) in described if table in tables_in(table.rsplit(".", 1)[0])]
+
+
 def is_permitted(statement: Column, tables: Collection[str]) -> Column:
     """Whether a statement is a SELECT that names at least one of the tables, and no other."""
     named = named_tables(statement)

@@ -1,5 +1,7 @@
 """The question-answering assistant as a batch job over all logged questions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from payeelink.operators.answering import ModelWriter, SqlWriter, TemplateWriter
 from payeelink.operators.conversations import exchanges, questions
 from payeelink.operators.lookup import Lookup
 from payeelink.operators.model_calls import Hook
+from payeelink.operators.statements import existing_tables
 from payeelink.plans.catalog import DESCRIPTIONS, MESSAGES
 from payeelink.plans.chats import live_chat, offer_customer_table
 from payeelink.plans.customers import CUSTOMERS
@@ -47,7 +50,8 @@ def answer_chat_questions(
     """Answer each user message: route it, have SQL written, run that, and retry on unknown tables.
 
     ``model`` turns rows with a ``prompt`` into SQL. Without one, templates write the SQL for
-    counts, sums and lists, and other messages are marked 'not_understood'.
+    counts, sums and lists, and other messages are marked 'not_understood'. Statements may read
+    any described table that the session's catalogs have.
     """
     inputs = Inputs(spark, data, config)
     live = checkpoint(live_chat(inputs))
@@ -59,12 +63,9 @@ def answer_chat_questions(
             return ModelWriter(turns, model, config.calls)
         return TemplateWriter.of(turns, inputs.table(CUSTOMERS))
 
-    routes, writer, table = in_parallel(
-        spark,
-        [
-            lambda: _routes(inputs, live, asked, attempts),
-            sql_writer,
-            lambda: offer_customer_table(spark, data),
-        ],
-    )
-    return answer(routes.attach(asked).select(*asked.columns, "routes"), writer, [table], attempts)
+    def readable_tables() -> list[str]:
+        return [offer_customer_table(spark, data), *existing_tables(inputs.table(DESCRIPTIONS))]
+
+    routing = partial(_routes, inputs, live, asked, attempts)
+    routes, writer, tables = in_parallel(spark, [routing, sql_writer, readable_tables])
+    return answer(routes.attach(asked).select(*asked.columns, "routes"), writer, tables, attempts)

@@ -2,11 +2,9 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,6 +66,8 @@ class Index(ABC):
         self.entries, self.size = measured(lowest_ids.drop("_hash", "rank"), F.size(FEATURES) > 0)
         hit = entries.drop(FEATURES, BLOCKS).withColumn("similarity", F.lit(0.0))
         self.hit_type = hit.schema.toNullable()
+        self._is_small = self.size.fits_broadcast(entries.sparkSession)
+        self._shared = broadcast_entries(self.entries, self.size) if self._is_small else None
 
     def search(self, queries: DataFrame, key: str, features: Column) -> DataFrame:
         """The queries with their ``hits``, best first.
@@ -75,7 +75,7 @@ class Index(ABC):
         ``key`` is unique and never null. Null or empty features give no hits.
         """
         queries = spread(queries, key).withColumn(FEATURES, features)
-        if self.size.fits_broadcast(queries.sparkSession):
+        if self._is_small:
             return self._search_broadcast(queries)
         floored = queries.withColumn(FLOOR, F.lit(self.floor))
         return self._search_shuffled(floored, key).drop(FEATURES, FLOOR)
@@ -89,10 +89,6 @@ class Index(ABC):
         scorer_type = self.scorer
         return lambda entries: scorer_type(entries[FEATURES])
 
-    @cached_property
-    def _broadcast_entries(self) -> Broadcast:
-        return broadcast_entries(self.entries, self.size)
-
     def _no_hits(self) -> Column:
         return F.array().cast(T.ArrayType(self.hit_type))
 
@@ -100,7 +96,7 @@ class Index(ABC):
         empty_handed = queries.drop(FEATURES).withColumn(HITS, self._no_hits())
         if not self.size.rows:
             return empty_handed
-        shared, prepare, k, floor = self._broadcast_entries, self._ranker(), self.k, self.floor
+        shared, prepare, k, floor = self._shared, self._ranker(), self.k, self.floor
 
         def add_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ranker = prepare(shared.value)

@@ -8,6 +8,9 @@ from payeelink.cluster import build_session
 from tests.odd_rows import odd_tables
 from tests.support import TINY_LIMITS, session_with, write_tables
 
+# The tests run many short queries, on which the JVM's optimizing compiler never pays off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +18,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "4",
             "spark.payeelink.spreadTasks": "3",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
