@@ -113,7 +113,7 @@ class Model:
 class Calls:
     """How hard an outside service is pressed: calls in flight, and rows in each call."""
 
-    parallel: int = 8
+    parallel: int = 120
     batch_size: int = 256
 
     def __post_init__(self) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from payeelink.cluster import checkpoint
+from payeelink.cluster import checkpoint, task_count
 from payeelink.columns import EMBEDDING
 from payeelink.config import Calls, Model
 
@@ -47,7 +47,12 @@ def call_in_batches(
                 column = pa.array(results, to_arrow_type(result.dataType), from_pandas=True)
                 yield rows.select(keep).append_column(result.name, column)
 
-    return checkpoint(requests.repartition(calls.parallel, *keep[:1]).mapInArrow(answer, schema))
+    return checkpoint(among_callers(requests, keep[0], calls).mapInArrow(answer, schema))
+
+
+def among_callers(requests: DataFrame, key: str, calls: Calls) -> DataFrame:
+    """The requests dealt out to one task for each call that may, and can, be in flight."""
+    return requests.repartition(min(calls.parallel, task_count(requests.sparkSession)), key)
 
 
 def _isolating_failures(hook: Hook, rows: pd.DataFrame) -> list:

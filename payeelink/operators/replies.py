@@ -9,7 +9,7 @@ from payeelink.columns import REPLY
 from payeelink.config import Calls, Model
 from payeelink.functions.replies import prompt
 from payeelink.operators.changes import latest
-from payeelink.operators.model_calls import Judge, call_in_batches
+from payeelink.operators.model_calls import Judge, among_callers, call_in_batches
 
 REPLY_ORDER = ("replied_at", "reply_id")
 
@@ -66,7 +66,7 @@ def adjudicate(
         options = ("max_tokens", "temperature")
         values = F.array(*(F.col(option).cast("string") for option in options))
         arguments = F.lit(model.name), F.col("prompt"), F.map_from_arrays(F.lit([*options]), values)
-        spread = requests.repartition(calls.parallel, key)
+        spread = among_callers(requests, key, calls)
         replies = checkpoint(spread.select(key, F.call_function(judge, *arguments).alias(REPLY)))
     else:
         result = T.StructField(REPLY, T.StringType())

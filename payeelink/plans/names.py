@@ -85,7 +85,11 @@ def name_registry_denoised(spark: SparkSession, data: str, config: Config = DEFA
 
 
 def approx_registry_size(spark: SparkSession, data: str, config: Config = DEFAULT) -> DataFrame:
-    """Estimate the searches that each cleaner would need, per source and for 'all' together."""
+    """Estimate the searches that each cleaner would need, per source and for 'all' together.
+
+    Cleaning every row would cost more than counting rows by spelling first. The sketches spare
+    the further shuffles that nine exact distinct counts would take.
+    """
     inputs = Inputs(spark, data, config)
     keys = {
         "raw_names": F.col(RAW),

@@ -59,15 +59,11 @@ class DiceScorer(Scorer):
         if count >= LISTED_ENTRIES:
             query, entry, crowded = self._lists.alike(queries, floors)
         else:
-            slack = np.float32(1 - floors.min())
-            differing = queries.coarse_sketches[:, None] ^ entries.coarse_sketches
-            excess = np.bitwise_count(differing) - slack * entries.sizes.astype(np.float32)
-            alike = excess <= slack * queries.sizes.astype(np.float32)[:, None]
-            (query, entry), crowded = np.divmod(np.flatnonzero(alike), count), False
+            (query, entry), crowded = _alike(queries, entries, floors.min()), False
 
-        differing = queries.fine_sketches[query] ^ entries.fine_sketches[entry]
+        differing = queries.fine_sketches.take(query, 0) ^ entries.fine_sketches.take(entry, 0)
         allowed = (1 - floors[query]) * (queries.sizes[query] + entries.sizes[entry])
-        alike = np.bitwise_count(differing).sum(axis=1) <= allowed
+        alike = np.bitwise_count(differing) @ np.ones(4, np.float32) <= allowed
         pairs = np.unique(query[alike] * count + entry[alike])
         crowded |= np.bincount(pairs // count, minlength=len(floors)) > 16 + count // 256
         query, entry = np.divmod(pairs[~crowded[pairs // count]], count)
@@ -112,6 +108,14 @@ class _Sets:
         return np.bitwise_xor.reduce(self.fine_sketches, axis=1)
 
 
+def _alike(queries: _Sets, entries: _Sets, floor: float) -> tuple[np.ndarray, np.ndarray]:
+    """Query and entry of the pairs whose coarse sketches are close enough for the floor."""
+    own, other = (((1 - floor) * sets.sizes).clip(max=64) for sets in (queries, entries))
+    excess = np.bitwise_count(queries.coarse_sketches[:, None] ^ entries.coarse_sketches)
+    excess = excess.view(np.int8) - other.astype(np.int8)
+    return np.divmod(np.flatnonzero(excess <= np.ceil(own).astype(np.int8)[:, None]), len(other))
+
+
 class _InvertedLists:
     """For each element, the entries that hold it. Entries are given and listed by size."""
 
