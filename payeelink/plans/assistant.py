@@ -1,5 +1,6 @@
 """The question-answering assistant as a batch job over all logged questions."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,16 +47,19 @@ def answer_chat_questions(
     config: Config = DEFAULT,
     model: Hook | None = None,
     attempts: int = 2,
+    conversation: Sequence[str] = (),
 ) -> DataFrame:
     """Answer each user message: route it, have SQL written, run that, and retry on unknown tables.
 
     ``model`` turns rows with a ``prompt`` into SQL. Without one, templates write the SQL for
     counts, sums and lists, and other messages are marked 'not_understood'. Statements may read
     any described table that the session's catalogs have.
+
+    Given a ``conversation``, its messages are answered in place of the logged ones.
     """
     inputs = Inputs(spark, data, config)
     live = checkpoint(live_chat(inputs))
-    turns = checkpoint(exchanges(live))
+    turns = checkpoint(_new_session(spark, conversation) if conversation else exchanges(live))
     asked = turns.select("message_id", "session_id", "question")
 
     def sql_writer() -> SqlWriter:
@@ -69,3 +73,12 @@ def answer_chat_questions(
     routing = partial(_routes, inputs, live, asked, attempts)
     routes, writer, tables = in_parallel(spark, [routing, sql_writer, readable_tables])
     return answer(routes.attach(asked).select(*asked.columns, "routes"), writer, tables, attempts)
+
+
+def _new_session(spark: SparkSession, messages: Sequence[str]) -> DataFrame:
+    """The user's messages as the still unanswered exchanges of one session."""
+    if isinstance(messages, str):
+        raise ValueError("a conversation is a list of messages, not a single text")
+    turns = [(turn, 0, turn, text, None) for turn, text in enumerate(messages, start=1)]
+    schema = "message_id long, session_id long, turn int, question string, answer string"
+    return spark.createDataFrame(turns, schema)

@@ -133,13 +133,15 @@ def conflicting_replies(spark: SparkSession, data: str, config: Config = DEFAULT
     log = Inputs(spark, data, config).table(config.replies_table)
     name, is_banded = ["prompt_style", "name_key"], F.col("prompt_style") == "banded"
     said = F.when(is_banded, read_banded_strictly(REPLY).name).otherwise(read_tagged(REPLY).name)
+    # A filter on the answer itself would be pushed down, and have each reply read several times.
+    votes = F.count_if(F.col("answer") != "")
     answers = (
         log.select(*name, *REPLY_ORDER, normalize(strip_white_space(said)).alias("answer"))
         .replace({refusal.upper(): UNMATCHED for refusal in REFUSALS}, subset=["answer"])
         .distinct()
-        .where(F.col("answer") != "")
         .groupBy(*name, "answer")
-        .agg(F.count("*").alias("votes"), F.max(F.struct(*REPLY_ORDER)).alias("last"))
+        .agg(votes.alias("votes"), F.max(F.struct(*REPLY_ORDER)).alias("last"))
+        .where(F.col("votes") > 0)
     )
     by_name = answers.groupBy(*name).agg(
         F.sum("votes").alias("replies"),

@@ -37,8 +37,13 @@ from payeelink.search.tiles import (
     score_tiles,
 )
 
+Batches = Iterator[pa.RecordBatch]
+
 _FORM = "_form"
 
+# All pairs of a tile may be close, so its sides are this share of those of a search's tile.
+_TILE_SHARE = 0.125
+
 # The copies of one text are paired in parcels of about this many.
 _PARCEL_ROWS = 500
 
@@ -138,42 +143,42 @@ def _self_join(
     sets: DataFrame,
     size: Size,
     min_score: float,
-    summarize: Callable[[pa.Array, pa.Array, Iterator[Pairs]], pa.RecordBatch],
+    summarize: Callable[[pa.Array, pa.Array, Iterator[Pairs]], Batches],
     schema: T.StructType,
     asking: Callable[[DataFrame], DataFrame] = lambda blocked: blocked,
 ) -> DataFrame:
     """Summarize the close pairs that the ``asking`` texts have, by batch or else by tile."""
     floor = max(lowest_similarity(min_score), DiceScorer.lowest)
 
-    def compare(left: pa.RecordBatch, right: pa.RecordBatch, scorer: DiceScorer) -> pa.RecordBatch:
+    def compare(left: pa.RecordBatch, right: pa.RecordBatch, scorer: DiceScorer) -> Batches:
         close = scorer.pairs(left[FEATURES], np.full(len(left), floor), None)
         return summarize(left["id"], right["id"], close)
 
     if size.rows and size.fits_broadcast(sets.sparkSession):
         shared = broadcast_entries(sets, size)
 
-        def against_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def against_all(batches: Batches) -> Batches:
             scorer = DiceScorer(shared.value[FEATURES])
-            return (compare(batch, shared.value, scorer) for batch in batches)
+            for batch in batches:
+                yield from compare(batch, shared.value, scorer)
 
         return asking(sets.withColumn(BLOCKS, F.lit([0]))).mapInArrow(against_all, schema)
 
     def within(tile: Tile) -> pa.RecordBatch:
-        return compare(tile.queries, tile.entries, DiceScorer(tile.entries[FEATURES]))
+        scorer = DiceScorer(tile.entries[FEATURES])
+        return pa.concat_batches(compare(tile.queries, tile.entries, scorer))
 
     blocks = pack_blocks(telling_trigrams(F.lit(floor)), block_count(size.rows * KEYS_PER_NAME))
     blocked = rarest_first(sets, trigram_counts(sets)).withColumn(BLOCKS, blocks)
-    return score_tiles(asking(blocked), blocked, within, schema)
+    return score_tiles(asking(blocked), blocked, within, schema, _TILE_SHARE)
 
 
-def _ordered_pairs(left: pa.Array, right: pa.Array, close: Iterator[Pairs]) -> pa.RecordBatch:
-    chunks = (
-        pa.record_batch({"left": left.take(i), "right": right.take(j), "similarity": similarity})
-        for i, j, similarity in close
-    )
-    return pa.concat_batches([c.filter(pc.less_equal(c["left"], c["right"])) for c in chunks])
+def _ordered_pairs(left: pa.Array, right: pa.Array, close: Iterator[Pairs]) -> Batches:
+    for one, other, similarity in close:
+        ids = {"left": left.take(one), "right": right.take(other)}
+        yield pa.record_batch(ids | {"similarity": similarity}).filter(pc.less_equal(*ids.values()))
 
 
-def _spanning_links(left: pa.Array, right: pa.Array, close: Iterator[Pairs]) -> pa.RecordBatch:
+def _spanning_links(left: pa.Array, right: pa.Array, close: Iterator[Pairs]) -> Batches:
     labels = lowest_linked(left, right, (pair[:2] for pair in close))
-    return labels.filter(pc.not_equal(labels["node"], labels["component"]))
+    yield labels.filter(pc.not_equal(labels["node"], labels["component"]))

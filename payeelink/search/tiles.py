@@ -53,15 +53,17 @@ def score_tiles(
     entries: DataFrame,
     score: Callable[[Tile], pa.RecordBatch],
     schema: T.StructType,
+    share: float = 1.0,
 ) -> DataFrame:
     """Call ``score`` so that it sees each query with each entry that shares one of its blocks.
 
     Both frames start with a unique key and hold ``features`` and an array of ``blocks``. Both
     sides of a crowded block are cut into parts, and every two parts make a tile of their own, so
-    the block spreads over many tasks and nothing is dropped.
+    the block spreads over many tasks and nothing is dropped. A part holds about this ``share`` of
+    the tile limit.
     """
     block = F.explode(BLOCKS).alias("_block")
-    parts = F.ceil(F.sum("values") / TILE_VALUES.of(queries.sparkSession)).cast("int")
+    parts = F.ceil(F.sum("values") / (share * TILE_VALUES.of(queries.sparkSession))).cast("int")
 
     def part_counts(frame: DataFrame, name: str) -> DataFrame:
         sizes = frame.select(block, F.greatest(F.size(FEATURES), F.lit(1)).alias("values"))

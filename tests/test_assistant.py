@@ -117,6 +117,12 @@ def test_templates_answer_counts_and_follow_up_questions(spark, tables):
     ]
 
 
+def test_a_new_conversation_is_answered_from_what_the_log_taught(spark, tables):
+    asked = ["How many clients in Elmford have left us?", "How many there are still with us?"]
+    answers = assistant.answer_chat_questions(spark, tables(*LOGGED), conversation=asked)
+    assert rows_of(answers, "message_id", "answer") == [(1, "n\n1"), (2, "n\n1")]
+
+
 def test_any_described_table_is_read_but_none_stands_in_for_a_missing_one(spark, tmp_path):
     spark.sql("CREATE SCHEMA IF NOT EXISTS treasury")
     fees = [(1, "Ana", 50.0), (1, "Ana", 1500.5), (1, "Ben", 2000.0), (2, "Ben", 7.0)]

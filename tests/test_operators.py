@@ -6,6 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from payeelink.cluster import BROADCAST_BYTES
 from payeelink.config import Scoring
 from payeelink.operators.candidates import best_candidates
 from payeelink.operators.changes import snapshot_diff
@@ -13,7 +14,7 @@ from payeelink.operators.conversations import histories
 from payeelink.operators.graphs import connected_components, find_roots
 from payeelink.operators.lookup import Lookup
 from payeelink.operators.ordered import OrderedGroups, count_so_far, greatest_before
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, session_with
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -34,6 +35,14 @@ def test_a_hot_key_is_kept_out_of_the_shuffle(cramped_spark):
     assert holders.count() >= rows.rdd.getNumPartitions()
 
 
+def test_frequent_keys_fill_the_broadcast_limit_but_never_exceed_it(spark):
+    session = session_with(spark, {BROADCAST_BYTES.setting: 1000})
+    table = session.range(40).select(F.col("id").alias("key"), F.lit("x" * 100).alias("value"))
+    counts = session.createDataFrame([(key, 2**key) for key in range(42)], ["key", "row_count"])
+    frequent = Lookup.of(table, "key").expecting(counts).frequent
+    assert rows_of(frequent) == rows_of(session.range(34, 42).select(F.xxhash64("id")))
+
+
 def test_running_totals_carry_across_the_slices_of_a_hot_group(any_spark):
     draw = random.Random(3)
     sizes = {None: 5, "a": 1, "hot": 300, "z": 40}

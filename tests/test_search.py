@@ -146,9 +146,8 @@ def test_families_of_near_copies_keep_every_link_that_leads_out(sized_spark):
         linked = [c for c in clusters if any(dice(own, sets[other]) >= 0.74995 for other in c)]
         clusters = [c for c in clusters if c not in linked] + [sorted(sum(linked, [id]))]
 
-    session = session_with(sized_spark, {HOT_GROUP_ROWS.setting: 1000})
-    session.conf.set(BROADCAST_BYTES.setting, BROADCAST_BYTES.of(sized_spark))
-    rows = session.createDataFrame(list(enumerate(names)), "id int, name string")
+    sized_spark.conf.set(HOT_GROUP_ROWS.setting, 1000)
+    rows = sized_spark.createDataFrame(list(enumerate(names)), "id int, name string")
     found = similar_clusters(rows, "name", 75).groupBy("cluster").agg(F.collect_list("id"))
     assert sorted(sorted(ids) for _, ids in found.collect()) == sorted(clusters)
 

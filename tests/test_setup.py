@@ -29,6 +29,7 @@ def test_settings_replace_only_what_they_name():
         ({"bands": {"low": 96}}, "above the high limit"),
         ({"rollup": {"parent": 93}}, "parent limit"),
         ({"calls": {"parallel": 0}}, "at least 1"),
+        ({"cleaning": {"noise_words": "LLC"}}, "a list of words"),
         ({"search": "fuzzy"}, "choose one of"),
         ({"sources": []}, "at least one source"),
         ({"sources": [vars(DEFAULT.sources[0])] * 2}, "its own table"),
