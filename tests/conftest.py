@@ -1,6 +1,7 @@
 """The session and the tables that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,6 +12,9 @@ from tests.support import TINY_LIMITS, session_with, write_tables
 # The tests run many short queries, on which the JVM's optimizing compiler never pays off.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+# Small jobs mostly wait for Spark, so a few are run side by side.
+SIDE_BY_SIDE = 3
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -65,3 +69,24 @@ def empty_data(tmp_path_factory):
 def output(tmp_path):
     """A folder for a job's output that doesn't exist yet."""
     return str(tmp_path / "output")
+
+
+def is_comparison(item):
+    return hasattr(item.cls, "compare")
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=is_comparison)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def comparisons(request):
+    """Starts the selected comparisons with SQL, which run beside other tests and report last."""
+    pool, started = ThreadPoolExecutor(SIDE_BY_SIDE), {}
+    for item in filter(is_comparison, request.session.items):
+        case, job = item.cls, item.callspec.params["job"]
+        session = session_with(request.getfixturevalue("spark"), case.settings)
+        data = request.getfixturevalue(case.data)
+        started[case, job] = pool.submit(case.compare, session, data, job)
+    yield started
+    pool.shutdown(cancel_futures=True)

@@ -1,7 +1,5 @@
 """Every job whose result SQL can state gives exactly what DuckDB finds by brute force."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from payeelink.plans import (
@@ -33,7 +31,7 @@ from payeelink.plans import (
     totals_sql,
 )
 from payeelink.streaming import changes, messages, payments, results_sql
-from tests.support import TINY_LIMITS, assert_matches_sql, session_with
+from tests.support import TINY_LIMITS, assert_matches_sql
 
 STATED_IN_SQL = {
     names.load_sources: names_sql.TAGGED_ROWS,
@@ -122,36 +120,21 @@ AT_SCALE = (
     messages.stream_tool_outcomes,
 )
 
-# Small jobs mostly wait for Spark, so a few are run side by side.
-_SIDE_BY_SIDE = 4
-
 
 def job_name(job):
     return job.__name__
 
 
-@pytest.fixture(scope="class")
-def comparisons(request, spark):
-    """Starts the comparison for each selected test of a class, with its data and settings."""
-    session = session_with(spark, request.cls.settings)
-    data = request.getfixturevalue(request.cls.data)
-    selected = (item for item in request.session.items if item.cls is request.cls)
-    jobs = [item.callspec.params["job"] for item in selected]
-
-    def compare(job):
-        assert_matches_sql(job(session, data), STATED_IN_SQL[job], data)
-
-    pool = ThreadPoolExecutor(_SIDE_BY_SIDE)
-    yield {job: pool.submit(compare, job) for job in jobs}
-    pool.shutdown(cancel_futures=True)
-
-
 class TestOnSampleTables:
     data, settings = "sample_data", {}
 
+    @staticmethod
+    def compare(spark, data, job):
+        assert_matches_sql(job(spark, data), STATED_IN_SQL[job], data)
+
     @pytest.mark.parametrize("job", STATED_IN_SQL, ids=job_name)
     def test_result(self, comparisons, job):
-        comparisons[job].result()
+        comparisons[type(self), job].result()
 
 
 class TestOnOddRowsInAFarTimeZone(TestOnSampleTables):
@@ -162,9 +145,9 @@ class TestOnEmptyTables(TestOnSampleTables):
     data = "empty_data"
 
 
-class TestWithTinySizeLimits:
+class TestWithTinySizeLimits(TestOnSampleTables):
     data, settings = "odd_data", TINY_LIMITS
 
     @pytest.mark.parametrize("job", AT_SCALE, ids=job_name)
     def test_result(self, comparisons, job):
-        comparisons[job].result()
+        super().test_result(comparisons, job)
