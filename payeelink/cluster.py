@@ -30,10 +30,6 @@ SESSION_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # ICU's case tables take many seconds to set up in each JVM; Java's own give the same names.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # The registry of names never expires, so its state must not have to fit the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A streaming batch runs more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

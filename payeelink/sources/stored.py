@@ -5,10 +5,10 @@ changed in place, so a batch costs only its own rows, readers never see half of
 batch number is recognized and skipped. One job at a time may write to a table.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -163,12 +163,28 @@ class FeedTable(KeyedTable):
 
 
 class SumTable(AppendTable):
-    """One row per key, with the sums of all other columns. A batch holds what is to be added."""
+    """One row per key, with the sums of all other columns. A batch holds what is to be added.
+
+    ``instead`` names the columns that another aggregate combines, such as their minimum.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        instead: Mapping[str, Callable[[str], Column]] | None = None,
+        merge_every: int = MERGE_EVERY,
+    ):
+        super().__init__(spark, path, keys, merge_every)
+        self.instead = instead or {}
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
-        figures = rows.drop(*self.keys).schema
-        sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in figures)
-        return rows.groupBy(*self.keys).agg(*sums)
+        figures = (
+            self.instead.get(field.name, F.sum)(field.name).cast(field.dataType).alias(field.name)
+            for field in rows.drop(*self.keys).schema
+        )
+        return rows.groupBy(*self.keys).agg(*figures)
 
 
 class DecisionTable(AppendTable):

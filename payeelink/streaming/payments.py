@@ -9,7 +9,7 @@ from payeelink.cluster import checkpoint, in_parallel
 from payeelink.columns import CLEAN, KEYWORD, NORMALIZED, RAW, REPLY, ROW_COUNT, SOURCE
 from payeelink.config import DEFAULT, Config
 from payeelink.functions.decisions import REVIEW, UNSEARCHED, banded_outcome
-from payeelink.functions.names import cleaned_key, keyword
+from payeelink.functions.names import keyword
 from payeelink.functions.values import money_total, utc_date
 from payeelink.operators.decisions import uncertain
 from payeelink.operators.registry import Resolution, Spellings, count_spellings
@@ -71,34 +71,23 @@ def stream_name_registry(
 ) -> DataFrame:
     """Keep the registry of cleaned names current, and queue each new name for a search once."""
     job = StreamJob(spark, "name_registry", data, output, every)
-    # A name's count only ever rises, so the highest one is its newest row.
-    registry = KeyedTable(spark, f"{job.folder}/registry", [CLEAN], [ROW_COUNT])
+    span = {"first_loaded_at": F.min, "last_loaded_at": F.max}
+    registry = SumTable(spark, f"{job.folder}/registry", [CLEAN, KEYWORD], instead=span)
 
     def with_keywords(names: DataFrame) -> DataFrame:
         return names.withColumn(KEYWORD, keyword(CLEAN))
 
     queue = DecisionTable(spark, f"{job.folder}/search_queue", CLEAN, with_keywords)
 
-    def register(updated: DataFrame, number: int) -> None:
-        # A repeated batch may be stored already, but Spark's state moves on only if it is read.
-        names = checkpoint(updated)
-        store = partial(registry.add, with_keywords(names), number)
-        in_parallel(spark, [store, partial(queue.decisions, names.select(CLEAN), number)])
-
-    figures = {
-        ROW_COUNT: F.count("*"),
-        "first_loaded_at": F.min("loaded_at"),
-        "last_loaded_at": F.max("loaded_at"),
-    }
-    searchable = F.explode(F.array_compact(F.array(cleaned_key(RAW, config.cleaning))))
-    counts = (
-        _source_streams(job, config, "loaded_at")
-        .select(searchable.alias(CLEAN), "loaded_at")
-        .groupBy(CLEAN)
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
-    )
-    job.run(counts, register)
-    return registry.read().select(CLEAN, KEYWORD, *figures)
+    def register(batch: DataFrame, number: int) -> None:
+        ends = (end("loaded_at").alias(name) for name, end in span.items())
+        counts = batch.groupBy(RAW).agg(F.count("*").alias(ROW_COUNT), *ends)
+        spellings = Spellings.cleaned(counts, config.cleaning)
+        store = partial(registry.add, with_keywords(spellings.searchable().drop(RAW)), number)
+        in_parallel(spark, [store, partial(queue.decisions, spellings.names(), number)])
+
+    job.run(_source_streams(job, config, "loaded_at"), register)
+    return registry.read()
 
 
 def stream_daily_bands(
