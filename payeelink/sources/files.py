@@ -1,5 +1,6 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,20 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, location = _locate(spark, pattern)
