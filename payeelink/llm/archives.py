@@ -43,7 +43,8 @@ _RECORDS = (
 
 def list_archives(spark: SparkSession, pattern: str) -> DataFrame:
     """The ``path`` of each file in a folder, or of each that matches a glob pattern."""
-    return spark.read.format("binaryFile").load(pattern).select(F.col("_metadata.file_path")).toDF("path")
+    listing = spark.read.format("binaryFile").load(pattern)
+    return listing.select(F.col("_metadata.file_path").alias("path"))
 
 
 def convert_arc(
@@ -56,10 +57,11 @@ def convert_arc(
 
     The version block becomes a warcinfo record, an HTTP capture a response, any other a resource.
     Of responses with the same payload of ``min_revisit_bytes`` or more, only one keeps it; the
-    others become revisit records that hold their HTTP head and refer to it. That one is the earliest
-    capture, or the one with the greatest ``precedence``, an expression of ``url``, ``date`` and
-    ``http_head``. Ties go by record identifier, which a record's file and place decide, so a second
-    conversion gives the same bytes. The result has ``path``, ``source``, ``records``, ``revisits``.
+    others become revisit records that hold their HTTP head and refer to it. That one is the
+    earliest capture, or the one with the greatest ``precedence``, an expression of ``url``,
+    ``date`` and ``http_head`` in which null is lowest. Ties go by record identifier, which a
+    record's file and place decide, so a second conversion gives the same bytes. Empty payloads are
+    kept. The result has ``path``, ``source``, ``records`` and ``revisits``.
     """
     files, tasks = _distinct_files(archives)
     captures = _for_each_file(files, tasks, _describe_captures, _CAPTURES)
@@ -71,9 +73,10 @@ def convert_arc(
             "path", "number", "payload_digest", claim
         )
     )
+    strongest = F.max("claim").dropFields("precedence")
     originals = (
         large.groupBy("payload_digest")
-        .agg(F.max("claim").dropFields("precedence").alias("original"), F.count("*").alias("copies"))
+        .agg(strongest.alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
     # A file's list is no longer than the file has records, however often a payload recurs.
@@ -162,7 +165,8 @@ def _describe_captures(path: str) -> Iterator[tuple]:
 
 def _convert_file(folder: str, path: str, revisits: list[dict] | None) -> Iterator[tuple]:
     originals = {revisit["number"]: revisit["original"] for revisit in revisits or ()}
-    stem = re.sub(r"[^\w.-]", "-", posixpath.basename(path).removesuffix(".gz").removesuffix(".arc"))
+    stem = posixpath.basename(path).removesuffix(".gz").removesuffix(".arc")
+    stem = re.sub(r"[^\w.-]", "-", stem)
     name = f"{stem}-{hashlib.sha1(path.encode()).hexdigest()[:12]}.warc.gz"
     kinds = Counter()
 
@@ -171,7 +175,8 @@ def _convert_file(folder: str, path: str, revisits: list[dict] | None) -> Iterat
         for number, record in enumerate(_parsed(path, formats.parse_arc)):
             record_id = _record_id(path, number)
             if record.describes_file:
-                kind, block, file_fields = "warcinfo", record.content, {"WARC-Warcinfo-ID": record_id}
+                kind, block = "warcinfo", record.content
+                file_fields = {"WARC-Warcinfo-ID": record_id}
                 fields = {"WARC-Filename": name, "Content-Type": "text/plain"}
             else:
                 kind, fields, block = _as_capture(record, originals.get(number))

@@ -32,12 +32,12 @@ class FuzzyLexicon:
         self._children: list[dict[str, int]] = [{}]
         self._budget = [max(map(allowed_edits, terms), default=0)]
         self._term_at = {self._insert(term): number for number, term in enumerate(terms)}
-        self._stems = {node for node, term in self._term_at.items() if terms[term][-1] == ANY_ENDING}
+        self._stems = {node for node, n in self._term_at.items() if terms[n][-1] == ANY_ENDING}
 
         # Letter 0 stands for every character that no term has.
         self._letters = ["", *sorted(set("".join(terms)) - {ANY_ENDING})]
         self._letter_of = np.zeros(max(map(ord, self._letters[1:]), default=0) + 2, np.int32)
-        self._letter_of[[ord(letter) for letter in self._letters[1:]]] = range(1, len(self._letters))
+        self._letter_of[list(map(ord, self._letters[1:]))] = range(1, len(self._letters))
 
         self._states: list[tuple[tuple[int, int], ...]] = []
         self._numbers: dict[tuple[tuple[int, int], ...], int] = {}
@@ -115,7 +115,8 @@ class FuzzyLexicon:
             ends = [
                 (edits, node in self._stems, self._term_at[node])
                 for node, edits in state
-                if node in self._term_at and edits <= allowed_edits(self._terms[self._term_at[node]])
+                if node in self._term_at
+                and edits <= allowed_edits(self._terms[self._term_at[node]])
             ]
             edits, _, term = min(ends, default=(0, False, NO_TERM))
             self._accepted[number] = term, edits

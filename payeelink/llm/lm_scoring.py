@@ -71,7 +71,7 @@ class _Vocabulary:
         return counted + self.distinct_words - self.predicted + 1
 
     def shares(self) -> np.ndarray:
-        masses = np.concatenate([[self.texts + 1, self.rare_mass], self.counts[: self.predicted] + 1])
+        masses = np.append([self.texts + 1, self.rare_mass], self.counts[: self.predicted] + 1)
         return masses / masses.sum()
 
     def read(self, texts: list[bytes]) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -183,7 +183,7 @@ def _train_and_average(
         if trained:
             weighed = copy.parameters.astype(np.float64) * trained
             blocks = np.split(weighed, range(_BLOCK, len(weighed), _BLOCK))
-            yield _blocks({number: np.append(block, trained) for number, block in enumerate(blocks)})
+            yield _blocks(dict(enumerate(np.append(block, trained) for block in blocks)))
 
     def add_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}

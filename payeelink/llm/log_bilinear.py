@@ -59,7 +59,7 @@ class LogBilinear:
     def gradient(self, tokens: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """The gradient of the log chance of telling the tokens' words from noise words.
 
-        The tokens are cut into as many equal groups as ``noise`` has rows, each of which they share.
+        The tokens are cut into equal groups, each of which shares one row of ``noise``.
         """
         _, positions, word_vectors = self._parts(self.parameters)
         seen, predicted = self._predict(tokens)

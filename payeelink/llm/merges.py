@@ -45,7 +45,7 @@ def _is_supported(settings: dict) -> bool:
         and [step["type"] for step in steps] == ["Split", "ByteLevel"]
         and (steps[0]["behavior"], steps[0]["invert"]) == ("Removed", True)
         and not (steps[1]["add_prefix_space"] or steps[1]["use_regex"])
-        and not any(token[option] for token in settings["added_tokens"] for option in _TOKEN_OPTIONS)
+        and not any(token[name] for token in settings["added_tokens"] for name in _TOKEN_OPTIONS)
         and settings["decoder"] is None
     )
 
@@ -106,7 +106,7 @@ class MergeTable:
         breaks = np.asarray(pc.equal(pieces, "\n"))
         coded = pieces.filter(~breaks).dictionary_encode()
 
-        special_ids = pa.array([[number] for number in self._special.values()], pa.list_(pa.int32()))
+        special_ids = pa.array(zip(self._special.values()), pa.list_(pa.int32()))
         ids = pa.concat_arrays([special_ids, self._merge(coded.dictionary)])
         special = pc.index_in(coded.dictionary, pa.array(self._special, pa.string()))
         rows = pc.coalesce(special, np.arange(len(special_ids), len(ids), dtype=np.int32))

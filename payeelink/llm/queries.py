@@ -85,14 +85,16 @@ def shuffled_shards(spark: SparkSession, data: str, output: str | None = None) -
 def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
     """Each document's chance of being toxic, by a lexicon learned from the toxicity labels."""
     tables = open_tables(spark, data)
-    return _verdicts(score_toxicity(tables.read("documents"), toxicity_model(tables)), TOXICITY_FOLD)
+    scored = score_toxicity(tables.read("documents"), toxicity_model(tables))
+    return _verdicts(scored, TOXICITY_FOLD)
 
 
 def token_checksums(spark: SparkSession, data: str, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode each document, and return its token count and the digests of both."""
     documents = open_tables(spark, data).read("documents")
     tokenizer = BpeTokenizer.for_corpus(documents, vocabulary or tokenizer_file(VOCABULARY))
-    return documents.select("doc_id", tokenizer.checksums().alias("sums")).select("doc_id", "sums.*")
+    summed = documents.select("doc_id", tokenizer.checksums().alias("sums"))
+    return summed.select("doc_id", "sums.*")
 
 
 def language_model_scores(spark: SparkSession, data: str) -> DataFrame:

@@ -8,22 +8,23 @@ WITH texts AS (
 ), split AS MATERIALIZED (
     SELECT kind, id, row_number() OVER () AS row_no,
            regexp_extract_all(
-               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                             'abcdefghijklmnopqrstuvwxyz'),
                '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts
-), item_windows AS (
-    SELECT id AS item_id, least(len(words), 10) AS width,
-           unnest([array_to_string(words[i:i + width - 1], ' ')
-                   FOR i IN range(1, len(words) - width + 2)]) AS passage
-    FROM split WHERE kind = 'item' AND len(words) > 0
-), document_windows AS (
-    SELECT row_no, unnest(range(1, len(words) - width + 2)) AS first_word,
-           unnest([array_to_string(words[i:i + width - 1], ' ')
-                   FOR i IN range(1, len(words) - width + 2)]) AS passage
-    FROM split, (SELECT DISTINCT width FROM item_windows) WHERE kind = 'document'
+), places AS (
+    SELECT *, list(word) OVER (PARTITION BY row_no ORDER BY place
+                               ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS onward
+    FROM (SELECT kind, id, row_no, len(words) AS n_words, unnest(words) AS word,
+                 unnest(range(len(words))) AS place FROM split)
+), windows AS (
+    SELECT DISTINCT id AS item_id, len(onward) AS width, onward AS passage
+    FROM places WHERE kind = 'item' AND len(onward) = least(n_words, 10)
 ), hit_words AS (
-    SELECT row_no, item_id, unnest(range(first_word, first_word + width)) AS word_no
-    FROM document_windows JOIN item_windows USING (passage)
+    SELECT row_no, item_id, unnest(range(place, place + width)) AS word_no
+    FROM (SELECT row_no, place, onward[:width] AS passage
+          FROM places, (SELECT DISTINCT width FROM windows) WHERE kind = 'document')
+    JOIN windows USING (passage)
 ), hits AS (
     SELECT row_no, count(DISTINCT word_no) AS n_hit, count(DISTINCT item_id) AS n_items,
            array_to_string(list_sort(list_distinct(list(item_id::VARCHAR))), ',') AS items

@@ -177,7 +177,7 @@ class ToxicityModel:
         ordinary = uses.agg(F.avg("label").alias("toxic")).where("toxic <= 0.5").collect()
         neighbours = Counter(row["term"] for row in ordinary)
         terms = (replace(t, per_edit=t.per_edit / (1 + neighbours[t.text])) for t in self.terms)
-        return replace(self, terms=tuple(terms), ordinary=frozenset(row["word"] for row in ordinary))
+        return replace(self, terms=tuple(terms), ordinary=frozenset(row.word for row in ordinary))
 
     def _calibrated(self, examples: DataFrame) -> ToxicityModel:
         table = examples.select(self.findings(examples.sparkSession)["signals"], "label").toArrow()
