@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import uuid
@@ -28,8 +29,6 @@ SESSION_SETTINGS = {
     # Names are short but costly to work on, so even small partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "1m",
-    # ICU's case tables take many seconds to set up in each JVM; Java's own give the same names.
-    "spark.sql.icu.caseMappings.enabled": "false",
     # A streaming batch runs more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -55,6 +54,8 @@ TILE_VALUES = Limit("spark.payeelink.tileValues", 1_000_000)
 HOT_GROUP_ROWS = Limit("spark.payeelink.hotGroupRows", 10_000)
 TASK_LINKS = Limit("spark.payeelink.taskLinks", 200_000)
 SPREAD_TASKS = Limit("spark.payeelink.spreadTasks", 0)
+SPREAD_ROWS = Limit("spark.payeelink.spreadRows", 50_000)
+PARALLEL_STATEMENTS = Limit("spark.payeelink.parallelStatements", 8)
 
 
 def build_session(
@@ -119,10 +120,11 @@ class Size:
 
     def fits_once_shuffled(self, spark: SparkSession) -> bool:
         """Whether a task may hold its share in memory after an even shuffle."""
-        return self.bytes <= BROADCAST_BYTES.of(spark) * _shuffle_partitions(spark)
+        return self.bytes <= BROADCAST_BYTES.of(spark) * shuffle_partitions(spark)
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of parts that a shuffle is cut into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -168,18 +170,24 @@ def _content_bytes(value: Column, kind: T.DataType) -> Column | None:
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """The rows dealt out by their unique keys to all cores, for work that outweighs their size.
+    """The rows dealt out by their unique keys, for work that outweighs their size.
 
     Spark would otherwise merge partitions that are small in bytes into a few long tasks.
     """
-    return frame.repartition(task_count(frame.sparkSession), F.xxhash64(*keys))
+    frame, rows = counted(frame)
+    return frame.repartition(tasks_for(frame.sparkSession, rows), F.xxhash64(*keys))
+
+
+def tasks_for(spark: SparkSession, costly_rows: int) -> int:
+    """So many tasks that every core has one, and none has more than a set number of the rows."""
+    return max(task_count(spark), math.ceil(costly_rows / SPREAD_ROWS.of(spark)))
 
 
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that keeps the cluster busy, even one that has yet to grow."""
     cores = spark.sparkContext.defaultParallelism
     grows = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
-    return SPREAD_TASKS.of(spark) or (max(cores, _shuffle_partitions(spark)) if grows else cores)
+    return SPREAD_TASKS.of(spark) or (max(cores, shuffle_partitions(spark)) if grows else cores)
 
 
 def in_background(spark: SparkSession, step: Callable[[], Any]) -> Future:

@@ -1,9 +1,9 @@
 """Chat logs as sessions, exchanges, histories and tool calls."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payeelink.cluster import task_count
+from payeelink.cluster import checkpoint_with, tasks_for
 from payeelink.functions.sql_text import is_three_part, named_tables, strip_fences
 from payeelink.operators.lookup import Lookup
 from payeelink.operators.ordered import OrderedGroups, count_so_far
@@ -90,12 +90,15 @@ def histories(turns: DataFrame) -> DataFrame:
     page = F.floor((F.col("turn") - 1) / _TURNS_PER_PAGE).alias("page")
     in_order = F.sort_array(F.collect_list(F.struct("turn", "message_id", spoken)))
     pages = turns.groupBy("session_id", page).agg(in_order.alias("turns"))
+    pages, figures = checkpoint_with(pages, copies=F.sum(F.col("page") + 1))
 
-    last_page = F.max("page").over(Window.partitionBy("session_id"))
-    readers = F.explode(F.sequence("page", "last_page")).alias("reader")
-    handed_on = pages.withColumn("last_page", last_page).select("session_id", readers, "turns")
+    long_sessions = pages.where(F.col("page") > 0).groupBy("session_id")
+    last_pages = Lookup.of(long_sessions.agg(F.max("page").alias("last_page")), "session_id")
+    readers = F.explode(F.sequence("page", F.coalesce("last_page", "page"))).alias("reader")
+    handed_on = last_pages.attach(pages).select("session_id", readers, "turns")
+    tasks = tasks_for(turns.sparkSession, figures["copies"] or 0)
     so_far = (
-        handed_on.repartition(task_count(turns.sparkSession), "session_id", "reader")
+        handed_on.repartition(tasks, "session_id", "reader")
         .groupBy("session_id", "reader")
         .agg(F.sort_array(F.collect_list("turns")).alias("pages"))
         .withColumn("history", F.flatten(F.flatten("pages")["entries"]))

@@ -3,24 +3,33 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payeelink.cluster import BROADCAST_BYTES, Size, checkpoint, measured, row_width
+from payeelink.cluster import (
+    HOT_GROUP_ROWS,
+    Size,
+    checkpoint,
+    checkpoint_with,
+    measured,
+    shuffle_partitions,
+)
 from payeelink.columns import ROW_COUNT
 
-_KEY_HASH, _HASH_BYTES = "_key_hash", 16
+_KEY_HASH, _SALTS, _SALT = "_lookup_key_hash", "_lookup_salts", "_lookup_salt"
+
+# A key is cut into pieces once it has more than one part in so many of a task's rows.
+_PIECES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row per key whose size has been counted.
 
-    If it fits the broadcast limit, the rows that it is attached to are never shuffled. If not, as
-    many of the most frequent keys as fit are still served by broadcast, and only the long tail is
-    shuffled. So no key can overload a task.
+    If it fits the broadcast limit, the rows that it is attached to are never shuffled. If not, the
+    rows of each ``frequent`` key are shared out among several salts, and the table's row for that
+    key is repeated under each. So no key can overload a task.
     """
 
     frame: DataFrame
@@ -43,48 +52,44 @@ class Lookup:
     def attach(self, rows: DataFrame, how: str = "left", costly: bool = False) -> DataFrame:
         """Join the table to ``rows``; ``how`` is left, inner, left_semi or left_anti.
 
-        Beyond the broadcast limit the rows are read more than once. Those that are ``costly`` to
-        compute, unlike a table or a checkpoint, are then checkpointed first.
+        Beyond the broadcast limit, a table that wasn't told what to expect counts the rows' keys
+        first. Rows that are ``costly`` to compute, unlike a table or a checkpoint, are then
+        checkpointed.
         """
         spark, keys = rows.sparkSession, list(self.keys)
         if self.size.fits_broadcast(spark):
             return rows.join(F.broadcast(self.frame), keys, how)
 
-        rows, frequent = checkpoint(rows) if costly else rows, self.frequent
+        frequent = self.frequent
         if frequent is None:
+            rows = checkpoint(rows) if costly else rows
             frequent = self._frequent_keys(rows.withColumn(ROW_COUNT, F.lit(1)))
 
-        def part(frame: DataFrame, side: str) -> DataFrame:
-            return self._hashed(frame).join(F.broadcast(frequent), _KEY_HASH, side).drop(_KEY_HASH)
+        def salted(frame: DataFrame, salt: Column) -> DataFrame:
+            known = self._hashed(frame).join(F.broadcast(frequent), _KEY_HASH, "left")
+            return known.withColumn(_SALT, salt).drop(_KEY_HASH, _SALTS)
 
+        # A row's partition tells even equal rows apart, and is the same when a task is run again.
+        salts = F.coalesce(_SALTS, F.lit(1))
+        pieces = salted(rows, F.spark_partition_id() % salts)
+        copies = salted(self.frame, F.explode(F.sequence(F.lit(0), salts - 1)))
         # A hash join spares the rows a sort, but holds its share of the table in memory.
         strategy = "shuffle_hash" if self.size.fits_once_shuffled(spark) else "merge"
-        head = part(rows, "left_semi").join(F.broadcast(part(self.frame, "left_semi")), keys, how)
-        tail = part(rows, "left_anti").join(self.frame.hint(strategy), keys, how)
-        return head.unionByName(tail)
+        return pieces.join(copies.hint(strategy), [*keys, _SALT], how).drop(_SALT)
 
     def _hashed(self, frame: DataFrame) -> DataFrame:
         keys = (F.col(key).cast(self.frame.schema[key].dataType) for key in self.keys)
         return frame.withColumn(_KEY_HASH, F.xxhash64(*keys))
 
     def _frequent_keys(self, counts: DataFrame) -> DataFrame:
-        """The hashes of the most frequent keys that, with their table rows, fit the limit.
+        """The hashes of the keys that need salts, of which each task's share allows only a few.
 
-        Keys are put in tiers by the logarithm of their counts, of which there are at most 64. A key
-        that the table lacks, such as null, is counted too, since its rows could swamp a task.
+        A key that the table lacks, such as null, is counted too, since its rows could swamp a task.
         """
-        widths = self._hashed(self.frame.select(*self.keys, row_width(self.frame).alias("bytes")))
-        tier = F.floor(F.log2(F.sum(ROW_COUNT))).alias("tier")
-        width = (F.coalesce(F.sum("bytes"), F.lit(0)) + _HASH_BYTES).alias("bytes")
-        tiered = checkpoint(
-            self._hashed(counts)
-            .select(_KEY_HASH, ROW_COUNT)
-            .unionByName(widths.select(_KEY_HASH, "bytes"), allowMissingColumns=True)
-            .groupBy(_KEY_HASH)
-            .agg(tier, width)
-            .where(F.col("tier") > 0)
-        )
-        tiers = sorted(tiered.groupBy("tier").sum("bytes").collect(), reverse=True)
-        limit, totals = BROADCAST_BYTES.of(counts.sparkSession), accumulate(n for _, n in tiers)
-        fitting = [tier for (tier, _), so_far in zip(tiers, totals) if so_far <= limit]
-        return tiered.where(F.col("tier").isin(fitting)).select(_KEY_HASH)
+        spark, rows = counts.sparkSession, F.col(ROW_COUNT)
+        by_key = self._hashed(counts).groupBy(_KEY_HASH).agg(F.sum(rows).alias(ROW_COUNT))
+        by_key, total = checkpoint_with(by_key, rows=F.sum(rows))
+        piece = (total["rows"] or 0) / (_PIECES_PER_TASK * shuffle_partitions(spark))
+        piece = max(piece, HOT_GROUP_ROWS.of(spark), 1)
+        salts = F.ceil(rows / piece).cast("int").alias(_SALTS)
+        return checkpoint(by_key.where(rows > piece).select(_KEY_HASH, salts))
