@@ -18,5 +18,6 @@ FEATURES = "features"
 HITS = "hits"
 CONFIDENCE = "match_confidence_score"
 REPLY = "llm_raw"
+FAILED = "failed"
 LEVEL = "match_level"
 EXPLANATION = "match_explanation"

@@ -35,7 +35,11 @@ class Source:
 
 @dataclass(frozen=True)
 class Master:
-    """Where the legal entities are. The parent and embedding columns are optional in the table."""
+    """Where the legal entities are. The parent and embedding columns are optional in the table.
+
+    ``index`` is the output of ``sync_master_index``, or for a search by vectors that of
+    ``approx_vector_search``. If it is set, searches open that index and leave the table unread.
+    """
 
     table: str = "entity_master"
     id_column: str = "childcompanyid"
@@ -43,6 +47,7 @@ class Master:
     parent_column: str = "parentcompanyid"
     embedding_column: str = "embedding"
     changes_table: str = "entity_changes"
+    index: str | None = None
 
 
 @dataclass(frozen=True)
@@ -98,6 +103,21 @@ class Rollup:
             raise ValueError(f"the parent limit {self.parent} lies above {self.child}")
 
 
+@dataclass(frozen=True)
+class MinHash:
+    """The bands of the approximate name search. The defaults find 98% of pairs that score 75.
+
+    Longer bands compare fewer unlike names, but more of them are needed to find the same share.
+    """
+
+    bands: int = 28
+    band_length: int = 4
+
+    def __post_init__(self) -> None:
+        if min(self.bands, self.band_length) < 1:
+            raise ValueError("the number and the length of the bands must be at least 1")
+
+
 @dataclass(frozen=True)
 class Model:
     """A language model's options and the fixed wording around each name's prompt."""
@@ -111,10 +131,18 @@ class Model:
 
 @dataclass(frozen=True)
 class Calls:
-    """How hard an outside service is pressed: calls in flight, and rows in each call."""
+    """How hard an outside service is pressed, and how much of its failing is put up with.
+
+    ``parallel`` calls of ``batch_size`` rows are in flight. A failed one is tried again ``retries``
+    times, after a pause that starts at ``pause_seconds`` and doubles. A job publishes nothing if
+    more than ``max_failed_share`` of a service's rows, rounded up, stay unanswered.
+    """
 
     parallel: int = 120
     batch_size: int = 256
+    retries: int = 2
+    pause_seconds: float = 0.5
+    max_failed_share: float = 0.01
 
     def __post_init__(self) -> None:
         if min(self.parallel, self.batch_size) < 1:
@@ -166,6 +194,7 @@ class Config:
     reviews_table: str = "match_reviews"
     dimensions: int = 64
     search: str = "exact"
+    minhash: MinHash = MinHash()
     cleaning: Cleaning = Cleaning()
     scoring: Scoring = Scoring()
     bands: Bands = Bands()
@@ -184,6 +213,13 @@ class Config:
             if len(set(names)) < len(names):
                 raise ValueError(f"each source needs its own {attribute}, but they are {names}")
 
+    def sent_and_received(self) -> tuple[Source, ...]:
+        """The two sources of a job that tells payments sent from payments received."""
+        if len(self.sources) != 2:
+            tables = ", ".join(source.table for source in self.sources)
+            raise ValueError(f"this job takes two sources, sent and received, but got {tables}")
+        return self.sources
+
     def updated(self, settings: Mapping[str, Any]) -> Config:
         """A copy with the given settings, nested like the sections; the rest stays as it is."""
         if "sources" in settings:

@@ -67,18 +67,29 @@ def declines(name: Column) -> Column:
     return F.upper(name) == UNMATCHED
 
 
+def reply_outcome(reply: Column, config: Config) -> dict[str, Column]:
+    """The model's choice, which is null unless it is usable, and its explanation."""
+    said = read_tagged(reply)
+    choice = _if_usable(said.name, ~declines(said.name), config)
+    return {ENTITY_NAME: choice, EXPLANATION: said.explanation}
+
+
+def fallback_name(score: Column, candidate: Column, config: Config) -> Column:
+    """For a name that the model didn't settle: a strong candidate, or else no match."""
+    strong = (score >= config.scoring.fallback_score) & ~looks_numeric(candidate)
+    return F.coalesce(_if_usable(candidate, strong, config), F.lit(NO_MATCH))
+
+
 def reply_first_outcome(
     score: Column, candidate: Column, reply: Column, config: Config
 ) -> dict[str, Column]:
     """The model's choice; failing that a strong candidate; failing that no match."""
-    said = read_tagged(reply)
+    said, fallback = reply_outcome(reply, config), fallback_name(score, candidate, config)
+    return said | {ENTITY_NAME: F.coalesce(said[ENTITY_NAME], fallback)}
 
-    def offer(name: Column, acceptable: Column) -> Column:
-        return F.when(acceptable & (F.length(name) >= config.cleaning.min_name_length), name)
 
-    strong = (score >= config.scoring.fallback_score) & ~looks_numeric(candidate)
-    choices = offer(said.name, ~declines(said.name)), offer(candidate, strong), F.lit(NO_MATCH)
-    return {ENTITY_NAME: F.coalesce(*choices), EXPLANATION: said.explanation}
+def _if_usable(name: Column, acceptable: Column, config: Config) -> Column:
+    return F.when(acceptable & (F.length(name) >= config.cleaning.min_name_length), name)
 
 
 def level_from_score(score: Column, rollup: Rollup) -> Column:

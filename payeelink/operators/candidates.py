@@ -5,9 +5,13 @@ by one. Boosting and merging expect the hits to carry candidate names, null for
 name can't be one; the search works these out once per entity.
 """
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payeelink.cluster import checkpoint_with
 from payeelink.columns import CLEAN, ENTITY_ID, ENTITY_NAME, HITS, KEYWORD
 from payeelink.config import Scoring
 from payeelink.functions.names import keyword
@@ -72,7 +76,7 @@ def boosted_hit_rows(searched: DataFrame, scoring: Scoring) -> DataFrame:
     )
 
 
-def best_candidates(searched: DataFrame, scoring: Scoring) -> DataFrame:
+def best_candidates(searched: DataFrame, scoring: Scoring, *also: Column | str) -> DataFrame:
     """Each cleaned name with its best ``candidates``, and the first one's name and score.
 
     Entities with equal names are one candidate with their highest score. Among equal scores, the
@@ -101,7 +105,34 @@ def best_candidates(searched: DataFrame, scoring: Scoring) -> DataFrame:
     return (
         searched.withColumns({"found": found, "whole": F.upper(CLEAN), "brand": F.upper(KEYWORD)})
         .withColumn("ranked", F.sort_array(keys))
-        .select(CLEAN, F.transform(leading, candidate).alias("candidates"))
+        .select(CLEAN, *also, F.transform(leading, candidate).alias("candidates"))
         .withColumn("raw_vector_score", F.coalesce(first["score"], F.lit(0.0)))
         .withColumn("top_candidate_name", F.coalesce(first["name"], F.lit("")))
     )
+
+
+def strong_candidates(names: DataFrame, search: Search, scoring: Scoring) -> DataFrame:
+    """The first of each name's ``best_candidates``, right wherever it reaches the fallback score.
+
+    Hits too weak to be boosted that far aren't looked for, which lets a large index skip most of
+    its entries. They could matter in one way only: by their order they break a tie between
+    candidates that just the keyword brought. The few names with such a tie are searched in full.
+    """
+    boosts = scoring.keyword_in_candidate, scoring.name_in_candidate, scoring.candidate_in_keyword
+    floor = (scoring.fallback_score - 0.01) / max(1, *boosts) / max(1, scoring.keyword_weight)
+    searched = search_twice(names, partial(search, min_score=floor))
+
+    score, first = F.col("raw_vector_score"), F.col("top_candidate_name")
+    tied = (score >= scoring.fallback_score) & F.get("candidates", 1)["score"].eqNullSafe(score)
+    in_doubt = tied & (F.array_position("by_name", first) == 0)
+    by_name = F.col(HITS)[ENTITY_NAME].alias("by_name")
+    best = best_candidates(searched, replace(scoring, candidates=2), by_name, KEYWORD_HITS)
+    doubtful_hits = F.when(in_doubt, F.col(KEYWORD_HITS)).alias(KEYWORD_HITS)
+    best, figures = checkpoint_with(
+        best.select(CLEAN, score, first, doubtful_hits), doubts=F.count(KEYWORD_HITS)
+    )
+    sure = best.where(F.col(KEYWORD_HITS).isNull()).drop(KEYWORD_HITS)
+    if not figures["doubts"]:
+        return sure
+    doubts = best.select(CLEAN, keyword(CLEAN).alias(KEYWORD), KEYWORD_HITS).dropna()
+    return sure.union(best_candidates(search(doubts, CLEAN), scoring).select(*sure.columns))

@@ -5,19 +5,23 @@ must be picklable and should open its connection on first use.
 """
 
 import logging
+import math
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from time import sleep
 from typing import Any
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from payeelink.cluster import checkpoint, task_count
-from payeelink.columns import EMBEDDING
+from payeelink.columns import EMBEDDING, FAILED
 from payeelink.config import Calls, Model
 
 Hook = Callable[[pd.DataFrame], Sequence[Any]]
@@ -28,24 +32,53 @@ Judge = Callable[[pd.DataFrame, Model], Sequence[str | None]]
 # Gets texts and gives their vectors.
 Embedder = Callable[[pd.Series], Sequence[Sequence[float] | None]]
 
+_FAILURES_OF_AN_OUTAGE = 16
+
+
+class ServiceError(RuntimeError):
+    """An outside service left more rows unanswered than a job may publish with."""
+
+
+@dataclass
+class Failures:
+    """A job's count of the rows that outside services failed on."""
+
+    calls: Calls
+    rows: int = 0
+
+    def admit(self, answers: DataFrame, service: str) -> DataFrame:
+        """The stored answers without their column ``failed``, unless too many of them did."""
+        asked, failed = answers.agg(F.count("*"), F.count_if(FAILED)).first()
+        if failed > math.ceil(self.calls.max_failed_share * asked):
+            raise ServiceError(f"the {service} failed on {failed} of {asked} rows")
+        self.rows += failed
+        return answers.drop(FAILED)
+
+
+def name_of(hook: object) -> str:
+    """A hook's printed form without memory addresses, so that it is the same after a restart."""
+    return re.sub(r" at 0x[0-9a-fA-F]+", "", repr(hook))
+
 
 def call_in_batches(
     requests: DataFrame, hook: Hook, keep: Sequence[str], result: T.StructField, calls: Calls
 ) -> DataFrame:
-    """The ``keep`` columns of each request with the hook's result, null where the hook failed.
+    """The ``keep`` columns of each request with the hook's result, which is null if it ``failed``.
 
     At most ``calls.parallel`` calls are in flight. The answers are checkpointed, so no later use
     of them and no lost executor repeats the calls of a finished task.
     """
-    schema = T.StructType([*requests.select(*keep).schema, result])
+    schema = T.StructType([*requests.select(*keep).schema, result]).add(FAILED, "boolean")
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        caller, kind = Caller(hook, calls), to_arrow_type(result.dataType)
         for batch in batches:
             for start in range(0, len(batch), calls.batch_size):
                 rows = batch.slice(start, calls.batch_size)
-                results = _isolating_failures(hook, rows.to_pandas())
-                column = pa.array(results, to_arrow_type(result.dataType), from_pandas=True)
-                yield rows.select(keep).append_column(result.name, column)
+                results, numbers = caller.ask(rows.to_pandas()), range(len(rows))
+                values = pa.array([results.get(row) for row in numbers], kind, from_pandas=True)
+                failed = pa.array([row not in results for row in numbers])
+                yield pa.record_batch([*rows.select(keep).columns, values, failed], schema.names)
 
     return checkpoint(among_callers(requests, keep[0], calls).mapInArrow(answer, schema))
 
@@ -55,24 +88,55 @@ def among_callers(requests: DataFrame, key: str, calls: Calls) -> DataFrame:
     return requests.repartition(min(calls.parallel, task_count(requests.sparkSession)), key)
 
 
-def _isolating_failures(hook: Hook, rows: pd.DataFrame) -> list:
-    """Call the hook; if it fails, halve the batch until the failing rows stand alone."""
-    try:
-        results = list(hook(rows))
-        if len(results) != len(rows):
-            raise ValueError(f"{len(results)} results came back for {len(rows)} rows")
-        return results
-    except Exception as error:
-        if len(rows) == 1:
-            logging.getLogger(__name__).warning("a model call failed: %r", error)
-            return [None]
-    middle = len(rows) // 2
-    halves = rows.iloc[:middle], rows.iloc[middle:].reset_index(drop=True)
-    return [result for half in halves for result in _isolating_failures(hook, half)]
+@dataclass
+class Caller:
+    """One task's calls of a hook.
+
+    A batch that fails is tried again after growing pauses, and then halved until the rows that
+    cause the failure stand alone. Once many in a row have failed alone, the service is taken to be
+    down: from then on each batch is tried with a single row, until one is answered again.
+    """
+
+    hook: Hook
+    calls: Calls
+    failed_alone: int = 0
+
+    def ask(self, rows: pd.DataFrame) -> dict[int, Any]:
+        """The results that could be had, by the rows' index."""
+        results = {}
+        if self._is_down:
+            results, rows = self._call(rows[:1], self.calls.retries), rows[1:]
+        return results | self._isolating_failures(rows, self.calls.retries)
+
+    @property
+    def _is_down(self) -> bool:
+        return self.failed_alone >= _FAILURES_OF_AN_OUTAGE
+
+    def _isolating_failures(self, rows: pd.DataFrame, retries: int = 0) -> dict[int, Any]:
+        if self._is_down or not len(rows):
+            return {}
+        if (results := self._call(rows, retries)) or len(rows) == 1:
+            return results
+        middle = len(rows) // 2
+        return self._isolating_failures(rows[:middle]) | self._isolating_failures(rows[middle:])
+
+    def _call(self, rows: pd.DataFrame, retries: int) -> dict[int, Any]:
+        for attempt in range(retries + 1):
+            if attempt:
+                sleep(self.calls.pause_seconds * 2 ** (attempt - 1))
+            try:
+                results = dict(zip(rows.index, self.hook(rows.reset_index(drop=True)), strict=True))
+            except Exception as error:
+                logging.getLogger(__name__).warning("%d rows failed: %r", len(rows), error)
+            else:
+                self.failed_alone = 0
+                return results
+        self.failed_alone += len(rows) == 1
+        return {}
 
 
 def embed(texts: DataFrame, column: str, embedder: Embedder, calls: Calls) -> DataFrame:
-    """Rows with distinct, non-null texts, each with the ``embedding`` of its text."""
+    """Rows with distinct, non-null texts, with each text's ``embedding`` unless that ``failed``."""
     result = T.StructField(EMBEDDING, T.ArrayType(T.FloatType()))
     keep = [column, *texts.drop(column).columns]
     return call_in_batches(texts, lambda rows: embedder(rows[column]), keep, result, calls)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payeelink.cluster import checkpoint
-from payeelink.columns import REPLY
+from payeelink.columns import FAILED, REPLY
 from payeelink.config import Calls, Model
 from payeelink.functions.replies import prompt
 from payeelink.operators.changes import latest
@@ -71,4 +71,4 @@ def adjudicate(
     else:
         result = T.StructField(REPLY, T.StringType())
         replies = call_in_batches(requests, lambda rows: judge(rows, model), [key], result, calls)
-    return replies.withColumn("failed", F.col(REPLY).isNull())
+    return replies.withColumn(FAILED, F.col(REPLY).isNull())

@@ -67,9 +67,9 @@ def merge_customer_changes(
     """Store the customer table, merge its change feed into it in batches, and return it."""
     inputs = Inputs(spark, data)
     stored = FeedTable(spark, f"{work_folder(spark, output)}/customers", CUSTOMER_ID)
-    stored.start_from(inputs.table(CUSTOMERS))
+    stored.rest_on(inputs.table(CUSTOMERS))
     for batch in _in_batches(inputs.table(CUSTOMER_CHANGES), batches):
-        stored.add(batch)
+        stored.upsert(batch)
     return stored.current().select(*inputs.table(CUSTOMERS).columns, "changed_at")
 
 

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payeelink.cluster import checkpoint, in_parallel
-from payeelink.columns import CLEAN, EMBEDDING, ENTITY_ID, ENTITY_NAME, FEATURES, RAW
+from payeelink.cluster import checkpoint, counted, in_parallel
+from payeelink.columns import CLEAN, EMBEDDING, ENTITY_ID, ENTITY_NAME, FAILED, FEATURES, RAW
 from payeelink.config import DEFAULT, Config
 from payeelink.functions.names import keyword, normalized_key
 from payeelink.functions.similarity import usable_vector
@@ -19,10 +19,15 @@ from payeelink.plans.run import Run
 from payeelink.search.cells import Cells
 from payeelink.search.vectors import with_vectors
 from payeelink.sources.inputs import Inputs
-from payeelink.sources.tables import Folder, open_output, work_folder
+from payeelink.sources.stages import Stages
+from payeelink.sources.tables import Folder, Tables, open_output, work_folder
 
 __all__ = ["embed_company_names", "cluster_master_vectors"]
 
+ENTITY_VECTORS, TEXT_VECTORS = "entity_vectors", "text_vectors"
+
+_WRITTEN = "with-origins"
+
 
 def embed_company_names(
     spark: SparkSession,
@@ -37,27 +42,36 @@ def embed_company_names(
     the search texts that the vector table lacks. Each text goes to the ``embedder`` once. Without
     one, a vector that the feed brings is kept, and any other is estimated by a model learned
     from the supplied vectors, which keeps it comparable with them. The result lists what was added.
+
+    Every stored vector has its ``origin``: supplied, feed, model, estimated or failed. A later run
+    with the same ``output`` asks again only where a call failed, or where an embedder can now
+    replace a vector that it didn't make.
     """
     run, outputs = Run(spark, data, config), open_output(spark, output)
     usable, supplied = usable_vector(F.col(EMBEDDING), config.dimensions), run.inputs.text_vectors()
     master, unseen = in_parallel(
         spark, [lambda: _changed_master(run.inputs, usable), lambda: _unseen_texts(run)]
     )
-    wanted = (
+    needed = (
         master.where("due")
         .select(F.lit("entity"), ENTITY_ID, ENTITY_NAME, F.when(F.lit(embedder is None), usable))
         .union(unseen.select(F.lit("search_text"), F.lit(None), "query_text", F.lit(None)))
         .toDF("kind", ENTITY_ID, "text", "from_feed")
     )
+    lasting = ["model"] if embedder else ["model", "feed", "estimated"]
+    needed = checkpoint(_with_earlier_vectors(needed, outputs, lasting))
+    kept = needed.where(F.col("origin").isNotNull()).drop("from_feed")
+    wanted = needed.where(F.col("origin").isNull()).drop("origin", EMBEDDING)
 
-    texts = wanted.where(F.col("from_feed").isNull()).select("text").distinct()
+    texts, count = counted(wanted.where(F.col("from_feed").isNull()).select("text").distinct())
     if embedder:
         computed = embed(texts, "text", embedder, config.calls)
     else:
         named = run.inputs.master(EMBEDDING).select(ENTITY_NAME, usable)
-        known = supplied.select("query_text", usable).union(named).toDF("text", EMBEDDING)
-        computed = TrigramVectors.fit(known.dropna(), config.dimensions).embed(texts)
-    origin = F.when(F.col("from_feed").isNotNull(), "feed").when(usable.isNull(), "failed")
+        known = supplied.select("query_text", usable).union(named).toDF("text", EMBEDDING).dropna()
+        estimator = TrigramVectors.fit(known.where(F.lit(count > 0)), config.dimensions)
+        computed = estimator.embed(texts).withColumn(FAILED, F.lit(False))
+    origin = F.when(F.col("from_feed").isNotNull(), "feed").when(F.col(FAILED), "failed")
     answered = Lookup.of(computed, "text").attach(wanted)
     added = answered.select(
         "kind",
@@ -67,15 +81,33 @@ def embed_company_names(
         F.coalesce("from_feed", usable).alias(EMBEDDING),
     )
 
-    is_entity = F.col("kind") == "entity"
-    new_entities = added.where(is_entity).select(ENTITY_ID, "text", EMBEDDING)
-    new_texts = added.where(~is_entity).select("text", EMBEDDING).dropna()
+    made, is_entity = added.unionByName(kept), F.col("kind") == "entity"
+    as_supplied = F.lit("supplied").alias("origin")
     tables = {
-        "entity_vectors": master.where(~F.col("due")).drop("due").union(new_entities),
-        "text_vectors": supplied.select("query_text", EMBEDDING).union(new_texts),
+        ENTITY_VECTORS: master.where(~F.col("due"))
+        .select(ENTITY_ID, ENTITY_NAME, EMBEDDING, as_supplied)
+        .union(made.where(is_entity).select(ENTITY_ID, "text", EMBEDDING, "origin")),
+        TEXT_VECTORS: supplied.select("query_text", EMBEDDING, as_supplied).union(
+            made.where(~is_entity).select("text", EMBEDDING, "origin")
+        ),
     }
-    in_parallel(spark, (partial(outputs.write, *table) for table in tables.items()))
-    return added
+    store = Stages(outputs, _WRITTEN).store
+    in_parallel(spark, (partial(store, *table) for table in tables.items()))
+    return added.withColumn("origin", F.nvl2(EMBEDDING, "origin", F.lit("failed")))
+
+
+def _with_earlier_vectors(needed: DataFrame, outputs: Tables, origins: list[str]) -> DataFrame:
+    """Add the ``embedding`` and ``origin`` that an earlier run stored, if it is one of these."""
+    if not all(outputs.is_stamped(table, _WRITTEN) for table in (ENTITY_VECTORS, TEXT_VECTORS)):
+        blanks = {EMBEDDING: "array<float>", "origin": "string"}
+        return needed.withColumns({name: F.lit(None).cast(kind) for name, kind in blanks.items()})
+    entities = outputs.read(ENTITY_VECTORS).withColumnRenamed(ENTITY_NAME, "text")
+    texts = outputs.read(TEXT_VECTORS).withColumnRenamed("query_text", "text")
+    earlier = entities.unionByName(texts, allowMissingColumns=True)
+    # Inside a struct, the null id of a search text still equals itself.
+    subject = F.struct(ENTITY_ID, "text").alias("subject")
+    lasting = earlier.where(F.col("origin").isin(origins)).select(subject, EMBEDDING, "origin")
+    return needed.select("*", subject).join(lasting, "subject", "left").drop("subject")
 
 
 def _changed_master(inputs: Inputs, usable: Column) -> DataFrame:

@@ -10,6 +10,7 @@ from payeelink.functions.decisions import REFUSALS, UNMATCHED, declines
 from payeelink.functions.names import normalized_key
 from payeelink.functions.replies import Reading, read_banded, read_banded_strictly, read_tagged
 from payeelink.functions.text import normalize, strip_white_space
+from payeelink.operators.candidates import best_candidates, search_twice
 from payeelink.operators.decisions import uncertain
 from payeelink.operators.lookup import Lookup
 from payeelink.operators.model_calls import BestCandidateJudge, Judge
@@ -37,7 +38,7 @@ _REQUEST = ("prompt", "max_tokens", "temperature")
 def render_review_prompts(spark: SparkSession, data: str, config: Config = DEFAULT) -> DataFrame:
     """The prompt for each name in the uncertain band. Sure and hopeless names cost no call."""
     run = Run(spark, data, config)
-    banded = run.banding(config.bands.candidates)(run.normalized.names())
+    banded = run.banding_for_review()(run.normalized.names())
     requests = with_requests(uncertain(banded), NORMALIZED, "banded", config.banded_model)
     return requests.select(NORMALIZED, CONFIDENCE, *_REQUEST)
 
@@ -96,8 +97,10 @@ def _parsed(log: DataFrame, said: Reading) -> DataFrame:
 def reply_grounding_check(spark: SparkSession, data: str, config: Config = DEFAULT) -> DataFrame:
     """Whether each reply names one of its candidates, another entity, or one that doesn't exist."""
     run = Run(spark, data, config)
-    candidates = run.candidates()
-    said = candidates.join(run.tagged_replies(candidates), CLEAN).select(
+    search, names = run.candidate_search(), run.cleaned.names()
+    replies = checkpoint(run.tagged_replies(names).join(names, CLEAN, "left_semi"))
+    candidates = best_candidates(search_twice(replies.select(CLEAN), search), config.scoring)
+    said = candidates.join(replies, CLEAN).select(
         CLEAN,
         "reply_id",
         read_tagged(REPLY).name.alias("matched_name"),

@@ -68,7 +68,7 @@ def clean_names_denoised(spark: SparkSession, data: str, config: Config = DEFAUL
 
 def name_registry_basic(spark: SparkSession, data: str, config: Config = DEFAULT) -> DataFrame:
     """Each normalized name once, with its rows among the payments sent and those received."""
-    sent, received = config.sources[:2]
+    sent, received = config.sent_and_received()
 
     def rows_in(source: Source) -> Column:
         return total(F.when(F.col(SOURCE) == source.table, F.col(ROW_COUNT)))

@@ -5,15 +5,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payeelink.cluster import checkpoint
+from payeelink.cluster import checkpoint, new_folder
 from payeelink.columns import ENTITY_ID, ENTITY_NAME, EXPLANATION, LEVEL, NORMALIZED, REPLY
 from payeelink.config import DEFAULT, NOISE_WORDS, Cleaning, Config, Source
 from payeelink.functions.decisions import NO_MATCH, UNMATCHED, UNMATCHED_AUDIT_TEXT
-from payeelink.operators.decisions import decide_by_reply, uncertain, with_audit_text
+from payeelink.operators.decisions import uncertain, with_audit_text
 from payeelink.operators.model_calls import BestCandidateJudge, HashingEmbedder, Judge
 from payeelink.operators.registry import Resolution
 from payeelink.plans.run import BANDED_OUTCOME, BANDED_UNSEARCHED, Run
 from payeelink.search.master import SearchOpener, configured_search, embedding_search
+from payeelink.search.stored import master_index
+from payeelink.sources.inputs import Inputs
 from payeelink.sources.tables import open_output
 
 __all__ = [
@@ -25,6 +27,7 @@ __all__ = [
     "resolve_banded_strict",
     "resolve_banded_vectors",
     "resolve_banded_approx",
+    "resolve_against_stored_index",
     "resolve_parent_rollup",
 ]
 
@@ -38,6 +41,9 @@ WITHOUT_MODEL = Config(
     )
 )
 
+# Vectors that are computed on the spot are searched by cells, as an index service would do it.
+BY_CELLS = Config(search="approximate_vectors")
+
 PROFILES = Source(
     "customer_metrics", "customer_id", "customer_name", "entity_resolution_customer_llm"
 )
@@ -61,8 +67,7 @@ def resolve_config_driven(
     'No Clear Match'. Replies come from the log unless a ``judge`` is given.
     """
     run = Run(spark, data, config, judge, open_search)
-    candidates = run.candidates() if judge is None else checkpoint(run.candidates())
-    decisions = decide_by_reply(candidates, run.tagged_replies(candidates), config)
+    decisions = run.reply_first_deciding()(run.cleaned.names())
     resolution = Resolution.of(run.cleaned, decisions, {ENTITY_NAME: NO_MATCH})
     return run.publish(resolution, open_output(spark, output))
 
@@ -85,7 +90,7 @@ def resolve_with_live_model(
     spark: SparkSession,
     data: str,
     output: str | None = None,
-    config: Config = DEFAULT,
+    config: Config = BY_CELLS,
     judge: Judge | str | None = None,
     open_search: SearchOpener | None = None,
 ) -> DataFrame:
@@ -144,6 +149,22 @@ def resolve_banded_approx(
     return resolve_banded(spark, data, output, replace(config, search="approximate"))
 
 
+def resolve_against_stored_index(
+    spark: SparkSession, data: str, output: str | None = None, config: Config = DEFAULT
+) -> DataFrame:
+    """The banded job on the master's standing index, which it neither builds nor changes.
+
+    The index is the one at ``config.master.index``; every other resolution job can be given that
+    setting too. Without it, an index is first synced from the master and its changes in a new
+    shared folder.
+    """
+    if config.master.index is None:
+        inputs, folder = Inputs(spark, data, config), new_folder(spark, "index")
+        master_index(spark, folder).sync(inputs.master(), inputs.master_changes())
+        config = config.updated({"master": {"index": folder}})
+    return resolve_banded(spark, data, output, config)
+
+
 def resolve_parent_rollup(
     spark: SparkSession, data: str, output: str | None = None, config: Config = WITHOUT_MODEL
 ) -> DataFrame:

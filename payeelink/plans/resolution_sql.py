@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from payeelink.config import NOISE_WORDS
-from payeelink.plans.common_sql import REST_OF_LINE
+from payeelink.plans.common_sql import REST_OF_LINE, changed
 from payeelink.plans.model_replies_sql import BANDED_READINGS, TAGGED_READINGS, newest
 from payeelink.plans.names_sql import (
     CLEANED_ROWS,
@@ -95,6 +95,10 @@ BANDED_NAMES = _banded_names(BANDS)
 BANDED_ROWS = banded_rows(BANDED_NAMES)
 STRICTLY_BANDED_ROWS = banded_rows(_banded_names(BANDS, _STRICT_READINGS))
 BANDED_ROWS_BY_VECTORS = banded_rows(_banded_names(banded(vector_hits(NORMALIZED_NAMES, 1))))
+BANDED_ROWS_ON_CHANGED_MASTER = f"""
+WITH new_master AS ({changed("entity_master", "entity_changes", "childcompanyid")})
+{banded_rows(_banded_names(banded(trigram_hits(NORMALIZED_NAMES, 1, "new_master"))))}
+"""
 
 ROLLED_UP_ROWS = f"""
 SELECT source, sor_id, src_company_name_raw, childcompanyid, childcompanyname,

@@ -2,21 +2,31 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import replace
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payeelink.cluster import checkpoint, in_background, in_parallel
-from payeelink.columns import CLEAN, ENTITY_NAME, EXPLANATION, LEVEL, NORMALIZED, PARENT_ID, SOURCE
+from payeelink.columns import (
+    CLEAN,
+    ENTITY_NAME,
+    EXPLANATION,
+    HITS,
+    LEVEL,
+    NORMALIZED,
+    PARENT_ID,
+    REPLY,
+    SOURCE,
+)
 from payeelink.config import Config, Source
-from payeelink.functions.decisions import UNMATCHED
+from payeelink.functions.decisions import REVIEW, UNMATCHED, fallback_name, reply_outcome
 from payeelink.functions.names import candidate_name
-from payeelink.operators.candidates import best_candidates, search_twice
+from payeelink.operators.candidates import best_candidates, search_twice, strong_candidates
 from payeelink.operators.decisions import (
     decide_by_band,
     decide_by_ownership,
+    decide_by_reply,
     possible_owners,
     uncertain,
     with_bands,
@@ -73,13 +83,30 @@ class Run:
     def searching(self, wanted: Wanted) -> Search:
         """A search of the master, whose index is prepared while the caller reads the sources."""
         opened = in_background(self.spark, partial(self._open_search, self.inputs, wanted))
-        return lambda texts, column: opened.result()(texts, column)
+        return lambda texts, column, min_score=None: opened.result()(texts, column, min_score)
 
     def banding(self, k: int, min_score: float | None = None) -> Step:
         """A step that searches distinct normalized names and adds candidates, score and band."""
         search = self.searching(Wanted(k, min_score))
         return lambda names: with_bands(search(names, NORMALIZED), self.config.bands)
 
+    def banding_for_review(self) -> Step:
+        """A step like ``banding`` that gives all their candidates to the uncertain names alone.
+
+        Strong hits settle the band. Weak ones, which are costly to find, are then looked for only
+        where an uncertain name's list isn't full yet.
+        """
+        bands = self.config.bands
+        search = self.searching(Wanted(bands.candidates))
+
+        def band(names: DataFrame) -> DataFrame:
+            strong = checkpoint(with_bands(search(names, NORMALIZED, bands.low), bands))
+            short = (F.col("band") == REVIEW) & (F.size(HITS) < bands.candidates)
+            filled = search(strong.where(short).select(*names.columns), NORMALIZED)
+            return strong.where(~short).unionByName(with_bands(filled, bands))
+
+        return band
+
     def banded_deciding(self, weak_hits: bool = False) -> Step:
         """A step that takes distinct normalized names all the way to their banded outcome.
 
@@ -92,12 +119,12 @@ class Run:
             logged = newest_replies(self.inputs.reply_log("banded"), NORMALIZED)
             return lambda names: decide_by_band(band(names), logged, bands)
 
-        band = self.banding(bands.candidates)
+        band = self.banding(bands.candidates) if weak_hits else self.banding_for_review()
 
         def decide(names: DataFrame) -> DataFrame:
             banded = checkpoint(band(names))
             replies = adjudicate(uncertain(banded), NORMALIZED, "banded", model, self.judge, calls)
-            return decide_by_band(banded, replies, bands)
+            return decide_by_band(banded, self.inputs.failures.admit(replies, "judge"), bands)
 
         return decide
 
@@ -122,12 +149,15 @@ class Run:
 
     def searches(self, as_candidates: bool) -> DataFrame:
         """The hits of both searches for each cleaned name, under stored or candidate names."""
-        wanted = Wanted(self.config.scoring.hits_per_search)
-        if as_candidates:
-            wanted = replace(wanted, label=partial(candidate_name, config=self.config))
-        search = self.searching(wanted)
+        k = self.config.scoring.hits_per_search
+        search = self.candidate_search() if as_candidates else self.searching(Wanted(k))
         return search_twice(self.cleaned.names(), search)
 
+    def candidate_search(self) -> Search:
+        """The main job's search, whose hits carry candidate names."""
+        label = partial(candidate_name, config=self.config)
+        return self.searching(Wanted(self.config.scoring.hits_per_search, label=label))
+
     def candidates(self) -> DataFrame:
         """The best candidates of each cleaned name."""
         return best_candidates(self.searches(as_candidates=True), self.config.scoring)
@@ -139,6 +169,31 @@ class Run:
         model, calls = self.config.tagged_model, self.config.calls
         return adjudicate(candidates, CLEAN, "tagged", model, self.judge, calls)
 
+    def reply_first_deciding(self) -> Step:
+        """A step that takes distinct cleaned names all the way to the main job's outcome.
+
+        A judge is shown every name's candidates. With logged replies, only the names that have no
+        usable one are searched, and only for a candidate that is strong enough to stand in.
+        """
+        config, search = self.config, self.candidate_search()
+
+        def by_judge(names: DataFrame) -> DataFrame:
+            candidates = checkpoint(best_candidates(search_twice(names, search), config.scoring))
+            replies = self.inputs.failures.admit(self.tagged_replies(candidates), "judge")
+            return decide_by_reply(candidates, replies, config)
+
+        def by_log(names: DataFrame) -> DataFrame:
+            outcome, settled = reply_outcome(F.col(REPLY), config), F.col(ENTITY_NAME).isNotNull()
+            replied = names.join(self.tagged_replies(names), CLEAN, "left").withColumns(outcome)
+            replied = checkpoint(replied.select(CLEAN, *outcome))
+            best = strong_candidates(replied.where(~settled).select(CLEAN), search, config.scoring)
+            fallback = fallback_name(F.col("raw_vector_score"), F.col("top_candidate_name"), config)
+            both = replied.join(best.select(CLEAN, fallback.alias("fallback")), CLEAN, "left")
+            chosen = F.coalesce(ENTITY_NAME, "fallback").alias(ENTITY_NAME)
+            return both.select(CLEAN, chosen, EXPLANATION)
+
+        return by_log if self.judge is None else by_judge
+
     def output_rows(self, source: Source, resolution: Resolution) -> DataFrame:
         """The rows of a source's output table."""
         return resolution.apply(self.inputs.source_rows(source)).drop(SOURCE)
@@ -147,8 +202,11 @@ class Run:
         """Replace each source's output table and the report; return the outputs as stored."""
         logger.info("%d distinct names were searched", resolution.names_searched)
         tables = {s.output_table: self.output_rows(s, resolution) for s in self.config.sources}
-        searched = F.lit(resolution.names_searched).cast("bigint").alias("names_searched")
-        tables[REPORT_TABLE] = self.spark.range(0, 1, numPartitions=1).select(searched)
+        report = dict(
+            names_searched=resolution.names_searched, failed_calls=self.inputs.failures.rows
+        )
+        figures = (F.lit(figure).cast("bigint").alias(name) for name, figure in report.items())
+        tables[REPORT_TABLE] = self.spark.range(0, 1, numPartitions=1).select(*figures)
         *stored, _ = in_parallel(self.spark, (partial(outputs.write, *t) for t in tables.items()))
         return by_source(dict(zip(self.config.sources, stored)))
 

@@ -1,7 +1,7 @@
 """Jobs that put the data stewards' verdicts back into resolution, and grade it by them."""
 
 from dataclasses import replace
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from payeelink.operators.lookup import Lookup
 from payeelink.operators.ordered import first_per_group
 from payeelink.operators.registry import Resolution, commonest_spelling
 from payeelink.operators.verdicts import confirmed_outcomes, standing_verdicts, with_vetoes
-from payeelink.plans.reports import compare_resolution_variants
+from payeelink.plans.reports import compare_variants
 from payeelink.plans.run import BANDED_OUTCOME, BANDED_UNSEARCHED, Run
 from payeelink.search.index import best_hit, hit_rows
 from payeelink.sources.inputs import Inputs
@@ -62,7 +62,7 @@ def resolve_with_learned_scorer(
     scorer is the one saved at ``model_path``, or else is learned now from all verdicts.
     """
     run = Run(spark, data, config)
-    band = run.banding(config.bands.candidates, config.bands.low)
+    band = run.banding_for_review()
     scorer, banded = in_parallel(
         spark,
         [
@@ -97,14 +97,19 @@ def resolution_accuracy(spark: SparkSession, data: str, config: Config = DEFAULT
     """How often the banded and the main job give a spelling the entity that stewards confirmed.
 
     One row per ``variant`` and ``result`` ('right', 'wrong' or 'unmatched'), with its spellings and
-    their payment rows. Spellings without a confirmed entity aren't graded.
+    their payment rows. Spellings without a confirmed entity are neither searched nor graded.
     """
-    inputs = Inputs(spark, data, config)
+    run = Run(spark, data, config)
 
+    @cache
     def truth() -> Lookup:
-        confirmed = confirmed_outcomes(standing_verdicts(inputs.verdicts(), inputs.master()))
+        standing = standing_verdicts(run.inputs.verdicts(), run.inputs.master())
         true_name = normalize(ENTITY_NAME).alias("true_name")
-        return Lookup.of(confirmed.select(NORMALIZED, true_name), NORMALIZED)
+        return Lookup.of(confirmed_outcomes(standing).select(NORMALIZED, true_name), NORMALIZED)
+
+    def with_truth(spellings: DataFrame) -> DataFrame:
+        keyed = spellings.withColumn(NORMALIZED, normalized_key(RAW))
+        return truth().attach(keyed, "inner", costly=True)
 
     def graded(variant: str) -> Column:
         result = (
@@ -114,10 +119,8 @@ def resolution_accuracy(spark: SparkSession, data: str, config: Config = DEFAULT
         )
         return F.struct(F.lit(variant).alias("variant"), result.alias("result"))
 
-    comparing = partial(compare_resolution_variants, spark, data, config)
-    confirmed, compared = in_parallel(spark, [truth, comparing])
     return (
-        confirmed.attach(compared.withColumn(NORMALIZED, normalized_key(RAW)), "inner", costly=True)
+        with_truth(compare_variants(run, lambda: with_truth(run.cleaned.frame)))
         .select(ROW_COUNT, F.inline(F.array(graded("banded"), graded("config"))))
         .groupBy("variant", "result")
         .agg(F.count("*").alias("spellings"), F.sum(ROW_COUNT).alias(ROW_COUNT))

@@ -37,10 +37,10 @@ def _summed_figures() -> list[Column]:
 
 def entity_payment_totals(spark: SparkSession, data: str, config: Config = DEFAULT) -> DataFrame:
     """The number and sum of the payments that each entity sent and received, in any spelling."""
-    run = Run(spark, data, config)
+    sources, run = config.sent_and_received(), Run(spark, data, config)
     roll_up = run.rolling_up()
     figures = []
-    for side, source in zip(_SIDES, config.sources, strict=True):
+    for side, source in zip(_SIDES, sources):
         own = F.col(SOURCE) == source.table
         figures.append(F.count_if(own).alias(f"{side}_count"))
         figures.append(F.sum(F.when(own, F.col("amount"))).alias(f"{side}_amount"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,17 +16,17 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payeelink.cluster import checkpoint, counted
+from payeelink.cluster import checkpoint_with, counted
 from payeelink.columns import FEATURES
 from payeelink.search.scorers import CosineScorer, Pairs, first_ranked, joined, unit_rows
 from payeelink.search.tiles import BLOCKS
 
-# The centers travel with every task, so their number is bounded.
-MAX_CELLS = 4096
+# The centers travel with every task. Asking for more values than this is an error.
+MAX_CENTER_VALUES = 2**24
 
-_SAMPLED_PER_CELL, _ROUGH_STEPS = 32, 2
+_ROUGH_STEPS = 2
 _SEED = 7
-_CHUNK_ROWS = 512
+_DISTANCES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -40,33 +41,31 @@ class Cells:
 
         Copies of a vector are one point with a weight, so they can't claim several cells.
         """
+        if count < 2:
+            raise ValueError(f"it takes at least two cells to divide vectors, not {count}")
         points, distinct = counted(_with_unit(vectors).groupBy("unit").count())
         if distinct < 2:
             return cls(np.array([point.unit.toArray() for point in points.collect()]))
-        means = KMeans(
-            featuresCol="unit",
-            weightCol="count",
-            k=min(max(count, 2), MAX_CELLS),
-            maxIter=steps,
-            seed=_SEED,
-        )
+        _check_size(count, len(points.first().unit))
+        means = KMeans(featuresCol="unit", weightCol="count", k=count, maxIter=steps, seed=_SEED)
         return cls(np.array(means.fit(points).clusterCenters()))
 
     @classmethod
-    def rough(cls, vectors: DataFrame, rows: int, count: int) -> Cells:
-        """Up to ``count`` cells from a few k-means steps over a sample of the ``rows`` vectors.
+    def rough(cls, vectors: DataFrame, count: int) -> Cells:
+        """Up to ``count`` cells from a few k-means steps over all distinct ``features``.
 
-        That is enough for cells that only steer a search, and its cost doesn't grow with the rows.
+        That is enough for cells that only steer a search.
         """
-        count = min(max(count, 2), MAX_CELLS)
-        share = min(1.0, count * _SAMPLED_PER_CELL / max(rows, 1))
-        sample = checkpoint(vectors.select(FEATURES).sample(share, _SEED).distinct())
-        seeds = sample.orderBy(F.xxhash64(FEATURES)).limit(count).toArrow()[FEATURES]
+        points, figures = checkpoint_with(
+            vectors.select(FEATURES).distinct(), dimensions=F.max(F.size(FEATURES))
+        )
+        _check_size(count, figures["dimensions"] or 0)
+        seeds = points.orderBy(F.xxhash64(FEATURES)).limit(count).toArrow()[FEATURES]
         if not len(seeds):
             return cls(np.zeros((0, 0)))
         cells = cls(unit_rows(seeds.combine_chunks()))
         for _ in range(_ROUGH_STEPS):
-            means = cls.around(sample.withColumn("cell", cells.nearest(FEATURES, 1)[0])).centers
+            means = cls.around(points.withColumn("cell", cells.nearest(FEATURES, 1)[0])).centers
             cells = cls(means[means.any(axis=1)])
         return cells
 
@@ -79,7 +78,7 @@ class Cells:
     @classmethod
     def from_frame(cls, centers: DataFrame) -> Cells:
         """Cells from a table of ``cell`` and ``center``."""
-        rows = dict(centers.where(F.col("cell") < MAX_CELLS).select("cell", "center").collect())
+        rows = dict(centers.select("cell", "center").collect())
         matrix = np.zeros((max(rows, default=-1) + 1, max(map(len, rows.values()), default=0)))
         for cell, center in rows.items():
             matrix[cell] = list(center)
@@ -91,21 +90,31 @@ class Cells:
         centers = pa.array(list(self.centers), pa.list_(pa.float64()))
         return spark.createDataFrame(pa.table({"cell": cells, "center": centers})).coalesce(1)
 
-    def _distances(self, vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """In chunks, the positions of the non-null vectors and their distances to all centers."""
+    def _chosen(
+        self, vectors: pa.Array, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    ) -> pa.Array:
+        """For each vector, the cells that ``choose`` marks given its position and distances."""
         filled, offsets = np.flatnonzero(vectors.is_valid()), 1 + (self.centers**2).sum(axis=-1)
-        for start in range(0, len(filled), _CHUNK_ROWS):
-            rows = filled[start : start + _CHUNK_ROWS]
+        counts, cells = np.zeros(len(vectors), np.int64), [np.empty(0, np.int32)]
+        step = math.ceil(_DISTANCES_AT_ONCE / max(len(self.centers), 1))
+        for start in range(0, len(filled) if len(self.centers) else 0, step):
+            rows = filled[start : start + step]
             squared = offsets - 2 * unit_rows(vectors.take(rows)) @ self.centers.T
-            yield rows, np.sqrt(squared.clip(0))
+            marked = choose(rows, np.sqrt(squared.clip(0)))
+            counts[rows] = marked.sum(axis=1)
+            cells.append(np.nonzero(marked)[1].astype(np.int32))
+        return pa.ListArray.from_arrays(np.append(0, counts.cumsum()), np.concatenate(cells))
 
     def nearest_in_batch(self, vectors: pa.Array, count: int) -> pa.Array:
         """Inside a task, the lists that ``nearest`` gives."""
         count = min(count, len(self.centers))
-        chosen = np.zeros((len(vectors), len(self.centers)), bool)
-        for rows, distances in self._distances(vectors):
-            chosen[rows[:, None], np.argpartition(distances, count - 1, axis=1)[:, :count]] = True
-        return _cell_lists(chosen)
+
+        def closest(_: np.ndarray, distances: np.ndarray) -> np.ndarray:
+            marked = np.zeros(distances.shape, bool)
+            np.put_along_axis(marked, np.argpartition(distances, count - 1)[:, :count], True, 1)
+            return marked
+
+        return self._chosen(vectors, closest)
 
     def nearest(self, vector: Column | str, count: int) -> Column:
         """The ``count`` cells nearest to a vector, in no order; none for a null vector."""
@@ -121,11 +130,8 @@ class Cells:
 
         @F.arrow_udf("array<int>")
         def choose(vectors: pa.Array, cosines: pa.Array) -> pa.Array:
-            chosen = np.zeros((len(vectors), len(self.centers)), bool)
-            reach = np.sqrt((2 - 2 * cosines.to_numpy()).clip(0)) + 1e-6
-            for rows, distances in self._distances(vectors):
-                chosen[rows] = distances - radii <= reach[rows, None]
-            return _cell_lists(chosen)
+            reach = np.sqrt((2 - 2 * cosines.to_numpy()).clip(0))[:, None] + 1e-6
+            return self._chosen(vectors, lambda rows, distances: distances - radii <= reach[rows])
 
         return choose(vector, cosine)
 
@@ -160,6 +166,11 @@ class CellRanker:
         return first_ranked(joined(found), k, CosineScorer.decimals)
 
 
+def _check_size(count: int, dimensions: int) -> None:
+    if count * dimensions > MAX_CENTER_VALUES:
+        raise ValueError(f"{count} centers of {dimensions} values are too many for every task")
+
+
 def _rows_by_cell(lists: pa.Array) -> dict[int, np.ndarray]:
     """For each cell in any of the lists, the positions of the lists that hold it."""
     filed = pa.table({"cell": lists.flatten(), "row": pc.list_parent_indices(lists)})
@@ -170,8 +181,3 @@ def _rows_by_cell(lists: pa.Array) -> dict[int, np.ndarray]:
 def _with_unit(vectors: DataFrame) -> DataFrame:
     dense = vectors.withColumn("dense", array_to_vector(F.col(FEATURES).cast("array<double>")))
     return Normalizer(inputCol="dense", outputCol="unit").transform(dense)
-
-
-def _cell_lists(chosen: np.ndarray) -> pa.Array:
-    borders = np.concatenate([[0], chosen.sum(axis=1).cumsum()])
-    return pa.ListArray.from_arrays(borders, np.nonzero(chosen)[1].astype(np.int32))

@@ -27,7 +27,7 @@ class DiceScorer(Scorer):
 
     def __init__(self, entries: pa.Array):
         self.positions = np.argsort(entries.value_lengths(), kind="stable")
-        self.entries = _Sets(entries.take(self.positions))
+        self.entries = Sets(entries.take(self.positions))
         self.chunk_rows = min(max(2**22 // len(entries), 32), 256)
 
     @cached_property
@@ -41,48 +41,38 @@ class DiceScorer(Scorer):
     def _score_chunk(self, queries: pa.Array, floors: np.ndarray, k: int | None) -> Pairs:
         found, rest = [], np.arange(len(queries))
         if floors.min() >= SIFTED_FLOOR:
-            close, rest = self._sift(_Sets(queries), floors - MARGIN)
+            close, rest = self._sift(Sets(queries), floors - MARGIN)
             found.append(close)
         if len(rest):
-            query, entry, similarity = self._tally.pairs(_Sets(queries.take(rest)), floors[rest], k)
+            query, entry, similarity = self._tally.pairs(Sets(queries.take(rest)), floors[rest], k)
             found.append((rest[query], entry, similarity))
         query, entry, similarity = joined(found)
         return query, self.positions[entry], similarity
 
-    def _sift(self, queries: _Sets, floors: np.ndarray) -> tuple[Pairs, np.ndarray]:
-        """At least all pairs from the floors, and the queries left out as quicker to tally.
-
-        Two sets reach a floor only if at most ``1 - floor`` of their elements are unshared, and
-        each bit in which their sketches differ proves one that is.
-        """
+    def _sift(self, queries: Sets, floors: np.ndarray) -> tuple[Pairs, np.ndarray]:
+        """At least all pairs from the floors, and the queries left out as quicker to tally."""
         entries, count = self.entries, len(self.positions)
         if count >= LISTED_ENTRIES:
             query, entry, crowded = self._lists.alike(queries, floors)
         else:
             (query, entry), crowded = _alike(queries, entries, floors.min()), False
 
-        differing = queries.fine_sketches.take(query, 0) ^ entries.fine_sketches.take(entry, 0)
-        allowed = (1 - floors[query]) * (queries.sizes[query] + entries.sizes[entry])
-        alike = np.bitwise_count(differing) @ np.ones(4, np.float32) <= allowed
+        alike = queries.dice_at_most(query, entries, entry) >= floors[query]
         pairs = np.unique(query[alike] * count + entry[alike])
         crowded |= np.bincount(pairs // count, minlength=len(floors)) > 16 + count // 256
         query, entry = np.divmod(pairs[~crowded[pairs // count]], count)
-
-        pair, _ = shared_members(queries.arrays.take(query), entries.arrays.take(entry))
-        shared = np.bincount(pair, minlength=len(query))
-        similarity = 2 * shared / (queries.sizes[query] + entries.sizes[entry])
-        return (query, entry, similarity), np.flatnonzero(crowded)
+        return (query, entry, queries.dice(query, entries, entry)), np.flatnonzero(crowded)
 
 
 def shared_members(left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Row and element of all that the sets in the same row share, in the order of the left ones."""
-    (row, element), (other_row, other_element) = _Sets(left).members(), _Sets(right).members()
+    (row, element), (other_row, other_element) = Sets(left).members(), Sets(right).members()
     sought, held = (row << 32) + element, np.sort((other_row << 32) + other_element)
     shared = held[held.searchsorted(sought).clip(max=len(held) - 1)] == sought
     return row[shared], element[shared]
 
 
-class _Sets:
+class Sets:
     """Arrow lists of distinct hashes, with their sizes and sketches."""
 
     def __init__(self, arrays: pa.Array):
@@ -94,6 +84,18 @@ class _Sets:
         rows = pc.list_parent_indices(self.arrays).to_numpy()
         return rows, self.arrays.flatten().to_numpy().astype(np.int64)
 
+    def dice(self, rows: np.ndarray, others: Sets, other_rows: np.ndarray) -> np.ndarray:
+        """The coefficient of each pair of one of these sets and one of the others."""
+        pair, _ = shared_members(self.arrays.take(rows), others.arrays.take(other_rows))
+        shared = np.bincount(pair, minlength=len(rows))
+        return 2 * shared / (self.sizes[rows] + others.sizes[other_rows])
+
+    def dice_at_most(self, rows: np.ndarray, others: Sets, other_rows: np.ndarray) -> np.ndarray:
+        """A cheap bound on it: each bit in which two sketches differ proves an unshared element."""
+        differing = self.fine_sketches.take(rows, 0) ^ others.fine_sketches.take(other_rows, 0)
+        unshared = np.bitwise_count(differing) @ np.ones(4, np.float32)
+        return 1 - unshared / (self.sizes[rows] + others.sizes[other_rows])
+
     @cached_property
     def fine_sketches(self) -> np.ndarray:
         """Four words of 64 bits for each set, of which every element flips one bit."""
@@ -108,7 +110,7 @@ class _Sets:
         return np.bitwise_xor.reduce(self.fine_sketches, axis=1)
 
 
-def _alike(queries: _Sets, entries: _Sets, floor: float) -> tuple[np.ndarray, np.ndarray]:
+def _alike(queries: Sets, entries: Sets, floor: float) -> tuple[np.ndarray, np.ndarray]:
     """Query and entry of the pairs whose coarse sketches are close enough for the floor."""
     own, other = (((1 - floor) * sets.sizes).clip(max=64) for sets in (queries, entries))
     excess = np.bitwise_count(queries.coarse_sketches[:, None] ^ entries.coarse_sketches)
@@ -119,7 +121,7 @@ def _alike(queries: _Sets, entries: _Sets, floor: float) -> tuple[np.ndarray, np
 class _InvertedLists:
     """For each element, the entries that hold it. Entries are given and listed by size."""
 
-    def __init__(self, entries: _Sets):
+    def __init__(self, entries: Sets):
         self.entries = entries
         holder, element = entries.members()
         self.postings = np.sort(element << 32 | holder)
@@ -136,7 +138,7 @@ class _InvertedLists:
         place = self.elements.searchsorted(elements).clip(max=len(self.elements) - 1)
         return self.starts[place], self.lengths[place] * (self.elements[place] == elements)
 
-    def alike(self, queries: _Sets, floors: np.ndarray) -> tuple[np.ndarray, ...]:
+    def alike(self, queries: Sets, floors: np.ndarray) -> tuple[np.ndarray, ...]:
         """Query and entry of the pairs that share a rare element and have close coarse sketches.
 
         A query takes its lists from the shortest on. An entry that it first meets in one of them
@@ -190,7 +192,7 @@ class _Tally:
         row[self.slots[start : start + length]] = 1
         return row
 
-    def _shared(self, queries: _Sets) -> np.ndarray:
+    def _shared(self, queries: Sets) -> np.ndarray:
         """How many elements each query shares with each member of each bundle."""
         query, element = queries.members()
         start, length = self.lists.locate(element)
@@ -206,7 +208,7 @@ class _Tally:
         np.add.at(shared.ravel(), places, counter.type(1))
         return shared.reshape(len(shared), self.depth, -1)
 
-    def pairs(self, queries: _Sets, floors: np.ndarray, k: int | None) -> Pairs:
+    def pairs(self, queries: Sets, floors: np.ndarray, k: int | None) -> Pairs:
         """At least the pairs that reach their floor and are among their query's best ``k``."""
         shared, own = self._shared(queries), queries.sizes.astype(np.float32)[:, None]
         most = shared.max(axis=1) * np.float32(2)

@@ -21,6 +21,9 @@ FLOOR = "_floor"
 # Given a tile and pairs of positions in it, says which of the pairs this tile is to report.
 Ownership = Callable[[Tile, np.ndarray, np.ndarray], np.ndarray]
 
+# What a task calls to prepare its entries. It must not hold on to the index.
+Preparation = Callable[[pa.RecordBatch], Ranker]
+
 
 def best_hit() -> Column:
     """The first of a row's hits; null if it has none."""
@@ -56,9 +59,7 @@ class Index(ABC):
         if k < 1:
             raise ValueError(f"a search needs room for at least one hit, not {k}")
         self.k = k
-        self.floor = self.scorer.lowest
-        if min_score is not None:
-            self.floor = max(self.floor, lowest_similarity(min_score))
+        self.floor = _raised(self.scorer.lowest, min_score)
         # Among entries with equal features only the k lowest ids can ever be hits.
         # The hash leads the window's sort, which would otherwise compare whole arrays.
         hashed = entries.withColumn("_hash", F.xxhash64(FEATURES))
@@ -69,34 +70,41 @@ class Index(ABC):
         self._is_small = self.size.fits_broadcast(entries.sparkSession)
         self._shared = broadcast_entries(self.entries, self.size) if self._is_small else None
 
-    def search(self, queries: DataFrame, key: str, features: Column) -> DataFrame:
-        """The queries with their ``hits``, best first.
+    def search(
+        self, queries: DataFrame, key: str, features: Column, min_score: float | None = None
+    ) -> DataFrame:
+        """The queries with their ``hits``, best first; for this once, none under ``min_score``.
 
         ``key`` is unique and never null. Null or empty features give no hits.
         """
         queries = spread(queries, key).withColumn(FEATURES, features)
+        floor = _raised(self.floor, min_score)
         if self._is_small:
-            return self._search_broadcast(queries)
-        floored = queries.withColumn(FLOOR, F.lit(self.floor))
-        return self._search_shuffled(floored, key).drop(FEATURES, FLOOR)
+            return self._search_broadcast(queries, floor)
+        floored = queries.withColumn(FLOOR, F.lit(floor))
+        return self._search_shuffled(floored, key, floor).drop(FEATURES, FLOOR)
 
     @abstractmethod
-    def _search_shuffled(self, queries: DataFrame, key: str) -> DataFrame:
-        """Queries that have ``features`` and a ``_floor``, with their ``hits``."""
+    def _search_shuffled(self, queries: DataFrame, key: str, floor: float) -> DataFrame:
+        """Queries that have ``features`` and this ``_floor``, with their ``hits``."""
 
-    def _ranker(self) -> Callable[[pa.RecordBatch], Ranker]:
-        """What a task calls to prepare the broadcast entries. It must not hold on to the index."""
+    def _tile_ranker(self) -> Preparation:
+        """How the entries of a tile are ranked."""
         scorer_type = self.scorer
         return lambda entries: scorer_type(entries[FEATURES])
 
+    def _ranker(self) -> Preparation:
+        """How the broadcast entries are ranked; it must find what all tiles together would."""
+        return self._tile_ranker()
+
     def _no_hits(self) -> Column:
         return F.array().cast(T.ArrayType(self.hit_type))
 
-    def _search_broadcast(self, queries: DataFrame) -> DataFrame:
+    def _search_broadcast(self, queries: DataFrame, floor: float) -> DataFrame:
         empty_handed = queries.drop(FEATURES).withColumn(HITS, self._no_hits())
         if not self.size.rows:
             return empty_handed
-        shared, prepare, k, floor = self._shared, self._ranker(), self.k, self.floor
+        shared, prepare, k = self._shared, self._ranker(), self.k
 
         def add_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ranker = prepare(shared.value)
@@ -112,10 +120,10 @@ class Index(ABC):
 
     def _raise_floors(self, queries: DataFrame, key: str, entries: DataFrame) -> DataFrame:
         """Lift the ``_floor`` of checkpointed queries to what ``k`` entries in a block reach."""
-        scorer_type, k, tie_width = self.scorer, self.k, 2 * 10.0**-self.scorer.decimals
+        prepare, k, tie_width = self._tile_ranker(), self.k, 2 * 10.0**-self.scorer.decimals
 
         def last_of_best(tile: Tile) -> pa.RecordBatch:
-            query, _, similarity = _best_in_tile(tile, scorer_type, k)
+            query, _, similarity = _best_in_tile(tile, prepare, k)
             last = np.arange(len(query)) - np.searchsorted(query, query) == k - 1
             keys = tile.queries[key].take(query[last])
             return pa.record_batch({key: keys, "_reached": similarity[last] - tie_width})
@@ -133,10 +141,10 @@ class Index(ABC):
 
         A pair may meet in several blocks. With ``owned``, only one of them sends it on.
         """
-        scorer_type, k = self.scorer, self.k
+        prepare, k = self._tile_ranker(), self.k
 
         def report(tile: Tile) -> pa.RecordBatch:
-            query, entry, similarity = _best_in_tile(tile, scorer_type, k)
+            query, entry, similarity = _best_in_tile(tile, prepare, k)
             kept = owned(tile, query, entry) if owned else slice(None)
             hits = _hits(tile.entries, entry[kept], similarity[kept])
             return pa.record_batch({key: tile.queries[key].take(query[kept]), "hit": hits})
@@ -145,7 +153,7 @@ class Index(ABC):
         found = score_tiles(_probes(queries, key), entries, report, schema)
 
         hit, entry_id = F.col("hit"), F.col("hit")[self.hit_type.names[0]]
-        distance = -F.rint(hit["similarity"] * 10.0**scorer_type.decimals)
+        distance = -F.rint(hit["similarity"] * 10.0**self.scorer.decimals)
         ranked = found.select(key, distance.alias("distance"), entry_id.alias("id"), hit)
         distinct = ranked if owned else ranked.repartition(key).dropDuplicates([key, "id"])
         best = first_per_group(distinct, [key], ["distance", "id"], k)
@@ -155,13 +163,17 @@ class Index(ABC):
         return answered.withColumn(HITS, F.coalesce(HITS, self._no_hits()))
 
 
+def _raised(floor: float, min_score: float | None) -> float:
+    return floor if min_score is None else max(floor, lowest_similarity(min_score))
+
+
 def _probes(queries: DataFrame, key: str) -> DataFrame:
     return queries.where(F.size(FEATURES) > 0).select(key, FEATURES, FLOOR, BLOCKS)
 
 
-def _best_in_tile(tile: Tile, scorer_type: type[Scorer], k: int) -> tuple[np.ndarray, ...]:
+def _best_in_tile(tile: Tile, prepare: Preparation, k: int) -> tuple[np.ndarray, ...]:
     floors = tile.queries[FLOOR].to_numpy()
-    return scorer_type(tile.entries[FEATURES]).best(tile.queries[FEATURES], floors, k)
+    return prepare(tile.entries).best(tile.queries[FEATURES], floors, k)
 
 
 def _hits(entries: pa.RecordBatch, positions: np.ndarray, similarity: np.ndarray) -> pa.Array:

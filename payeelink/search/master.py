@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -14,9 +15,12 @@ from payeelink.functions.similarity import trigrams
 from payeelink.operators.lookup import Lookup
 from payeelink.operators.model_calls import Embedder, call_in_batches, embed
 from payeelink.search.index import Index
-from payeelink.search.texts import MinHashIndex, TrigramIndex, with_trigrams
+from payeelink.search.minhash import MinHashIndex
+from payeelink.search.stored import master_index, read_cell_index
+from payeelink.search.texts import TrigramIndex, with_trigrams
 from payeelink.search.vectors import CellIndex, VectorIndex, search_embeddings, with_vectors
-from payeelink.sources.inputs import Inputs
+from payeelink.sources.inputs import Inputs, require_columns
+from payeelink.sources.tables import open_tables
 
 
 @dataclass(frozen=True)
@@ -35,8 +39,15 @@ class Wanted:
         return entries.withColumn(ENTITY_NAME, self.label(F.col(ENTITY_NAME)))
 
 
-# Gets rows with distinct, non-null texts and the name of that column; adds their ``hits``.
-Search = Callable[[DataFrame, str], DataFrame]
+class Search(Protocol):
+    """A search of the master that is ready for use."""
+
+    def __call__(self, texts: DataFrame, column: str, min_score: float | None = None) -> DataFrame:
+        """Add ``hits`` to rows with distinct, non-null texts in a column.
+
+        A search that gains by it leaves out the hits under ``min_score``.
+        """
+
 
 # Prepares a search of the master among the given inputs.
 SearchOpener = Callable[[Inputs, Wanted], Search]
@@ -47,43 +58,71 @@ RemoteIndex = Callable[[pd.Series, int], Sequence[Sequence[tuple[int, str, float
 
 def by_trigrams(index: Index) -> Search:
     """Search an index of trigram sets by the texts themselves."""
-    return lambda texts, column: index.search(texts, column, trigrams(column))
+
+    def search(texts: DataFrame, column: str, min_score: float | None = None) -> DataFrame:
+        return index.search(texts, column, trigrams(column), min_score)
+
+    return search
 
 
 def configured_search(inputs: Inputs, wanted: Wanted, also: Sequence[str] = ()) -> Search:
-    """Search the stored master; hits carry id, name and the master's columns in ``also``."""
+    """Search the master or its standing index; hits carry id, name and the columns in ``also``."""
     config = inputs.config
     if config.search in ("exact", "approximate"):
-        index_type = TrigramIndex if config.search == "exact" else MinHashIndex
-        entries = wanted.labelled(with_trigrams(inputs.master(*also), ENTITY_NAME))
-        return by_trigrams(index_type(entries, wanted.k, wanted.min_score))
+        return by_trigrams(_text_index(inputs, wanted, also))
 
+    if config.master.index:
+        filed, cells = read_cell_index(open_tables(inputs.spark, config.master.index))
+        require_columns(filed, config.master.index, *also)
+        index: Index = CellIndex(wanted.labelled(filed), cells, wanted.k, wanted.min_score)
+    else:
+        index = _vector_index(inputs.master(*also, EMBEDDING), config, wanted)
     vectors = inputs.text_vectors()
 
-    def supplied(texts: DataFrame, column: str) -> DataFrame:
-        by_text = vectors.select(F.col("query_text").alias(column), EMBEDDING)
-        return texts.join(by_text, column, "left")
+    def search(texts: DataFrame, column: str, min_score: float | None = None) -> DataFrame:
+        supplied = vectors.select(F.col("query_text").alias(column), EMBEDDING)
+        embedded = texts.join(supplied, column, "left")
+        return search_embeddings(index, embedded, column, config.dimensions, min_score)
+
+    return search
+
 
-    return _by_vectors(inputs.master(*also, EMBEDDING), supplied, config, wanted)
+def search_inputs(inputs: Inputs) -> list[DataFrame]:
+    """The tables that the hits of ``configured_search`` depend on."""
+    config, place = inputs.config, inputs.config.master.index
+    vectors = [inputs.table(config.vectors_table)] if config.search.endswith("vectors") else []
+    if place is None:
+        return [inputs.table(config.master.table), *vectors]
+    if vectors:
+        return [read_cell_index(open_tables(inputs.spark, place))[0], *vectors]
+    return [master_index(inputs.spark, place).entries()]
 
 
 def embedding_search(embedder: Embedder) -> SearchOpener:
     """Search by vectors that an embedding model computes now, for the master and the texts."""
 
     def open_search(inputs: Inputs, wanted: Wanted) -> Search:
+        config = inputs.config
+
         def computed(texts: DataFrame, column: str) -> DataFrame:
-            return embed(texts, column, embedder, inputs.config.calls)
+            return inputs.failures.admit(embed(texts, column, embedder, config.calls), "embedder")
 
         names = inputs.master().select(ENTITY_NAME).dropna().distinct()
         vectors = Lookup.of(computed(names, ENTITY_NAME), ENTITY_NAME)
         master = vectors.attach(inputs.master()).select(ENTITY_ID, ENTITY_NAME, EMBEDDING)
-        return _by_vectors(master, computed, inputs.config, wanted)
+        index = _vector_index(master, config, wanted)
+
+        # Weak hits are kept, because coming back for them would cost further calls.
+        def search(texts: DataFrame, column: str, min_score: float | None = None) -> DataFrame:
+            return search_embeddings(index, computed(texts, column), column, config.dimensions)
+
+        return search
 
     return open_search
 
 
 def remote_search(index: RemoteIndex) -> SearchOpener:
-    """Search an index service. A text on which it fails has no hits."""
+    """Search an index service. A text on which it keeps failing counts among the job's failures."""
     hit_type = T.StructType().add(ENTITY_ID, "long").add(ENTITY_NAME, "string")
     result = T.StructField(HITS, T.ArrayType(hit_type.add("similarity", "double")))
 
@@ -93,11 +132,12 @@ def remote_search(index: RemoteIndex) -> SearchOpener:
         def labelled(hit: Column) -> Column:
             return hit.withField(ENTITY_NAME, wanted.label(hit[ENTITY_NAME]))
 
-        def search(texts: DataFrame, column: str) -> DataFrame:
+        def search(texts: DataFrame, column: str, min_score: float | None = None) -> DataFrame:
             keep = [column, *texts.drop(column).columns]
-            found = call_in_batches(
+            answers = call_in_batches(
                 texts, lambda rows: index(rows[column], k), keep, result, inputs.config.calls
             )
+            found = inputs.failures.admit(answers, "index service")
             return found.withColumn(HITS, F.transform(F.coalesce(HITS, F.array()), labelled))
 
         return search
@@ -105,15 +145,21 @@ def remote_search(index: RemoteIndex) -> SearchOpener:
     return open_search
 
 
-def _by_vectors(master: DataFrame, embedded: Search, config: Config, wanted: Wanted) -> Search:
-    entries = wanted.labelled(with_vectors(master, config.dimensions))
-    if config.search == "approximate_vectors":
-        cells = CellIndex.learn(entries)
-        index: Index = CellIndex(CellIndex.file(entries, cells), cells, wanted.k, wanted.min_score)
+def _text_index(inputs: Inputs, wanted: Wanted, also: Sequence[str]) -> Index:
+    config = inputs.config
+    if config.master.index:
+        entries = master_index(inputs.spark, config.master.index).entries()
+        require_columns(entries, config.master.index, *also)
     else:
-        index = VectorIndex(entries, wanted.k, wanted.min_score)
+        entries = with_trigrams(inputs.master(*also), ENTITY_NAME)
+    if config.search == "approximate":
+        return MinHashIndex(wanted.labelled(entries), wanted.k, wanted.min_score, config.minhash)
+    return TrigramIndex(wanted.labelled(entries), wanted.k, wanted.min_score)
 
-    def search(texts: DataFrame, column: str) -> DataFrame:
-        return search_embeddings(index, embedded(texts, column), column, config.dimensions)
 
-    return search
+def _vector_index(master: DataFrame, config: Config, wanted: Wanted) -> Index:
+    entries = wanted.labelled(with_vectors(master, config.dimensions))
+    if config.search != "approximate_vectors":
+        return VectorIndex(entries, wanted.k, wanted.min_score)
+    cells = CellIndex.learn(entries)
+    return CellIndex(CellIndex.file(entries, cells), cells, wanted.k, wanted.min_score)

@@ -4,13 +4,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payeelink.operators.changes import CHANGE_ORDER, latest
+from payeelink.columns import ENTITY_ID, ENTITY_NAME
+from payeelink.operators.changes import CHANGE_ORDER
 from payeelink.search.cells import Cells
+from payeelink.search.texts import with_trigrams
 from payeelink.search.vectors import CellIndex
+from payeelink.sources import files
+from payeelink.sources.inputs import InputError
 from payeelink.sources.stages import Stages, fingerprint
 from payeelink.sources.stored import FeedTable
 from payeelink.sources.tables import Tables
 
+_CELLS, _FILED = "vector_index_cells", "vector_index_entries"
+_WHOLE = "whole"
+
 
 class SyncedEntries:
     """The searchable form of a table, stored once and then kept in step by the table's changes."""
@@ -21,26 +28,44 @@ class SyncedEntries:
         self.table = FeedTable(spark, path, key)
         self.prepare = prepare
 
-    def build(self, rows: DataFrame) -> None:
-        """Prepare and store all rows, unless an earlier run has done so."""
-        self.table.start_from(self.prepare(rows))
-
-    def apply(self, changes: DataFrame) -> None:
-        """Prepare only the last version of each changed row, and store it."""
-        self.table.add(self.prepare(latest(changes, self.table.keys, CHANGE_ORDER)))
+    def sync(self, snapshot: DataFrame, changes: DataFrame) -> None:
+        """Prepare the snapshot if it isn't the stored one, and the changes that are news."""
+        self.table.rest_on(self.prepare(snapshot))
+        self.table.upsert(changes, self.prepare)
+        if not files.exists(self.table.spark, self._marker()):
+            files.touch(self.table.spark, self._marker())
 
     def entries(self, as_built: bool = False) -> DataFrame:
         """The entries as they are now, or as they were before any change."""
-        return self.table.current(before=1 if as_built else None).drop(*CHANGE_ORDER)
-
-
-def stored_cell_index(
-    entries: DataFrame, settings: object, tables: Tables, k: int, min_score: float | None = None
-) -> CellIndex:
-    """The approximate vector index kept in ``tables``, built first if it is missing or stale."""
-    spark = entries.sparkSession
-    stages = Stages(tables, fingerprint(settings, [entries]))
-    centers = stages.ensure("vector_index_cells", lambda: CellIndex.learn(entries).to_frame(spark))
-    cells = Cells.from_frame(centers)
-    filed = stages.ensure("vector_index_entries", lambda: CellIndex.file(entries, cells))
-    return CellIndex(filed, cells, k, min_score)
+        if not files.exists(self.table.spark, self._marker()):
+            raise InputError(f"there is no finished index at {self.table.path}")
+        before = self.table.last_start()[0] + 1 if as_built else None
+        return self.table.current(before).drop(*CHANGE_ORDER)
+
+    def _marker(self) -> str:
+        """The file that says that the snapshot in use has had its changes applied."""
+        return f"{self.table.path}/_SYNCED-{self.table.last_start()[0]}"
+
+
+def master_index(spark: SparkSession, folder: str) -> SyncedEntries:
+    """The trigram index of the master that is kept in a folder."""
+    path = f"{folder.rstrip('/')}/master_index"
+    return SyncedEntries(spark, path, ENTITY_ID, lambda rows: with_trigrams(rows, ENTITY_NAME))
+
+
+def store_cell_index(entries: DataFrame, settings: object, tables: Tables) -> None:
+    """Build the approximate vector index in ``tables``, if it is missing or stale."""
+    stages, spark = Stages(tables, fingerprint(settings, [entries])), entries.sparkSession
+    if not all(tables.is_stamped(name, stages.run) for name in (_CELLS, _FILED)):
+        cells = CellIndex.learn(entries)
+        stages.store(_CELLS, cells.to_frame(spark))
+        stages.store(_FILED, CellIndex.file(entries, cells))
+    for name in (_CELLS, _FILED):
+        tables.stamp(name, _WHOLE)
+
+
+def read_cell_index(tables: Tables) -> tuple[DataFrame, Cells]:
+    """The filed entries and the cells of a stored vector index."""
+    if not all(tables.is_stamped(name, _WHOLE) for name in (_CELLS, _FILED)):
+        raise InputError(f"there is no finished index in the table {_FILED}")
+    return tables.read(_FILED), Cells.from_frame(tables.read(_CELLS))

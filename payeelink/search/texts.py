@@ -1,6 +1,5 @@
-"""Searching texts by the Dice coefficient of their trigram sets, exactly or approximately."""
+"""Searching texts by the Dice coefficient of their trigram sets, exactly."""
 
-import math
 from collections.abc import Iterator
 from functools import cached_property, partial
 
@@ -24,12 +23,6 @@ KEYS_PER_NAME = 8
 # on a scale from a name's rarest trigram to its commonest. Only its speed depends on them.
 _SELECTIVE_FLOOR, _SAMPLED_PLACES = 0.6, (0.2, 0.45, 0.7)
 
-# MinHash gets so many bands that a pair with Dice 0.75, which is Jaccard 0.6, meets this surely.
-_CLOSE_JACCARD, _CLOSE_RECALL = 0.6, 0.98
-
-# Longer bands part unlike names better but take more copies, which pays from this many entries.
-_LONG_BANDS_FROM = 10_000_000
-
 
 def with_trigrams(frame: DataFrame, text: Column | str) -> DataFrame:
     """The frame with the trigrams of a text as its ``features``."""
@@ -91,61 +84,18 @@ class TrigramIndex(Index):
         counts = trigram_counts(self.entries)
         return counts, rarest_first(self.entries, counts)
 
-    def _search_shuffled(self, queries: DataFrame, key: str) -> DataFrame:
+    def _search_shuffled(self, queries: DataFrame, key: str, floor: float) -> DataFrame:
         blocks = block_count(self.size.rows * KEYS_PER_NAME)
 
         def filed(frame: DataFrame, under: Column) -> DataFrame:
             return frame.withColumn(BLOCKS, pack_blocks(under, blocks))
 
         counts, entries = self._by_rarity
-        entries = filed(entries, telling_trigrams(F.lit(self.floor)))
+        entries = filed(entries, telling_trigrams(F.lit(floor)))
         queries = rarest_first(queries, counts)
-        if self.floor < _SELECTIVE_FLOOR:
+        if floor < _SELECTIVE_FLOOR:
             places = ((F.size(FEATURES) * place).cast("int") for place in _SAMPLED_PLACES)
             sampled = F.array_compact(F.array(*(F.get(FEATURES, place) for place in places)))
             queries = self._raise_floors(filed(queries, sampled), key, entries)
         asked = filed(queries, telling_trigrams(F.col(FLOOR)))
         return self._search_blocks(asked, key, entries, partial(_first_meeting, blocks))
-
-
-def minhash_bands(sets: Column | str, bands: int, hashes_per_band: int) -> Column:
-    """One key per band, made of a set's least hashes under several seeds; none for an empty set."""
-
-    @F.arrow_udf("array<bigint>")
-    def band_keys(batch: pa.Array) -> pa.Array:
-        sizes, elements = batch.value_lengths().to_numpy(), batch.flatten().to_numpy()
-        starts = (sizes.cumsum() - sizes)[sizes > 0]
-        # The elements are hashes already, so an odd multiplier is enough to shuffle their order.
-        seeds = np.random.default_rng(0).integers(2**63, size=(bands, hashes_per_band)) | 1
-        keys = np.zeros((len(starts), bands), np.int64)
-        for (band, _), seed in np.ndenumerate(seeds):
-            keys[:, band] += np.minimum.reduceat(elements * seed, starts)
-        borders = np.append(0, (sizes > 0).cumsum()) * bands
-        return pa.ListArray.from_arrays(borders, keys.ravel())
-
-    return band_keys(sets)
-
-
-class MinHashIndex(Index):
-    """Approximate search: a query meets only the entries that share a MinHash band with it.
-
-    The work per query hardly grows with the index. Similarities are true ones and equal texts
-    always meet, but hits are missed more often the further they lie under a score of 75. An index
-    small enough for a broadcast is searched exactly, because at that size this is the faster way.
-    """
-
-    scorer = DiceScorer
-
-    def _with_bands(self, frame: DataFrame) -> DataFrame:
-        length = 3 if self.size.rows < _LONG_BANDS_FROM else 4
-        bands = round(math.log(1 - _CLOSE_RECALL, 1 - _CLOSE_JACCARD**length))
-        keys = minhash_bands(FEATURES, bands, length)
-        blocks = pack_blocks(keys, block_count(self.size.rows * bands))
-        return checkpoint(frame.withColumn(BLOCKS, blocks))
-
-    @cached_property
-    def _banded_entries(self) -> DataFrame:
-        return self._with_bands(self.entries)
-
-    def _search_shuffled(self, queries: DataFrame, key: str) -> DataFrame:
-        return self._search_blocks(self._with_bands(queries), key, self._banded_entries)

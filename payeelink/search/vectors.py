@@ -1,11 +1,9 @@
 """Searching embeddings by cosine, exactly or approximately."""
 
 import math
-from collections.abc import Callable
 from functools import cached_property, partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +11,8 @@ from payeelink.cluster import TILE_VALUES, checkpoint, counted, spread
 from payeelink.columns import EMBEDDING, FEATURES
 from payeelink.functions.similarity import usable_vector
 from payeelink.search.cells import CellRanker, Cells
-from payeelink.search.index import FLOOR, Index
-from payeelink.search.scorers import CosineScorer, Ranker
+from payeelink.search.index import FLOOR, Index, Preparation
+from payeelink.search.scorers import CosineScorer
 from payeelink.search.tiles import BLOCKS
 
 # An approximate index files each entry under this many cells.
@@ -26,10 +24,12 @@ def with_vectors(frame: DataFrame, dimensions: int) -> DataFrame:
     return frame.withColumn(FEATURES, usable_vector(F.col(EMBEDDING), dimensions)).drop(EMBEDDING)
 
 
-def search_embeddings(index: Index, queries: DataFrame, key: str, dimensions: int) -> DataFrame:
+def search_embeddings(
+    index: Index, queries: DataFrame, key: str, dimensions: int, min_score: float | None = None
+) -> DataFrame:
     """The queries with ``hits`` in place of their ``embedding``; an unusable one finds nothing."""
     features = usable_vector(F.col(FEATURES), dimensions)
-    return index.search(queries.withColumnRenamed(EMBEDDING, FEATURES), key, features)
+    return index.search(queries.withColumnRenamed(EMBEDDING, FEATURES), key, features, min_score)
 
 
 class VectorIndex(Index):
@@ -45,7 +45,7 @@ class VectorIndex(Index):
     def _divided(self) -> tuple[Cells, np.ndarray, DataFrame]:
         values = self.entries.agg(F.sum(F.size(FEATURES))).collect()[0][0]
         count = math.ceil(values / TILE_VALUES.of(self.entries.sparkSession))
-        cells = Cells.rough(self.entries, self.size.rows, count)
+        cells = Cells.rough(self.entries, count)
         entries = checkpoint(self.entries.withColumn(BLOCKS, cells.nearest(FEATURES, 1)))
         home = F.col(BLOCKS)[0]
         offsets = entries.select(home.alias("cell"), cells.distance(FEATURES, home).alias("offset"))
@@ -54,7 +54,7 @@ class VectorIndex(Index):
             radii[cell] = radius
         return cells, radii, entries
 
-    def _search_shuffled(self, queries: DataFrame, key: str) -> DataFrame:
+    def _search_shuffled(self, queries: DataFrame, key: str, floor: float) -> DataFrame:
         cells, radii, entries = self._divided
         at_home = checkpoint(queries.withColumn(BLOCKS, cells.nearest(FEATURES, 1)))
         bounded = self._raise_floors(at_home, key, entries)
@@ -79,7 +79,7 @@ class CellIndex(Index):
     def learn(entries: DataFrame) -> Cells:
         """Cells that suit the entries, their number growing with the root of the entries'."""
         usable, rows = counted(entries.select(FEATURES).dropna())
-        return Cells.rough(usable, rows, 2 * math.isqrt(rows))
+        return Cells.rough(usable, 2 * math.isqrt(rows))
 
     @staticmethod
     def file(entries: DataFrame, cells: Cells) -> DataFrame:
@@ -87,9 +87,9 @@ class CellIndex(Index):
         nearest = cells.nearest(FEATURES, _CELLS_PER_ENTRY)
         return spread(entries, entries.columns[0]).withColumn(BLOCKS, nearest)
 
-    def _ranker(self) -> Callable[[pa.RecordBatch], Ranker]:
+    def _ranker(self) -> Preparation:
         return partial(CellRanker, self.cells, self.opened)
 
-    def _search_shuffled(self, queries: DataFrame, key: str) -> DataFrame:
+    def _search_shuffled(self, queries: DataFrame, key: str, floor: float) -> DataFrame:
         asked = queries.withColumn(BLOCKS, self.cells.nearest(FEATURES, self.opened))
         return self._search_blocks(checkpoint(asked), key, self.entries)

@@ -9,6 +9,7 @@ from payeelink.cluster import in_parallel
 from payeelink.columns import EMBEDDING, ENTITY_ID, ENTITY_NAME, PARENT_ID, RAW, ROW_ID, SOURCE
 from payeelink.config import DEFAULT, Config, Master, Source
 from payeelink.operators.changes import CHANGE_COLUMNS
+from payeelink.operators.model_calls import Failures
 from payeelink.sources.tables import open_tables
 
 
@@ -48,18 +49,23 @@ def as_entities(frame: DataFrame, table: str, master: Master, *also: str) -> Dat
 
 
 class Inputs:
-    """The tables at a location, read by the names in a configuration."""
+    """The tables at a location by their configured names, and what services failed to supply."""
 
     def __init__(self, spark: SparkSession, location: str, config: Config = DEFAULT):
         self.spark = spark
         self.config = config
+        self.failures = Failures(config.calls)
         self._tables = open_tables(spark, location)
         self._opened: dict[str, DataFrame] = {}
 
+    def has(self, name: str) -> bool:
+        """Whether there is such a table."""
+        return self._tables.exists(name)
+
     def table(self, name: str) -> DataFrame:
         """A table as it is stored. All steps of a job see the same files."""
         if name not in self._opened:
-            if not self._tables.exists(name):
+            if not self.has(name):
                 raise InputError(f"there is no table {name}")
             self._opened[name] = self._tables.read(name)
         return self._opened[name]

@@ -45,9 +45,9 @@ class ReplyStore:
         lines = checkpoint(lines.withColumn("line", F.when(F.col("broken"), F.col("line"))))
         replies = lines.where(~F.col("broken") & F.col(REPLY).isNotNull()).drop("line", "broken")
         merges = [
-            lambda: self.quarantine.add(lines.where("broken").select("line")),
-            lambda: self.seen.add(replies.select(*self.seen.keys)),
-            lambda: self.newest.add(replies),
+            lambda: self.quarantine.upsert(lines.where("broken").select("line")),
+            lambda: self.seen.upsert(replies.select(*self.seen.keys)),
+            lambda: self.newest.upsert(replies),
         ]
         in_parallel(lines.sparkSession, merges)
 

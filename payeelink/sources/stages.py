@@ -27,8 +27,8 @@ def fingerprint(settings: object, inputs: Iterable[DataFrame]) -> str:
             frame = listing.select("path", "length", "modificationTime")
         return frame.select(F.xxhash64(F.lit(position), *frame.columns).cast("decimal(38,0)"))
 
-    parts = reduce(DataFrame.union, (hashes(*numbered) for numbered in enumerate(inputs)))
-    digest = parts.groupBy().sum().collect()[0][0]
+    parts = [hashes(*numbered) for numbered in enumerate(inputs)]
+    digest = reduce(DataFrame.union, parts).groupBy().sum().collect()[0][0] if parts else None
     return hashlib.sha256(f"{settings!r} {digest}".encode()).hexdigest()[:24]
 
 
@@ -39,11 +39,19 @@ class Stages:
     tables: Tables
     run: str
 
+    def with_also(self, settings: object, inputs: Iterable[DataFrame] = ()) -> "Stages":
+        """Later stages, which depend on all that these do and on further settings and inputs."""
+        return Stages(self.tables, fingerprint((self.run, settings), inputs))
+
     def ensure(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The stored table, computed first unless this same run has finished it before."""
         if self.tables.is_stamped(name, self.run):
             logger.info("%s is finished and is reused", name)
             return self.tables.read(name)
-        stored = self.tables.write(name, compute())
+        return self.store(name, compute())
+
+    def store(self, name: str, frame: DataFrame) -> DataFrame:
+        """Replace the table, stamp it, and return it as stored."""
+        stored = self.tables.write(name, frame)
         self.tables.stamp(name, self.run)
         return stored

@@ -12,16 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payeelink.cluster import checkpoint
+from payeelink.cluster import checkpoint, counted
 from payeelink.operators.changes import CHANGE_ORDER, as_changes, latest, without_deleted
 from payeelink.operators.lookup import Lookup
 from payeelink.sources import files
+from payeelink.sources.stages import fingerprint
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
 MERGE_EVERY = 16
 
-_MARKER = "_COMPLETE"
+_MARKER, _START_MARKER = "_COMPLETE", "_START-"
+
+# Decisions are sorted into so many parts by a hash. A lookup names its parts unless they are more.
+_PART, _PARTS, _NAMED_PARTS = "key_part", 2**20, 5_000
 
 
 class _Span(NamedTuple):
@@ -39,9 +43,10 @@ class _Span(NamedTuple):
 class AppendTable:
     """All rows of all batches.
 
-    In a table that is looked up by ``keys``, every ``merge_every`` batches are merged into one
-    folder, as many of those into one again, and so on. So a reader opens few folders, and a row is
-    rewritten only a few times. Merged rows are sorted by the keys, which lets lookups skip files.
+    Every ``merge_every`` batches are merged into one folder, as many of those into one again, and
+    so on. So a reader opens few folders, and a row is rewritten only a few times. Merged rows are
+    sorted by the ``keys``, if any, which lets lookups skip files and pages. The writer lists the
+    folders once and then remembers them.
     """
 
     def __init__(
@@ -58,6 +63,7 @@ class AppendTable:
         self.keys = list(keys)
         self.merge_every = merge_every
         self._schema: T.StructType | None = None
+        self._written: set[_Span] | None = None
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any batch, or any with a number under ``before``, is complete."""
@@ -75,9 +81,23 @@ class AppendTable:
         end, batches = number + 1, 1
         while end % (batches * self.merge_every) == 0:
             batches *= self.merge_every
-        if self.keys and batches > 1:
+        if batches > 1:
             merged = self._reduce(self._load(self._covering(end, since=end - batches)))
-            self._write(merged.orderBy(*self.keys), _Span(end - batches, number))
+            in_order = merged.orderBy(*self.keys) if self.keys else merged
+            self._write(in_order, _Span(end - batches, number))
+
+    def start_over(self, stamp: str, compute: Callable[[], DataFrame]) -> None:
+        """Let new rows take the place of all earlier ones, unless the last start had this stamp."""
+        if self.last_start()[1] != stamp:
+            span, self._schema = _Span(0, self.next_number()), None
+            self._write(self._reduce(compute()), span, _START_MARKER + stamp)
+
+    def last_start(self) -> tuple[int, str]:
+        """The batch number and the stamp with which the table last started over."""
+        stamps, complete = self._marked(f"{_START_MARKER}*"), self._complete()
+        starts = ((span.last, stamps[span]) for span in complete & stamps.keys())
+        number, marker = max(starts, default=(0, _START_MARKER))
+        return number, marker.removeprefix(_START_MARKER)
 
     def read(self, before: int | None = None, narrow: Narrowing | None = None) -> DataFrame:
         """The table, or what it was before a batch. ``narrow`` picks keys ahead of any shuffle."""
@@ -104,17 +124,27 @@ class AppendTable:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*(f"{self.path}/{span.folder}" for span in spans))
 
-    def _write(self, rows: DataFrame, span: _Span) -> None:
+    def _write(self, rows: DataFrame, span: _Span, *markers: str) -> None:
         folder = f"{self.path}/{span.folder}"
         self._schema = self._schema or rows.schema
-        if not files.exists(self.spark, f"{folder}/{_MARKER}"):
+        self._written = self._complete()
+        if span not in self._written:
             rows.write.mode("overwrite").parquet(folder)
-            files.touch(self.spark, f"{folder}/{_MARKER}")
-
-    def _complete(self) -> list[_Span]:
-        markers = files.matching(self.spark, f"{self.path}/*/{_MARKER}")
-        numbers = (marker.split("/")[-2].split("=")[1].split("-") for marker in markers)
-        return [_Span(int(ends[0]), int(ends[-1])) for ends in numbers]
+            for marker in (*markers, _MARKER):
+                files.touch(self.spark, f"{folder}/{marker}")
+            self._written.add(span)
+
+    def _complete(self) -> set[_Span]:
+        return set(self._marked(_MARKER)) if self._written is None else self._written
+
+    def _marked(self, pattern: str) -> dict[_Span, str]:
+        """The folders that hold such a marker, each with the marker's name."""
+        found = {}
+        for path in files.matching(self.spark, f"{self.path}/*/{pattern}"):
+            *_, folder, marker = path.split("/")
+            ends = folder.split("=")[1].split("-")
+            found[_Span(int(ends[0]), int(ends[-1]))] = marker
+        return found
 
     def _covering(self, before: int | None, since: int = 0) -> list[_Span]:
         """The fewest folders that hold each complete batch in this range of numbers once."""
@@ -140,6 +170,30 @@ class KeyedTable(AppendTable):
         super().__init__(spark, path, keys, merge_every)
         self.order = order
 
+    def newer(self, batch: DataFrame) -> DataFrame:
+        """The rows of a batch, one for each key, that beat the stored ones."""
+        rows = self._reduce(batch)
+        if not self.exists():
+            return rows
+        # Inside a struct a null key still equals itself.
+        key, version = F.struct(*self.keys), F.struct(F.lit(0), *self.order)
+        offered = checkpoint(rows.withColumn("_key", key))
+        touched = Lookup.of(offered.select("_key"), "_key")
+        stored = self._load(self._covering(None)).select(key.alias("_key"), *self.order)
+        rivals = touched.attach(stored, "left_semi")
+        held = rivals.groupBy("_key").agg(F.max(version).alias("_held"))
+        wins = F.col("_held").isNull() | (version > F.col("_held"))
+        return offered.join(held, "_key", "left").where(wins).select(*rows.columns)
+
+    def upsert(self, batch: DataFrame, prepare: Narrowing = lambda rows: rows) -> None:
+        """Prepare and store the ``newer`` rows of a batch. Without any, nothing is written."""
+        if not self.exists():
+            self.add(prepare(self._reduce(batch)))
+            return
+        rows, count = counted(self.newer(batch))
+        if count:
+            self.add(prepare(rows))
+
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.keys, self.order)
 
@@ -154,9 +208,14 @@ class FeedTable(KeyedTable):
         super().__init__(spark, path, [key], CHANGE_ORDER)
 
     def start_from(self, snapshot: DataFrame) -> None:
-        """Store the snapshot as batch 0, unless an earlier run has done so."""
+        """Store the snapshot as batch 0 of a stream, unless an earlier run has done so."""
         self.add(as_changes(snapshot), 0)
 
+    def rest_on(self, snapshot: DataFrame) -> None:
+        """Start over from the snapshot, unless the table rests on this very one already."""
+        stamp = fingerprint(snapshot.schema.simpleString(), [snapshot])
+        self.start_over(stamp, lambda: as_changes(snapshot))
+
     def current(self, before: int | None = None, narrow: Narrowing | None = None) -> DataFrame:
         """The rows that aren't deleted, with ``change_id`` and ``changed_at`` of their change."""
         return without_deleted(self.read(before, narrow))
@@ -193,19 +252,31 @@ class DecisionTable(AppendTable):
     def __init__(
         self, spark: SparkSession, path: str, key: str, decide: Callable[[DataFrame], DataFrame]
     ):
-        super().__init__(spark, path, [key])
+        super().__init__(spark, path, [_PART])
+        self.key = key
         self.decide = decide
 
     def decisions(self, keys: DataFrame, number: int | None = None) -> DataFrame:
         """The decision for each of the distinct keys. New ones are stored as a batch.
 
-        Unless the keys are very many, the stored decisions are only scanned and not shuffled.
+        Merged decisions are sorted by a hash of the key, so for a small batch only the pages that
+        hold its hashes are read. Unless the keys are very many, no stored row is shuffled.
         """
-        number = self.next_number() if number is None else number
-        if not self.exists(number):
-            self.add(self.decide(keys), number)
-            return self.batch(number)
-        wanted = Lookup.of(keys, *self.keys)
-        known = checkpoint(wanted.attach(self.read(number), "left_semi"))
-        self.add(self.decide(wanted.frame.join(known, self.keys, "left_anti")), number)
-        return known.unionByName(self.batch(number))
+        part = F.pmod(F.xxhash64(self.key), F.lit(_PARTS)).cast("int")
+        own_number = self.next_number() if number is None else number
+
+        def decided(unseen: DataFrame) -> DataFrame:
+            self.add(self.decide(unseen).withColumn(_PART, part), own_number)
+            return self.batch(own_number).drop(_PART)
+
+        if not self.exists(own_number):
+            return decided(keys)
+        wanted, stored = Lookup.of(keys, self.key), self.read(own_number)
+        if 0 < wanted.size.rows <= _NAMED_PARTS:
+            parts = ", ".join(str(value) for (value,) in wanted.frame.select(part).collect())
+            stored = stored.where(f"{_PART} IN ({parts})")
+        known, count = counted(wanted.attach(stored, "left_semi").drop(_PART))
+        # A numbered batch is stored even if it is empty, since its number may be due for a merge.
+        if count == wanted.size.rows and number is None:
+            return known
+        return known.unionByName(decided(wanted.frame.join(known, self.key, "left_anti")))
