@@ -1,21 +1,48 @@
-"""SQL for the few plain kinds of question that need no language model."""
+"""SQL for the few plain kinds of question that need no language model.
+
+A statement is written only if it accounts for every word of the question that means something.
+Leaving out a condition that can't be read would give a wrong number that looks like a right one.
+"""
+
+import calendar
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from payeelink.functions.text import words
+
 # Words that stand for a column of another name. Any others are joined by underscores.
 COLUMN_WORDS = {"spend": "total_spend", "status": "status_code", "login": "last_login_date"}
 
+# Words that change nothing about what is asked for.
+FILLERS = (
+    "a all an and are as do does for from has have in is me of on our please thanks that the there "
+    "us we what which who with"
+).split()
+
+# Words that say what kind of figure is asked for, and nothing about its rows.
+ASKING_WORDS = (
+    "above add average below break by count each highest how latest list many number per show total"
+).split()
+
+_NEGATION = r"(?i)\b(?:no|not|non|never|neither|without|except)\b|n['’]t\b"
 _NUMBER_WORDS = "one two three four five six seven eight nine ten".split()
 _COMPARISONS = {"above": ">", "below": "<"}
 
 _NAME = r"([a-z]+(?: [a-z]+)?)"
-_COUNTED = r"\b(?:how many|number of|break down)\b|(?:^|: )count\b"
-_SUMMED = rf"\b(?:total|add up the|show(?=.* by )) {_NAME}(?: of | in | by |\W*$)"
-_AVERAGED = rf"\baverage {_NAME}(?: of | in | by |\W*$)", r"\b([a-z]+) on average\b"
+_BEFORE_MORE = r"(?= of | in | by |\W*$)"
+_COUNTED = r"\b(?:how many|number of|break down)\b|^count\b"
+_SUMMED = rf"\b(?:total|add up the|show(?=.* by )) {_NAME}{_BEFORE_MORE}"
+_AVERAGED = rf"\baverage {_NAME}{_BEFORE_MORE}", r"\b([a-z]+) on average\b"
 _GROUPED = r"\b(?:by|per|each) ([a-z]+)"
 _RANKED = r"\b(?:highest|latest) ([a-z]+)"
+_HOW_MANY_ROWS = rf"\b(?:the|top) ({'|'.join(_NUMBER_WORDS)})\b"
 _LISTED = r"\b(?:list|show)\b"
+_LIMITED = rf"\bwith (?:an? )?{_NAME} %s (-?\d+(?:,\d\d\d)*(?:\.\d+)?)(?![\w%%])"
+_TIMES = "|".join([*calendar.month_name[1:], *calendar.day_name])
+_NAMED_PLACE = rf"\b[Ii]n (?!(?:{_TIMES})\b)(\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)*)\b"
 
 
 def spliced(*parts: Column | str) -> Column:
@@ -25,46 +52,93 @@ def spliced(*parts: Column | str) -> Column:
 
 def plain_wording(question: Column | str) -> Column:
     """The question in lower case and with single spaces, as ``statement_for`` expects it."""
-    return F.trim(F.regexp_replace(F.lower(question), r"\s+", " "))
+    spaced = F.trim(F.regexp_replace(F.lower(question), r"\s+", " "))
+    return F.regexp_replace(spaced, r"\bcounts? as\b", "are")
+
+
+def singular(word: Column) -> Column:
+    """The word without a closing s, so that one and many compare equal."""
+    return F.regexp_replace(word, r"(?<=..)s$", "")
+
+
+def terms(text: Column | str) -> Column:
+    """The distinct words of a text that aren't fillers, each ``singular``."""
+    return F.array_distinct(F.transform(F.array_except(words(text), F.lit(FILLERS)), singular))
+
+
+def is_negated(question: Column | str) -> Column:
+    """Whether a question holds a negation."""
+    return F.regexp_like(question, F.lit(_NEGATION))
+
 
+def named_place(question: Column | str) -> Column:
+    """The capitalized name after 'in', unless it is a month or a day; null if there is none."""
+    return _found(question, _NAMED_PLACE)
 
-def statement_for(wording: Column, table: Column, *conditions: Column) -> Column:
+
+def statement_for(
+    wording: Column, table: Column, conditions: Column, explained: Callable[[Column], Column]
+) -> Column:
     """A count, sum, average, ranking or list of the table's distinct rows; null for anything else.
 
-    The rows meet those ``conditions`` that aren't null, and one like 'with net amount above 50'.
+    The rows meet those of the array of ``conditions`` that aren't null, and one like 'with net
+    amount above 50'. The ``terms`` that a statement doesn't use must be ``explained`` otherwise.
     """
-    limits = (_limit(wording, word, sign) for word, sign in _COMPARISONS.items())
-    where = spliced(" WHERE ", F.nullif(F.concat_ws(" AND ", *conditions, *limits), F.lit("")))
+    limits = {_LIMITED % word: sign for word, sign in _COMPARISONS.items()}
+    compared = (
+        spliced(_column(wording, limit), f" {sign} ", _number(wording, limit))
+        for limit, sign in limits.items()
+    )
+    where = spliced(" WHERE ", F.nullif(F.concat_ws(" AND ", conditions, *compared), F.lit("")))
     rows = spliced(" FROM (SELECT DISTINCT * FROM ", table, F.ifnull(where, F.lit("")), ")")
 
-    figure = F.coalesce(
-        F.when(wording.rlike(_COUNTED), "COUNT(*) n"),
-        *(spliced("ROUND(AVG(", _column(wording, way), "), 2) average") for way in _AVERAGED),
-        spliced("ROUND(SUM(", _column(wording, _SUMMED), "), 2) total"),
-    )
-    how_many = F.array_position(F.lit(_NUMBER_WORDS), _found(wording, r"\b(?:the|top) ([a-z]+)"))
-    top = F.when(how_many > 0, spliced(" LIMIT ", how_many.cast("string"))).otherwise("")
-    group, rank = _column(wording, _GROUPED), _column(wording, _RANKED)
-    return F.coalesce(
-        spliced("SELECT ", group, ", ", figure, rows, " GROUP BY 1 ORDER BY 2 DESC, 1"),
-        spliced("SELECT ", figure, rows),
-        spliced("SELECT *", rows, " ORDER BY ", rank, " DESC, 1", top),
-        F.when(wording.rlike(_LISTED), spliced("SELECT *", rows, " ORDER BY ALL")),
+    figures = {
+        _COUNTED: F.when(wording.rlike(_COUNTED), "COUNT(*) n"),
+        **{way: spliced("ROUND(AVG(", _column(wording, way), "), 2) average") for way in _AVERAGED},
+        _SUMMED: spliced("ROUND(SUM(", _column(wording, _SUMMED), "), 2) total"),
+    }
+    group = _column(wording, _GROUPED)
+    how_many = F.array_position(F.lit(_NUMBER_WORDS), _found(wording, _HOW_MANY_ROWS))
+    top = F.ifnull(spliced(" LIMIT ", how_many.cast("string")), F.lit(""))
+
+    def reading(selected: Column | str, ending: Column, *used: str) -> Column:
+        rest = reduce(_without_first, [*used, *limits], wording).alias("rest")
+        return F.struct(F.lit(selected).alias("selected"), ending.alias("ending"), rest)
+
+    key = F.ifnull(spliced(group, ", "), F.lit(""))
+    grouped = F.nvl2(group, F.lit(" GROUP BY 1 ORDER BY 2 DESC, 1"), F.lit(""))
+    ranked = spliced(" ORDER BY ", _column(wording, _RANKED), " DESC, 1", top)
+    readings = F.array(
+        *(reading(spliced(key, figure), grouped, way, _GROUPED) for way, figure in figures.items()),
+        reading("*", ranked, _RANKED, _HOW_MANY_ROWS, _LISTED),
+        reading("*", F.when(wording.rlike(_LISTED), " ORDER BY ALL"), _LISTED),
     )
 
+    def is_whole(it: Column) -> Column:
+        return it["selected"].isNotNull() & it["ending"].isNotNull() & explained(terms(it["rest"]))
+
+    def statement(it: Column) -> Column:
+        return spliced("SELECT ", it["selected"], rows, it["ending"])
+
+    return F.get(F.transform(F.filter(readings, is_whole), statement), 0)
+
 
-def _found(wording: Column, pattern: str) -> Column:
-    return F.get(F.regexp_extract_all(wording, F.lit(pattern), 1), 0)
+def _found(text: Column | str, pattern: str, group: int = 1) -> Column:
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
+def _number(wording: Column, limit: str) -> Column:
+    return F.translate(_found(wording, limit, 2), ",", "")
+
+
+def _without_first(text: Column, pattern: str) -> Column:
+    """Only the first match is read, so a second one has to stay as a part that wasn't."""
+    return F.regexp_replace(text, f"^(.*?)(?:{pattern})", "$1 ")
 
 
 def _column(wording: Column, pattern: str) -> Column:
     """The quoted name of the column that the pattern's words stand for; null without a match."""
-    words = _found(wording, pattern)
+    said = _found(wording, pattern)
     synonyms = F.map_from_arrays(F.lit([*COLUMN_WORDS]), F.lit([*COLUMN_WORDS.values()]))
-    name = F.coalesce(F.try_element_at(synonyms, words), F.translate(words, " ", "_"))
+    name = F.coalesce(F.try_element_at(synonyms, said), F.translate(said, " ", "_"))
     return spliced("`", name, "`")
-
-
-def _limit(wording: Column, word: str, sign: str) -> Column:
-    number = F.translate(_found(wording, rf" {word} (-?\d[\d,]*(?:\.\d+)?)"), ",", "")
-    return spliced(_column(wording, rf"\bwith (?:an? )?{_NAME} {word} "), f" {sign} ", number)

@@ -8,24 +8,32 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payeelink.cluster import checkpoint, in_parallel, spread
+from payeelink.columns import EMBEDDING, FEATURES
 from payeelink.functions.sql_text import named_tables, strip_fences
 from payeelink.functions.text import words
+from payeelink.learning.meanings import (
+    Vectors,
+    describe_tables,
+    rule_by_vector,
+    rule_by_words,
+    with_directions,
+)
 from payeelink.operators.conversations import SQL_TOOL, exchanges, with_table_verdicts
 from payeelink.operators.lookup import Lookup
 from payeelink.operators.ordered import first_per_group
-from payeelink.operators.rules import CONDITION, business_rules
+from payeelink.search.index import hit_rows
+from payeelink.search.vectors import VectorIndex
+from payeelink.sources.stages import Stages
 
-# How many logged questions a table's name, its purpose and a rule's label count as.
-_NAME_WEIGHT, _PURPOSE_WEIGHT, _LABEL_WEIGHT = 3.0, 1.0, 3.0
+WORDS_TABLE, MEANINGS_TABLE = "question_router", "table_meanings"
 
-# The label of questions that no rule applies to.
-_NO_RULE = ""
+# How many logged questions a table's name and its purpose count as.
+_NAME_WEIGHT, _PURPOSE_WEIGHT = 3.0, 1.0
 
 # The word that every question is taken to hold.
 _ANY_WORD = ""
@@ -112,60 +120,75 @@ def fit_tables(answered: DataFrame, descriptions: DataFrame) -> WordModel:
     )
 
 
-def _fit_rules(answered: DataFrame, rules: DataFrame) -> WordModel:
-    """A model whose labels are those of rules. What one table's log teaches holds for all."""
-    stated = rules.groupBy("table_name", "column_name", "code").agg(F.min("label").alias("label"))
-    tested = F.arrays_zip(
-        F.regexp_extract_all("sql_text", F.lit(CONDITION), 1).alias("column_name"),
-        F.regexp_extract_all("sql_text", F.lit(CONDITION), 2).cast("array<int>").alias("code"),
-    )
-    conditions = answered.select("message_id", "question", "table_name", F.inline_outer(tested))
-    applied = (
-        Lookup.of(stated, "table_name", "column_name", "code")
-        .attach(conditions)
-        .groupBy("message_id", "question")
-        .agg(F.coalesce(F.min("label"), F.lit(_NO_RULE)).alias("label"))
-    )
-    labels = rules.select("label").distinct().select("label", "label", F.lit(_LABEL_WEIGHT))
-    return WordModel.fit(applied.select("question", "label", F.lit(1.0)).union(labels))
-
-
-def route_by_meaning(
-    wordings: DataFrame, answered: DataFrame, descriptions: DataFrame, k: int
-) -> DataFrame:
-    """Each distinct ``question`` that has a known word, with its ``routes``, best first.
-
-    A route is a table with its business rules, and the one rule that the question asks for, if any.
-    """
-    catalog = descriptions.withColumn("table_name", F.lower("table_name"))
-    answered, rules = checkpoint(answered), business_rules(catalog)
-    rule_list = F.collect_list(F.struct("label", "column_name", "code")).alias("rules")
-    rule_lists = rules.groupBy("table_name").agg(rule_list)
-    texts = catalog.groupBy("table_name").agg(F.min("business_rules").alias("business_rules"))
-    wordings, table_model, rule_model, details = in_parallel(
-        wordings.sparkSession,
-        [
-            partial(checkpoint, wordings),
-            lambda: fit_tables(answered, descriptions),
-            lambda: _fit_rules(answered, rules),
-            lambda: Lookup.of(texts.join(rule_lists, "table_name", "left"), "table_name"),
-        ],
-    )
+@dataclass(frozen=True)
+class Router:
+    """Finds a question's tables by its vector if it has one, and by its words if not."""
 
-    def support(label: Column) -> Column:
-        return F.coalesce(F.try_element_at("by_label", label), F.lit(0)).alias("support")
+    words: WordModel
+    meanings: Lookup
+    vectors: Vectors | None = None
 
-    tables = table_model.best(wordings, k).withColumnRenamed("label", "table_name")
-    by_label = F.map_from_entries(F.collect_list(F.struct("label", "evidence"))).alias("by_label")
-    meanings = rule_model.evidence(wordings).groupBy("question").agg(by_label)
-    best = F.array_max(
-        F.transform("rules", lambda rule: F.struct(support(rule["label"]), rule.alias("rule")))
-    )
-    routes = (
-        details.attach(tables, costly=True)
-        .join(meanings, "question", "left")
-        .withColumn("rule", F.when(best["support"] > support(F.lit(_NO_RULE)), best["rule"]))
-        .select("question", "rank", "table_name", "business_rules", "rule.*", "evidence")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct(*routes.columns[1:])))
-    return routes.groupBy("question").agg(in_order.alias("routes"))
+    @classmethod
+    def fit(
+        cls, answered: DataFrame, descriptions: DataFrame, vectors: Vectors | None = None
+    ) -> Router:
+        """Learn from the descriptions, and from ``answered_questions`` if there are any."""
+        answered = checkpoint(answered)
+
+        def meanings() -> Lookup:
+            tables = describe_tables(answered, descriptions)
+            if vectors:
+                tables = with_directions(checkpoint(tables), vectors)
+            return Lookup.of(tables, "table_name")
+
+        parts = [lambda: fit_tables(answered, descriptions), meanings]
+        return cls(*in_parallel(answered.sparkSession, parts), vectors)
+
+    @classmethod
+    def open(cls, store: Stages, vectors: Vectors | None = None) -> Router | None:
+        """The router that was saved under the store's stamp, if there is one."""
+        tables = store.tables
+        if not all(tables.is_stamped(name, store.run) for name in (WORDS_TABLE, MEANINGS_TABLE)):
+            return None
+        meanings = Lookup.of(tables.read(MEANINGS_TABLE), "table_name")
+        return cls(WordModel.of(tables.read(WORDS_TABLE)), meanings, vectors)
+
+    def saved(self, store: Stages) -> Router:
+        """This router, once it is stored."""
+        store.store(WORDS_TABLE, self.words.weights.frame)
+        store.store(MEANINGS_TABLE, self.meanings.frame)
+        return self
+
+    def route(self, asked: DataFrame, k: int) -> Lookup:
+        """The ``routes``, best first, of each ``question`` that has a vector or a known word.
+
+        A route is a table with its business rules, and the one rule that the question asks for, if
+        any. ``table_words`` and ``rule_words`` are the terms that these two account for.
+        """
+        wordings, question = asked.dropna().distinct(), F.col("question")
+        rule = rule_by_words(question)
+        if self.vectors:
+            embedded = checkpoint(self.vectors(wordings.toDF("text")).toDF("question", "vector"))
+            by_words = self._by_words(wordings.join(embedded, "question", "left_anti"), k)
+            tables = self._by_vector(embedded, k).unionByName(by_words, allowMissingColumns=True)
+            rule = F.coalesce(rule, rule_by_vector(question, F.col("vector")))
+        else:
+            tables = self._by_words(wordings, k)
+
+        route = F.struct(
+            *("rank", "table_name", "business_rules"),
+            *("rule.label", "rule.column_name", "rule.code"),
+            *("evidence", "table_words", F.col("rule.words").alias("rule_words")),
+        )
+        routes = self.meanings.attach(tables, costly=True).withColumn("rule", rule)
+        in_order = F.sort_array(F.collect_list(route)).alias("routes")
+        return Lookup.of(routes.groupBy("question").agg(in_order), "question")
+
+    def _by_words(self, wordings: DataFrame, k: int) -> DataFrame:
+        return self.words.best(wordings, k).withColumnRenamed("label", "table_name")
+
+    def _by_vector(self, embedded: DataFrame, k: int) -> DataFrame:
+        entries = self.meanings.frame.select("table_name", F.col(EMBEDDING).alias(FEATURES))
+        hits = hit_rows(VectorIndex(entries, k).search(embedded, "question", F.col("vector")))
+        evidence = F.round(1000 * F.col("similarity")).cast("bigint")
+        return hits.withColumn("evidence", evidence).drop("similarity")

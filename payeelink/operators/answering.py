@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payeelink.cluster import checkpoint
-from payeelink.config import Calls
-from payeelink.functions.questions import plain_wording, spliced, statement_for
+from payeelink.functions.questions import (
+    is_negated,
+    named_place,
+    plain_wording,
+    spliced,
+    statement_for,
+)
 from payeelink.functions.sql_text import (
     ERROR_PREFIX,
     NO_RESULTS,
@@ -20,13 +25,13 @@ from payeelink.functions.sql_text import (
     named_tables,
     strip_fences,
 )
-from payeelink.functions.text import phrase
+from payeelink.functions.text import WORD_END, WORD_START, phrase
 from payeelink.operators.conversations import histories
 from payeelink.operators.lookup import Lookup
-from payeelink.operators.model_calls import Hook, call_in_batches
+from payeelink.operators.model_calls import Failures, Hook, call_in_batches
 from payeelink.operators.ordered import OrderedGroups, greatest_before
 from payeelink.operators.rules import mentioned
-from payeelink.operators.statements import run_statements
+from payeelink.operators.statements import Readable, run_statements
 
 # Gets exchanges with their ``routes`` and the ``error`` of an earlier attempt, if there was one.
 # Gives ``message_id`` and ``sql_text``, which is null where it can't write a statement.
@@ -41,41 +46,74 @@ INSTRUCTIONS = (
 _ABOUT_AS_LIKELY = 0.95
 
 
+def known_places(locations: DataFrame) -> DataFrame:
+    """Each ``location`` once, as a ``place`` in the form in which questions are searched for it."""
+    spellings = locations.select("location").distinct()
+    return spellings.select(phrase("location").alias("place")).distinct().where("place != ''")
+
+
 @dataclass(frozen=True)
 class TemplateWriter:
-    """An offline writer for counts, sums and lists under the routed rule and at a named place."""
+    """An offline writer for counts, sums and lists under the routed rule and at a named place.
+
+    It writes nothing unless the template, the place, the table and the rule between them account
+    for every word of the question.
+    """
 
     places: DataFrame
 
     @classmethod
-    def of(cls, turns: DataFrame, locations: DataFrame) -> TemplateWriter:
-        """Find the place that each exchange asks about; 'there' is the session's last one."""
-        known = locations.select(phrase("location").alias("place")).distinct().where("place != ''")
-        wording = phrase("question").alias("wording")
-        worded = turns.select("message_id", "session_id", "turn", wording)
+    def of(cls, turns: DataFrame, known: Lookup) -> TemplateWriter:
+        """Find the place that each exchange asks about; 'there' is the session's last one.
+
+        A name that isn't among the ``known_places`` is a place too, one that has no rows.
+        """
+        wording, stranger = phrase("question"), phrase(named_place("question"))
+        worded = turns.select("message_id", "session_id", "turn", wording, stranger)
+        worded = worded.toDF("message_id", "session_id", "turn", "wording", "stranger")
         longest = F.max(F.struct(F.length("place"), "place"))["place"].alias("place")
-        named = mentioned(worded, "wording", Lookup.of(known, "place"))
-        placed = worded.join(named.groupBy("message_id").agg(longest), "message_id", "left")
+        named = mentioned(worded, "wording", known).groupBy("message_id").agg(longest)
 
-        mention = F.when(F.col("place").isNotNull(), F.struct("turn", "place"))
+        name, is_known = F.coalesce("place", "stranger"), F.col("place").isNotNull()
+        mention = F.struct("turn", name.alias("name"), is_known.alias("is_known"))
+        placed = worded.join(named, "message_id", "left")
+        placed = placed.withColumn("place", F.when(name.isNotNull(), mention))
         sessions = OrderedGroups.of(turns, ["session_id"], ["turn"])
-        followed = sessions.with_running(placed, earlier=greatest_before(mention))
+        followed = sessions.with_running(placed, earlier=greatest_before(F.col("place")))
         refers_back = F.col("wording").rlike(r"(?<!\bare |\bis )\bthere\b")
-        place = F.coalesce("place", F.when(refers_back, F.col("earlier.place"))).alias("place")
-        return cls(checkpoint(followed.select("message_id", place)))
+        place = F.coalesce("place", F.when(refers_back, F.col("earlier")))
+        is_lost = (refers_back & place.isNull()).alias("is_lost")
+        return cls(checkpoint(followed.select("message_id", place.alias("place"), is_lost)))
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        route = F.get("routes", 0)
-        # A place consists of letters, digits and spaces, so it needs no quoting of its own.
+        route, place = F.col("route"), F.col("place.name")
+        # A place consists of letters, digits and spaces, so it needs no quoting or escaping.
         location = r"trim(regexp_replace(lower(location), r'[^\p{L}\p{Nd}]+', ' '))"
-        parts = {
-            "wording": plain_wording("question"),
-            "table": route["table_name"],
-            "rule": spliced("`", route["column_name"], "` = ", route["code"].cast("string")),
-            "at_place": spliced(f"{location} = '", F.col("place"), "'"),
-        }
-        described = requests.join(self.places, "message_id").withColumns(parts)
-        return described.select("message_id", statement_for(*map(F.col, parts)).alias("sql_text"))
+        as_typed = spliced(WORD_START, F.replace(place, F.lit(" "), F.lit(r"\W+")), WORD_END)
+        wording = plain_wording("question")
+        conditions = F.array(
+            spliced("`", route["column_name"], "` = ", route["code"].cast("string")),
+            spliced(f"{location} = '", place, "'"),
+        )
+        # Where there are no rows, whatever else the question narrows them by changes nothing.
+        widens = is_negated("question") | F.col("wording").rlike(r",|\b(?:and|or|than|outside)\b")
+        is_moot = F.coalesce(~F.col("place.is_known") & ~widens, F.lit(False))
+
+        def explained(rest: Column) -> Column:
+            rule_words = F.coalesce(route["rule_words"], F.array())
+            meant = F.array_union(route["table_words"], rule_words)
+            rule_stands = route["label"].isNull() | F.arrays_overlap(rest, rule_words)
+            nothing_else = is_moot | (F.size(F.array_except(rest, meant)) == 0)
+            return ~F.col("is_lost") & F.arrays_overlap(rest, meant) & rule_stands & nothing_else
+
+        described = requests.join(self.places, "message_id").withColumns(
+            {
+                "route": F.get("routes", 0),
+                "wording": F.coalesce(F.regexp_replace(wording, as_typed, ""), wording),
+            }
+        )
+        statement = statement_for(F.col("wording"), route["table_name"], conditions, explained)
+        return described.select("message_id", statement.alias("sql_text"))
 
 
 @dataclass(frozen=True)
@@ -88,34 +126,35 @@ class ModelWriter:
 
     turns: DataFrame
     model: Hook
-    calls: Calls
+    failures: Failures
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         contexts = histories(self.turns).select("message_id", "context")
+        routes = F.transform("routes", lambda route: route.dropFields("table_words", "rule_words"))
         prompt = F.concat_ws(
             "\n",
             F.lit(INSTRUCTIONS),
-            F.concat(F.lit("TABLES: "), F.to_json("routes")),
+            F.concat(F.lit("TABLES: "), F.to_json(routes)),
             F.concat(F.lit("MESSAGES: "), F.to_json("context")),
             F.concat(F.lit("THE LAST ATTEMPT FAILED: "), "error"),
         )
         prompts = requests.join(contexts, "message_id").select("message_id", prompt.alias("prompt"))
         reply = T.StructField("reply", T.StringType())
-        replies = call_in_batches(prompts, self.model, ["message_id"], reply, self.calls)
+        answers = call_in_batches(prompts, self.model, ["message_id"], reply, self.failures.calls)
+        replies = self.failures.admit(answers, "model")
         return replies.select("message_id", strip_fences(F.col("reply")).alias("sql_text"))
 
 
-def answer(
-    routed: DataFrame, writer: SqlWriter, tables: Collection[str], attempts: int
-) -> DataFrame:
+def answer(routed: DataFrame, writer: SqlWriter, tables: Readable, attempts: int) -> DataFrame:
     """Exchanges that have ``routes``, with their last ``sql_text``, ``outcome`` and ``answer``.
 
+    ``preview_rows`` counts the rows shown, and ``value`` is the result if that is a single number.
     Only ``tables`` may be read. Where a statement names another, the exchange is tried again with
     the error, if a likely route is left. Equal statements are run once for all who asked.
     """
     kept = routed.drop("routes").columns
     pending = routed.withColumn("error", F.lit(None).cast("string"))
-    allowed = F.lit([table.lower() for table in tables]).cast("array<string>")
+    allowed = F.lit(list(tables)).cast("array<string>")
     unknown = F.get(F.array_except(named_tables("sql_text"), allowed), 0)
     outcome = F.when(unknown.isNotNull(), "unknown_table").otherwise(F.col("outcome"))
     not_found = F.concat(F.lit(f"[{TABLE_NOT_FOUND}] "), unknown)
@@ -132,7 +171,8 @@ def answer(
 
         again = may_retry & F.lit(attempt < attempts)
         done = tried.where(~again).withColumns({"attempts": F.lit(attempt), "answer": _reply()})
-        finished.append(done.select(*kept, "attempts", "sql_text", "outcome", "answer"))
+        reported = "attempts", "sql_text", "outcome", *_figures(), "answer"
+        finished.append(done.select(*kept, *reported))
         pending = tried.where(again).select(*kept, other_routes.alias("routes"), "error")
         if pending.isEmpty():
             break
@@ -149,6 +189,12 @@ def _routes_without(missing: Column) -> Column:
     return F.filter("routes", lambda r: (r["table_name"] != missing) & (r["evidence"] >= needed))
 
 
+def _figures() -> tuple[Column, Column]:
+    cells = F.flatten("preview")
+    value = F.when(F.array_size(cells) == 1, F.get(cells, 0).try_cast("double"))
+    return F.array_size("preview").alias("preview_rows"), value.alias("value")
+
+
 def _reply() -> Column:
     lines = F.concat(F.array("preview_columns"), "preview")
     table = F.array_join(F.transform(lines, lambda line: F.array_join(line, " | ", "NULL")), "\n")

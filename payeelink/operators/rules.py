@@ -1,21 +1,32 @@
 """Business rules that the catalog states in prose, and counts that follow from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payeelink.functions.text import has_phrase, phrase
+from payeelink.cluster import checkpoint
+from payeelink.columns import ROW_COUNT
+from payeelink.functions.text import has_phrase, phrase, strip_white_space
 from payeelink.functions.values import total
 from payeelink.operators.lookup import Lookup
 
 _LABEL = r"(?<!\w)([A-Z]{3,})(?!\w)"
 CONDITION = r"(?<!\w)(\w+) *= *(-?[0-9]{1,9})(?!\w)"
 
+_CODE = ["table_name", "column_name", "code"]
+
 
 def business_rules(descriptions: DataFrame) -> DataFrame:
     """The distinct ``label``, ``column_name`` and ``code`` that each table's sentences state.
 
     'Rows with stage_id=2 are OVERDUE.' gives OVERDUE, stage_id and 2.
     """
+    return rule_sentences(descriptions).drop("sentence").distinct()
+
+
+def rule_sentences(descriptions: DataFrame) -> DataFrame:
+    """Each ``sentence`` that states a rule, with its table and the rule."""
     sentences = descriptions.select(
         "table_name", F.explode(F.split("business_rules", r"\.")).alias("sentence")
     )
@@ -24,8 +35,9 @@ def business_rules(descriptions: DataFrame) -> DataFrame:
         F.regexp_extract("sentence", _LABEL, 1).alias("label"),
         F.regexp_extract("sentence", CONDITION, 1).alias("column_name"),
         F.regexp_extract("sentence", CONDITION, 2).try_cast("int").alias("code"),
+        strip_white_space("sentence").alias("sentence"),
     )
-    return rules.where((F.col("label") != "") & F.col("code").isNotNull()).distinct()
+    return rules.where((F.col("label") != "") & F.col("code").isNotNull())
 
 
 def rules_on_column(descriptions: DataFrame, table: str, column: str) -> Column:
@@ -43,6 +55,37 @@ def count_by_rule(members: DataFrame, rules: Column, column: str, group: str) ->
     return by_code.groupBy("label", "code", group).agg(meeting.alias("members"))
 
 
+def count_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``row_count`` of each ``table_name``, ``column_name`` and ``code``, null included."""
+    combinations = rows.groupBy("table_name", *columns).count()
+    codes = combinations.unpivot(["table_name", "count"], list(columns), "column_name", "code")
+    return codes.groupBy(*_CODE).agg(F.sum("count").alias(ROW_COUNT))
+
+
+def audit_codes(counts: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """Each code that is counted or that a rule names, with its ``labels``, rows and ``verdict``.
+
+    The verdict is 'no_table' if the table has no rows, 'undescribed' if it has no description,
+    'unexplained' for a code without a rule, 'unused' for one without rows, and otherwise 'ok'.
+    """
+    counts = checkpoint(counts)
+    labels = F.array_join(F.sort_array(F.collect_list("label")), ",").alias("labels")
+    rules = business_rules(descriptions).groupBy(*_CODE).agg(labels)
+    codes = counts.where(F.col("code").isNotNull()).join(rules, _CODE, "full")
+    for mark, tables in (("has_rows", counts), ("is_described", descriptions)):
+        marked = tables.select("table_name", F.lit(True).alias(mark)).distinct()
+        codes = Lookup.of(marked, "table_name").attach(codes, costly=True)
+    verdict = (
+        F.when(F.col("has_rows").isNull(), "no_table")
+        .when(F.col("is_described").isNull(), "undescribed")
+        .when(F.col("labels").isNull(), "unexplained")
+        .when(F.col(ROW_COUNT).isNull(), "unused")
+        .otherwise("ok")
+    )
+    audited = codes.select(*_CODE, "labels", ROW_COUNT, verdict.alias("verdict"))
+    return audited.fillna({"labels": "", ROW_COUNT: 0})
+
+
 def mentioned(texts: DataFrame, column: str, known: Lookup) -> DataFrame:
     """Join each row to every known phrase that occurs in its phrase ``column``.
 

@@ -1,9 +1,17 @@
-"""Running SQL that a model wrote: read-only, on allowed tables, and ten rows at most."""
+"""Running SQL that a model wrote: read-only, on allowed tables, and ten rows at most.
+
+A statement finds each allowed table under its three-part name, wherever the rows really lie. The
+names are bound to temporary views for the length of the run, so no catalog is written to.
+"""
 
 import re
-from collections.abc import Collection, Sequence
+import uuid
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import cache, partial
 from itertools import islice
+from typing import Any
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -11,12 +19,15 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payeelink.cluster import checkpoint, in_parallel, new_folder
+from payeelink.cluster import PARALLEL_STATEMENTS, checkpoint, in_parallel, new_folder
 from payeelink.functions.sql_text import is_three_part, named_tables
 from payeelink.sources.stored import AppendTable
 
 PREVIEW_ROWS = 10
 
+# The tables that may be read, by lower-cased three-part name, each with a way to get its rows.
+Readable = dict[str, Callable[[], DataFrame]]
+
 _RESULT = pa.struct(
     {
         "sql_text": pa.string(),
@@ -27,11 +38,15 @@ _RESULT = pa.struct(
     }
 )
 _STATEMENTS_AT_A_TIME = 1000
+_READS_WORTH_CACHING = 8
 
 # The ways in which a mere SELECT can run arbitrary code, as they show in its analyzed plan.
 _RUNS_CODE = re.compile(
     r'"class":"[\w.]+\.(CallMethodViaReflection|TryReflect|ScriptTransformation)"'
 )
+# The leaves of an analyzed plan that read nothing.
+_WITHOUT_DATA = ("OneRowRelation", "LocalRelation", "CTERelationRef")
+_STRING_LITERAL = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
 
 
 def preview(frame: DataFrame, rows: int = PREVIEW_ROWS, order_by: Sequence[str] = ()) -> DataFrame:
@@ -39,8 +54,8 @@ def preview(frame: DataFrame, rows: int = PREVIEW_ROWS, order_by: Sequence[str]
     return (frame.orderBy(*order_by) if order_by else frame).limit(rows)
 
 
-def existing_tables(descriptions: DataFrame) -> list[str]:
-    """The described three-part names, in lower case, that the session has a table for."""
+def existing_tables(descriptions: DataFrame) -> Readable:
+    """The described tables that the session's catalogs have."""
     spark, name = descriptions.sparkSession, F.lower("table_name")
 
     @cache
@@ -49,47 +64,107 @@ def existing_tables(descriptions: DataFrame) -> list[str]:
             listed = spark.sql("SHOW TABLES IN IDENTIFIER(?)", [schema])
         except AnalysisException:
             return set()
-        return {f"{schema}.{row.tableName.lower()}" for row in listed.collect()}
+        return {f"{schema}.{t.tableName.lower()}" for t in listed.collect() if not t.isTemporary}
 
     described = descriptions.where(is_three_part(name)).select(name).distinct().toLocalIterator()
-    return [table for (table,) in described if table in tables_in(table.rsplit(".", 1)[0])]
+    found = (table for (table,) in described if table in tables_in(table.rsplit(".", 1)[0]))
+    return {table: partial(spark.table, table) for table in found}
+
+
+def packed_tables(rows: DataFrame, descriptions: DataFrame) -> Readable:
+    """The described tables whose rows lie together in one frame, each under its ``table_name``."""
+    names = rows.select("table_name").distinct().join(descriptions, "table_name", "left_semi")
+
+    def rows_of(name: str) -> DataFrame:
+        return rows.where(F.col("table_name") == name).drop("table_name")
+
+    return {name.lower(): partial(rows_of, name) for (name,) in sorted(names.collect())}
 
 
 def is_permitted(statement: Column, tables: Collection[str]) -> Column:
     """Whether a statement is a SELECT that names at least one of the tables, and no other."""
-    named = named_tables(statement)
-    allowed = F.lit([table.lower() for table in tables]).cast("array<string>")
+    named, allowed = named_tables(statement), F.lit(list(tables)).cast("array<string>")
     only_allowed = (F.size(named) > 0) & (F.size(F.array_except(named, allowed)) == 0)
     return statement.rlike(r"\A(?i:SELECT)") & only_allowed
 
 
-def run_statements(statements: DataFrame, tables: Collection[str], parallel: int = 8) -> DataFrame:
+def run_statements(statements: DataFrame, tables: Readable) -> DataFrame:
     """Rows with a distinct, non-null ``sql_text``, with its outcome and its preview or error.
 
-    The ``outcome`` is 'refused', 'error', 'empty' or 'rows'. Each statement is a Spark query of
-    its own. They are submitted a few at a time and their previews are stored as they come, so
-    neither the list nor any result is ever held whole.
+    The ``outcome`` is 'refused', 'error', 'empty' or 'rows'. One that passes the test of its text
+    but whose plan reads anything else is an error. Each statement is a Spark query of its own. They
+    are submitted a few at a time and their previews are stored as they come, so neither the list
+    nor any result is ever held whole. A table that many of them read is cached meanwhile.
     """
-    spark = statements.sparkSession
-    statements = checkpoint(statements)
-    permitted = statements.where(is_permitted(F.col("sql_text"), tables)).select("sql_text")
-    pending = (row.sql_text for row in permitted.toLocalIterator())
-    results = AppendTable(spark, new_folder(spark, "previews"))
-    while (texts := list(islice(pending, _STATEMENTS_AT_A_TIME))) or not results.exists():
-        done = in_parallel(spark, (partial(_run, spark, text) for text in texts), parallel)
-        previews = pa.Table.from_struct_array(pa.array(done, _RESULT))
-        results.add(spark.createDataFrame(previews).coalesce(1))
+    spark, statements = statements.sparkSession, checkpoint(statements)
+    permitted = statements.where(is_permitted(F.col("sql_text"), tables))
+    pending = permitted.select("sql_text", F.array_distinct(named_tables("sql_text")))
+    pending, results = pending.toLocalIterator(), AppendTable(spark, new_folder(spark, "previews"))
+    with ExitStack() as stack:
+        views = {}
+        while (batch := list(islice(pending, _STATEMENTS_AT_A_TIME))) or not results.exists():
+            reads = Counter(name for _, names in batch for name in names if name not in views)
+            for name, count in reads.items():
+                viewing = _view_of(tables[name](), cached=count >= _READS_WORTH_CACHING)
+                views[name] = stack.enter_context(viewing)
+            runs = (partial(_run, spark, text, {n: views[n] for n in read}) for text, read in batch)
+            done = in_parallel(spark, runs, PARALLEL_STATEMENTS.of(spark))
+            previews = pa.Table.from_struct_array(pa.array(done, _RESULT))
+            results.add(spark.createDataFrame(previews).coalesce(1))
     return statements.join(results.read(), "sql_text", "left").fillna({"outcome": "refused"})
 
 
-def _run(spark: SparkSession, text: str) -> tuple:
+@contextmanager
+def _view_of(rows: DataFrame, cached: bool) -> Iterator[str]:
+    """The name of a temporary view. Dropping it frees its cache, and no cache of anyone else's."""
+    spark, name = rows.sparkSession, f"offered_{uuid.uuid4().hex}"
+    rows.where(F.lit(name) != "").createTempView(name)
+    try:
+        if cached:
+            spark.catalog.cacheTable(name)
+        yield name
+    finally:
+        spark.catalog.dropTempView(name)
+
+
+def _bound(text: str, views: Mapping[str, str]) -> str:
+    """The statement with each table's name bound to its view, under the name's last part."""
+    definitions = {}
+    for name, view in views.items():
+        parts = name.split(".")
+        alias = f"`{name if f'`{parts[-1]}`' in definitions else parts[-1]}`"
+        definitions[alias] = f"{alias} AS (TABLE {view})"
+        mention = r"\.".join(f"(?:{part}|`{part}`)" for part in map(re.escape, parts))
+        pattern = rf"(?is)({_STRING_LITERAL})|(?<![\w.`]){mention}(?![\w`])"
+        text = re.sub(pattern, lambda found, alias=alias: found[1] or alias, text)
+    return f"WITH {', '.join(definitions.values())}\n{text}"
+
+
+def _reads_only(plan: Any, views: Collection[str]) -> bool:
+    """Whether an analyzed plan, subqueries included, gets all its data from these views."""
+    if plan.nodeName() == "View":
+        return plan.isTempView() and plan.desc().identifier().table() in views
+    inputs = [
+        nodes.apply(position)
+        for nodes in (plan.children(), plan.subqueries())
+        for position in range(nodes.size())
+    ]
+    is_harmless = bool(inputs) or plan.nodeName() in _WITHOUT_DATA
+    return is_harmless and all(_reads_only(node, views) for node in inputs)
+
+
+def _run(spark: SparkSession, text: str, views: Mapping[str, str]) -> tuple:
     try:
-        result = spark.sql(text)
-        if _RUNS_CODE.search(result._jdf.queryExecution().analyzed().toJSON()):
+        result = spark.sql(_bound(text, views))
+        plan = result._jdf.queryExecution().analyzed()
+        if _RUNS_CODE.search(plan.toJSON()):
             return text, "error", None, None, "Statements may not run scripts or Java methods."
+        if not _reads_only(plan, views.values()):
+            return text, "error", None, None, "Statements may read only the described tables."
         numbered = result.toDF(*(f"c{position}" for position in range(len(result.columns))))
         as_text = [numbered[column].cast("string") for column in numbered.columns]
         rows = [list(row) for row in preview(numbered).select(*as_text).collect()]
     except (PySparkException, Py4JJavaError) as error:
-        return text, "error", None, None, str(error).split("\n\nJVM stacktrace:")[0].strip()
+        message = re.split(r"\n\nJVM stacktrace:|;\n'?WithCTE|\n\n== SQL", str(error))[0]
+        return text, "error", None, None, message.strip()
     return text, "rows" if rows else "empty", result.columns, rows, None

@@ -1,78 +1,180 @@
-"""The question-answering assistant as a batch job over all logged questions."""
+"""The question-answering assistant: routing questions, and answering a log or a conversation."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payeelink.cluster import checkpoint, in_parallel
+from payeelink.columns import EMBEDDING
 from payeelink.config import DEFAULT, Config
-from payeelink.learning.router import answered_questions, route_by_meaning
-from payeelink.operators.answering import ModelWriter, SqlWriter, TemplateWriter, answer
+from payeelink.functions.similarity import usable_vector
+from payeelink.learning.meanings import Vectors
+from payeelink.learning.router import Router, answered_questions
+from payeelink.operators.answering import ModelWriter, TemplateWriter, answer, known_places
 from payeelink.operators.conversations import exchanges, questions
 from payeelink.operators.lookup import Lookup
-from payeelink.operators.model_calls import Hook
-from payeelink.operators.statements import existing_tables
+from payeelink.operators.model_calls import Embedder, Hook, embed, name_of
+from payeelink.operators.ordered import first_per_group
+from payeelink.operators.statements import Readable, existing_tables, packed_tables
 from payeelink.plans.catalog import DESCRIPTIONS, MESSAGES
-from payeelink.plans.chats import live_chat, offer_customer_table
+from payeelink.plans.chats import customer_table, live_chat
 from payeelink.plans.customers import CUSTOMERS
 from payeelink.sources.inputs import Inputs
+from payeelink.sources.stages import Stages, fingerprint
+from payeelink.sources.tables import open_output
 
 __all__ = ["route_questions_by_meaning", "answer_chat_questions"]
 
+# In place of an embedder: take the vectors that an outside model left in these two tables.
+SUPPLIED = "supplied"
+_SUPPLIED_TEXTS = {"question_vectors": "query_text", "description_vectors": "description_text"}
 
-def _routes(inputs: Inputs, live: DataFrame, asked: DataFrame, k: int) -> Lookup:
+
+def router_store(inputs: Inputs, output: str | None, embedder: Embedder | str | None) -> Stages:
+    """Where a router is kept. It stays valid while descriptions and embedder are the same."""
+    stamp = fingerprint(name_of(embedder), [inputs.table(DESCRIPTIONS)])
+    return Stages(open_output(inputs.spark, output), stamp)
+
+
+def _vectors(inputs: Inputs, embedder: Embedder | str | None) -> Vectors | None:
+    def vectors(texts: DataFrame) -> DataFrame:
+        if embedder == SUPPLIED:
+            tables = (inputs.table(name)[text, EMBEDDING] for name, text in _SUPPLIED_TEXTS.items())
+            supplied = reduce(DataFrame.union, tables).toDF("text", EMBEDDING)
+            found = supplied.join(texts, "text", "left_semi").dropDuplicates(["text"])
+        else:
+            answers = embed(texts, "text", embedder, inputs.config.calls)
+            found = inputs.failures.admit(answers, "embedder")
+        usable = usable_vector(F.col(EMBEDDING), inputs.config.dimensions)
+        return found.withColumn(EMBEDDING, usable).dropna()
+
+    return vectors if embedder else None
+
+
+def _learned_router(inputs: Inputs, vectors: Vectors | None) -> Router:
     descriptions = inputs.table(DESCRIPTIONS)
-    wordings = asked.select("question").dropna().distinct()
-    routes = route_by_meaning(wordings, answered_questions(live, descriptions), descriptions, k)
-    return Lookup.of(routes, "question")
+    return Router.fit(answered_questions(live_chat(inputs), descriptions), descriptions, vectors)
+
 
+class Assistant:
+    """Answers turns of sessions with the router and the places stored in ``output``.
 
-def route_questions_by_meaning(spark: SparkSession, data: str, k: int = 2) -> DataFrame:
-    """The tables that each question most likely means, and the rule that it asks for.
+    Those that aren't stored yet are learned first; after that the log is never read.
+    """
+
+    def __init__(
+        self,
+        inputs: Inputs,
+        output: str | None,
+        model: Hook | None = None,
+        embedder: Embedder | str | None = None,
+        attempts: int = 2,
+        rows_table: str | None = None,
+    ):
+        self.inputs, self.model, self.attempts = inputs, model, attempts
+        store, vectors = router_store(inputs, output, embedder), _vectors(inputs, embedder)
+
+        def router() -> Router:
+            return Router.open(store, vectors) or _learned_router(inputs, vectors).saved(store)
+
+        def places() -> Lookup:
+            customers = inputs.table(CUSTOMERS)
+            stages = store.with_also(None, [customers])
+            known = stages.ensure("known_places", partial(known_places, customers))
+            return Lookup.of(known, "place")
+
+        def readable() -> Readable:
+            described = inputs.table(DESCRIPTIONS)
+            packed = packed_tables(inputs.table(rows_table), described) if rows_table else {}
+            return packed | existing_tables(described) | customer_table(inputs)
+
+        prepared = in_parallel(inputs.spark, [router, places, readable])
+        self.router, self.places, self.tables = prepared
+
+    def reply(self, asked: DataFrame, history: DataFrame) -> DataFrame:
+        """Answer some turns, given all turns of their sessions with the answers shown so far."""
+        if self.model:
+            writing = partial(ModelWriter, history, self.model, self.inputs.failures)
+        else:
+            writing = partial(TemplateWriter.of, history, self.places)
+        routing = partial(self.router.route, asked.select("question"), self.attempts)
+        routes, writer = in_parallel(self.inputs.spark, [routing, writing])
+        columns = "message_id", "session_id", "turn", "question", "routes"
+        routed = routes.attach(asked).select(*columns)
+        return answer(routed, writer, self.tables, self.attempts)
+
+    def converse(self, turns: DataFrame) -> DataFrame:
+        """Answer the turns that have no ``answer`` yet, so that a model sees its own earlier ones.
+
+        All sessions advance together, a turn at a time. Templates read no answers and so take all
+        turns at once.
+        """
+        is_open = F.col("answer").isNull()
+        if not self.model:
+            return self.reply(turns.where(is_open), turns)
+        waves = []
+        while not waves or not turns.where(is_open).isEmpty():
+            due = first_per_group(turns.where(is_open), ["session_id"], ["turn"], 1)
+            waves.append(checkpoint(self.reply(due, turns)))
+            given = waves[-1].select("message_id", F.col("answer").alias("given"))
+            turns = turns.join(given, "message_id", "left")
+            turns = turns.withColumn("answer", F.coalesce("answer", "given"))
+            turns = checkpoint(turns.drop("given"))
+        return reduce(DataFrame.union, waves)
+
+
+def route_questions_by_meaning(
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    config: Config = DEFAULT,
+    embedder: Embedder | str | None = None,
+    k: int = 2,
+) -> DataFrame:
+    """The tables that each question most likely means, and the rule that it asks for, if any.
 
     What words mean is learned from the SQL that answered logged questions, so paraphrases that
-    users have used before find their table and rule.
+    users have used before find their table and rule. With an ``embedder``, or 'supplied' for the
+    stored vectors, new paraphrases are found too, even with an empty log. The router is learned
+    anew and saved in ``output``, where ``answer_chat_questions`` can open it.
     """
-    inputs = Inputs(spark, data)
-    asked = questions(inputs.table(MESSAGES))
-    routed = _routes(inputs, live_chat(inputs), asked, k).attach(asked, costly=True)
-    return routed.select("message_id", F.inline("routes"))
+    inputs = Inputs(spark, data, config)
+    router = _learned_router(inputs, _vectors(inputs, embedder))
+    if output:
+        router = router.saved(router_store(inputs, output, embedder))
+    asked = checkpoint(questions(inputs.table(MESSAGES)))
+    routed = router.route(asked.select("question"), k).attach(asked)
+    return routed.select("message_id", F.inline("routes")).drop("table_words", "rule_words")
 
 
 def answer_chat_questions(
     spark: SparkSession,
     data: str,
+    output: str | None = None,
     config: Config = DEFAULT,
     model: Hook | None = None,
+    embedder: Embedder | str | None = None,
     attempts: int = 2,
     conversation: Sequence[str] = (),
+    rows_table: str | None = None,
 ) -> DataFrame:
     """Answer each user message: route it, have SQL written, run that, and retry on unknown tables.
 
     ``model`` turns rows with a ``prompt`` into SQL. Without one, templates write the SQL for
-    counts, sums and lists, and other messages are marked 'not_understood'. Statements may read
-    any described table that the session's catalogs have.
+    counts, sums and lists, and a message with any part that they can't read is 'not_understood'.
+    Statements may read the customers, and any described table that the session's catalogs have or
+    whose rows lie in ``rows_table`` under its ``table_name``. No table is changed.
 
-    Given a ``conversation``, its messages are answered in place of the logged ones.
+    Given a ``conversation``, its messages are answered in place of the logged ones. The router in
+    ``output`` is used if there is one, and is otherwise learned from the log and saved there.
     """
     inputs = Inputs(spark, data, config)
-    live = checkpoint(live_chat(inputs))
-    turns = checkpoint(_new_session(spark, conversation) if conversation else exchanges(live))
-    asked = turns.select("message_id", "session_id", "question")
-
-    def sql_writer() -> SqlWriter:
-        if model:
-            return ModelWriter(turns, model, config.calls)
-        return TemplateWriter.of(turns, inputs.table(CUSTOMERS))
-
-    def readable_tables() -> list[str]:
-        return [offer_customer_table(spark, data), *existing_tables(inputs.table(DESCRIPTIONS))]
-
-    routing = partial(_routes, inputs, live, asked, attempts)
-    routes, writer, tables = in_parallel(spark, [routing, sql_writer, readable_tables])
-    return answer(routes.attach(asked).select(*asked.columns, "routes"), writer, tables, attempts)
+    turns = _new_session(spark, conversation) if conversation else exchanges(live_chat(inputs))
+    opening = partial(Assistant, inputs, output, model, embedder, attempts, rows_table)
+    assistant, turns = in_parallel(spark, [opening, partial(checkpoint, turns)])
+    return assistant.converse(turns) if conversation else assistant.reply(turns, turns)
 
 
 def _new_session(spark: SparkSession, messages: Sequence[str]) -> DataFrame:
@@ -81,4 +183,4 @@ def _new_session(spark: SparkSession, messages: Sequence[str]) -> DataFrame:
         raise ValueError("a conversation is a list of messages, not a single text")
     turns = [(turn, 0, turn, text, None) for turn, text in enumerate(messages, start=1)]
     schema = "message_id long, session_id long, turn int, question string, answer string"
-    return spark.createDataFrame(turns, schema)
+    return spark.createDataFrame(turns, schema).repartition(1)

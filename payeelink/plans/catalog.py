@@ -12,7 +12,14 @@ from payeelink.functions.similarity import to_score
 from payeelink.operators.conversations import questions
 from payeelink.operators.lookup import Lookup
 from payeelink.operators.routing import closest_tables, searchable_descriptions
-from payeelink.operators.rules import answer_counts, business_rules, count_by_rule, rules_on_column
+from payeelink.operators.rules import (
+    answer_counts,
+    audit_codes,
+    business_rules,
+    count_by_rule,
+    count_codes,
+    rules_on_column,
+)
 from payeelink.operators.statements import PREVIEW_ROWS, preview
 from payeelink.plans.customers import distinct_customers
 from payeelink.search.index import best_hit, hit_rows
@@ -24,6 +31,7 @@ from payeelink.sources.tables import work_folder
 __all__ = [
     "catalog_bootstrap",
     "extract_business_rules",
+    "audit_business_rules",
     "rule_counts_by_location",
     "answer_count_questions",
     "route_questions",
@@ -34,6 +42,10 @@ __all__ = [
 DESCRIPTIONS, DESCRIPTION_CHANGES = "table_descriptions", "description_changes"
 MESSAGES = "chat_messages"
 
+# The table that holds the rows of all other described tables, and its columns of codes.
+CATALOG_ROWS = "catalog_rows"
+CODE_COLUMNS = ("state_code", "stage_id", "phase_no", "status_flag", "review_code")
+
 CHURNED_CUSTOMERS_QUERY = """
     SELECT customer_id, customer_name, location, status_code, total_spend, last_login_date
     FROM {customer_metrics}
@@ -57,6 +69,16 @@ def extract_business_rules(spark: SparkSession, data: str) -> DataFrame:
     return business_rules(Inputs(spark, data).table(DESCRIPTIONS))
 
 
+def audit_business_rules(spark: SparkSession, data: str) -> DataFrame:
+    """Hold the rules against the tables' rows: codes that no rule explains, and rules never met."""
+    inputs = Inputs(spark, data)
+    packed = inputs.table(CATALOG_ROWS).select("row_id", "table_name", *CODE_COLUMNS).distinct()
+    customers = distinct_customers(inputs, "status_code")
+    customers = customers.withColumn("table_name", F.lit(CUSTOMER_METRICS.full_name))
+    counts = count_codes(packed, CODE_COLUMNS).union(count_codes(customers, ["status_code"]))
+    return audit_codes(counts, inputs.table(DESCRIPTIONS))
+
+
 def _status_rules(inputs: Inputs) -> Column:
     return rules_on_column(inputs.table(DESCRIPTIONS), CUSTOMER_METRICS.full_name, "status_code")
 
@@ -93,8 +115,7 @@ def sync_description_index(spark: SparkSession, data: str, output: str | None =
     inputs = Inputs(spark, data)
     path = f"{work_folder(spark, output)}/description_index"
     stored = SyncedEntries(spark, path, "table_name", searchable_descriptions)
-    stored.build(inputs.table(DESCRIPTIONS))
-    stored.apply(inputs.table(DESCRIPTION_CHANGES))
+    stored.sync(inputs.table(DESCRIPTIONS), inputs.table(DESCRIPTION_CHANGES))
 
     asked = questions(inputs.table(MESSAGES))
     before = closest_tables(asked.select("question").distinct(), stored.entries(as_built=True), 1)

@@ -31,6 +31,24 @@ FROM (SELECT *, regexp_extract(sentence, '\b(\w+) *= *(-?\d{1,9})\b', ['name', '
 WHERE label <> '' AND column_name <> ''
 """
 
+AUDITED_CODES = f"""
+WITH cells AS (
+         SELECT table_name, column_name, code
+         FROM (SELECT DISTINCT * FROM catalog_rows) UNPIVOT INCLUDE NULLS (
+             code FOR column_name IN (state_code, stage_id, phase_no, status_flag, review_code))
+         UNION ALL
+         SELECT 'spark_catalog.data_layer.customer_metrics', 'status_code', status_code
+         FROM (SELECT DISTINCT * FROM customer_metrics)),
+     mentions AS (FROM cells WHERE code IS NOT NULL UNION ALL BY NAME FROM ({RULES}))
+SELECT table_name, column_name, code, coalesce(string_agg(label, ',' ORDER BY label), '') AS labels,
+       count(*) - count(label) AS row_count,
+       CASE WHEN table_name NOT IN (SELECT table_name FROM cells) THEN 'no_table'
+            WHEN table_name NOT IN (SELECT table_name FROM table_descriptions) THEN 'undescribed'
+            WHEN labels = '' THEN 'unexplained' WHEN row_count = 0 THEN 'unused'
+            ELSE 'ok' END AS verdict
+FROM mentions GROUP BY table_name, column_name, code
+"""
+
 _STATUS_RULES = f"""
 SELECT label, code FROM ({RULES})
 WHERE table_name = 'spark_catalog.data_layer.customer_metrics' AND column_name = 'status_code'

@@ -1,5 +1,7 @@
 """Jobs on the log of the question-answering assistant: sessions, answers and the SQL it wrote."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,11 @@ from payeelink.operators.conversations import (
     sql_calls,
     table_mentions,
 )
-from payeelink.operators.statements import run_statements
+from payeelink.operators.statements import Readable, run_statements
 from payeelink.plans.catalog import DESCRIPTIONS, MESSAGES
 from payeelink.sources.catalog import CUSTOMER_METRICS
 from payeelink.sources.inputs import Inputs
-from payeelink.sources.tables import CATALOG_PREFIX, open_output, work_folder
+from payeelink.sources.tables import open_output
 
 __all__ = [
     "truncate_sessions",
@@ -39,15 +41,9 @@ def live_chat(inputs: Inputs) -> DataFrame:
     return live_messages(inputs.table(MESSAGES).select(*_SPOKEN, "tool_calls"))
 
 
-def offer_customer_table(spark: SparkSession, data: str) -> str:
-    """Load a folder's customers under their three-part name, and return that name.
-
-    Data that is in the catalog already is queried where it is.
-    """
-    if not data.startswith(CATALOG_PREFIX):
-        CUSTOMER_METRICS.create(spark, work_folder(spark, None), track_changes=True)
-        CUSTOMER_METRICS.load(Inputs(spark, data).table(CUSTOMER_METRICS.name))
-    return CUSTOMER_METRICS.full_name
+def customer_table(inputs: Inputs) -> Readable:
+    """The customers under the three-part name by which statements know them."""
+    return {CUSTOMER_METRICS.full_name: partial(inputs.table, CUSTOMER_METRICS.name)}
 
 
 def truncate_sessions(spark: SparkSession, data: str) -> DataFrame:
@@ -112,9 +108,10 @@ def replay_logged_sql(spark: SparkSession, data: str, output: str | None = None)
 
     Previews and error texts are kept in the table ``statement_previews``.
     """
-    logged = sql_calls(Inputs(spark, data).table(MESSAGES)).where(F.col("sql_text").isNotNull())
+    inputs = Inputs(spark, data)
+    logged = sql_calls(inputs.table(MESSAGES)).where(F.col("sql_text").isNotNull())
     statements = logged.groupBy("sql_text").agg(F.count("*").alias("calls"))
-    results = run_statements(statements, [offer_customer_table(spark, data)])
+    results = run_statements(statements, customer_table(inputs))
     stored = open_output(spark, output).write("statement_previews", results)
     shown = F.array_size("preview").alias("preview_rows")
     return stored.select("sql_text", "calls", "outcome", shown)

@@ -1,5 +1,6 @@
 """Jobs that measure scores against the stewards' verdicts, or learn from labelled rows."""
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +13,16 @@ from payeelink.functions.similarity import dice, to_score, trigrams
 from payeelink.functions.values import ACTIVE, CHURNED, total
 from payeelink.learning.churn import churn_probabilities
 from payeelink.learning.matches import MatchScorer, calibrate
-from payeelink.learning.router import answered_questions, fit_tables
+from payeelink.learning.router import Router, answered_questions
 from payeelink.operators.changes import latest
 from payeelink.operators.lookup import Lookup
 from payeelink.operators.verdicts import REVIEW_ORDER
+from payeelink.plans.assistant import router_store
 from payeelink.plans.catalog import DESCRIPTIONS
 from payeelink.plans.chats import live_chat
 from payeelink.plans.customers import distinct_customers
 from payeelink.sources.inputs import Inputs
-from payeelink.sources.tables import open_output, work_folder
+from payeelink.sources.tables import work_folder
 
 __all__ = [
     "review_precision_recall",
@@ -101,8 +103,8 @@ def learn_question_router(
 ) -> DataFrame:
     """Learn from earlier exchanges which table a question needs, and predict it for later ones.
 
-    The model is saved as the table ``question_router``. A question without a known word goes to
-    the table that was used most.
+    The router is saved in ``output``, where ``answer_chat_questions`` can open it. A question
+    without a known word goes to the table that was used most.
     """
     inputs = Inputs(spark, data)
     descriptions = inputs.table(DESCRIPTIONS)
@@ -112,12 +114,14 @@ def learn_question_router(
 
     uses = earlier.select("table_name").union(descriptions.select(F.lower("table_name")).distinct())
     most_used = uses.agg(F.mode("table_name", deterministic=True)).first()[0]
-    model = fit_tables(earlier, descriptions).falling_back_on(most_used)
+    router = Router.fit(earlier, descriptions)
+    router = replace(router, words=router.words.falling_back_on(most_used))
+    wordings = later.select("question").distinct()
     _, predictions = in_parallel(
         spark,
         [
-            lambda: open_output(spark, output).write("question_router", model.weights.frame),
-            lambda: Lookup.of(model.best(later.select("question").distinct(), 1), "question"),
+            lambda: router.saved(router_store(inputs, output, None)),
+            lambda: Lookup.of(router.words.best(wordings, 1), "question"),
         ],
     )
     routed = predictions.attach(later).select("message_id", "table_name", "label")

@@ -1,23 +1,34 @@
 """Streams of chat messages.
 
-A message that arrives late can undo earlier conclusions, so a few facts about every message are
-kept, without its text, and each batch works out anew whatever it touches.
+A message that arrives late can undo earlier conclusions, so the facts that a job needs about
+every message are kept, and each batch works out anew whatever it touches.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payeelink.cluster import checkpoint
+from payeelink.config import DEFAULT, Config
 from payeelink.functions.sql_text import ERROR_PREFIX, NO_RESULTS
 from payeelink.functions.values import total
-from payeelink.operators.conversations import SESSION_ORDER, SQL_TOOL, calls_of, is_stop, is_user
+from payeelink.operators.conversations import (
+    SESSION_ORDER,
+    SQL_TOOL,
+    calls_of,
+    is_stop,
+    is_user,
+    live_messages,
+)
 from payeelink.operators.lookup import Lookup
+from payeelink.operators.model_calls import Embedder, Hook
 from payeelink.operators.ordered import OrderedGroups, least_so_far
-from payeelink.plans.catalog import MESSAGES
+from payeelink.plans.assistant import SUPPLIED, Assistant
+from payeelink.plans.catalog import CATALOG_ROWS, MESSAGES
+from payeelink.sources.inputs import Inputs
 from payeelink.sources.stored import AppendTable, KeyedTable
 from payeelink.streaming.feeds import StreamJob, touched_by
 
-__all__ = ["stream_chat_sessions", "stream_tool_outcomes"]
+__all__ = ["stream_chat_sessions", "stream_tool_outcomes", "stream_chat_answers"]
 
 OUTPUT_WAIT_SECONDS = 300
 
@@ -127,3 +138,52 @@ def _paired(events: DataFrame) -> DataFrame:
         F.when(in_time, latency).alias("latency_seconds"),
         F.when(in_time, F.col("following.result")).otherwise("unanswered").alias("outcome"),
     )
+
+
+def stream_chat_answers(
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    config: Config = DEFAULT,
+    every: str | None = None,
+    model: Hook | None = None,
+    embedder: Embedder | str | None = SUPPLIED,
+    rows_table: str | None = CATALOG_ROWS,
+) -> DataFrame:
+    """Answer the users' messages as they arrive, each after its session's earlier answers.
+
+    Answers are those of ``answer_chat_questions``. The router is learned once and kept in
+    ``<output>/chat_answers``, which that job can open for a single conversation. A late message has
+    the turns after it answered again, or withdrawn if it ends the session.
+    """
+    job = StreamJob(spark, "chat_answers", data, output, every)
+    inputs = Inputs(spark, data, config)
+    assistant = Assistant(inputs, job.folder, model, embedder, rows_table=rows_table)
+    asked = AppendTable(spark, f"{job.folder}/questions", ["session_id"])
+    answers = KeyedTable(spark, f"{job.folder}/answers", ["session_id", "message_id"], ["revision"])
+
+    def reply(batch: DataFrame, number: int) -> None:
+        asked.add(batch, number)
+        touched = touched_by(asked.batch(number), "session_id")
+        live = live_messages(checkpoint(asked.read(number + 1, touched)))
+        turns = checkpoint(live.select(*answers.keys, "turn", F.col("content").alias("question")))
+        shown = turns.withColumnRenamed("question", "answer").limit(0)
+        if answers.exists(number):
+            stored = answers.read(number, touched).where(F.col("turn").isNotNull())
+            shown = checkpoint(stored.select(*shown.columns))
+
+        # Messages are only ever added, so a turn whose number stands has the history that it had.
+        history = checkpoint(turns.join(shown, [*answers.keys, "turn"], "left"))
+        withdrawn = shown.join(turns, answers.keys, "left_anti").select(*answers.keys)
+        changes = assistant.converse(history).unionByName(withdrawn, allowMissingColumns=True)
+        answers.add(changes.withColumn("revision", F.lit(number)), number)
+
+    by_users = job.read(MESSAGES).where(is_user())
+    job.run(by_users.select("session_id", *SESSION_ORDER, "role", "content"), reply)
+    current = checkpoint(answers.read().where(F.col("turn").isNotNull()))
+    previous = current.select("session_id", F.col("turn") + 1, "answer")
+    previous = previous.toDF("session_id", "turn", "previous_answer")
+    return current.join(previous, ["session_id", "turn"], "left").select(
+        *("message_id", "session_id", "turn", "sql_text", "outcome"),
+        *("preview_rows", "value", "answer", "previous_answer"),
+    )
