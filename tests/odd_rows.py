@@ -143,6 +143,8 @@ def odd_tables(seed):
     normalized_keys = [re.sub(r"(?a)[^\w\s]", "", text.upper()).strip(" ") for text in texts]
     cleaned_keys = [re.sub(r" Llc$", "", text.upper().title()) for text in texts]
     searched = sorted({*normalized_keys, *cleaned_keys, *BRANDS})
+    described = {" ".join(filter(None, texts)) for texts in zip(PURPOSES[::-1], RULES)}
+    described = sorted(described | {part.strip() for text in RULES[:2] for part in text.split(".")})
     entities = [(number, *entity(name)) for number, name in zip(ids, master_names)]
     return {
         "ach_originations": payments(500),
@@ -162,6 +164,15 @@ def odd_tables(seed):
             [*TABLES[1:], "é.b.c"], lambda: (pick(PURPOSES), pick(RULES)), 9
         ),
         "chat_messages": with_copies([message(number) for number in range(600)]),
+        "question_vectors": with_copies([(text, entity(text)[2]) for text in QUESTIONS[1:-1]]),
+        "description_vectors": [(text, vector_of(text)) for text in described],
+        "catalog_rows": with_copies(
+            [
+                (n, pick([*TABLES[:3], "a.b.c"]), *(pick([None, -1, 0]) for _ in range(n % 3)))
+                for n in range(60)
+            ]
+            + [(60, "notes")]
+        ),
     }
 
 

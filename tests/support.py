@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from payeelink.cluster import BROADCAST_BYTES, HOT_GROUP_ROWS, TASK_LINKS, TILE_VALUES
+from payeelink.plans.catalog import CODE_COLUMNS
 
 TINY_LIMITS = {
     BROADCAST_BYTES.setting: 300,
@@ -66,6 +67,9 @@ COLUMNS = {
         tool_calls=pa.list_(pa.struct(dict(call_id=_TEXT, name=_TEXT, query=_TEXT))),
         tool_call_id=_TEXT,
     ),
+    "question_vectors": dict(query_text=_TEXT, embedding=_VECTOR),
+    "description_vectors": dict(description_text=_TEXT, embedding=_VECTOR),
+    "catalog_rows": dict(row_id=_ID, table_name=_TEXT, **dict.fromkeys(CODE_COLUMNS, pa.int32())),
 }
 
 
@@ -128,6 +132,11 @@ def stored_rows(spark, folder, table, *columns):
     return rows_of(spark.read.parquet(f"{folder}/{table}.parquet"), *columns)
 
 
+def files_under(folder):
+    """Every file below a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def plan_of(frame):
     """The text of a frame's physical plan."""
     with redirect_stdout(StringIO()) as printed:

@@ -3,12 +3,29 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from payeelink.cluster import PARALLEL_STATEMENTS
+from payeelink.config import DEFAULT
+from payeelink.operators.statements import run_statements
 from payeelink.plans import assistant, catalog, chats
-from tests.support import at, rows_of, stored_rows, write_tables
+from payeelink.sources.stored import AppendTable
+from payeelink.streaming.messages import stream_chat_answers
+from tests.support import (
+    at,
+    files_under,
+    rows_of,
+    session_with,
+    sql_rows,
+    stored_rows,
+    write_rows,
+    write_tables,
+)
 
 TABLE = "spark_catalog.data_layer.customer_metrics"
 
+NOT_UNDERSTOOD = "No statement could be written for this message."
+
 CUSTOMERS = [
     (101, "Ana", "Elmford", 1, 5000.0, date(2026, 3, 20)),
     *[(102, "Ben", "Elmford", 0, 1500.0, date(2025, 12, 15))] * 2,
@@ -60,8 +77,15 @@ def test_a_preview_has_a_limit_and_takes_any_query(spark, tables):
     assert rows_of(catalog.preview_query_rows(spark, data, query, 2)) == [(101,), (102,)]
 
 
-def test_replay_runs_only_harmless_statements_and_survives_failures(spark, tables, output):
+def test_replay_runs_only_what_is_harmless_and_survives_failures(spark, tables, tmp_path, output):
+    (private := tmp_path / "private.txt").write_text("a made-up secret")
+    spark.range(3).write.mode("overwrite").saveAsTable("default.other")
     outcomes = {
+        f"SELECT value FROM {TABLE} c, text.`{private}`": ("error", None),
+        f"SELECT id FROM {TABLE}, default.other": ("error", None),
+        f"SELECT 1 FROM {TABLE} WHERE 2 IN (TABLE default.other)": ("error", None),
+        f"SELECT customer_metrics.location, {TABLE}.location FROM {TABLE} LIMIT 2": ("rows", 2),
+        f"SELECT 1 FROM {TABLE} JOIN {TABLE.upper()} b WHERE length('{TABLE}') = 41": ("rows", 10),
         f"select * from {TABLE}": ("rows", 10),
         f"SELECT customer_id, customer_id FROM {TABLE} WHERE location = 'Elmford'": ("rows", 3),
         f"SELECT '{{x}} :y ?' FROM {TABLE} WHERE status_code = 9": ("empty", 0),
@@ -81,7 +105,30 @@ def test_replay_runs_only_harmless_statements_and_survives_failures(spark, table
 
     errors = dict(stored_rows(spark, output, "statement_previews", "sql_text", "error"))
     assert "UNRESOLVED_COLUMN" in errors[f"SELECT missing FROM {TABLE}"]
-    assert spark.table(TABLE).count() == len(CUSTOMERS)
+    assert "secret" not in str(errors.values())
+
+
+def test_an_existing_customer_table_is_neither_read_nor_changed(spark, tables, tmp_path):
+    catalog.catalog_bootstrap(spark, tables())
+    before = rows_of(spark.table(TABLE))
+    other = write_tables(
+        tmp_path / "other",
+        chat_messages=chat([("How many customers?", f"SELECT * FROM {TABLE}")]),
+        customer_metrics=CUSTOMERS[:1],
+        table_descriptions=DESCRIPTIONS,
+    )
+    assert rows_of(chats.replay_logged_sql(spark, other), "preview_rows") == [(1,)]
+    assert rows_of(assistant.answer_chat_questions(spark, other), "value") == [(1,)]
+    assert rows_of(spark.table(TABLE)) == before and len(before) == len(CUSTOMERS)
+
+
+def test_many_statements_share_one_reading_of_their_table(spark):
+    reads = spark.sparkContext.accumulator(0)
+    session = session_with(spark, {PARALLEL_STATEMENTS.setting: 1})
+    rows = session.range(0, 5, 1, 1).mapInArrow(lambda batches: reads.add(1) or batches, "id long")
+    texts = [(f"SELECT id + {number} FROM a.b.c",) for number in range(10)]
+    results = run_statements(session.createDataFrame(texts, ["sql_text"]), {"a.b.c": lambda: rows})
+    assert set(rows_of(results, "outcome")) == {("rows",)} and reads.value == 1
 
 
 COUNT = f"SELECT count(*) FROM {TABLE}"
@@ -117,10 +164,64 @@ def test_templates_answer_counts_and_follow_up_questions(spark, tables):
     ]
 
 
-def test_a_new_conversation_is_answered_from_what_the_log_taught(spark, tables):
+def test_a_conversation_uses_the_stored_router_and_needs_no_log(spark, tables, output):
+    data = tables(*LOGGED)
+    assistant.route_questions_by_meaning(spark, data, output)
+    learned = files_under(output)
+    write_rows(f"{data}/chat_messages.parquet", "chat_messages", [])
+
     asked = ["How many clients in Elmford have left us?", "How many there are still with us?"]
-    answers = assistant.answer_chat_questions(spark, tables(*LOGGED), conversation=asked)
+    answers = assistant.answer_chat_questions(spark, data, output, conversation=asked)
     assert rows_of(answers, "message_id", "answer") == [(1, "n\n1"), (2, "n\n1")]
+    assert learned.items() <= files_under(output).items()
+
+
+def test_no_number_is_given_for_a_question_that_was_read_only_in_part(spark, sample_data):
+    counts = """SELECT count(*), count(*) FILTER (status_code = 0), mode(location)
+                FROM (SELECT DISTINCT * FROM customer_metrics)"""
+    ((everyone, churned, town),) = sql_rows(counts, sample_data)
+    expected = {
+        "How many active customers live there?": None,
+        "How many customers in Nowhereton have stopped using our service?": 0,
+        "How many churned customers are in Upper Nowhereton?": 0,
+        "How many customers are there?": everyone,
+        "How many customers have left us?": churned,
+        "How many customers are not churned?": None,
+        "How many customers haven't left us?": None,
+        "How many customers are churned or active?": None,
+        "How many customers spent more than 5000?": None,
+        "How many customers churned in March?": None,
+        "How many customers are not in Nowhereton?": None,
+        f"How many customers are in {town} or Nowhereton?": None,
+        f"How many customers in {town} have stopped using our service?": None,
+        "How many customers with spend above 5 and with spend above 900?": None,
+        "Show the top 3 customers with the highest spend": None,
+    }
+    answers = assistant.answer_chat_questions(spark, sample_data, conversation=list(expected))
+    found = rows_of(answers, "question", "value", "outcome")
+    assert {question: value for question, value, _ in found} == expected
+    assert all(outcome == "not_understood" for _, value, outcome in found if value is None)
+
+
+def test_a_question_that_asks_for_no_rule_gets_none(spark, tables):
+    plain = ["How many clients are there?", "Clients not churned", "Which clients have us?"]
+    routed = assistant.route_questions_by_meaning(spark, tables(*LOGGED, list(zip(plain))), k=1)
+    assert rows_of(routed.where("message_id > 5"), "table_name", "label") == [(TABLE, None)] * 3
+
+
+def test_an_embedder_finds_a_paraphrase_that_no_log_has_seen(spark, tables):
+    def embedder(texts):
+        ideas = ["customer|patron", "churned|quit", "active|loyal", "invoice|bill", "overdue|late"]
+        return list(zip(*(texts.str.lower().str.count(idea).astype(float) for idea in ideas)))
+
+    data = tables([("Which patrons quit?",), ("All patrons",), ("Bills",)])
+    config = DEFAULT.updated({"dimensions": 5})
+    routed = assistant.route_questions_by_meaning(spark, data, None, config, embedder, k=1)
+    assert [row[1:] for row in rows_of(routed, "message_id", "table_name", "label")] == [
+        (TABLE, "CHURNED"),
+        (TABLE, None),
+        ("hub.sales.invoices", None),
+    ]
 
 
 def test_any_described_table_is_read_but_none_stands_in_for_a_missing_one(spark, tmp_path):
@@ -137,7 +238,8 @@ def test_any_described_table_is_read_but_none_stands_in_for_a_missing_one(spark,
             "customer_id | customer_name | location | status_code | total_spend | last_login_date\n"
             "101 | Ana | Elmford | 1 | 5000.0 | 2026-03-20"
         ),
-        "How many sales invoices are from customers?": (
+        "How many sales invoices are from customers?": NOT_UNDERSTOOD,
+        "How many sales invoices are there by location?": (
             "SQL Execution Error: [TABLE_OR_VIEW_NOT_FOUND] hub.sales.invoices"
         ),
     }
@@ -163,3 +265,44 @@ def test_a_model_sees_the_history_and_gets_a_second_try(spark, tables):
     data = tables([("Remember me",), ("Customers?",)])
     answers = assistant.answer_chat_questions(spark, data, model=model).where("message_id = 2")
     assert rows_of(answers, "attempts", "outcome", "answer") == [(2, "rows", "n\n1")]
+
+
+def test_in_a_conversation_a_model_sees_its_earlier_answers(spark, tables):
+    def model(requests):
+        seen = requests["prompt"].str.count(r"seen\\n\d")
+        return [f"SELECT max({count}) seen FROM {TABLE}" for count in seen]
+
+    answers = assistant.answer_chat_questions(spark, tables(), model=model, conversation=["?"] * 3)
+    assert rows_of(answers, "turn", "value") == [(1, 0), (2, 1), (3, 2)]
+
+
+def test_the_live_chat_follows_late_messages_and_survives_a_crash(spark, tmp_path, monkeypatch):
+    data, output = tmp_path / "data", str(tmp_path / "output")
+    given = dict(customer_metrics=CUSTOMERS, table_descriptions=DESCRIPTIONS)
+    given["catalog_rows"] = [(id, "hub.sales.invoices", None, id % 3) for id in range(9)]
+    for table, rows in given.items():
+        write_rows(data / f"{table}.parquet", table, rows)
+
+    def deliver(name, *messages):
+        rows = [(id, id // 10, at(seconds=id), "user", text) for id, text in messages]
+        write_rows(data / "chat_messages.parquet" / name, "chat_messages", rows)
+        return stream_chat_answers(spark, str(data), output, embedder=None)
+
+    def add_or_die(table, batch, number=None):
+        if table.path.startswith(f"{output}/chat_answers/answers"):
+            raise RuntimeError("made-up crash")
+        add(table, batch, number)
+
+    elmford, there = "How many customers in Elmford?", "How many churned customers there?"
+    deliver("first", (10, elmford), (12, there), (20, "How many overdue invoices?"), (22, elmford))
+    add = AppendTable.add
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr(AppendTable, "add", add_or_die)
+        deliver("late", (11, "How many customers in Port Vale?"), (21, "Quit"), (10, elmford))
+    answers = stream_chat_answers(spark, str(data), output, embedder=None)
+    assert rows_of(answers, "message_id", "turn", "value", "previous_answer") == [
+        (10, 1, 2, None),
+        (11, 2, 12, "n\n2"),
+        (12, 3, 12, "n\n12"),
+        (20, 1, 3, None),
+    ]

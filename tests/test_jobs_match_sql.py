@@ -59,6 +59,7 @@ STATED_IN_SQL = {
     resolution.resolve_banded: resolution_sql.BANDED_ROWS,
     resolution.resolve_banded_strict: resolution_sql.STRICTLY_BANDED_ROWS,
     resolution.resolve_banded_vectors: resolution_sql.BANDED_ROWS_BY_VECTORS,
+    resolution.resolve_against_stored_index: resolution_sql.BANDED_ROWS_ON_CHANGED_MASTER,
     resolution.resolve_parent_rollup: resolution_sql.ROLLED_UP_ROWS,
     continued.resolve_resumable: resolution_sql.REPLY_FIRST_ROWS,
     continued.resolve_resume_after_stop: resolution_sql.REPLY_FIRST_ROWS,
@@ -86,6 +87,7 @@ STATED_IN_SQL = {
     customers.customer_snapshot_diff: customers_sql.SNAPSHOT_DIFFERENCES,
     customers.customer_status_history: customers_sql.STATUS_PERIODS,
     catalog.extract_business_rules: catalog_sql.RULES,
+    catalog.audit_business_rules: catalog_sql.AUDITED_CODES,
     catalog.rule_counts_by_location: catalog_sql.RULE_COUNTS,
     catalog.answer_count_questions: catalog_sql.COUNT_ANSWERS,
     catalog.route_questions: catalog_sql.ROUTES,

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from payeelink.config import DEFAULT
 from payeelink.functions.similarity import usable_vector
 from payeelink.learning.matches import MatchScorer
-from payeelink.learning.router import WordModel, answered_questions, route_by_meaning
+from payeelink.learning.router import Router, WordModel, answered_questions
 from payeelink.learning.vectors import TrigramVectors
 from payeelink.operators.model_calls import HashingEmbedder
 from payeelink.plans import (
+    assistant,
     catalog_sql,
     embeddings,
     learned,
@@ -87,13 +88,31 @@ def test_routing_by_meaning_picks_the_rule_that_later_sql_used(spark, large_samp
     answered = answered_questions(live_chat(inputs), descriptions)
     is_later = F.col("sent_at") >= learned.TRAINING_END
     wordings = answered.where(is_later).select("question").distinct()
-    routed = route_by_meaning(wordings, answered.where(~is_later), descriptions, k=1)
+    routed = Router.fit(answered.where(~is_later), descriptions).route(wordings, k=1).frame
 
     later = answered.where(is_later).toPandas()
     both = later.merge(routed.select("question", F.inline("routes")).toPandas())
     used = both["sql_text"].str.extract(r"(?i)(?:WHERE|AND) \w+ = (\d+)")[0].astype(float)
     assert len(both) > 0.9 * len(later)
     assert (used.fillna(-1) == both["code"].fillna(-1)).mean() > 0.9
+    assert both["code"][used.isna()].notna().mean() < 0.01
+
+
+def test_supplied_vectors_route_without_any_logged_sql(spark, sample_data, tmp_path):
+    inputs = Inputs(spark, sample_data)
+    for name in ("table_descriptions", "question_vectors", "description_vectors"):
+        inputs.table(name).write.parquet(f"{tmp_path}/{name}.parquet")
+    only_questions = inputs.table("chat_messages").where("role = 'user'")
+    only_questions.write.parquet(f"{tmp_path}/chat_messages.parquet")
+    routed = assistant.route_questions_by_meaning(spark, str(tmp_path), embedder="supplied", k=1)
+
+    answered = answered_questions(live_chat(inputs), inputs.table("table_descriptions")).toPandas()
+    both = answered.merge(routed.toPandas(), on="message_id", suffixes=("_used", ""))
+    used = both["sql_text"].str.extract(r"(?i)(?:WHERE|AND) \w+ = (\d+)")[0].astype(float)
+    assert len(both) == len(answered)
+    assert (both["table_name"] == both["table_name_used"]).mean() > 0.9
+    assert (used == both["code"])[used.notna()].mean() > 0.85
+    assert both["code"][used.isna()].notna().mean() < 0.05
 
 
 def test_estimated_vectors_are_close_to_supplied_ones_for_unseen_brands(spark, large_sample_data):
@@ -123,9 +142,13 @@ def test_only_new_and_changed_names_go_to_the_embedder(spark, tmp_path, output):
         *(("entity", name, "model") for name in ("Orbek Optics", "Tarn")),
         *(("search_text", text, "model") for text in ("VELMO FREIGHT", "Velmo Freight")),
     ]
-    kept = [vector == old for _, _, vector in stored_rows(spark, output, "entity_vectors")]
+    kept = [vector == old for _, _, vector, _ in stored_rows(spark, output, "entity_vectors")]
     assert kept == [True, False, False]
-    assert len(stored_rows(spark, output, "text_vectors")) == 3
+    texts = stored_rows(spark, output, "text_vectors")
+    assert [origin for *_, origin in texts] == ["model", "supplied", "model"]
+
+    assert embeddings.embed_company_names(spark, data, output, embedder=lambda _: 1 / 0).isEmpty()
+    assert stored_rows(spark, output, "text_vectors") == texts
 
 
 def test_churn_risk_ranks_well_and_is_calibrated(spark, large_sample_data):

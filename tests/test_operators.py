@@ -6,15 +6,15 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from payeelink.cluster import BROADCAST_BYTES
+from payeelink.cluster import SPREAD_ROWS, spread, task_count
 from payeelink.config import Scoring
-from payeelink.operators.candidates import best_candidates
+from payeelink.operators.candidates import best_candidates, search_twice, strong_candidates
 from payeelink.operators.changes import snapshot_diff
 from payeelink.operators.conversations import histories
 from payeelink.operators.graphs import connected_components, find_roots
 from payeelink.operators.lookup import Lookup
 from payeelink.operators.ordered import OrderedGroups, count_so_far, greatest_before
-from tests.support import plan_of, rows_of, session_with
+from tests.support import TINY_LIMITS, plan_of, rows_of, session_with
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -26,21 +26,23 @@ def test_lookup_equals_a_plain_join(any_spark, how):
     assert rows_of(attached) == rows_of(rows.join(table, "key", how))
 
 
-def test_a_hot_key_is_kept_out_of_the_shuffle(cramped_spark):
-    key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("key")
-    rows, table = cramped_spark.range(3000).select(key), cramped_spark.range(3000).toDF("key")
-    attached = Lookup.of(table, "key").attach(rows)
-    holders = attached.where("key = 7").select(F.spark_partition_id()).distinct()
-    assert "SortMergeJoin" in plan_of(attached)
-    assert holders.count() >= rows.rdd.getNumPartitions()
+@pytest.mark.parametrize("hot", [7, None])
+def test_a_hot_key_is_shared_out_in_one_join_and_one_scan(cramped_spark, hot):
+    session = session_with(cramped_spark, {**TINY_LIMITS, "spark.sql.shuffle.partitions": 12})
+    key = F.when(F.col("id") % 3 == 0, hot).otherwise(F.col("id")).alias("key")
+    rows, table = session.range(0, 3001, 1, 24).select(key), session.range(3000).toDF("key")
+    lookup = Lookup.of(table, "key").expecting(rows.withColumn("row_count", F.lit(1)))
+    attached = lookup.attach(rows)
+    assert lookup.frequent.count() == 1
+    assert plan_of(attached).count("Range (0, 3001") == 1
+    loads = attached.groupBy(F.spark_partition_id()).count().collect()
+    assert max(count for _, count in loads) < 500
 
 
-def test_frequent_keys_fill_the_broadcast_limit_but_never_exceed_it(spark):
-    session = session_with(spark, {BROADCAST_BYTES.setting: 1000})
-    table = session.range(40).select(F.col("id").alias("key"), F.lit("x" * 100).alias("value"))
-    counts = session.createDataFrame([(key, 2**key) for key in range(42)], ["key", "row_count"])
-    frequent = Lookup.of(table, "key").expecting(counts).frequent
-    assert rows_of(frequent) == rows_of(session.range(34, 42).select(F.xxhash64("id")))
+def test_costly_rows_get_more_tasks_the_more_there_are(spark):
+    session = session_with(spark, {SPREAD_ROWS.setting: 100})
+    tasks = [spread(session.range(rows), "id").rdd.getNumPartitions() for rows in (10, 1000)]
+    assert tasks == [task_count(spark), 10]
 
 
 def test_running_totals_carry_across_the_slices_of_a_hot_group(any_spark):
@@ -107,6 +109,7 @@ def test_a_long_session_keeps_its_whole_history(spark):
     contexts = histories(spark.createDataFrame(turns, schema)).select("turn", "context.text")
     spoken = [text for turn in turns for text in turn[3:]]
     assert dict(contexts.collect()) == {turn: spoken[: 2 * turn - 1] for turn in range(1, 151)}
+    assert "Window" not in plan_of(contexts)
 
 
 def test_candidates_keep_their_best_score_and_their_first_place(spark):
@@ -122,3 +125,24 @@ def test_candidates_keep_their_best_score_and_their_first_place(spark):
         ("Nobody", [], 0.0, ""),
         ("Velmo  Systems", best, 113.05, "Velmo Systems Co"),
     ]
+
+
+def test_weak_hits_still_break_a_tie_between_strong_candidates(spark):
+    hits = {
+        "Velmo Freight": [(2, "Velmo Fr", 0.5), (1, "Velmo Ab", 0.4)],
+        "Velmo Optics": [(3, "Velmo Optic", 0.9), (2, "Velmo Fr", 0.4)],
+        "Velmo": [(1, "Velmo Ab", 0.8), (2, "Velmo Fr", 0.8)],
+    }
+    kind = "array<struct<childcompanyid:long,childcompanyname:string,similarity:double>>"
+    index, in_full = spark.createDataFrame(hits.items(), f"text string, hits {kind}"), []
+
+    def search(texts, column, min_score=None):
+        in_full.extend([] if min_score else rows_of(texts, column))
+        strong = F.filter("hits", lambda hit: 100 * hit["similarity"] >= (min_score or 0))
+        return texts.join(index.select("text", strong).toDF(column, "hits"), column)
+
+    names = spark.createDataFrame(zip(list(hits)[:2]), "name_clean string")
+    columns = "name_clean", "top_candidate_name", "raw_vector_score"
+    found = rows_of(strong_candidates(names, search, Scoring()), *columns)
+    assert (found[0][1], in_full) == ("Velmo Fr", [("Velmo Freight",)])
+    assert found == rows_of(best_candidates(search_twice(names, search), Scoring()), *columns)

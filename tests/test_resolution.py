@@ -8,14 +8,17 @@ from pathlib import Path
 import pytest
 
 from payeelink.config import DEFAULT, ORIGINATIONS, RECEIPTS, Calls, Config, Source
-from payeelink.plans import continued, model_replies, names, resolution
+from payeelink.operators.model_calls import ServiceError
+from payeelink.plans import continued, master, model_replies, names, resolution, searches, totals
 from payeelink.plans.run import Run
 from payeelink.search.master import remote_search
 from payeelink.sources.inputs import InputError
 from payeelink.sources.tables import Folder
-from tests.support import at, rows_of, stored_rows, write_rows, write_tables
+from tests.odd_rows import vector_of
+from tests.support import at, files_under, rows_of, stored_rows, write_rows, write_tables
 
 SENT, RECEIVED = ORIGINATIONS.output_table, RECEIPTS.output_table
+HASTY = Config(calls=Calls(pause_seconds=0))
 
 MASTER = [(1, "Velmo Freight Lines", 3), (2, "Orbek Optics Holdings"), (3, "Tarnwick Group")]
 SURE, NEAR = "Velmo Freight Lines", "Velmo Freight Line"
@@ -71,7 +74,7 @@ def test_the_main_job_writes_one_table_per_source_and_a_report(spark, data, outp
         (2, UNKNOWN, "Zzyzx Ltd", "a guess"),
     ]
     assert stored_rows(spark, output, RECEIVED)[2] == (3, None, "No Clear Match", None)
-    assert stored_rows(spark, output, "resolution_report") == [(4,)]
+    assert stored_rows(spark, output, "resolution_report") == [(4, 0)]
 
 
 def test_a_rerun_replaces_rows_and_schema(spark, data, output):
@@ -178,16 +181,31 @@ def test_live_resolution_works_with_the_offline_stand_ins(spark, data):
     }
 
 
-def test_live_resolution_asks_an_index_service(spark, data, judge):
+def test_live_resolution_asks_an_index_service(spark, data, output, judge):
     def service(texts, k):
         if texts.str.startswith("Orbek").any():
             raise TimeoutError("made-up outage")
         return [[(8, "12345", 0.9), (9, f" {text} Remote ", 0.8)][:k] for text in texts]
 
     search = remote_search(service)
-    resolved = resolution.resolve_with_live_model(spark, data, judge=judge, open_search=search)
+    resolved = resolution.resolve_with_live_model(spark, data, output, HASTY, judge, search)
     found = dict(rows_of(resolved, "src_company_name_raw", "childcompanyname"))
     assert (found[UNKNOWN], found[GARBLED]) == ("Zz Remote", "No Clear Match")
+    assert stored_rows(spark, output, "resolution_report", "failed_calls") == [(2,)]
+
+
+def out_of_order(*_):
+    raise ConnectionError("made-up outage")
+
+
+@pytest.mark.parametrize(
+    "hook", [dict(judge=out_of_order), dict(open_search=remote_search(out_of_order))]
+)
+@pytest.mark.parametrize("job", [resolution.resolve_config_driven, resolution.resolve_banded])
+def test_nothing_is_published_during_an_outage(spark, data, output, job, hook):
+    with pytest.raises(ServiceError, match="failed on"):
+        job(spark, data, output, HASTY, **hook)
+    assert not Path(output).exists()
 
 
 def test_a_restart_skips_finished_stages_and_redoes_unfinished_ones(spark, data, output, judge):
@@ -202,6 +220,63 @@ def test_a_restart_skips_finished_stages_and_redoes_unfinished_ones(spark, data,
     assert rows_of(resumed) == rows_of(resolution.resolve_config_driven(spark, data, judge=judge))
 
 
+def test_after_an_outage_only_the_failed_names_are_asked_again(spark, data, output, judge):
+    def new_judge(down_for):
+        def ask(requests, model):
+            is_down = requests["prompt"].str.contains(f"RAW INPUT: {down_for}").any()
+            return (out_of_order if is_down else judge)(requests, model)
+
+        return ask
+
+    def answered():
+        return sum(len(call["prompts"]) for call in judge.calls())
+
+    with pytest.raises(ServiceError, match="failed on 2 of 4"):
+        continued.resolve_resumable(spark, data, output, HASTY, new_judge("Velmo"))
+    candidates = files_of(output, "stage_candidates")
+    assert answered() == 2 and not Path(output, f"{SENT}.parquet").exists()
+
+    resumed = continued.resolve_resumable(spark, data, output, DEFAULT, new_judge("nobody"))
+    assert answered() == 4 and resumed.where("match_explanation = 'first'").count() == 6
+    finished = files_under(output)
+    continued.resolve_resumable(spark, data, output, HASTY, new_judge("nobody"))
+    assert answered() == 4 and files_under(output) == finished
+
+    continued.resolve_resumable(spark, data, output, judge=judge, judge_name="a newer model")
+    assert answered() == 8 and files_of(output, "stage_candidates") == candidates
+
+
+@pytest.mark.parametrize(
+    "build, search",
+    [(master.sync_master_index, "exact"), (searches.approx_vector_search, "vectors")],
+)
+def test_jobs_open_a_stored_index_and_need_no_master(spark, tmp_path, output, build, search):
+    data = write_tables(
+        tmp_path / "data",
+        ach_receipts=payments((1, SURE, 0)),
+        entity_master=[(1, SURE, None, vector_of(SURE))],
+        name_vectors=[(text, vector_of(SURE)) for text in (SURE, SURE.upper())],
+    )
+    index = str(tmp_path / "index")
+    absent = {"table": "absent", "changes_table": "absent", "index": index}
+    config = DEFAULT.updated({"search": search, "master": absent})
+    with pytest.raises(InputError, match="no finished index"):
+        resolution.resolve_against_stored_index(spark, data, output, config)
+    assert not Path(output).exists()
+
+    build(spark, data, index)
+    built = files_under(index)
+    for job in (resolution.resolve_against_stored_index, continued.resolve_resumable):
+        assert rows_of(job(spark, data, output, config), "childcompanyname") == [(SURE,)]
+    assert files_under(index) == built
+
+
+@pytest.mark.parametrize("job", [names.name_registry_basic, totals.entity_payment_totals])
+def test_jobs_on_sent_and_received_refuse_a_third_source_by_name(spark, data, job):
+    with pytest.raises(ValueError, match="two sources.*customer_metrics"):
+        job(spark, data, resolution.WITH_PROFILES)
+
+
 def test_stages_of_other_settings_or_inputs_are_not_reused(spark, data, output):
     def candidates(config):
         continued.resume(Run(spark, data, config), Folder(spark, output), "stage_candidates")
@@ -225,4 +300,6 @@ def test_loads_may_come_twice_or_in_any_order(spark, data, output):
     assert resolved[:2] == [("ach_originations", 1, SURE), ("ach_originations", 2, UNKNOWN)]
     assert len(searched) == len({row[0] for row in searched}) == 4
     assert [(row.src_company_name_raw, copies) for row, copies in quarantined] == [(NEAR, 1)]
-    assert upsert(at(60), None) == (resolved, searched, quarantined)
+    written = files_under(output)
+    assert upsert(None, at(60), None) == (resolved, searched, quarantined)
+    assert files_under(output) == written

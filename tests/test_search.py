@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 from itertools import combinations
 
 import numpy as np
@@ -9,12 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from payeelink.cluster import BROADCAST_BYTES, HOT_GROUP_ROWS
+from payeelink.config import MinHash
 from payeelink.functions.similarity import trigrams
 from payeelink.plans import embeddings, resolution, resolution_sql, searches, searches_sql
+from payeelink.search.cells import Cells
 from payeelink.search.duplicates import similar_clusters, similar_pairs
 from payeelink.search.index import hit_rows
-from payeelink.search.texts import MinHashIndex, TrigramIndex, with_trigrams
-from tests.odd_rows import ODD_NAMES, odd_tables, vector_of
+from payeelink.search.minhash import MinHashIndex, band_keys
+from payeelink.search.texts import TrigramIndex, with_trigrams
+from tests.odd_rows import FORMS, ODD_NAMES, odd_tables, vector_of
 from tests.support import (
     assert_matches_sql,
     dice,
@@ -95,6 +99,47 @@ def test_approximate_name_search_finds_the_close_hits(sized_spark, sample_data):
     assert_misses_few(found, exact, 100, 0)
 
 
+@pytest.mark.parametrize("job", [searches.approx_name_search, resolution.resolve_banded_approx])
+def test_the_masters_size_changes_no_approximate_result(spark, sample_data, job):
+    shuffling = session_with(spark, {BROADCAST_BYTES.setting: 0})
+    assert rows_of(job(shuffling, sample_data)) == rows_of(job(spark, sample_data))
+
+
+def test_on_a_large_master_few_pairs_are_compared_and_few_close_ones_missed(spark):
+    draw, syllables = random.Random(1), [a + b for a in "bdfgklmnprstvz" for b in "aeiou"]
+    trades = ["".join(draw.choices(syllables, k=4)) for _ in range(60)]
+    names = [
+        f"{''.join(draw.choices(syllables, k=4))} {draw.choice(trades)} {draw.choice(FORMS)}"
+        for _ in range(40_000)
+    ]
+    texts = {name[: (cut := draw.randrange(16))] + name[cut + 1 : 17] for name in names[::20]}
+    entries = with_trigrams(spark.createDataFrame(enumerate(names), "id int, name string"), "name")
+    asked = spark.createDataFrame(zip(texts), "text string")
+    found, exact = (
+        rows_of(hit_rows(kind(entries, 3).search(asked, "text", trigrams("text"))))
+        for kind in (MinHashIndex, TrigramIndex)
+    )
+    assert_misses_few(found, exact, 0.75, 0.02)
+
+    held, sought = (
+        band_keys(sets.toArrow()[0].combine_chunks(), MinHash())[1]
+        for sets in (entries.select("features"), asked.select(trigrams("text")))
+    )
+    held = np.sort(held, axis=None)
+    meetings = (held.searchsorted(sought, "right") - held.searchsorted(sought)).sum()
+    assert meetings < 0.01 * len(names) * len(texts)
+
+
+def test_cells_are_fitted_on_every_vector_and_never_fewer_than_asked(spark):
+    rows = [([1.0, 0.0001 * number],) for number in range(3000)]
+    vectors = spark.createDataFrame(rows, "features array<double>")
+    units = np.array(rows)[:, 0] / np.linalg.norm(rows, axis=2)
+    np.testing.assert_allclose(Cells.rough(vectors, 1).centers, [units.mean(axis=0)])
+    for count, complaint in ((1, "at least two"), (2**24, "too many")):
+        with pytest.raises(ValueError, match=complaint):
+            Cells.fit(vectors, count, steps=1)
+
+
 def test_approximate_resolution_differs_for_few_names(sized_spark, sample_data):
     resolved = rows_of(resolution.resolve_banded_approx(sized_spark, sample_data))
     exact = sql_rows(resolution_sql.BANDED_ROWS, sample_data)

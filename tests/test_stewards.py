@@ -1,7 +1,9 @@
 """Stewards' verdicts overrule the search, and teach a scorer. The names here are made up."""
 
+from payeelink.config import DEFAULT
 from payeelink.plans import learned, resolution_sql, stewards, stewards_sql
 from payeelink.plans.common_sql import normalized
+from payeelink.plans.run import Run
 from tests.support import at, rows_of, run_sql, stored_rows, write_tables
 
 VELMO, ORBEK = "Velmo Freight Lines", "Orbek Optics Holdings"
@@ -29,7 +31,19 @@ def test_the_latest_verdict_confirms_or_vetoes_a_match(spark, tmp_path, output):
         (1, VELMO, "CHILD", "Confirmed by a data steward."),
         (2, "No Clear Match", "UNMATCHED", "A data steward rejected the match."),
     ]
-    assert stored_rows(spark, output, "resolution_report") == [(2,)]
+    assert stored_rows(spark, output, "resolution_report") == [(2, 0)]
+
+
+def test_only_an_uncertain_name_is_given_its_weak_candidates_too(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        ach_receipts=[(1, name, None, None, None, at()) for name in (VELMO, VELMO[:-4], "Velmo")],
+        entity_master=[(1, VELMO), (2, "Velmo Dairy Holdings"), (3, "Orbek Freight"), (4, ORBEK)],
+    )
+    run = Run(spark, data, DEFAULT)
+    banded = run.banding_for_review()(run.normalized.names())
+    offered = rows_of(banded, "band", "hits.childcompanyid")
+    assert offered == [("auto", [1]), ("reject", []), ("review", [1, 3, 2])]
 
 
 def test_a_saved_scorer_settles_later_doubts_better_than_the_log(spark, large_sample_data, output):

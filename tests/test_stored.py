@@ -4,10 +4,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from payeelink.operators.lookup import Lookup
 from payeelink.plans import catalog, customers, master, names_sql, resolution_sql
 from payeelink.plans.master_sql import CHANGED_MASTER
-from payeelink.sources.stored import AppendTable, FeedTable, KeyedTable, SumTable
-from tests.support import at, rows_of, sql_rows
+from payeelink.sources import files
+from payeelink.sources.stored import AppendTable, DecisionTable, FeedTable, KeyedTable, SumTable
+from tests.support import at, files_under, plan_of, rows_of, sql_rows, write_rows, write_tables
 
 CHANGE = "id int, value string, change_id long, change_type string, changed_at timestamp"
 
@@ -55,7 +57,9 @@ def test_merging_batches_changes_no_result(spark, output):
 )
 def test_applying_the_changes_again_changes_nothing(spark, odd_data, output, job):
     first = job(spark, odd_data, output).toPandas()
+    written = files_under(output)
     again = job(spark, odd_data, output).toPandas()
+    assert files_under(output) == written
     assert sorted(map(repr, first.values.tolist())) == sorted(map(repr, again.values.tolist()))
 
 
@@ -68,3 +72,53 @@ def test_corrected_resolutions_equal_a_fresh_run_on_the_new_master(spark, odd_da
     fresh = sql_rows(f"WITH new_master AS ({CHANGED_MASTER}) {rolled_up}", odd_data)
     assert rows_of(matched, *columns) == fresh
     assert master.reresolve_after_master_changes(spark, odd_data, output).count() == 0
+
+
+def test_a_writer_lists_its_folders_once_and_merges_rows_without_keys(spark, output, monkeypatch):
+    listings, matching = [], files.matching
+    monkeypatch.setattr(files, "matching", lambda *args: listings.append(args) or matching(*args))
+    table = AppendTable(spark, output, merge_every=2)
+    for number in range(4):
+        table.add(spark.range(number, number + 1), number)
+    assert rows_of(table.read()) == [(0,), (1,), (2,), (3,)]
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"merged=0-3"}
+    assert len(listings) == 1
+
+
+def test_a_small_batch_reads_only_its_parts_of_the_stored_decisions(spark, output, monkeypatch):
+    table = DecisionTable(spark, output, "id", lambda ids: ids.withColumn("twice", 2 * ids.id))
+    table.decisions(spark.range(1000))
+    plans, attach = [], Lookup.attach
+    monkeypatch.setattr(Lookup, "attach", lambda *a: plans.append(plan_of(a[1])) or attach(*a))
+    assert rows_of(table.decisions(spark.range(999, 1001))) == [(999, 1998), (1000, 2000)]
+    assert "PushedFilters: [In(key_part" in plans[0]
+
+
+def test_a_replaced_master_and_new_payments_show_in_a_rerun(spark, tmp_path, output):
+    # The names are made up.
+    velmo, orbek, tarn = "VELMO FREIGHT", "ORBEK OPTICS", "TARNWICK GROUP"
+
+    def paid(*names):
+        return [(1, name, None, None, None, at()) for name in names]
+
+    def deliver(table, rows):
+        write_rows(f"{data}/{table}.parquet", table, rows)
+
+    def moved():
+        found = master.reresolve_after_master_changes(spark, data, output)
+        return rows_of(found, "new_childcompanyname", "row_count")
+
+    def indexed():
+        found = master.sync_master_index(spark, data, output).where("score = 100")
+        return rows_of(found, "childcompanyid", "childcompanyname")
+
+    data = write_tables(
+        tmp_path / "data", ach_receipts=paid(velmo, orbek), entity_master=[(1, velmo)]
+    )
+    assert (moved(), indexed()) == ([], [(1, velmo)])
+    deliver("ach_receipts", paid(velmo, orbek, orbek, tarn))
+    deliver("entity_changes", [(1, at(), "insert", 2, orbek), (2, at(), "insert", 3, tarn)])
+    assert (moved(), indexed()) == ([(orbek, 2), (tarn, 1)], [(1, velmo), (2, orbek), (3, tarn)])
+    deliver("entity_master", [(7, orbek)])
+    deliver("entity_changes", [])
+    assert (moved(), indexed()) == ([], [(7, orbek)])
