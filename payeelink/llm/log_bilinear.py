@@ -124,4 +124,4 @@ def _sigmoid(odds: np.ndarray) -> np.ndarray:
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     cells = rows.reshape(-1, 1) * table.shape[1] + np.arange(table.shape[1])
-    np.add.at(table.reshape(-1), cells.ravel(), values.ravel())
+    table += np.bincount(cells.ravel(), values.ravel(), table.size).reshape(table.shape)
