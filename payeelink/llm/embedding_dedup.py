@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from payeelink.cluster import checkpoint
 from payeelink.llm.batches import gathered, matrix, offsets, runs
 from payeelink.llm.binary_codes import BinaryCoder, unit_rows
+from payeelink.llm.frames import lowest_hashes
 from payeelink.llm.groups import name_groups
 from payeelink.operators.graphs import lowest_linked
 from payeelink.operators.lookup import Lookup
@@ -106,8 +107,8 @@ def _content() -> Column:
 
 def _fit_coder(usable: DataFrame, min_cosine: float, index: HammingIndex) -> BinaryCoder:
     """Codes for vectors of the length that is most common in the sample."""
-    drawn = usable.orderBy(F.xxhash64("vec_id", "embedding")).limit(index.sample_rows)
-    vectors, sample = drawn.select("embedding").toArrow()[0], np.ones((1, 1))
+    drawn = lowest_hashes(usable.select("embedding"), index.sample_rows)
+    vectors, sample = drawn.toArrow()[0], np.ones((1, 1))
     if len(vectors):
         lengths = pc.list_value_length(vectors).to_numpy()
         usual = np.bincount(lengths).argmax()

@@ -25,6 +25,17 @@ def row_hash(frame: DataFrame, seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values))
 
 
+def lowest_hashes(frame: DataFrame, rows: int) -> DataFrame:
+    """A repeatable sample of at most so many distinct rows: those that hash lowest.
+
+    Their number is estimated first, so that all but about twice as many are dropped where they lie.
+    """
+    ticket = F.shiftrightunsigned(F.xxhash64(*frame.columns), 1) / 2.0**63
+    distinct = frame.agg(F.approx_count_distinct(ticket)).first()[0]
+    likely = frame.where(ticket <= (2 * rows + 100) / max(distinct, 1))
+    return likely.distinct().orderBy(ticket).limit(rows)
+
+
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """The frame as a table in the shared folder: a checkpoint that is compressed and prunable."""
     folder = new_folder(frame.sparkSession, purpose)

@@ -6,6 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payeelink.cluster import checkpoint
+from payeelink.llm.frames import lowest_hashes
+
 SAMPLE_PER_CLASS = 5_000
 
 
@@ -22,15 +25,6 @@ class Fold:
         return (checksum % self.modulus).eqNullSafe(self.remainder)
 
 
-def sample_by_class(rows: DataFrame, key: str, per_class: int) -> DataFrame:
-    """For each ``label``, 0 and 1, the ``per_class`` rows whose keys hash lowest."""
-    zeros, ones = (
-        rows.where(F.col("label") == label).orderBy(F.xxhash64(key), key).limit(per_class)
-        for label in (0, 1)
-    )
-    return zeros.union(ones)
-
-
 def texts_of(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     """A bounded frame of ``doc_id`` with the ``text`` of each; of several texts, the least."""
     found = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -49,8 +43,9 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, per_class: int) -> D
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where(F.col("label") == F.col("highest"))
     )
-    chosen = sample_by_class(agreed.select("doc_id", "label"), "doc_id", per_class)
-    return texts_of(documents, chosen).select("text", "label").distinct()
+    agreed = checkpoint(agreed.select("doc_id", "label"))
+    zeros, ones = (lowest_hashes(agreed.where(F.col("label") == n), per_class) for n in (0, 1))
+    return texts_of(documents, zeros.union(ones)).select("text", "label").distinct()
 
 
 def sigmoid(value: Column) -> Column:

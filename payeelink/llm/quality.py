@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from payeelink.cluster import checkpoint
 from payeelink.llm.batches import matrix, over_texts
+from payeelink.llm.frames import lowest_hashes
 from payeelink.llm.labelled import SAMPLE_PER_CLASS, fit_logistic, labelled_texts, sigmoid, texts_of
 from payeelink.llm.words import WHITE_SPACE, Words, places, spelling
 
@@ -85,8 +86,7 @@ class QualityRanker:
 
         Pairs that name an unknown document teach nothing.
         """
-        pairs = preferences.select("better", "worse")
-        pairs = checkpoint(pairs.orderBy(F.xxhash64("better", "worse")).limit(max_pairs))
+        pairs = checkpoint(lowest_hashes(preferences.select("better", "worse"), max_pairs))
         named = pairs.select(F.explode(F.array("better", "worse")).alias("doc_id")).distinct()
         ids, features = _collect_features(texts_of(documents, named), "doc_id")
         rows = np.stack([places(side, ids) for side in pairs.toArrow().columns])

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payeelink.cluster import checkpoint, checkpoint_with
-from payeelink.llm.frames import spare_name
+from payeelink.llm.frames import lowest_hashes, spare_name
 
 ALLOW, BLOCK = "allow", "block"
 SAMPLE_ROWS = 50_000
@@ -148,7 +148,7 @@ class UrlClassifier:
         URL gets the one verdict seen, or is allowed if there was none.
         """
         known = labelled.select("url", F.col("blocked").cast("int").alias("label")).dropna()
-        drawn = known.distinct().orderBy(F.xxhash64("url", "label")).limit(sample_rows)
+        drawn = lowest_hashes(known, sample_rows)
         sample, figures = checkpoint_with(_parsed(drawn), share=F.avg("label"))
         share = figures["share"] or 0.0
         rate = (F.sum("label") + share * _PRIOR_URLS) / (F.count("*") + _PRIOR_URLS)
