@@ -39,7 +39,7 @@ def write_shuffled_shards(
     keyed = rows.select(
         F.struct(*map(column, rows.columns)).alias("row"), row_hash(rows, seed).alias("key")
     )
-    keyed, counts = _plan_buckets(keyed, shards, bucket_bytes)
+    keyed, counts = _plan_buckets(keyed, bucket_bytes)
     firsts = offsets(counts)
     permuted = (
         keyed.repartitionById(len(counts), _bucket(len(counts)))
@@ -65,11 +65,11 @@ def _bucket(buckets: int) -> Column:
     return F.pmod("key", F.lit(buckets)).cast("int")
 
 
-def _plan_buckets(keyed: DataFrame, fewest: int, bucket_bytes: int) -> tuple[DataFrame, np.ndarray]:
+def _plan_buckets(keyed: DataFrame, bucket_bytes: int) -> tuple[DataFrame, np.ndarray]:
     """The rows with their final keys, and the number of rows in each bucket."""
     width = row_width(keyed).alias("bytes")
     sizes, total = checkpoint_with(keyed.select("key", width), bytes=F.sum("bytes"))
-    buckets = max(fewest, math.ceil((total["bytes"] or 0) / bucket_bytes))
+    buckets = max(1, math.ceil((total["bytes"] or 0) / bucket_bytes))
 
     def loads(measured: DataFrame) -> np.ndarray:
         table = measured.groupBy(_bucket(buckets)).agg(F.count("*"), F.sum("bytes")).toArrow()
