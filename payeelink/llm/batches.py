@@ -11,7 +11,18 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2 * 2**20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few chunks at a time, unless the session says otherwise.
+
+    By default a batch is up to 64 MB, which each task holds once in the JVM and once in Python.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
 
 
 def utf8(text: Column | str) -> Column:
@@ -28,9 +39,15 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
 
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[bytes]]:
     """The texts in the batches' first column, chunk by chunk."""
-    for batch in batches:
-        for rows in chunks(batch[0]):
-            yield batch[0][rows].to_pylist()
+    return _as_chunks((batch[0] for batch in batches), CHUNK_BYTES)
+
+
+def _as_chunks(columns: Iterable[pa.Array], chunk_bytes: int) -> Iterator[list[bytes]]:
+    for texts in columns:
+        for rows in chunks(texts, chunk_bytes):
+            yield texts[rows].to_pylist()
+        # Workers outlive their tasks, and Arrow would keep the most that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def over_texts(
@@ -42,9 +59,7 @@ def over_texts(
     """A column that ``kernel`` computes from chunks of texts, one value for each text."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in chunks(texts, chunk_bytes):
-                yield kernel(texts[rows].to_pylist())
+        yield from map(kernel, _as_chunks(batches, chunk_bytes))
 
     apply.__name__ = kernel.__name__
     return F.arrow_udf(apply, result)(utf8(text))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payeelink.cluster import new_folder
-from payeelink.llm.batches import utf8
+from payeelink.llm.batches import prefer_small_batches, utf8
 from payeelink.llm.bpe import BpeTokenizer, tokenizer_file
 from payeelink.llm.decontamination import find_overlaps
 from payeelink.llm.embedding_dedup import group_near_vectors
@@ -38,7 +38,7 @@ URL_RULES = (
 
 def benchmark_overlap(spark: SparkSession, data: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and of which items."""
-    tables = open_tables(spark, data)
+    tables = open_corpus(spark, data)
     item_ids = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_overlaps(tables.read("documents"), tables.read("benchmark")).select(
         "doc_id",
@@ -52,25 +52,25 @@ def benchmark_overlap(spark: SparkSession, data: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data: str) -> DataFrame:
     """Each document's chance of being good, by a ranking learned from the quality labels."""
-    tables = open_tables(spark, data)
+    tables = open_corpus(spark, data)
     return _verdicts(score_quality(tables.read("documents"), quality_ranker(tables)), QUALITY_FOLD)
 
 
 def embedding_near_copies(spark: SparkSession, data: str) -> DataFrame:
     """Each vector's links and group among those of its label, at a cosine of 0.98 or more."""
-    return group_near_vectors(open_tables(spark, data).read("embeddings"))
+    return group_near_vectors(open_corpus(spark, data).read("embeddings"))
 
 
 def url_verdicts(spark: SparkSession, data: str, rules: tuple[Rule, ...] = URL_RULES) -> DataFrame:
     """Whether to allow each page's URL: by the rules, else by trees that learned from the lists."""
-    pages = open_tables(spark, data).read("pages")
+    pages = open_corpus(spark, data).read("pages")
     judged = judge_urls(pages, UrlClassifier.fit(label_by_lists(pages, rules)), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
 def shuffled_shards(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Shuffle the documents into shards of equally many rows, and list what the files hold."""
-    documents = open_tables(spark, data).read("documents")
+    documents = open_corpus(spark, data).read("documents")
     return write_shuffled_shards(documents, output or new_folder(spark, "shards"), SHARDS).select(
         "doc_id",
         (F.length(utf8("text")).cast("long") + 1).alias("size"),
@@ -84,14 +84,14 @@ def shuffled_shards(spark: SparkSession, data: str, output: str | None = None) -
 
 def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
     """Each document's chance of being toxic, by a lexicon learned from the toxicity labels."""
-    tables = open_tables(spark, data)
+    tables = open_corpus(spark, data)
     scored = score_toxicity(tables.read("documents"), toxicity_model(tables))
     return _verdicts(scored, TOXICITY_FOLD)
 
 
 def token_checksums(spark: SparkSession, data: str, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode each document, and return its token count and the digests of both."""
-    documents = open_tables(spark, data).read("documents")
+    documents = open_corpus(spark, data).read("documents")
     tokenizer = BpeTokenizer.for_corpus(documents, vocabulary or tokenizer_file(VOCABULARY))
     summed = documents.select("doc_id", tokenizer.checksums().alias("sums"))
     return summed.select("doc_id", "sums.*")
@@ -99,17 +99,23 @@ def token_checksums(spark: SparkSession, data: str, vocabulary: str | None = Non
 
 def language_model_scores(spark: SparkSession, data: str) -> DataFrame:
     """Each document's log probability under a model of the corpus, beside a unigram baseline."""
-    documents = open_tables(spark, data).read("documents")
+    documents = open_corpus(spark, data).read("documents")
     scores = LanguageModel.fit(documents.where(~LANGUAGE_FOLD.holds())).score(documents)
     return scores.select("doc_id", LANGUAGE_FOLD.holds().alias("held_out"), *scores.columns[1:])
 
 
 def simhash_near_copies(spark: SparkSession, data: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id among its near copies."""
-    grouped = group_near_copies(open_tables(spark, data).read("documents"))
+    grouped = group_near_copies(open_corpus(spark, data).read("documents"))
     return grouped.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def open_corpus(spark: SparkSession, location: str) -> Tables:
+    """The corpus tables, with the session made ready for long texts."""
+    prefer_small_batches(spark)
+    return open_tables(spark, location)
+
+
 def quality_ranker(tables: Tables) -> QualityRanker:
     """The ranking that the quality labels outside the held-out fold teach."""
     labels = _training_labels(tables, "quality", QUALITY_FOLD)

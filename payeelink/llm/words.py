@@ -20,7 +20,7 @@ NOT_ALPHANUMERIC = rb"[^0-9A-Za-z\x80-\xff]"
 
 LONGEST_LISTED_WORD = 64
 
-_HELD_COUNTS = 1_000_000
+_HELD_COUNTS = 500_000
 
 
 def spelling(separators: bytes, lower: bool = True) -> bytes:
