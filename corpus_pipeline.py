@@ -18,20 +18,19 @@ from payeelink.llm.bpe import BpeTokenizer, tokenizer_file
 from payeelink.llm.decontamination import decontaminate
 from payeelink.llm.frames import stored
 from payeelink.llm.quality import drop_low_quality
-from payeelink.llm.queries import VOCABULARY, quality_ranker, toxicity_model
+from payeelink.llm.queries import VOCABULARY, open_corpus, quality_ranker, toxicity_model
 from payeelink.llm.simhash import drop_near_copies
 from payeelink.llm.toxicity import drop_toxic
-from payeelink.sources.tables import open_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the lexicon learned from the labelled ones finds abusive."""
-    return drop_toxic(docs, toxicity_model(open_tables(spark, sf_dir)))
+    return drop_toxic(docs, toxicity_model(open_corpus(spark, sf_dir)))
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that rank with those labelled as poor."""
-    return drop_low_quality(docs, quality_ranker(open_tables(spark, sf_dir)))
+    return drop_low_quality(docs, quality_ranker(open_corpus(spark, sf_dir)))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +40,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten words in a row of a benchmark item, or a whole short one."""
-    return decontaminate(docs, open_tables(spark, sf_dir).read("benchmark"))
+    return decontaminate(docs, open_corpus(spark, sf_dir).read("benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each reads what the last wrote to the shared folder."""
-    docs = open_tables(spark, sf_dir).read("documents")
+    docs = open_corpus(spark, sf_dir).read("documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
