@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from payeelink.functions.text import words
 
 # Words that stand for a column of another name. Any others are joined by underscores.
-COLUMN_WORDS = {"spend": "total_spend", "status": "status_code", "login": "last_login_date"}
+COLUMN_WORDS = {
+    "spend": "total_spend",
+    "status": "status_code",
+    "login": "last_login_date",
+    "owner": "owner_id",
+}
 
 # Words that change nothing about what is asked for.
 FILLERS = (

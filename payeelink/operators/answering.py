@@ -56,8 +56,8 @@ def known_places(locations: DataFrame) -> DataFrame:
 class TemplateWriter:
     """An offline writer for counts, sums and lists under the routed rule and at a named place.
 
-    It writes nothing unless the template, the place, the table and the rule between them account
-    for every word of the question.
+    It takes the first route for which the template, the place, the table and the rule between them
+    account for every word of the question, and writes nothing if there is none.
     """
 
     places: DataFrame
@@ -106,14 +106,15 @@ class TemplateWriter:
             nothing_else = is_moot | (F.size(F.array_except(rest, meant)) == 0)
             return ~F.col("is_lost") & F.arrays_overlap(rest, meant) & rule_stands & nothing_else
 
-        described = requests.join(self.places, "message_id").withColumns(
-            {
-                "route": F.get("routes", 0),
-                "wording": F.coalesce(F.regexp_replace(wording, as_typed, ""), wording),
-            }
-        )
         statement = statement_for(F.col("wording"), route["table_name"], conditions, explained)
-        return described.select("message_id", statement.alias("sql_text"))
+        return (
+            requests.join(self.places, "message_id")
+            .withColumn("wording", F.coalesce(F.regexp_replace(wording, as_typed, ""), wording))
+            .withColumn("route", F.explode_outer("routes"))
+            .select("message_id", "route.rank", statement.alias("sql_text"))
+            .groupBy("message_id")
+            .agg(F.min_by("sql_text", F.nvl2("sql_text", "rank", F.lit(None))).alias("sql_text"))
+        )
 
 
 @dataclass(frozen=True)

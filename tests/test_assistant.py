@@ -227,12 +227,12 @@ def test_an_embedder_finds_a_paraphrase_that_no_log_has_seen(spark, tables):
 def test_any_described_table_is_read_but_none_stands_in_for_a_missing_one(spark, tmp_path):
     spark.sql("CREATE SCHEMA IF NOT EXISTS treasury")
     fees = [(1, "Ana", 50.0), (1, "Ana", 1500.5), (1, "Ben", 2000.0), (2, "Ben", 7.0)]
-    frame = spark.createDataFrame(fees, "stage_id int, owner string, net_amount double")
+    frame = spark.createDataFrame(fees, "stage_id int, owner_id string, net_amount double")
     frame.write.saveAsTable("treasury.fees")
     described = ("spark_catalog.treasury.fees", "Treasury fees.", "OPEN fees have stage_id = 1.")
     expected = {
         "What is the total net amount of fees that are open?": "total\n3550.5",
-        "Show net amount of fees by owner.": "owner | total\nBen | 2007.0\nAna | 1550.5",
+        "Show net amount of fees by owner.": "owner_id | total\nBen | 2007.0\nAna | 1550.5",
         "How many fees with a net amount above 1,500.25?": "n\n2",
         "Of all customers, show the one with the highest spend": (
             "customer_id | customer_name | location | status_code | total_spend | last_login_date\n"
