@@ -49,7 +49,7 @@ _ADDRESS = re.compile(r"\b(?:you|your|yourself|ur)\b", re.IGNORECASE)
 _STEM_LETTERS = range(4, 9)
 _CANDIDATES = 20_000
 _LEAST_PRECISION = 0.6
-_TERMS_THAT_EXPLAIN = 3
+_WEIGHT_THAT_EXPLAINS = 1.5
 _MISSPELLED = 0.8
 
 _HIT = pa.struct(
@@ -229,8 +229,8 @@ def _candidate_terms(texts: list[bytes]) -> pa.Array:
 def _mine_terms(examples: DataFrame, max_terms: int) -> list[Term]:
     """Words and stems that mark the toxic examples, the surest first.
 
-    A candidate is taken only if two of its examples aren't yet explained by surer terms. That keeps
-    out the rare words that merely happen to stand beside insults.
+    A candidate must be precise even without the examples that surer terms explain already. That
+    keeps out the words that merely stand beside insults, however often their text was copied.
     """
     candidates = over_texts(_candidate_terms, "array<string>", F.make_valid_utf8("text"))
     toxic, uses = F.array_size("toxic_examples"), F.col("uses")
@@ -246,13 +246,18 @@ def _mine_terms(examples: DataFrame, max_terms: int) -> list[Term]:
         .where(precision >= _LEAST_PRECISION)
         .orderBy(sureness.desc(), "text")
         .limit(_CANDIDATES)
-        .select("text", precision, "toxic_examples")
+        .select("text", precision**2, uses - toxic, "toxic_examples")
         .toArrow()
     )
-    terms, explanations = [], Counter()
-    for text, weight, found_in in zip(*ranked.columns):
-        found_in = found_in.as_py()
-        if sum(explanations[example] < _TERMS_THAT_EXPLAIN for example in found_in) >= 2:
-            terms.append(Term(text.as_py(), weight.as_py() ** 2))
-            explanations.update(found_in)
+    terms, stems, explained = [], (), Counter()
+    for candidate in zip(*ranked.columns):
+        text, weight, clean, found_in = (value.as_py() for value in candidate)
+        unexplained = sum(explained[example] < _WEIGHT_THAT_EXPLAINS for example in found_in)
+        if text.startswith(stems) or unexplained / (unexplained + clean + 1) < _LEAST_PRECISION:
+            continue
+        terms.append(Term(text, weight))
+        if text.endswith(ANY_ENDING):
+            # An example counts for a stem by having at least two of its forms.
+            stems, weight = (*stems, text[:-1]), 2 * weight
+        explained.update(dict.fromkeys(found_in, weight))
     return terms[:max_terms]

@@ -93,6 +93,14 @@ def test_the_lexicon_is_learned_and_look_alikes_in_clean_texts_are_spared(spark)
     assert rows_of(drop_toxic(documents_of(spark, unseen), model), "doc_id") == [(1,), (2,)]
 
 
+def test_the_words_of_a_much_copied_toxic_text_stay_out_of_the_lexicon(spark):
+    copies = [(n, f"{prose('copied', 400)} {n} grobnik snarvel") for n in range(60)]
+    others = [(n, prose(n) + " grobnik snarvel" * (n < 80)) for n in range(60, 200)]
+    labels = spark.createDataFrame([(n, int(n < 80)) for n in range(200)], ["doc_id", "label"])
+    model = ToxicityModel.fit(documents_of(spark, copies + others), labels)
+    assert {term.text for term in model.terms} == {"grobnik", "snarvel"}
+
+
 def test_held_out_documents_are_judged_well(spark, large_sample_data):
     scores = toxicity_scores(spark, large_sample_data).where("held_out").toPandas()
     both = scores.merge(pd.read_parquet(f"{large_sample_data}/labels.parquet"))
