@@ -64,3 +64,13 @@ QUERIES = [
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.language_model_scores, queries.token_checksums, corpus_pipeline.run],
+    ids=lambda query: query.__name__,
+)
+def test_a_corpus_without_a_single_word_gives_its_one_row(spark, tmp_path, query):
+    data = write_corpus(tmp_path, documents=[(2, None)], labels=[(2, 1, 1)], benchmark=[(1, ITEM)])
+    assert rows_of(query(spark, data))[0][0] == 2
