@@ -144,7 +144,8 @@ def link_fingerprints(distinct: DataFrame, count: int, radius: int = RADIUS) ->
     home = reduce(Column.bitwiseXOR, pieces).bitwiseAND(2**cell_bits - 1)
     tasks = max(task_count(distinct.sparkSession), count // _FINGERPRINTS_PER_TASK)
     return (
-        distinct.select("node", home.alias("home"))
+        distinct.repartition(tasks, "node")
+        .select("node", home.alias("home"))
         .withColumn("move", F.explode(F.lit(sorted(balls.outer))))
         .select(F.col("home").bitwiseXOR(F.col("move")).alias("cell"), "move", "node")
         .repartition(tasks, "cell")
