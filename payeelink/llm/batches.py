@@ -32,9 +32,13 @@ def utf8(text: Column | str) -> Column:
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about so many bytes each."""
-    sizes = pc.binary_length(texts).to_numpy() + 1
-    firsts = np.flatnonzero(np.diff(offsets(sizes)[:-1] // chunk_bytes, prepend=-1))
-    return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(texts)]))
+    return portions(pc.binary_length(texts).to_numpy() + 1, chunk_bytes)
+
+
+def portions(sizes: np.ndarray, total: int) -> Iterator[slice]:
+    """Runs of sizes that each add up to about ``total``; only a run's last may take it beyond."""
+    firsts = np.flatnonzero(np.diff(offsets(sizes)[:-1] // total, prepend=-1))
+    return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(sizes)]))
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[bytes]]:

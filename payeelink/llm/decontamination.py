@@ -152,20 +152,11 @@ def _search(
 
 def _maximal_matches(texts: list[bytes], items: _Items, window: int) -> pa.StructArray:
     words, index, query = items.against(texts)
-    found = [np.empty((3, 0), np.int64)]
-    for matches in index.search(query):
-        long_enough = matches.length >= np.minimum(window, items.item_words[matches.suffixes])
-        counts = matches.counts[long_enough]
-        suffixes = np.repeat(matches.suffixes[long_enough], counts)
-        positions = index.order[ranges(matches.first_ranks[long_enough], counts)]
-        # A match that the words before it continue is part of the previous suffix's match.
-        begins = index.symbols[positions - 1] != query[suffixes - 1]
-        lengths = np.full(begins.sum(), matches.length)
-        found.append(np.stack([suffixes[begins], positions[begins], lengths]))
-    suffixes, positions, lengths = np.concatenate(found, axis=1)
-    owners, starts = index.locate(positions)
+    found = index.maximal_matches(query, np.minimum(window, items.item_words))
+    owners, starts = index.locate(found.positions)
+    item_ids = items.ids.take(items.item[found.suffixes])
     flat = pa.StructArray.from_arrays(
-        [starts, lengths, items.ids.take(items.item[suffixes]), items.start[suffixes]],
+        [starts, found.lengths, item_ids, items.start[found.suffixes]],
         ["start", "length", "item_id", "item_start"],
     )
     columns = [words.per_text, lists(owners, flat, len(texts))]
@@ -180,17 +171,15 @@ def _longest_in_shards(
     longest = np.zeros(len(items.codes), np.int64)
     for shard in (batch[rows] for batch in batches for rows in chunks(batch["text"], shard_bytes)):
         _, index, query = items.against(shard["text"].to_pylist())
-        lengths, ranks = np.zeros((2, len(query)), np.int64)
-        for matches in index.search(query):
-            lengths[matches.suffixes], ranks[matches.suffixes] = matches.length, matches.first_ranks
-        better = np.flatnonzero(lengths > longest)
-        longest[better] = lengths[better]
-        owners, starts = index.locate(index.order[ranks[better]])
+        found = index.longest_matches(query)
+        better = np.flatnonzero(found.lengths > longest)
+        longest[better] = found.lengths[better]
+        owners, starts = index.locate(found.positions[better])
         yield pa.record_batch(
             {
                 "item_id": items.ids.take(items.item[better]),
                 "item_start": items.start[better],
-                "length": lengths[better],
+                "length": longest[better],
                 "doc_id": shard["doc_id"].take(owners),
                 "start": starts,
             }

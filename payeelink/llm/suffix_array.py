@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+from payeelink.llm.batches import offsets, portions, ranges
 from payeelink.llm.words import Words
 
 NO_WORD = -1
 
+_PLACES_AT_ONCE = 2**20
+_SEED_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Matches:
-    """Query suffixes, each with a range of ranks that agree with it on exactly ``length`` words."""
+    """Stretches of ``lengths`` words, at ``suffixes`` of the query and ``positions`` of a shard."""
 
-    length: int
     suffixes: np.ndarray
-    first_ranks: np.ndarray
-    counts: np.ndarray
+    positions: np.ndarray
+    lengths: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -50,25 +52,75 @@ class SuffixArray:
         documents = np.searchsorted(self.starts, positions, side="right") - 1
         return documents, positions - self.starts[documents]
 
-    def search(self, query: np.ndarray) -> Iterator[Matches]:
-        """Binary-search every suffix of ``query``, which ends in ``NO_WORD``, all in step.
+    def maximal_matches(self, query: np.ndarray, least: np.ndarray) -> Matches:
+        """Every match that can't be extended and has the ``least`` words asked of its suffix.
 
-        Each further word narrows a suffix's range of ranks. What falls off at either side has
-        matched as far as it can, so the matches come in rising length.
+        ``query`` ends in ``NO_WORD``, and ``least`` changes only at such ends.
+        """
+        return self._joined_windows(query, least, *self._search(query, least))
+
+    def longest_matches(self, query: np.ndarray) -> Matches:
+        """For every suffix of ``query``, one place of its longest prefix; its length may be 0."""
+        suffixes, depths = np.arange(len(query)), np.full(len(query), _SEED_WORDS)
+        lengths, low, high = self._search(query, depths)
+        long = self._joined_windows(query, depths, lengths, low, high)
+        # Of the long matches that begin at or before a suffix, the one that ends last is its own.
+        by_end = np.argsort(long.suffixes + long.lengths, kind="stable")
+        latest = np.zeros(len(query), np.int64)
+        np.maximum.at(latest, long.suffixes[by_end], np.arange(len(by_end)))
+        seeds = np.flatnonzero(lengths == _SEED_WORDS)
+        own = by_end[np.maximum.accumulate(latest)[seeds]]
+        positions, skipped = self.order[low], seeds - long.suffixes[own]
+        positions[seeds] = long.positions[own] + skipped
+        lengths[seeds] = long.lengths[own] - skipped
+        return Matches(suffixes, positions, lengths)
+
+    def _search(self, query: np.ndarray, depths: np.ndarray) -> np.ndarray:
+        """Binary-search every suffix of ``query``, all in step, for at most its ``depths`` words.
+
+        Each word narrows a suffix's range of ranks. The three rows of the result are the number
+        of words found, and where the ranks that begin with them start and stop.
         """
-        suffixes = np.flatnonzero(query != NO_WORD)
-        leading = self.symbols[self.order]
-        low, high = (np.searchsorted(leading, query[suffixes], side) for side in ("left", "right"))
-        length = 1
+        lengths, low, high = found = np.zeros((3, len(query)), np.int64)
+        suffixes, first_ranks = np.flatnonzero(query != NO_WORD), offsets(np.bincount(self.symbols))
+        begin, end, depth = first_ranks[query[suffixes]], first_ranks[query[suffixes] + 1], 1
         while len(suffixes):
-            wanted = query[suffixes + length]
-            begin = self._first_rank(low, high, length, wanted)
-            end = self._first_rank(begin, high, length, wanted + 1)
-            for first, stop in ((low, begin), (end, high)):
-                if (fell := first < stop).any():
-                    yield Matches(length, suffixes[fell], first[fell], (stop - first)[fell])
-            going = begin < end
-            suffixes, low, high, length = suffixes[going], begin[going], end[going], length + 1
+            lengths[suffixes], low[suffixes], high[suffixes] = depth, begin, end
+            suffixes = suffixes[(depth < depths[suffixes]) & (query[suffixes + depth] != NO_WORD)]
+            wanted, stop = query[suffixes + depth], high[suffixes]
+            begin = self._first_rank(low[suffixes], stop - 1, depth, wanted)
+            going = self.symbols[self.order[begin] + depth] == wanted
+            suffixes, begin = suffixes[going], begin[going]
+            end, depth = self._first_rank(begin, stop[going], depth, wanted[going] + 1), depth + 1
+        return found
+
+    def _joined_windows(
+        self,
+        query: np.ndarray,
+        least: np.ndarray,
+        lengths: np.ndarray,
+        low: np.ndarray,
+        high: np.ndarray,
+    ) -> Matches:
+        """The places where a search found ``least`` words, joined while they follow each other.
+
+        Only the first and the last window of a match are kept. Sorted by their shift against the
+        query, the two stand at the same place in their lists, so no match is walked word by word.
+        """
+        windows = np.flatnonzero((lengths == least) & (lengths > 0))
+        counts, firsts, lasts = high - low, [np.empty((2, 0), int)], [np.empty((2, 0), int)]
+        for part in (windows[rows] for rows in portions(counts[windows], _PLACES_AT_ONCE)):
+            suffixes = part.repeat(counts[part])
+            positions, words = self.order[ranges(low[part], counts[part])], least[suffixes]
+            opens = self.symbols[positions - 1] != query[suffixes - 1]
+            closes = self.symbols[positions + words] != query[suffixes + words]
+            firsts.append([suffixes[opens], positions[opens]])
+            lasts.append([suffixes[closes], positions[closes]])
+        first, last = (
+            places[:, np.lexsort([places[0], places[1] - places[0]])]
+            for places in map(np.hstack, (firsts, lasts))
+        )
+        return Matches(*first, last[0] - first[0] + least[first[0]])
 
     def _first_rank(
         self, low: np.ndarray, high: np.ndarray, depth: int, least: np.ndarray

@@ -14,7 +14,7 @@ from payeelink.cluster import BROADCAST_BYTES
 from payeelink.llm.decontamination import decontaminate, find_overlaps, longest_matches
 from payeelink.llm.queries import benchmark_overlap
 from payeelink.llm.queries_sql import BENCHMARK_OVERLAP
-from payeelink.llm.suffix_array import sort_suffixes
+from payeelink.llm.suffix_array import NO_WORD, SuffixArray, sort_suffixes
 from tests.llm.corpora import ODD_DOCUMENTS, corpus_sql, documents_of, frame_of, prose, write_corpus
 from tests.support import plan_of, rows_of, session_with
 
@@ -47,6 +47,21 @@ def test_suffixes_are_sorted(symbols):
     assert sort_suffixes(np.array(symbols)).tolist() == expected
 
 
+RUNS = st.lists(st.tuples(st.integers(1, 2), st.integers(1, 20)), max_size=6)
+
+
+@settings(deadline=None)
+@given(RUNS, RUNS)
+def test_long_overlapping_matches_give_each_suffix_its_longest(ours, theirs):
+    symbols, query = ([word for word, n in runs for _ in range(n)] for runs in (ours, theirs))
+    symbols, query = [*symbols, 1, 2, 0], [*query, *symbols[3:], NO_WORD]
+    index = SuffixArray(np.array(symbols), sort_suffixes(np.array(symbols)), np.array([0]))
+    found = index.longest_matches(np.array(query))
+    for suffix, position, length in zip(found.suffixes, found.positions, found.lengths):
+        shared = [len(commonprefix([symbols[at:], query[suffix:]])) for at in range(len(symbols))]
+        assert length == shared[position] == max(shared)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [2**26, 200], ids=["one_block", "several_blocks"])
 def test_all_maximal_matches_are_located(spark, broadcast_bytes):
     spark = session_with(spark, {BROADCAST_BYTES.setting: broadcast_bytes})
@@ -78,6 +93,15 @@ def test_each_suffix_gets_its_longest_match_in_any_shard(spark):
     assert {row[:2]: row[2] for row in rows} == {row[:2]: row[2] for row in sorted(places)}
 
 
+def test_an_item_as_long_as_a_book_is_one_match(spark):
+    book = prose("book", 200_000)
+    documents = documents_of(spark, [(1, f"Preface: {book}")])
+    benchmark = frame_of(spark, "benchmark", [(7, book)])
+    assert rows_of(find_overlaps(documents, benchmark), "matches") == [([(1, 200_000, 7, 0)],)]
+    to_the_end = longest_matches(documents, benchmark).where("item_start + length = 200000")
+    assert to_the_end.count() == 200_000
+
+
 def test_only_documents_with_a_whole_window_are_removed(spark):
     item = prose("item", 30)
     passage = item.encode().upper().decode().split()[5:15]
