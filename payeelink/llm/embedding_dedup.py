@@ -4,6 +4,9 @@ Equal vectors are merged first. Each distinct one is entered in several Hamming
 of its code (multi-index hashing), and only vectors that share a bucket are shuffled and compared.
 A crowded bucket is cut into tiles of bounded size. A tile reports link counts and a spanning forest
 but never its pairs, and a pair counts only in the first table where it meets.
+
+The dense core of a large family is a clique: its members are known to link, so they are counted
+and are compared only with the vectors around them. Any other vector is a clique of its own.
 """
 
 from collections.abc import Iterator
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from payeelink.cluster import checkpoint
 from payeelink.llm.batches import gathered, matrix, offsets, runs
 from payeelink.llm.binary_codes import BinaryCoder, unit_rows
+from payeelink.llm.dense_cores import NO_CORE, Cores
 from payeelink.llm.frames import lowest_hashes
 from payeelink.llm.groups import name_groups
 from payeelink.operators.graphs import lowest_linked
@@ -28,11 +32,12 @@ MIN_COSINE = 0.98
 
 _BUCKET = ("scope", "dimensions", "table", "key")
 _TILE = (*_BUCKET, "low_slice", "high_slice")
+_FOUND = "node long, clique long, component long, links long"
 
 
 @dataclass(frozen=True)
 class HammingIndex:
-    """The shape of the index. Its codes are fitted on ``sample_rows`` vectors; all are indexed.
+    """The shape of the index. Codes and cores are fitted on ``sample_rows``; all rows are indexed.
 
     ``recall`` is the wanted chance of finding a pair right at the cosine limit; closer pairs are
     likelier still. Keys have ``key_bits`` bits, or fewer if that recall needs it. Chance meetings
@@ -64,23 +69,26 @@ def group_near_vectors(
     """
     rows = vectors.select("vec_id", "label", "embedding", _content().alias("content"))
     usable = rows.where(F.col("content").isNotNull())
-    distinct = checkpoint(
-        usable.groupBy("content", F.xxhash64("label").alias("scope"), "embedding")
-        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-        .withColumn("keys", _table_keys(_fit_coder(usable, min_cosine, index)))
-        .withColumn("dimensions", F.array_size("embedding"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+    sample = _sample(usable, index.sample_rows)
+    cores = Cores.find(sample, min_cosine)
+    sample = cores.thinned(sample)
+    coder = BinaryCoder.fit(sample, index.tables, index.key_bits, min_cosine, index.recall)
+    distinct = _indexed(usable, coder, cores)
     found = checkpoint(
         _tiles(distinct, index.tile_side)
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE)
-        .mapInArrow(partial(_link_tiles, min_cosine), "node long, component long, links long")
+        .mapInArrow(partial(_link_tiles, min_cosine), _FOUND)
+    )
+    cliques = distinct.groupBy(F.col("clique").alias("node")).agg(
+        F.min("first_id").alias("first_id"), F.sum("copies").alias("copies")
     )
-    contents = distinct.select("node", "content", "first_id", "copies")
+    named = name_groups(checkpoint(cliques), found.select("clique", "component"))
+    named = named.select(F.col("node").alias("clique"), "copies", "component_id")
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
     groups = (
-        name_groups(contents, found.select("node", "component"))
+        Lookup.of(named, "clique")
+        .attach(distinct.select("node", "clique", "content"), "inner")
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .select("content", n_links.alias("n_links"), "component_id")
     )
@@ -105,57 +113,110 @@ def _content() -> Column:
     return F.when(usable, F.struct(*halves))
 
 
-def _fit_coder(usable: DataFrame, min_cosine: float, index: HammingIndex) -> BinaryCoder:
-    """Codes for vectors of the length that is most common in the sample."""
-    drawn = lowest_hashes(usable.select("embedding"), index.sample_rows)
-    vectors, sample = drawn.toArrow()[0], np.ones((1, 1))
-    if len(vectors):
-        lengths = pc.list_value_length(vectors).to_numpy()
-        usual = np.bincount(lengths).argmax()
-        sample = unit_rows(np.unique(matrix(vectors.filter(lengths == usual), usual), axis=0))
-    return BinaryCoder.fit(sample, index.tables, index.key_bits, min_cosine, index.recall)
+def _sample(usable: DataFrame, rows: int) -> np.ndarray:
+    """Distinct unit vectors, of the length that is most common among at most so many."""
+    vectors = lowest_hashes(usable.select("embedding"), rows).toArrow()[0]
+    if not len(vectors):
+        return np.ones((1, 1))
+    lengths = pc.list_value_length(vectors).to_numpy()
+    usual = np.bincount(lengths).argmax()
+    return unit_rows(np.unique(matrix(vectors.filter(lengths == usual), usual), axis=0))
 
 
-def _table_keys(coder: BinaryCoder) -> Column:
-    """A vector's key in each table. Those of another length all share one bucket of one table."""
+def _indexed(usable: DataFrame, coder: BinaryCoder, cores: Cores) -> DataFrame:
+    """A ``node`` for each distinct vector of a label, with its ``keys`` and its ``clique``.
+
+    A core's clique is negative, so that it is no node's. Vectors of another length than the
+    coder's are in no core, and all share one bucket of one table.
+    """
     dimensions, tables, _ = coder.planes.shape
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("keys array<int>, core long")
     def binary_code(vectors: pa.Array) -> pa.Array:
         usual = pc.list_value_length(vectors).to_numpy() == dimensions
+        units = unit_rows(matrix(vectors.filter(usual), dimensions))
         counts = np.where(usual, tables, 1)
-        keys = np.zeros(counts.sum(), np.int32)
-        coded = coder.keys(unit_rows(matrix(vectors.filter(usual), dimensions)))
-        keys[usual.repeat(counts)] = coded.ravel()
-        return pa.ListArray.from_arrays(offsets(counts).astype(np.int32), keys)
+        keys, core = np.zeros(counts.sum(), np.int32), np.full(len(vectors), NO_CORE)
+        keys[usual.repeat(counts)], core[usual] = coder.keys(units).ravel(), cores.of(units)
+        keys = pa.ListArray.from_arrays(offsets(counts).astype(np.int32), keys)
+        return pa.StructArray.from_arrays([keys, core], ["keys", "core"])
 
-    return binary_code("embedding")
+    core = F.col("code.core")
+    of_core = F.when(core != NO_CORE, F.xxhash64("scope", core).bitwiseOR(-(2**63)))
+    distinct = checkpoint(
+        usable.groupBy("content", F.xxhash64("label").alias("scope"), "embedding")
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumn("code", binary_code("embedding"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    return distinct.withColumns(
+        {
+            "dimensions": F.array_size("embedding"),
+            "keys": F.col("code.keys"),
+            "clique": F.coalesce(of_core, "node"),
+        }
+    )
 
 
-def _tiles(distinct: DataFrame, tile_side: int) -> DataFrame:
-    """Each vector once for every tile that it is in; a tile is a pair of slices of a bucket."""
-    entries = distinct.select("*", F.posexplode("keys").alias("table", "key")).select(
-        "node", "table", F.xxhash64(*_BUCKET).alias("bucket")
+def _sliced_buckets(entries: DataFrame, tile_side: int) -> DataFrame:
+    """The buckets that hold several cliques, with their largest ``core``, if they have one.
+
+    That core is cut into ``core_slices`` and the other vectors into ``loose_slices``.
+    """
+    largest_cores = (
+        entries.where(F.col("clique") < 0)
+        .groupBy("bucket", F.col("clique").alias("core"))
+        .agg(F.count("*").alias("in_core"))
+        .groupBy("bucket")
+        .agg(F.max(F.struct("in_core", "core")).alias("largest"))
+        .select("bucket", "largest.*")
     )
+    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
+    loose = F.col("count") - F.col("in_core")
     # Slices grow with the root of a bucket's size, so that a middling one is shared out too.
     side = F.least(F.sqrt("count") * 8, F.lit(tile_side))
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    shared = shared.select("bucket", F.ceil(F.col("count") / side).cast("int").alias("slices"))
+    return (
+        shared.join(largest_cores, "bucket", "left")
+        .fillna({"in_core": 0})
+        .where(loose > 0)
+        .select(
+            "bucket",
+            "core",
+            F.ceil(F.col("in_core") / side).cast("int").alias("core_slices"),
+            F.ceil(loose / side).cast("int").alias("loose_slices"),
+        )
+    )
+
+
+def _tiles(distinct: DataFrame, tile_side: int) -> DataFrame:
+    """Each vector once for every tile that it is in.
+
+    A tile is a pair of slices of a bucket, of which at least one is loose. Loose ones come first.
+    """
+    entries = distinct.select("*", F.posexplode("keys").alias("table", "key")).select(
+        "node", "clique", "table", F.xxhash64(*_BUCKET).alias("bucket")
+    )
+    in_core, loose_slices = F.col("clique").eqNullSafe(F.col("core")), F.col("loose_slices")
+    own_slice = F.when(in_core, loose_slices + F.pmod(F.hash("node"), "core_slices"))
+    visit = F.struct(
+        "table",
+        own_slice.otherwise(F.pmod(F.hash("node"), loose_slices)).alias("own_slice"),
+        (loose_slices + F.when(in_core, 0).otherwise(F.col("core_slices"))).alias("partners"),
+    )
     visits = (
-        Lookup.of(shared, "bucket")
+        Lookup.of(_sliced_buckets(entries, tile_side), "bucket")
         .attach(entries, "inner")
         .groupBy("node")
-        .agg(F.collect_list(F.struct("table", "slices")).alias("visits"))
+        .agg(F.collect_list(visit).alias("visits"))
     )
     own, other = F.col("own_slice"), F.col("other_slice")
     return (
         distinct.join(visits, "node")
         .select("*", F.inline("visits"))
         .withColumn("key", F.col("keys")[F.col("table")])
-        .withColumn("own_slice", F.pmod(F.hash("node"), "slices"))
-        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumns({"low_slice": F.least(own, other), "high_slice": F.greatest(own, other)})
-        .select(*_TILE, "own_slice", "node", "copies", "keys", "embedding")
+        .select(*_TILE, "own_slice", "node", "clique", "copies", "keys", "embedding")
     )
 
 
@@ -165,13 +226,14 @@ def _link_tiles(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _link_tile(tile: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch | None:
-    """The tile's linked nodes, each with its local component and the rows that it newly links."""
+    """The tile's linked nodes, with their clique's local component and the rows newly linked."""
     dimensions, table, low, high = (
         tile[name][0].as_py() for name in ("dimensions", "table", "low_slice", "high_slice")
     )
     left, right = (np.flatnonzero(tile["own_slice"].to_numpy() == side) for side in (low, high))
-    vectors = unit_rows(matrix(tile["embedding"], dimensions))
+    vectors, cliques = unit_rows(matrix(tile["embedding"], dimensions)), tile["clique"].to_numpy()
     linked = vectors[left] @ vectors[right].T >= min_cosine
+    linked &= cliques[left, None] != cliques[right]
     if low == high:
         linked &= left[:, None] < right
     if not linked.any():
@@ -183,6 +245,7 @@ def _link_tile(tile: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch | None
     links[left] += linked @ copies[right]
     links[right] += copies[left] @ linked
     rows, columns = np.nonzero(linked)
-    forest = lowest_linked(tile["node"], tile["node"], [(left[rows], right[columns])])
-    links = links[np.argsort(tile["node"].to_numpy())]
-    return forest.append_column("links", pa.array(links)).filter(links > 0)
+    forest = lowest_linked(tile["clique"], tile["clique"], [(left[rows], right[columns])])
+    component = forest["component"].take(pc.index_in(tile["clique"], forest["node"]))
+    found = {"node": tile["node"], "clique": cliques, "component": component, "links": links}
+    return pa.record_batch(found).filter(links > 0)

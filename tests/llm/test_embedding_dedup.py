@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from payeelink.llm import embedding_dedup
 from payeelink.llm.binary_codes import BinaryCoder, learn_rotation, unit_rows
+from payeelink.llm.dense_cores import NO_CORE, Cores
 from payeelink.llm.embedding_dedup import HammingIndex, group_near_vectors
 from tests.llm.corpora import CLASHING, frame_of, smallest_reachable
 from tests.support import rows_of
@@ -71,6 +73,45 @@ def test_a_family_with_a_third_of_the_rows_is_counted_exactly_in_tiles(any_spark
     assert (found["kept"] == (found["vec_id"] == components)).all()
 
 
+def test_all_members_of_a_core_link_even_from_opposite_rims():
+    angles = np.concatenate([np.linspace(-0.15, 0.15, 601), [1, 2, 3]])
+    points = np.column_stack([np.cos(angles), np.sin(angles)])
+    numbers = Cores.find(points, 0.98).of(points)
+    assert (numbers[-3:] == NO_CORE).all() and np.count_nonzero(numbers == 0) >= 400
+    for number in range(numbers.max() + 1):
+        assert (points[numbers == number] @ points[numbers == number].T).min() >= 0.98
+
+
+def test_two_cores_and_their_fringe_are_counted_exactly(spark):
+    random = np.random.default_rng(4)
+    first = unit_rows(random.normal(size=(1, 24)))
+    second = partners(first, 0.972, random)
+    rings = [(first, 200, 0.9995), (first, 30, 0.992), (second, 100, 0.997), (second, 30, 0.99)]
+    family = [partners(np.tile(at, (rows, 1)), cosine, random) for at, rows, cosine in rings]
+    vectors = np.vstack([*family, first + second, random.normal(size=(300, 24))])
+    labels = np.arange(len(vectors)) % 2
+    found = grouped(spark, vectors, labels, tile_side=40, key_bits=6)
+    n_links, components = brute_force(vectors, labels)
+    assert found["n_links"].tolist() == n_links.tolist()
+    assert found["component_id"].tolist() == components
+
+
+def test_the_members_of_a_core_are_not_shuffled_to_meet_each_other(spark, monkeypatch):
+    shuffled, tiles = [], embedding_dedup._tiles
+
+    def counted_tiles(*arguments):
+        shuffled.append((rows := tiles(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counted_tiles)
+    random = np.random.default_rng(5)
+    vectors = unit_rows(random.normal(size=(3000, 64)))
+    vectors[:1000] = partners(np.tile(vectors[0], (1000, 1)), 0.999, random)
+    found = grouped(spark, vectors, (np.arange(3000) < 1000).astype(int), tile_side=20)
+    assert found["n_links"].tolist() == [999] * 1000 + [0] * 2000
+    assert shuffled[0] < 3 * len(vectors)
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     nan, infinity = float("nan"), float("inf")
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, -infinity]]
