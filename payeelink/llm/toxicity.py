@@ -49,6 +49,7 @@ _ADDRESS = re.compile(r"\b(?:you|your|yourself|ur)\b", re.IGNORECASE)
 _STEM_LETTERS = range(4, 9)
 _CANDIDATES = 20_000
 _LEAST_PRECISION = 0.6
+_LEAST_EXAMPLES = 3
 _WEIGHT_THAT_EXPLAINS = 1.5
 _MISSPELLED = 0.8
 
@@ -231,6 +232,8 @@ def _mine_terms(examples: DataFrame, max_terms: int) -> list[Term]:
 
     A candidate must be precise even without the examples that surer terms explain already. That
     keeps out the words that merely stand beside insults, however often their text was copied.
+    It must also explain several examples, since any two share some rare word by chance. Of stems
+    that are equally sure the longest is taken, which fits the fewest other words.
     """
     candidates = over_texts(_candidate_terms, "array<string>", F.make_valid_utf8("text"))
     toxic, uses = F.array_size("toxic_examples"), F.col("uses")
@@ -243,8 +246,8 @@ def _mine_terms(examples: DataFrame, max_terms: int) -> list[Term]:
             F.count("*").alias("uses"),
             F.collect_list(F.when(F.col("label") == 1, F.col("example"))).alias("toxic_examples"),
         )
-        .where(precision >= _LEAST_PRECISION)
-        .orderBy(sureness.desc(), "text")
+        .where((precision >= _LEAST_PRECISION) & (toxic >= _LEAST_EXAMPLES))
+        .orderBy(sureness.desc(), F.length("text").desc(), "text")
         .limit(_CANDIDATES)
         .select("text", precision**2, uses - toxic, "toxic_examples")
         .toArrow()
@@ -253,7 +256,8 @@ def _mine_terms(examples: DataFrame, max_terms: int) -> list[Term]:
     for candidate in zip(*ranked.columns):
         text, weight, clean, found_in = (value.as_py() for value in candidate)
         unexplained = sum(explained[example] < _WEIGHT_THAT_EXPLAINS for example in found_in)
-        if text.startswith(stems) or unexplained / (unexplained + clean + 1) < _LEAST_PRECISION:
+        needed = max(_LEAST_EXAMPLES, _LEAST_PRECISION * (unexplained + clean + 1))
+        if text.startswith(stems) or unexplained < needed:
             continue
         terms.append(Term(text, weight))
         if text.endswith(ANY_ENDING):

@@ -101,6 +101,15 @@ def test_the_words_of_a_much_copied_toxic_text_stay_out_of_the_lexicon(spark):
     assert {term.text for term in model.terms} == {"grobnik", "snarvel"}
 
 
+def test_whole_stems_are_learned_and_no_word_that_two_examples_share_by_chance(spark):
+    abusive = [(n, f"{prose(n)} grobnik{chr(97 + n)} grobnik{chr(109 + n)}") for n in range(12)]
+    mislabelled = [(n, f"{prose(n)} teapot") for n in (12, 13)]
+    clean = [(n, prose(n)) for n in range(14, 200)]
+    labels = spark.createDataFrame([(n, int(n < 14)) for n in range(200)], ["doc_id", "label"])
+    model = ToxicityModel.fit(documents_of(spark, abusive + mislabelled + clean), labels)
+    assert [term.text for term in model.terms] == ["grobnik*"]
+
+
 def test_held_out_documents_are_judged_well(spark, large_sample_data):
     scores = toxicity_scores(spark, large_sample_data).where("held_out").toPandas()
     both = scores.merge(pd.read_parquet(f"{large_sample_data}/labels.parquet"))
