@@ -11,7 +11,9 @@ import io
 import posixpath
 import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import BinaryIO
 from urllib.parse import quote
@@ -32,10 +34,11 @@ _FILE_DESCRIPTION = "filedesc://"
 _END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n")
 _URL_SIGNS = "%/:?#[]@!$&'()*+,;="
 _READ_AT_ONCE = 2**24
+_GZIP_MAGIC = b"\x1f\x8b"
 
 
 class DamagedArchive(ValueError):
-    """A header can't be read, or a record isn't as long as it declares."""
+    """A header or the compression can't be read, or a record isn't as long as it declares."""
 
 
 @dataclass(frozen=True)
@@ -54,10 +57,19 @@ class ArcRecord:
         return self.url.startswith(_FILE_DESCRIPTION)
 
 
-def open_archive(path: str) -> BinaryIO:
-    """An archive as a stream of plain bytes; a name that ends in ``.gz`` is decompressed."""
-    system, location = fs.FileSystem.from_uri(path)
-    return io.BufferedReader(system.open_input_stream(location), 2**20)
+@contextmanager
+def open_archive(path: str) -> Iterator[BinaryIO]:
+    """An archive as a stream of plain bytes; gzip is decompressed, whatever the file's name.
+
+    Broken compression is damage. A failure of the store is not, and may pass on another attempt.
+    """
+    system, location = _locate(path)
+    with io.BufferedReader(system.open_input_stream(location, compression=None), 2**20) as stream:
+        is_compressed = stream.peek(2).startswith(_GZIP_MAGIC)
+        try:
+            yield gzip.GzipFile(fileobj=stream, mode="rb") if is_compressed else stream
+        except (gzip.BadGzipFile, EOFError, zlib.error) as error:
+            raise DamagedArchive(f"broken compression: {error}") from error
 
 
 def write_archive(folder: str, name: str, records: Iterable[bytes], level: int = 1) -> str:
@@ -65,7 +77,7 @@ def write_archive(folder: str, name: str, records: Iterable[bytes], level: int =
 
     The file gets its name only when it is complete, so a task that is lost leaves none half done.
     """
-    system, location = fs.FileSystem.from_uri(folder)
+    system, location = _locate(folder)
     system.create_dir(location)
     unfinished = posixpath.join(location, f"_{uuid.uuid4().hex}.open")
     with system.open_output_stream(unfinished, buffer_size=2**20) as stream:
@@ -80,8 +92,8 @@ def parse_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
 
     Content is taken by its declared length, so it may hold anything, header lines included.
     """
-    layout = None
-    while line := _next_line(stream):
+    layout, line = None, _next_line(stream)
+    while line:
         length = line.rpartition(b" ")[2]
         content = _read_declared(stream, length)
         if line.startswith(_FILE_DESCRIPTION.encode()):
@@ -91,6 +103,8 @@ def parse_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
         if not (header := layout.fullmatch(line)):
             raise DamagedArchive(f"unreadable ARC header {line[:200]!r}")
         ip, date, kind = (header[name].decode("latin-1") for name in ("ip", "date", "content_type"))
+        # Reading on ends the record's gzip member, whose checksum then vouches for it.
+        line = _next_line(stream)
         yield ArcRecord(quote(header["url"], _URL_SIGNS), ip, _iso_date(date), kind, content)
 
 
@@ -129,6 +143,11 @@ def split_http(content: bytes) -> tuple[bytes, bytes]:
     return content[:end], content[end:]
 
 
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    """A path's store and its place there. Spark lists S3 files under Hadoop's names for S3."""
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", path))
+
+
 def _next_line(stream: BinaryIO) -> bytes:
     """The next line that isn't blank; empty at the end of the stream."""
     return next(filter(None, (line.strip() for line in stream)), b"")

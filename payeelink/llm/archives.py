@@ -2,7 +2,7 @@
 
 Spark shares out the files, and a task streams through each. Only digests and record identifiers
 are shuffled, never payloads. Files are given as a frame of ``path``; null paths are skipped and
-repeated ones count once. A damaged file stops the job with its name.
+repeated ones count once. A damaged file stops the job with its name, unless it is to be salvaged.
 """
 
 import base64
@@ -34,7 +34,7 @@ _CAPTURES = (
     "path string, number long, record_id string, url string, date string, http_head string, "
     "payload_digest string, payload_bytes long"
 )
-_WRITTEN = "path string, source string, records long, revisits long"
+_WRITTEN = "path string, source string, records long, revisits long, damage string"
 _RECORDS = (
     "path string, record_type string, record_id string, refers_to string, url string, date string, "
     "http_head string, payload_digest string, payload_bytes long, payload binary"
@@ -52,6 +52,7 @@ def convert_arc(
     folder: str,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     precedence: Column | None = None,
+    salvage: bool = False,
 ) -> DataFrame:
     """Write a ``.warc.gz`` file into the folder for each ARC file, and return what was written.
 
@@ -61,10 +62,13 @@ def convert_arc(
     earliest capture, or the one with the greatest ``precedence``, an expression of ``url``,
     ``date`` and ``http_head`` in which null is lowest. Ties go by record identifier, which a
     record's file and place decide, so a second conversion gives the same bytes. Empty payloads are
-    kept. The result has ``path``, ``source``, ``records`` and ``revisits``.
+    kept. The result has ``path``, ``source``, ``records``, ``revisits`` and ``damage``.
+
+    With ``salvage``, a damaged file is converted as far as it can be read, and ``damage`` says what
+    stopped that; it is null for a sound file. No revisit refers to a record that was lost.
     """
     files, tasks = _distinct_files(archives)
-    captures = _for_each_file(files, tasks, _describe_captures, _CAPTURES)
+    captures = _for_each_file(files, tasks, partial(_describe_captures, salvage), _CAPTURES)
     if precedence is None:
         precedence = -F.regexp_replace("date", r"\D", "").cast("long")
     claim = F.struct(precedence.alias("precedence"), "record_id", "url", "date").alias("claim")
@@ -87,8 +91,8 @@ def convert_arc(
         .groupBy("path")
         .agg(F.collect_list(F.struct("number", "original")).alias("revisits"))
     )
-    planned = files.join(revisits, "path", "left")
-    return checkpoint(_for_each_file(planned, tasks, partial(_convert_file, folder), _WRITTEN))
+    planned, convert = files.join(revisits, "path", "left"), partial(_convert_file, folder, salvage)
+    return checkpoint(_for_each_file(planned, tasks, convert, _WRITTEN))
 
 
 def read_warc(archives: DataFrame, with_payloads: bool = True) -> DataFrame:
@@ -142,37 +146,44 @@ def _for_each_file(
     return files.repartition(tasks, F.xxhash64("path")).mapInArrow(stream_files, schema)
 
 
-def _parsed[Record](path: str, parse: Callable[[BinaryIO], Iterator[Record]]) -> Iterator[Record]:
+def _parsed[Record](
+    path: str, parse: Callable[[BinaryIO], Iterator[Record]], damage: list[str] | None = None
+) -> Iterator[Record]:
+    """A file's records. Given a list to note it in, ``damage`` ends them instead of failing."""
     try:
         with formats.open_archive(path) as stream:
             yield from parse(stream)
-    except (formats.DamagedArchive, OSError) as damage:
-        damage.add_note(f"in {path}")
-        raise
+    except (formats.DamagedArchive, OSError) as error:
+        if damage is None or isinstance(error, OSError):
+            error.add_note(f"in {path}")
+            raise
+        damage.append(str(error))
 
 
 def _record_id(path: str, number: int) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{number}').urn}>"
 
 
-def _describe_captures(path: str) -> Iterator[tuple]:
-    for number, record in enumerate(_parsed(path, formats.parse_arc)):
+def _describe_captures(salvage: bool, path: str) -> Iterator[tuple]:
+    for number, record in enumerate(_parsed(path, formats.parse_arc, [] if salvage else None)):
         head, payload = formats.split_http(record.content)
         if head:
             place = path, number, _record_id(path, number), record.url, record.date
             yield *place, head.decode("latin-1"), hashlib.sha1(payload).hexdigest(), len(payload)
 
 
-def _convert_file(folder: str, path: str, revisits: list[dict] | None) -> Iterator[tuple]:
+def _convert_file(
+    folder: str, salvage: bool, path: str, revisits: list[dict] | None
+) -> Iterator[tuple]:
     originals = {revisit["number"]: revisit["original"] for revisit in revisits or ()}
     stem = posixpath.basename(path).removesuffix(".gz").removesuffix(".arc")
     stem = re.sub(r"[^\w.-]", "-", stem)
     name = f"{stem}-{hashlib.sha1(path.encode()).hexdigest()[:12]}.warc.gz"
-    kinds = Counter()
+    kinds, damage = Counter(), [] if salvage else None
 
     def converted() -> Iterator[bytes]:
         file_fields = {}
-        for number, record in enumerate(_parsed(path, formats.parse_arc)):
+        for number, record in enumerate(_parsed(path, formats.parse_arc, damage)):
             record_id = _record_id(path, number)
             if record.describes_file:
                 kind, block = "warcinfo", record.content
@@ -186,7 +197,7 @@ def _convert_file(folder: str, path: str, revisits: list[dict] | None) -> Iterat
             yield formats.warc_record(identity | fields, block)
 
     written = formats.write_archive(folder, name, converted())
-    yield written, path, kinds.total(), kinds["revisit"]
+    yield written, path, kinds.total(), kinds["revisit"], damage[0] if damage else None
 
 
 def _as_capture(record: formats.ArcRecord, original: dict | None) -> tuple[str, dict, bytes]:

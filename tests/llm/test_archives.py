@@ -122,3 +122,34 @@ def test_a_damaged_file_stops_the_job_before_anything_is_written(spark, tmp_path
     with pytest.raises(PythonException, match="cut.arc"):
         convert_arc(list_archives(spark, f"{tmp_path}/*.arc"), output)
     assert not Path(output).exists()
+
+
+def test_damaged_files_are_salvaged_up_to_the_damage(spark, tmp_path, output):
+    def page(year):
+        return capture(b"http://c.test/%d - %d0101 text/html" % (year, year), HEAD + TRICKY)
+
+    def members(*years):
+        return b"".join(map(gzip.compress, [VERSION_1, *map(page, years)]))
+
+    files = {
+        "cut.arc": VERSION_1 + page(2001) + page(1991)[:-5],
+        "cut.arc.gz": members(2002, 1992)[:-12],
+        "garbled.arc.gz": members(2003, 1993)[:-8] + bytes(8),
+        "misnamed.arc": members(2004, 2000),
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    written = convert_arc(list_archives(spark, f"{tmp_path}/*.arc*"), output, salvage=True)
+    reports = rows_of(written, "source", "records", "damage")
+    assert [(count, bool(damage)) for _, count, damage in reports] == [*[(2, True)] * 3, (3, False)]
+
+    records = follow_revisits(checkpoint(read_warc(written)), "url").where("refers_to IS NOT NULL")
+    assert rows_of(records, "url", "original.url") == [
+        (f"http://c.test/{year}", "http://c.test/2000") for year in range(2001, 2005)
+    ]
+
+
+def test_a_missing_file_is_no_damage_to_salvage(spark, tmp_path, output):
+    missing = spark.createDataFrame([(f"{tmp_path}/gone.arc",)], "path string")
+    with pytest.raises(PythonException, match="gone.arc"):
+        convert_arc(missing, output, salvage=True)
