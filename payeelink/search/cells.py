@@ -57,10 +57,15 @@ class Cells:
         That is enough for cells that only steer a search.
         """
         points, figures = checkpoint_with(
-            vectors.select(FEATURES).distinct(), dimensions=F.max(F.size(FEATURES))
+            vectors.select(FEATURES).distinct(),
+            dimensions=F.max(F.size(FEATURES)),
+            rows=F.count("*"),
         )
         _check_size(count, figures["dimensions"] or 0)
-        seeds = points.orderBy(F.xxhash64(FEATURES)).limit(count).toArrow()[FEATURES]
+        # Every partition would send its lowest hashes to one task, so the hopeless ones stay put.
+        ticket = F.xxhash64(FEATURES)
+        likely = points.where(ticket / 2.0**64 + 0.5 <= (2 * count + 100) / max(figures["rows"], 1))
+        seeds = likely.orderBy(ticket).limit(count).toArrow()[FEATURES]
         if not len(seeds):
             return cls(np.zeros((0, 0)))
         cells = cls(unit_rows(seeds.combine_chunks()))
