@@ -11,7 +11,7 @@ from payeelink.operators.ordered import OrderedGroups, count_so_far
 SESSION_ORDER = ("sent_at", "message_id")
 
 # What a user types to end a session, the assistant's two tools, and what it shows when a run
-# ends on a tool call.
+# ends without a text.
 STOP_WORDS = ("exit", "quit")
 SEARCH_TOOL, SQL_TOOL = "schema_search", "run_sql"
 WAITING_TEXT = "I've formulated the query, but I'm waiting for the data. Let me try executing it..."
@@ -58,9 +58,14 @@ def live_messages(messages: DataFrame) -> DataFrame:
 
 
 def exchanges(live: DataFrame, *also: Column) -> DataFrame:
-    """One row per turn: the user's message, the answer that they saw, and further aggregates."""
+    """One row per turn: the user's message, the answer that they saw, and further aggregates.
+
+    A last message without text is shown as the waiting text if it is the assistant's or calls a
+    tool. A tool's empty output stays as it is.
+    """
     silent = F.coalesce("content", F.lit("")) == ""
-    shown = F.when(silent & (F.size("tool_calls") > 0), WAITING_TEXT).otherwise(F.col("content"))
+    waits = (F.col("role") == "assistant") | (F.size("tool_calls") > 0)
+    shown = F.when(silent & waits, WAITING_TEXT).otherwise(F.col("content"))
     asked = F.struct("message_id", "sent_at", F.col("content").alias("question"))
     said = F.struct("position", F.col("message_id").alias("id"), shown.alias("text"))
     turns = (

@@ -17,7 +17,7 @@ LIVE_MESSAGES = f"SELECT message_id, session_id, position, role, content {_LIVE}
 
 _EXCHANGES = f"""
 SELECT q.message_id, session_id, turn, q.content AS question, a.message_id AS answer_message_id,
-       CASE WHEN coalesce(a.content, '') = '' AND len(a.tool_calls) > 0
+       CASE WHEN coalesce(a.content, '') = '' AND (a.role = 'assistant' OR len(a.tool_calls) > 0)
             THEN 'I''ve formulated the query, but I''m waiting for the data. '
                  || 'Let me try executing it...'
             ELSE a.content END AS answer

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from payeelink.cluster import PARALLEL_STATEMENTS
 from payeelink.config import DEFAULT
+from payeelink.operators.conversations import WAITING_TEXT
 from payeelink.operators.statements import run_statements
 from payeelink.plans import assistant, catalog, chats
 from payeelink.sources.stored import AppendTable
@@ -70,6 +71,26 @@ def test_bootstrap_reports_the_catalog_and_can_be_repeated(spark, tables):
     assert rows_of(catalog.catalog_bootstrap(spark, tables())) == first
 
 
+def test_a_silent_assistant_is_shown_as_waiting_but_a_silent_tool_is_not(spark, tmp_path):
+    call = [("c1", "run_sql", "SELECT 1")]
+    endings = [
+        (("assistant", None, None), WAITING_TEXT),
+        (("assistant", "", []), WAITING_TEXT),
+        (("tool", "", call), WAITING_TEXT),
+        (("assistant", " ", call), " "),
+        (("tool", "", []), ""),
+        (("tool", None, None), None),
+    ]
+    messages = [
+        (2 * turn + step, 1, at(seconds=turn), *said)
+        for turn, (ending, _) in enumerate(endings)
+        for step, said in enumerate([("user", "Anything new?"), ending])
+    ]
+    answers = chats.final_answers(spark, write_tables(tmp_path, chat_messages=messages))
+    expected = [(2 * turn, shown) for turn, (_, shown) in enumerate(endings)]
+    assert rows_of(answers, "message_id", "answer") == expected
+
+
 def test_a_preview_has_a_limit_and_takes_any_query(spark, tables):
     data = tables()
     assert rows_of(catalog.preview_query_rows(spark, data), "status_code") == [(0,)] * 10
