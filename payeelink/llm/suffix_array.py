@@ -78,21 +78,36 @@ class SuffixArray:
     def _search(self, query: np.ndarray, depths: np.ndarray) -> np.ndarray:
         """Binary-search every suffix of ``query``, all in step, for at most its ``depths`` words.
 
-        Each word narrows a suffix's range of ranks. The three rows of the result are the number
-        of words found, and where the ranks that begin with them start and stop.
+        Each word narrows a suffix's range of ranks to one of its pieces. The three rows of the
+        result are the number of words found, and where the ranks that begin so start and stop.
         """
         lengths, low, high = found = np.zeros((3, len(query)), np.int64)
-        suffixes, first_ranks = np.flatnonzero(query != NO_WORD), offsets(np.bincount(self.symbols))
-        begin, end, depth = first_ranks[query[suffixes]], first_ranks[query[suffixes] + 1], 1
-        while len(suffixes):
-            lengths[suffixes], low[suffixes], high[suffixes] = depth, begin, end
-            suffixes = suffixes[(depth < depths[suffixes]) & (query[suffixes + depth] != NO_WORD)]
-            wanted, stop = query[suffixes + depth], high[suffixes]
-            begin = self._first_rank(low[suffixes], stop - 1, depth, wanted)
-            going = self.symbols[self.order[begin] + depth] == wanted
-            suffixes, begin = suffixes[going], begin[going]
-            end, depth = self._first_rank(begin, stop[going], depth, wanted[going] + 1), depth + 1
-        return found
+        suffixes, sizes, depth = np.flatnonzero(query != NO_WORD), np.bincount(self.symbols), 1
+        firsts, own = offsets(sizes), query[suffixes]
+        while True:
+            lengths[suffixes], low[suffixes] = depth, firsts[own]
+            high[suffixes] = firsts[own] + sizes[own]
+            going = (depth < depths[suffixes]) & (query[suffixes + depth] != NO_WORD)
+            if not going.any():
+                return found
+            suffixes, own = suffixes[going], own[going]
+            wanted = firsts[own] << 32 | query[suffixes + depth]
+            entered = np.flatnonzero(np.bincount(own))
+            keys, firsts, sizes = self._split(firsts[entered], sizes[entered], depth)
+            own = np.searchsorted(keys, wanted)
+            present = keys.take(own, mode="clip") == wanted
+            suffixes, own, depth = suffixes[present], own[present], depth + 1
+
+    def _split(self, firsts: np.ndarray, sizes: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
+        """Cut ranges of ranks where their symbol at ``depth`` changes.
+
+        Returns each piece's key, first rank and size. Keys ascend: they hold the first rank of the
+        range that was cut in their upper half, and the piece's symbol in their lower.
+        """
+        ranks = ranges(firsts, sizes)
+        keys = firsts.repeat(sizes) << 32 | self.symbols[self.order[ranks] + depth]
+        cuts = np.flatnonzero(np.diff(keys, prepend=-1))
+        return keys[cuts], ranks[cuts], np.diff(cuts, append=len(keys))
 
     def _joined_windows(
         self,
@@ -122,20 +137,6 @@ class SuffixArray:
         )
         return Matches(*first, last[0] - first[0] + least[first[0]])
 
-    def _first_rank(
-        self, low: np.ndarray, high: np.ndarray, depth: int, least: np.ndarray
-    ) -> np.ndarray:
-        """In each range, the first rank whose symbol at ``depth`` is ``least`` or more."""
-        low, high = low.copy(), high.copy()
-        undecided = np.flatnonzero(low < high)
-        while len(undecided):
-            middle = (low[undecided] + high[undecided]) // 2
-            below = self.symbols[self.order[middle] + depth] < least[undecided]
-            low[undecided[below]] = middle[below] + 1
-            high[undecided[~below]] = middle[~below]
-            undecided = undecided[low[undecided] < high[undecided]]
-        return low
-
 
 def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order; the last symbol must occur only once.
