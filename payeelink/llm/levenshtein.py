@@ -5,7 +5,7 @@ set of trie nodes that the letters read so far can reach, each with the fewest e
 States are made when a word first needs them, and kept in a table that steps many words at once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +20,23 @@ _DEAD, _START, _NOT_MADE = 0, 1, -1
 
 
 def allowed_edits(term: str) -> int:
-    """None for a stem or up to four letters, one up to eight, and two beyond."""
-    return 0 if term.endswith(ANY_ENDING) else min(2, (len(term) - 1) // 4)
+    """None up to four letters, one up to eight, and two beyond. A stem has one from seven."""
+    if term.endswith(ANY_ENDING):
+        return int(len(term[:-1]) >= 7)
+    return min(2, (len(term) - 1) // 4)
 
 
 class FuzzyLexicon:
-    """Finds the nearest of some terms. One that ends in ``*`` is a stem and takes any ending."""
+    """Finds the nearest of some terms. One that ends in ``*`` is a stem and takes any ending.
 
-    def __init__(self, terms: Sequence[str]) -> None:
-        self._terms = terms
+    The terms that are also named in ``exact`` tolerate no edit.
+    """
+
+    def __init__(self, terms: Sequence[str], exact: Collection[str] = ()) -> None:
+        self._allowed = [0 if term in exact else allowed_edits(term) for term in terms]
         self._children: list[dict[str, int]] = [{}]
-        self._budget = [max(map(allowed_edits, terms), default=0)]
-        self._term_at = {self._insert(term): number for number, term in enumerate(terms)}
+        self._budget = [max(self._allowed, default=0)]
+        self._term_at = {self._insert(term, self._allowed[n]): n for n, term in enumerate(terms)}
         self._stems = {node for node, n in self._term_at.items() if terms[n][-1] == ANY_ENDING}
 
         # Letter 0 stands for every character that no term has.
@@ -68,7 +73,7 @@ class FuzzyLexicon:
             reading, states, positions = reading[going], states[going], positions[going]
         return self._accepted[final, 0], self._accepted[final, 1]
 
-    def _insert(self, term: str) -> int:
+    def _insert(self, term: str, edits: int) -> int:
         node = 0
         for letter in term:
             if letter not in self._children[node]:
@@ -76,7 +81,7 @@ class FuzzyLexicon:
                 self._children.append({})
                 self._budget.append(0)
             node = self._children[node][letter]
-            self._budget[node] = max(self._budget[node], allowed_edits(term))
+            self._budget[node] = max(self._budget[node], edits)
         return node
 
     def _step(self, states: np.ndarray, letters: np.ndarray) -> np.ndarray:
@@ -115,8 +120,7 @@ class FuzzyLexicon:
             ends = [
                 (edits, node in self._stems, self._term_at[node])
                 for node, edits in state
-                if node in self._term_at
-                and edits <= allowed_edits(self._terms[self._term_at[node]])
+                if node in self._term_at and edits <= self._allowed[self._term_at[node]]
             ]
             edits, _, term = min(ends, default=(0, False, NO_TERM))
             self._accepted[number] = term, edits

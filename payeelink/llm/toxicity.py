@@ -52,6 +52,7 @@ _LEAST_PRECISION = 0.6
 _LEAST_EXAMPLES = 3
 _WEIGHT_THAT_EXPLAINS = 1.5
 _MISSPELLED = 0.8
+_MOST_NEIGHBOURS = 7
 
 _HIT = pa.struct(
     {
@@ -68,7 +69,7 @@ _FINDINGS = pa.struct({"hits": pa.list_(_HIT), "signals": pa.list_(pa.float64())
 
 @dataclass(frozen=True)
 class Term:
-    """A lower-case word or stem, its weight, and the factor that each edit applies to it."""
+    """A lower-case word or stem, its weight, and each edit's factor; 0 tolerates no edit."""
 
     text: str
     weight: float = 1.0
@@ -130,7 +131,8 @@ class ToxicityModel:
 
     def findings(self, spark: SparkSession) -> Column:
         """The ``hits`` in each ``text``, and the ``signals`` that the coefficients weigh."""
-        lexicon = per_worker(spark, partial(FuzzyLexicon, [term.text for term in self.terms]))
+        exact = {term.text for term in self.terms if not term.per_edit}
+        lexicon = per_worker(spark, partial(FuzzyLexicon, [t.text for t in self.terms], exact))
 
         def find_abuse(texts: list[bytes]) -> pa.Array:
             words, distinct = _read(texts)
@@ -171,14 +173,22 @@ class ToxicityModel:
         """The model, told which near matches are ordinary words.
 
         The more of them a term has, the less its other near matches are taken for misspellings.
+        A term that lies among many is matched only as it is spelled.
         """
         hits = F.inline(self.findings(examples.sparkSession)["hits"])
         near = examples.select("example", "label", hits).where(F.col("word") != F.col("term"))
-        uses = near.select("example", "label", "word", "term").distinct().groupBy("word", "term")
+        match = "word", "term", "edits"
+        uses = near.select("example", "label", *match).distinct().groupBy(*match)
         ordinary = uses.agg(F.avg("label").alias("toxic")).where("toxic <= 0.5").collect()
-        neighbours = Counter(row["term"] for row in ordinary)
-        terms = (replace(t, per_edit=t.per_edit / (1 + neighbours[t.text])) for t in self.terms)
-        return replace(self, terms=tuple(terms), ordinary=frozenset(row.word for row in ordinary))
+        neighbours = Counter(row.term for row in ordinary)
+        crowded = {term for term, count in neighbours.items() if count > _MOST_NEIGHBOURS}
+
+        def wary(term: Term) -> Term:
+            per_edit = 0.0 if term.text in crowded else term.per_edit / (1 + neighbours[term.text])
+            return replace(term, per_edit=per_edit)
+
+        spared = (row.word for row in ordinary if not row.edits or row.term not in crowded)
+        return replace(self, terms=tuple(map(wary, self.terms)), ordinary=frozenset(spared))
 
     def _calibrated(self, examples: DataFrame) -> ToxicityModel:
         table = examples.select(self.findings(examples.sparkSession)["signals"], "label").toArrow()

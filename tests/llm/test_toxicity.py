@@ -29,14 +29,15 @@ def distance(left, right):
     return min(swap, distance(left[1:], right) + 1, distance(left, right[1:]) + 1)
 
 
-def nearest(word, terms):
+def nearest(word, terms, exact):
+    allowed = [0 if term in exact else allowed_edits(term) for term in terms]
     options = [
-        (distance(word[: len(term) - 1], term[:-1]), True, number)
+        (min(distance(word[:cut], term[:-1]) for cut in range(len(word) + 1)), True, number)
         if term.endswith("*")
         else (distance(word, term), False, number)
         for number, term in enumerate(terms)
     ]
-    fitting = (option for option in options if option[0] <= allowed_edits(terms[option[2]]))
+    fitting = (option for option in options if option[0] <= allowed[option[2]])
     edits, _, number = min(fitting, default=(0, False, NO_TERM))
     return number, edits
 
@@ -48,8 +49,9 @@ def nearest(word, terms):
 )
 def test_the_automaton_finds_the_nearest_term(terms, words):
     words += [term[:cut] + "z" + term[cut + 2 :] for term in terms for cut in range(len(term))]
-    numbers, edits = FuzzyLexicon(terms).match(pa.array(words, pa.string()))
-    assert list(zip(numbers, edits)) == [nearest(word, terms) for word in words]
+    for exact in ([], terms[::2]):
+        numbers, edits = FuzzyLexicon(terms, exact).match(pa.array(words, pa.string()))
+        assert list(zip(numbers, edits)) == [nearest(word, terms, exact) for word in words]
 
 
 def test_misspellings_are_caught_and_quotations_spared(spark):
@@ -61,6 +63,7 @@ def test_misspellings_are_caught_and_quotations_spared(spark):
             [("blockhead", 2, 4, "addressed"), ("nitwit", 1, 17, "addressed")],
         ),
         "DUMMKÖPFE—oaf": (True, [("dummköpf*", 0, 0, "plain"), ("oaf", 0, 13, "plain")]),
+        "you dumköpfe": (True, [("dummköpf*", 1, 4, "addressed")]),
         "The sign read “you nitwit, don't park”.": (False, [("nitwit", 0, 21, "quoted")]),
         "Bo wrote:\n> you blockhead\nThat was rude.": (False, [("blockhead", 0, 16, "quoted")]),
         "The word nitwit is old.": (False, [("nitwit", 0, 9, "reported")]),
@@ -110,6 +113,21 @@ def test_whole_stems_are_learned_and_no_word_that_two_examples_share_by_chance(s
     assert [term.text for term in model.terms] == ["grobnik*"]
 
 
+def test_a_learned_stem_tolerates_a_misspelling_unless_ordinary_words_crowd_it(spark):
+    def forms(stem, n):
+        return f"{stem}{chr(97 + n % 12)} {stem}{chr(109 + n % 12)}"
+
+    stems = ["grobnik"] * 12 + ["snarvel"] * 12 + ["snorvel"] * 100
+    texts = [(n, f"{prose(n)} {forms(stem, n)}") for n, stem in enumerate(stems)]
+    labels = spark.createDataFrame([(n, int(n < 24)) for n, _ in texts], ["doc_id", "label"])
+    model = ToxicityModel.fit(documents_of(spark, texts), labels)
+    assert {t.text: t.per_edit > 0 for t in model.terms} == {"grobnik*": True, "snarvel*": False}
+
+    endings = ["grubniks, gorbniks, grobbnikes, grobnk", "snorvelling snurvels snirvels snervels"]
+    unseen = [(n, f"{prose(1000 + n)} {ending}") for n, ending in enumerate(endings)]
+    assert rows_of(drop_toxic(documents_of(spark, unseen), model), "doc_id") == [(1,)]
+
+
 def test_held_out_documents_are_judged_well(spark, large_sample_data):
     scores = toxicity_scores(spark, large_sample_data).where("held_out").toPandas()
     both = scores.merge(pd.read_parquet(f"{large_sample_data}/labels.parquet"))
