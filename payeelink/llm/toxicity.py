@@ -47,13 +47,15 @@ _REPORT = re.compile(
 _ADDRESS = re.compile(r"\b(?:you|your|yourself|ur)\b", re.IGNORECASE)
 
 _STEM_LETTERS = range(4, 9)
-_CANDIDATES = 20_000
+_CANDIDATES_PER_TERM = 10
 _LEAST_PRECISION = 0.6
 _LEAST_EXAMPLES = 3
 _WEIGHT_THAT_EXPLAINS = 1.5
+_PROVEN_PRECISION, _PROVEN_OWN_PASSAGES, _PROVEN_CHANCE = 0.9, 0.75, 1e-7
 _MISSPELLED = 0.8
 _MOST_NEIGHBOURS = 7
 
+_CANDIDATE = pa.struct({"text": pa.string(), "passage": pa.int32()})
 _HIT = pa.struct(
     {
         "word": pa.string(),
@@ -120,8 +122,8 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from at most ``per_class`` documents of ``label`` 1, toxic, and as many of 0.
 
-        Up to ``max_terms`` mined terms join the ``seed_terms``. With neither seeds nor toxic
-        examples, the model finds nothing toxic.
+        Up to ``max_terms`` mined terms, picked from ten times as many candidates, join the
+        ``seed_terms``. With neither seeds nor toxic examples, the model finds nothing toxic.
         """
         examples = labelled_texts(documents, labels, per_class)
         examples = checkpoint(examples.withColumn("example", F.monotonically_increasing_id()))
@@ -221,57 +223,94 @@ def _read(texts: list[bytes]) -> tuple[Words, pa.StringArray]:
 
 
 def _candidate_terms(texts: list[bytes]) -> pa.Array:
-    """For each text its distinct words, and the stems of which it has several forms."""
+    """For each text its distinct words, and the stems of which it has several forms.
+
+    A word comes with the ``passage`` in which it first stands, a stem with none.
+    """
     words, distinct = _read(texts)
     lowered = distinct.dictionary_encode()
-    uses = np.unique_counts(words.owners << 32 | lowered.indices.to_numpy()[words.codes]).values
+    in_order = words.owners << 32 | lowered.indices.to_numpy()[words.codes]
+    uses, firsts = np.unique(in_order, return_index=True)
     owners, forms = uses >> 32, lowered.dictionary.take(uses & 0xFFFFFFFF)
-    found, letters = [(owners, forms)], pc.utf8_length(forms).to_numpy()
+    found = [(owners, forms, pa.array(_passages(words, owners, firsts)))]
+    letters = pc.utf8_length(forms).to_numpy()
     for length in _STEM_LETTERS:
         long_enough = letters >= length
         stems = pc.utf8_slice_codeunits(forms.filter(long_enough), 0, length).dictionary_encode()
         uses, counts = np.unique_counts(owners[long_enough] << 32 | stems.indices.to_numpy())
         varied = stems.dictionary.take(uses[counts > 1] & 0xFFFFFFFF)
-        found.append((uses[counts > 1] >> 32, pc.binary_join_element_wise(varied, ANY_ENDING, "")))
-    owners, terms = zip(*found)
-    return lists(np.concatenate(owners), pa.concat_arrays(terms), len(texts))
+        varied = pc.binary_join_element_wise(varied, ANY_ENDING, "")
+        found.append((uses[counts > 1] >> 32, varied, pa.nulls(len(varied), pa.int32())))
+    owners, *fields = zip(*found)
+    candidates = pa.StructArray.from_arrays(list(map(pa.concat_arrays, fields)), type=_CANDIDATE)
+    return lists(np.concatenate(owners), candidates, len(texts))
 
 
-def _mine_terms(examples: DataFrame, max_terms: int) -> list[Term]:
-    """Words and stems that mark the toxic examples, the surest first.
+def _passages(words: Words, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A number that copies of a passage share: the lengths of two words on either side."""
+    first, last = words.bounds[owners], words.bounds[owners + 1] - 1
+    around = (words.lengths[np.clip(places + step, first, last)] for step in (-2, -1, 1, 2))
+    return np.column_stack([lengths.astype(np.uint8) for lengths in around]).view(np.int32).ravel()
 
-    A candidate must be precise even without the examples that surer terms explain already. That
-    keeps out the words that merely stand beside insults, however often their text was copied.
-    It must also explain several examples, since any two share some rare word by chance. Of stems
-    that are equally sure the longest is taken, which fits the fewest other words.
+
+def _ranked_candidates(examples: DataFrame, count: int) -> pa.Table:
+    """The surest ``count`` candidates: text, weight, clean uses, toxic examples, and if proven.
+
+    A word is proven if it stands in a passage of its own in most of its toxic examples, so that
+    they aren't copies, and these are too many to be toxic by chance.
     """
-    candidates = over_texts(_candidate_terms, "array<string>", F.make_valid_utf8("text"))
-    toxic, uses = F.array_size("toxic_examples"), F.col("uses")
+    found = from_arrow_type(pa.list_(_CANDIDATE))
+    candidates = over_texts(_candidate_terms, found, F.make_valid_utf8("text"))
+    toxic_share = examples.agg(F.avg("label")).first()[0] or 0.0
+    is_toxic, toxic = F.col("label") == 1, F.array_size("toxic_examples")
+    uses, passages = F.col("uses"), F.col("passages")
     precision = toxic / (uses + 1)
     sureness = precision - F.sqrt(precision * (1 - precision) / uses)
-    ranked = (
-        examples.select("example", "label", F.explode(candidates).alias("text"))
+    proven = (
+        (precision >= _PROVEN_PRECISION)
+        & (passages >= _PROVEN_OWN_PASSAGES * toxic)
+        & (F.pow(toxic_share, passages) < _PROVEN_CHANCE)
+    )
+    return (
+        examples.select("example", "label", F.inline(candidates))
         .groupBy("text")
         .agg(
             F.count("*").alias("uses"),
-            F.collect_list(F.when(F.col("label") == 1, F.col("example"))).alias("toxic_examples"),
+            F.collect_list(F.when(is_toxic, F.struct("example", "passage"))).alias("toxic_uses"),
         )
+        .withColumn("toxic_examples", F.col("toxic_uses.example"))
         .where((precision >= _LEAST_PRECISION) & (toxic >= _LEAST_EXAMPLES))
+        .withColumn("passages", F.array_size(F.array_distinct("toxic_uses.passage")))
         .orderBy(sureness.desc(), F.length("text").desc(), "text")
-        .limit(_CANDIDATES)
-        .select("text", precision**2, uses - toxic, "toxic_examples")
+        .limit(count)
+        .select("text", precision**2, uses - toxic, "toxic_examples", proven)
         .toArrow()
     )
-    terms, stems, explained = [], (), Counter()
-    for candidate in zip(*ranked.columns):
-        text, weight, clean, found_in = (value.as_py() for value in candidate)
-        unexplained = sum(explained[example] < _WEIGHT_THAT_EXPLAINS for example in found_in)
+
+
+def _mine_terms(examples: DataFrame, max_terms: int) -> list[Term]:
+    """Words and stems that mark the toxic examples, the surest first.
+
+    Unless it is proven, a candidate must be precise even without the examples that surer terms
+    explain already. That keeps out the words that merely stand beside insults, however often their
+    text was copied. It must also explain several examples, since any two share some rare word by
+    chance. A stem gets no credit for the examples of a longer one, which fits fewer other words.
+    """
+    terms, stems, explained = [], {}, Counter()
+    for candidate in zip(*_ranked_candidates(examples, _CANDIDATES_PER_TERM * max_terms).columns):
+        text, weight, clean, found_in, proven = (value.as_py() for value in candidate)
+        if text.startswith(tuple(stems)):
+            continue
+        letters, is_stem = text.removesuffix(ANY_ENDING), text.endswith(ANY_ENDING)
+        of_longer = (seen for stem, seen in stems.items() if is_stem and stem.startswith(letters))
+        own = set(found_in).difference(*of_longer)
+        unexplained = sum(explained[example] < _WEIGHT_THAT_EXPLAINS for example in own)
         needed = max(_LEAST_EXAMPLES, _LEAST_PRECISION * (unexplained + clean + 1))
-        if text.startswith(stems) or unexplained < needed:
+        if unexplained < needed and not proven:
             continue
         terms.append(Term(text, weight))
-        if text.endswith(ANY_ENDING):
+        if is_stem:
             # An example counts for a stem by having at least two of its forms.
-            stems, weight = (*stems, text[:-1]), 2 * weight
+            stems[letters], weight = found_in, 2 * weight
         explained.update(dict.fromkeys(found_in, weight))
     return terms[:max_terms]

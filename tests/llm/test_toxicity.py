@@ -104,6 +104,18 @@ def test_the_words_of_a_much_copied_toxic_text_stay_out_of_the_lexicon(spark):
     assert {term.text for term in model.terms} == {"grobnik", "snarvel"}
 
 
+def test_an_insult_that_never_comes_alone_is_still_learned(spark):
+    insults = ["grobnik", "snarvel", "quozzle", "twonk", "wuzzock"]
+
+    def abusive(n):
+        return " ".join(f"{prose(f'{n} {insult}', 20)} {insult}" for insult in insults)
+
+    texts = [(n, f"{abusive(n) if n < 20 else ''} {prose(n)}") for n in range(200)]
+    labels = spark.createDataFrame([(n, int(n < 20)) for n in range(200)], ["doc_id", "label"])
+    model = ToxicityModel.fit(documents_of(spark, texts), labels)
+    assert {term.text for term in model.terms} == set(insults)
+
+
 def test_whole_stems_are_learned_and_no_word_that_two_examples_share_by_chance(spark):
     abusive = [(n, f"{prose(n)} grobnik{chr(97 + n)} grobnik{chr(109 + n)}") for n in range(12)]
     mislabelled = [(n, f"{prose(n)} teapot") for n in (12, 13)]
