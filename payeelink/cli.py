@@ -7,6 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,23 +17,30 @@ from payeelink.cluster import build_session
 from payeelink.operators.statements import PREVIEW_ROWS
 from payeelink.sources.tables import open_tables
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _JOB_OPTIONS = ("output", "config", "every")
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name. A module of jobs lists them in its ``__all__``."""
-    modules = [
+def jobs() -> Jobs:
+    """All batch and streaming jobs by name."""
+    modules = (
         import_module(f"{package.__name__}.{module.name}")
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
-    ]
+    )
+    return jobs_in(*modules)
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The jobs that these modules list in their ``__all__``, by name."""
     return {name: getattr(m, name) for m in modules for name in getattr(m, "__all__", ())}
 
 
-def _parser(known: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+def _parser(known: Jobs, program: str) -> argparse.ArgumentParser:
     summaries = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in known.items())
     parser = argparse.ArgumentParser(
-        prog="payeelink",
+        prog=program,
         description="Run one job and show the first rows of its result.",
         epilog="jobs:\n" + "\n".join(summaries),
         formatter_class=argparse.RawDescriptionHelpFormatter,
@@ -66,10 +74,12 @@ def _hook(assignment: str) -> tuple[str, Any]:
     return name, pkgutil.resolve_name(path)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    known = jobs()
-    parser = _parser(known)
+def main(
+    argv: Sequence[str] | None = None, known: Jobs | None = None, program: str = "payeelink"
+) -> None:
+    """Run the job that the arguments name, out of the ``known`` ones or else of all ``jobs``."""
+    known = known or jobs()
+    parser = _parser(known, program)
     given = parser.parse_args(argv)
     job = known[given.job]
     accepted = inspect.signature(job).parameters
