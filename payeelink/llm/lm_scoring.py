@@ -147,7 +147,8 @@ class LanguageModel:
         scored = documents.select("doc_id", over_texts(score_tokens, _SCORED).alias("found"))
         row = F.monotonically_increasing_id().alias("row")
         scored = stored(scored.select("doc_id", "found.*", row), "scored-texts")
-        # Words outside the head are rare in training, so none is a hot key of this join.
+        # A word outside the head can still be frequent, if it is very long or new to the model.
+        # Both sides are shuffled straight from tables, so adaptive execution can split its rows.
         tail = (
             scored.select("row", F.explode("tail").alias("word"))
             .join(self.counts, "word")

@@ -9,12 +9,13 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from payeelink.llm.lm_scoring import LanguageModel, ModelShape
 from payeelink.llm.log_bilinear import LogBilinear
 from payeelink.llm.queries import language_model_scores
 from tests.llm.corpora import ODD_DOCUMENTS, documents_of, prose, table_rows, write_corpus
-from tests.support import rows_of
+from tests.support import plan_of, rows_of, session_with
 
 END = None
 
@@ -103,3 +104,18 @@ def test_the_query_counts_exactly_and_beats_its_baseline(spark, sample_data, tmp
     if not texts:
         base, score = np.sum([row[5:] for row in found if row.held_out], axis=0)
         assert score > 0.97 * base
+
+
+def test_a_long_word_in_every_text_is_split_over_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 500,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 500,
+    }
+    footer = "https://footer.test/" + "terms-" * 20
+    texts = F.concat(F.col("id") % 5, F.lit(f" {footer}")).alias("text")
+    rows = session_with(spark, settings).range(3_000, numPartitions=4)
+    documents = rows.select(F.col("id").alias("doc_id"), texts)
+    scored = LanguageModel.fit(documents).score(documents)
+    assert {row.n_known for row in scored.collect()} == {3}
+    assert "skew=true" in plan_of(scored)
