@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payeelink.cluster import new_folder
+from payeelink.llm.archives import convert_arc, list_archives
 from payeelink.llm.batches import prefer_small_batches, utf8
 from payeelink.llm.bpe import BpeTokenizer, tokenizer_file
 from payeelink.llm.decontamination import find_overlaps
@@ -22,6 +23,19 @@ from payeelink.llm.toxicity import ToxicityModel, score_toxicity
 from payeelink.llm.url_filter import ALLOW, BLOCK, Rule, UrlClassifier, judge_urls, label_by_lists
 from payeelink.sources.tables import Tables, open_tables
 
+__all__ = [
+    "benchmark_overlap",
+    "quality_scores",
+    "embedding_near_copies",
+    "url_verdicts",
+    "shuffled_shards",
+    "toxicity_scores",
+    "converted_archives",
+    "token_checksums",
+    "language_model_scores",
+    "simhash_near_copies",
+]
+
 QUALITY_FOLD = Fold(modulus=3, remainder=1)
 TOXICITY_FOLD = Fold(modulus=5, remainder=0)
 LANGUAGE_FOLD = Fold(modulus=7, remainder=2)
@@ -68,10 +82,13 @@ def url_verdicts(spark: SparkSession, data: str, rules: tuple[Rule, ...] = URL_R
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
-def shuffled_shards(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+def shuffled_shards(
+    spark: SparkSession, data: str, output: str | None = None, shards: int = SHARDS, seed: int = 0
+) -> DataFrame:
     """Shuffle the documents into shards of equally many rows, and list what the files hold."""
     documents = open_corpus(spark, data).read("documents")
-    return write_shuffled_shards(documents, output or new_folder(spark, "shards"), SHARDS).select(
+    folder = output or new_folder(spark, "shards")
+    return write_shuffled_shards(documents, folder, shards, seed).select(
         "doc_id",
         (F.length(utf8("text")).cast("long") + 1).alias("size"),
         F.crc32(utf8("text")).alias("text_crc32"),
@@ -89,6 +106,14 @@ def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
     return _verdicts(scored, TOXICITY_FOLD)
 
 
+def converted_archives(
+    spark: SparkSession, crawl: str, output: str | None = None, salvage: bool = False
+) -> DataFrame:
+    """Convert the ARC files of a folder or glob pattern to WARC, and list what was written."""
+    folder = output or new_folder(spark, "warc")
+    return convert_arc(list_archives(spark, crawl), folder, salvage=salvage)
+
+
 def token_checksums(spark: SparkSession, data: str, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode each document, and return its token count and the digests of both."""
     documents = open_corpus(spark, data).read("documents")
