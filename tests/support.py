@@ -11,11 +11,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from payeelink.cluster import BROADCAST_BYTES, HOT_GROUP_ROWS, TASK_LINKS, TILE_VALUES
+from payeelink.cluster import BROADCAST_BYTES, HOT_GROUP_ROWS, SHARD_BYTES, TASK_LINKS, TILE_VALUES
 from payeelink.plans.catalog import CODE_COLUMNS
 
 TINY_LIMITS = {
     BROADCAST_BYTES.setting: 300,
+    SHARD_BYTES.setting: 3000,
     TILE_VALUES.setting: 400,
     HOT_GROUP_ROWS.setting: 1,
     TASK_LINKS.setting: 20,
