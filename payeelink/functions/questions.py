@@ -5,7 +5,7 @@ Leaving out a condition that can't be read would give a wrong number that looks
 """
 
 import calendar
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -56,7 +56,7 @@ def spliced(*parts: Column | str) -> Column:
 
 
 def plain_wording(question: Column | str) -> Column:
-    """The question in lower case and with single spaces, as ``statement_for`` expects it."""
+    """The question in lower case and with single spaces, as ``parts_for`` expects it."""
     spaced = F.trim(F.regexp_replace(F.lower(question), r"\s+", " "))
     return F.regexp_replace(spaced, r"\bcounts? as\b", "are")
 
@@ -81,21 +81,55 @@ def named_place(question: Column | str) -> Column:
     return _found(question, _NAMED_PLACE)
 
 
-def statement_for(
-    wording: Column, table: Column, conditions: Column, explained: Callable[[Column], Column]
+def condition(subject: Column | str, sign: str, literal: Column) -> Column:
+    """A comparison of an expression with a literal, both in SQL. It is void if either is null."""
+    sides = F.lit(subject).alias("subject"), F.lit(sign).alias("sign"), literal.alias("literal")
+    return F.struct(*sides)
+
+
+def statement_of(parts: Column) -> Column:
+    """The SQL for what ``parts_for`` gives; null for null."""
+
+    def optional(*pieces: Column | str) -> Column:
+        return F.ifnull(spliced(*pieces), F.lit(""))
+
+    def written(it: Column) -> Column:
+        return spliced(it["subject"], " ", it["sign"], " ", it["literal"])
+
+    where = F.nullif(F.array_join(F.transform(parts["conditions"], written), " AND "), F.lit(""))
+    return spliced(
+        *("SELECT ", optional(parts["group"], ", "), F.ifnull(parts["figure"], F.lit("*"))),
+        *(" FROM (SELECT DISTINCT * FROM ", parts["table"], optional(" WHERE ", where), ")"),
+        F.when(parts["group"].isNotNull(), " GROUP BY 1 ORDER BY 2 DESC, 1")
+        .when(parts["figure"].isNotNull(), "")
+        .when(parts["ranked"].isNotNull(), spliced(" ORDER BY ", parts["ranked"], " DESC, 1"))
+        .otherwise(" ORDER BY ALL"),
+        optional(" LIMIT ", parts["top"].cast("string")),
+    )
+
+
+def parts_for(
+    wording: Column,
+    table: Column,
+    conditions: Sequence[Column],
+    explained: Callable[[Column], Column],
 ) -> Column:
     """A count, sum, average, ranking or list of the table's distinct rows; null for anything else.
 
-    The rows meet those of the array of ``conditions`` that aren't null, and one like 'with net
-    amount above 50'. The ``terms`` that a statement doesn't use must be ``explained`` otherwise.
+    The parts are ``table`` and ``conditions``, and where they apply a ``figure`` and its ``group``,
+    or the column by which rows are ``ranked`` and how many ``top`` ones are wanted. The rows meet
+    the given ``conditions``, and one like 'with net amount above 50'. The ``terms`` that a
+    statement doesn't use must be ``explained`` otherwise.
     """
     limits = {_LIMITED % word: sign for word, sign in _COMPARISONS.items()}
     compared = (
-        spliced(_column(wording, limit), f" {sign} ", _number(wording, limit))
+        condition(_column(wording, limit), sign, _number(wording, limit))
         for limit, sign in limits.items()
     )
-    where = spliced(" WHERE ", F.nullif(F.concat_ws(" AND ", conditions, *compared), F.lit("")))
-    rows = spliced(" FROM (SELECT DISTINCT * FROM ", table, F.ifnull(where, F.lit("")), ")")
+    stated = F.filter(
+        F.array(*conditions, *compared),
+        lambda it: it["subject"].isNotNull() & it["literal"].isNotNull(),
+    )
 
     figures = {
         _COUNTED: F.when(wording.rlike(_COUNTED), "COUNT(*) n"),
@@ -104,28 +138,28 @@ def statement_for(
     }
     group = _column(wording, _GROUPED)
     how_many = F.array_position(F.lit(_NUMBER_WORDS), _found(wording, _HOW_MANY_ROWS))
-    top = F.ifnull(spliced(" LIMIT ", how_many.cast("string")), F.lit(""))
+    ranked = _column(wording, _RANKED)
 
-    def reading(selected: Column | str, ending: Column, *used: str) -> Column:
+    def reading(*used: str, **found: Column) -> Column:
         rest = reduce(_without_first, [*used, *limits], wording).alias("rest")
-        return F.struct(F.lit(selected).alias("selected"), ending.alias("ending"), rest)
+        fields = "figure", "group", "ranked", "top", "listed"
+        return F.struct(*(F.lit(found.get(name)).alias(name) for name in fields), rest)
 
-    key = F.ifnull(spliced(group, ", "), F.lit(""))
-    grouped = F.nvl2(group, F.lit(" GROUP BY 1 ORDER BY 2 DESC, 1"), F.lit(""))
-    ranked = spliced(" ORDER BY ", _column(wording, _RANKED), " DESC, 1", top)
     readings = F.array(
-        *(reading(spliced(key, figure), grouped, way, _GROUPED) for way, figure in figures.items()),
-        reading("*", ranked, _RANKED, _HOW_MANY_ROWS, _LISTED),
-        reading("*", F.when(wording.rlike(_LISTED), " ORDER BY ALL"), _LISTED),
+        *(reading(way, _GROUPED, figure=figure, group=group) for way, figure in figures.items()),
+        reading(_RANKED, _HOW_MANY_ROWS, _LISTED, ranked=ranked, top=how_many),
+        reading(_LISTED, listed=F.when(wording.rlike(_LISTED), "*")),
     )
 
     def is_whole(it: Column) -> Column:
-        return it["selected"].isNotNull() & it["ending"].isNotNull() & explained(terms(it["rest"]))
+        asked_for = F.coalesce(it["figure"], it["ranked"], it["listed"])
+        return asked_for.isNotNull() & explained(terms(it["rest"]))
 
-    def statement(it: Column) -> Column:
-        return spliced("SELECT ", it["selected"], rows, it["ending"])
+    def parts(it: Column) -> Column:
+        read = (it[name].alias(name) for name in ("figure", "group", "ranked", "top"))
+        return F.struct(table.alias("table"), stated.alias("conditions"), *read)
 
-    return F.get(F.transform(F.filter(readings, is_whole), statement), 0)
+    return F.when(table.isNotNull(), F.get(F.transform(F.filter(readings, is_whole), parts), 0))
 
 
 def _found(text: Column | str, pattern: str, group: int = 1) -> Column:

@@ -180,7 +180,7 @@ class Router:
             *("rule.label", "rule.column_name", "rule.code"),
             *("evidence", "table_words", F.col("rule.words").alias("rule_words")),
         )
-        routes = self.meanings.attach(tables, costly=True).withColumn("rule", rule)
+        routes = self.meanings.attach(spread(tables, "question")).withColumn("rule", rule)
         in_order = F.sort_array(F.collect_list(route)).alias("routes")
         return Lookup.of(routes.groupBy("question").agg(in_order), "question")
 

@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payeelink.cluster import checkpoint
+from payeelink.cluster import checkpoint, spread
 from payeelink.functions.questions import (
+    condition,
     is_negated,
     named_place,
+    parts_for,
     plain_wording,
     spliced,
-    statement_for,
+    statement_of,
 )
 from payeelink.functions.sql_text import (
     ERROR_PREFIX,
@@ -32,9 +34,11 @@ from payeelink.operators.model_calls import Failures, Hook, call_in_batches
 from payeelink.operators.ordered import OrderedGroups, greatest_before
 from payeelink.operators.rules import mentioned
 from payeelink.operators.statements import Readable, run_statements
+from payeelink.operators.templates import PARTS, run_templated
 
 # Gets exchanges with their ``routes`` and the ``error`` of an earlier attempt, if there was one.
 # Gives ``message_id`` and ``sql_text``, which is null where it can't write a statement.
+# A writer that also gives each statement's ``parts`` has like statements run together.
 SqlWriter = Callable[[DataFrame], DataFrame]
 
 INSTRUCTIONS = (
@@ -91,9 +95,9 @@ class TemplateWriter:
         location = r"trim(regexp_replace(lower(location), r'[^\p{L}\p{Nd}]+', ' '))"
         as_typed = spliced(WORD_START, F.replace(place, F.lit(" "), F.lit(r"\W+")), WORD_END)
         wording = plain_wording("question")
-        conditions = F.array(
-            spliced("`", route["column_name"], "` = ", route["code"].cast("string")),
-            spliced(f"{location} = '", place, "'"),
+        conditions = (
+            condition(spliced("`", route["column_name"], "`"), "=", route["code"].cast("string")),
+            condition(location, "=", spliced("'", place, "'")),
         )
         # Where there are no rows, whatever else the question narrows them by changes nothing.
         widens = is_negated("question") | F.col("wording").rlike(r",|\b(?:and|or|than|outside)\b")
@@ -106,14 +110,15 @@ class TemplateWriter:
             nothing_else = is_moot | (F.size(F.array_except(rest, meant)) == 0)
             return ~F.col("is_lost") & F.arrays_overlap(rest, meant) & rule_stands & nothing_else
 
-        statement = statement_for(F.col("wording"), route["table_name"], conditions, explained)
+        parts = parts_for(F.col("wording"), route["table_name"], conditions, explained)
         return (
-            requests.join(self.places, "message_id")
+            spread(requests.join(self.places, "message_id"), "message_id")
             .withColumn("wording", F.coalesce(F.regexp_replace(wording, as_typed, ""), wording))
             .withColumn("route", F.explode_outer("routes"))
-            .select("message_id", "route.rank", statement.alias("sql_text"))
+            .select("message_id", "route.rank", parts.alias(PARTS))
             .groupBy("message_id")
-            .agg(F.min_by("sql_text", F.nvl2("sql_text", "rank", F.lit(None))).alias("sql_text"))
+            .agg(F.min_by(PARTS, F.nvl2(PARTS, "rank", F.lit(None))).alias(PARTS))
+            .withColumn("sql_text", statement_of(F.col(PARTS)))
         )
 
 
@@ -166,9 +171,8 @@ def answer(routed: DataFrame, writer: SqlWriter, tables: Readable, attempts: int
     finished = []
     for attempt in range(1, attempts + 1):
         written = checkpoint(pending.join(writer(pending), "message_id").drop("error"))
-        results = run_statements(written.select("sql_text").dropna().distinct(), tables)
-        by_statement = Lookup.of(results.withColumns(findings), "sql_text")
-        tried = by_statement.attach(written).fillna({"outcome": "not_understood"})
+        by_statement = Lookup.of(_results(written, tables).withColumns(findings), "sql_text")
+        tried = by_statement.attach(written.drop(PARTS)).fillna({"outcome": "not_understood"})
 
         again = may_retry & F.lit(attempt < attempts)
         done = tried.where(~again).withColumns({"attempts": F.lit(attempt), "answer": _reply()})
@@ -180,6 +184,13 @@ def answer(routed: DataFrame, writer: SqlWriter, tables: Readable, attempts: int
     return reduce(DataFrame.union, finished)
 
 
+def _results(written: DataFrame, tables: Readable) -> DataFrame:
+    if PARTS not in written.columns:
+        return run_statements(written.select("sql_text").dropna().distinct(), tables)
+    statements = written.select("sql_text", PARTS).where(F.col("sql_text").isNotNull())
+    return run_templated(statements.dropDuplicates(["sql_text"]), tables)
+
+
 def _routes_without(missing: Column) -> Column:
     """All ``routes`` if the missing table was a guess; if it was one of them, those as likely.
 

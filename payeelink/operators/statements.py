@@ -9,6 +9,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 from functools import cache, partial
 from itertools import islice
 from typing import Any
@@ -71,14 +72,21 @@ def existing_tables(descriptions: DataFrame) -> Readable:
     return {table: partial(spark.table, table) for table in found}
 
 
+@dataclass(frozen=True)
+class PackedTable:
+    """Gives the rows that lie in a frame under one ``table_name``."""
+
+    rows: DataFrame
+    name: str
+
+    def __call__(self) -> DataFrame:
+        return self.rows.where(F.col("table_name") == self.name).drop("table_name")
+
+
 def packed_tables(rows: DataFrame, descriptions: DataFrame) -> Readable:
     """The described tables whose rows lie together in one frame, each under its ``table_name``."""
     names = rows.select("table_name").distinct().join(descriptions, "table_name", "left_semi")
-
-    def rows_of(name: str) -> DataFrame:
-        return rows.where(F.col("table_name") == name).drop("table_name")
-
-    return {name.lower(): partial(rows_of, name) for (name,) in sorted(names.collect())}
+    return {name.lower(): PackedTable(rows, name) for (name,) in sorted(names.collect())}
 
 
 def is_permitted(statement: Column, tables: Collection[str]) -> Column:
