@@ -122,3 +122,11 @@ def test_a_replaced_master_and_new_payments_show_in_a_rerun(spark, tmp_path, out
     deliver("entity_master", [(7, orbek)])
     deliver("entity_changes", [])
     assert (moved(), indexed()) == ([], [(7, orbek)])
+
+
+def test_a_large_load_is_upserted_by_a_key_that_is_partly_constant(cramped_spark, output):
+    table = KeyedTable(cramped_spark, output, ["id", "source"], ["version"])
+    for version in (1, 2):
+        fixed = {"source": F.lit("receipts"), "version": F.lit(version)}
+        table.upsert(cramped_spark.range(10 * version, 10 * version + 20).withColumns(fixed))
+    assert rows_of(table.read(), "id", "version") == [(id, 1 + (id >= 20)) for id in range(10, 40)]
