@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payeelink.cluster import BROADCAST_BYTES, SHARD_BYTES, SPREAD_ROWS, SPREAD_TASKS, TILE_VALUES
-from payeelink.plans import searches, searches_sql
+from payeelink.plans import resolution, searches, searches_sql
 from payeelink.search.index import Index, hit_rows
 from payeelink.search.vectors import VectorIndex
 from tests.support import assert_matches_sql, rows_of, session_with
@@ -79,3 +79,8 @@ def test_ties_between_shards_and_lanes_go_to_the_lowest_id(spark, tasks, batch_r
     limits = {SHARD_BYTES.setting: 500, SPREAD_TASKS.setting: tasks}
     limits["spark.sql.execution.arrow.maxRecordsPerBatch"] = batch_rows
     assert hits(session_with(spark, limits)) == hits(spark)
+
+
+def test_computed_vectors_are_shuffled_once(without_copies, spark, sample_data):
+    found = without_copies(resolution.resolve_with_live_model)
+    assert rows_of(found) == rows_of(resolution.resolve_with_live_model(spark, sample_data))
