@@ -84,3 +84,8 @@ def test_ties_between_shards_and_lanes_go_to_the_lowest_id(spark, tasks, batch_r
 def test_computed_vectors_are_shuffled_once(without_copies, spark, sample_data):
     found = without_copies(resolution.resolve_with_live_model)
     assert rows_of(found) == rows_of(resolution.resolve_with_live_model(spark, sample_data))
+
+
+def test_a_stored_cell_index_shuffles_each_text_once(without_copies, spark, sample_data):
+    found = without_copies(searches.approx_vector_search)
+    assert rows_of(found) == rows_of(searches.approx_vector_search(spark, sample_data))
