@@ -20,6 +20,7 @@ from payeelink.operators.lookup import Lookup
 from payeelink.search.dice import DiceScorer
 from payeelink.search.index import hit_rows
 from payeelink.search.scorers import Pairs
+from payeelink.search.shards import Batches, shard_rows
 from payeelink.search.texts import (
     KEYS_PER_NAME,
     TrigramIndex,
@@ -37,8 +38,6 @@ from payeelink.search.tiles import (
     score_tiles,
 )
 
-Batches = Iterator[pa.RecordBatch]
-
 _FORM = "_form"
 
 # All pairs of a tile may be close, so its sides are this share of those of a search's tile.
@@ -97,7 +96,7 @@ def similar_clusters(rows: DataFrame, text: str, min_score: float) -> DataFrame:
 
     It is null where the text is null or normalizes to nothing. The pairs are never listed: copies
     count once, a large family of near copies isn't compared with itself, and each task hands on
-    only one link for each of its texts.
+    only one link for each of its texts and each shard or tile.
     """
     rows = rows.withColumn(_FORM, F.nullif(normalize(text), F.lit("")))
     sets, size = _trigram_sets(rows.select(F.col(_FORM).alias("id"), _FORM).dropna().distinct())
@@ -155,12 +154,16 @@ def _self_join(
         return summarize(left["id"], right["id"], close)
 
     if size.rows and size.fits_broadcast(sets.sparkSession):
-        shared = broadcast_entries(sets, size)
+        shared, rows_each = broadcast_entries(sets, size), shard_rows(sets.sparkSession, size)
 
+        # A scorer takes many times the bytes of its sets, so it is built for a shard at a time.
         def against_all(batches: Batches) -> Batches:
-            scorer = DiceScorer(shared.value[FEATURES])
-            for batch in batches:
-                yield from compare(batch, shared.value, scorer)
+            own = list(batches)
+            for start in range(0, len(shared.value) if own else 0, rows_each):
+                shard = shared.value.slice(start, rows_each)
+                scorer = DiceScorer(shard[FEATURES])
+                for batch in own:
+                    yield from compare(batch, shard, scorer)
 
         return asking(sets.withColumn(BLOCKS, F.lit([0]))).mapInArrow(against_all, schema)
 

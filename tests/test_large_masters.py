@@ -2,11 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from payeelink.cluster import BROADCAST_BYTES, SHARD_BYTES, SPREAD_ROWS, SPREAD_TASKS, TILE_VALUES
-from payeelink.plans import resolution, searches, searches_sql
+from payeelink.plans import master, master_sql, resolution, searches, searches_sql
+from payeelink.search import duplicates
+from payeelink.search.dice import DiceScorer
 from payeelink.search.index import Index, hit_rows
+from payeelink.search.texts import TrigramIndex
 from payeelink.search.vectors import VectorIndex
 from tests.support import assert_matches_sql, rows_of, session_with
 
@@ -89,3 +93,24 @@ def test_computed_vectors_are_shuffled_once(without_copies, spark, sample_data):
 def test_a_stored_cell_index_shuffles_each_text_once(without_copies, spark, sample_data):
     found = without_copies(searches.approx_vector_search)
     assert rows_of(found) == rows_of(searches.approx_vector_search(spark, sample_data))
+
+
+@pytest.fixture
+def sparing_spark(spark, monkeypatch):
+    """A session that may broadcast the 404 sample entities, but prepare only a shard at a time."""
+    setting = SHARD_BYTES.setting
+
+    class SmallScorer(DiceScorer):
+        def __init__(self, entries):
+            if TaskContext.get().getLocalProperty(setting) == "20000" and len(entries) > 200:
+                raise MemoryError(f"{len(entries)} entries were prepared at once")
+            super().__init__(entries)
+
+    monkeypatch.setattr(duplicates, "DiceScorer", SmallScorer)
+    monkeypatch.setattr(TrigramIndex, "scorer", SmallScorer)
+    return session_with(spark, {setting: 20_000})
+
+
+def test_clusters_are_found_a_shard_at_a_time(sparing_spark, sample_data):
+    found = master.master_duplicate_clusters(sparing_spark, sample_data)
+    assert_matches_sql(found, master_sql.DUPLICATE_CLUSTERS, sample_data)
