@@ -6,7 +6,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from payeelink.cluster import BROADCAST_BYTES, SHARD_BYTES, SPREAD_ROWS, SPREAD_TASKS, TILE_VALUES
-from payeelink.plans import master, master_sql, resolution, searches, searches_sql
+from payeelink.plans import master, master_sql, model_replies, resolution, searches, searches_sql
 from payeelink.search import duplicates
 from payeelink.search.dice import DiceScorer
 from payeelink.search.index import Index, hit_rows
@@ -114,3 +114,8 @@ def sparing_spark(spark, monkeypatch):
 def test_clusters_are_found_a_shard_at_a_time(sparing_spark, sample_data):
     found = master.master_duplicate_clusters(sparing_spark, sample_data)
     assert_matches_sql(found, master_sql.DUPLICATE_CLUSTERS, sample_data)
+
+
+def test_exported_requests_shuffle_each_name_once(without_copies, spark, sample_data):
+    found = without_copies(model_replies.export_model_requests)
+    assert rows_of(found) == rows_of(model_replies.export_model_requests(spark, sample_data))
