@@ -119,3 +119,8 @@ def test_clusters_are_found_a_shard_at_a_time(sparing_spark, sample_data):
 def test_exported_requests_shuffle_each_name_once(without_copies, spark, sample_data):
     found = without_copies(model_replies.export_model_requests)
     assert rows_of(found) == rows_of(model_replies.export_model_requests(spark, sample_data))
+
+
+def test_boosted_hits_shuffle_each_name_once(without_copies, sample_data):
+    found = without_copies(searches.boost_candidates)
+    assert_matches_sql(found, searches_sql.BOOSTED_HITS, sample_data)
