@@ -124,3 +124,8 @@ def test_exported_requests_shuffle_each_name_once(without_copies, spark, sample_
 def test_boosted_hits_shuffle_each_name_once(without_copies, sample_data):
     found = without_copies(searches.boost_candidates)
     assert_matches_sql(found, searches_sql.BOOSTED_HITS, sample_data)
+
+
+def test_both_searches_shuffle_each_text_once(without_copies, sample_data):
+    found = without_copies(searches.dual_name_search)
+    assert_matches_sql(found, searches_sql.DUAL_HITS, sample_data)
