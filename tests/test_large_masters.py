@@ -6,7 +6,15 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from payeelink.cluster import BROADCAST_BYTES, SHARD_BYTES, SPREAD_ROWS, SPREAD_TASKS, TILE_VALUES
-from payeelink.plans import master, master_sql, model_replies, resolution, searches, searches_sql
+from payeelink.plans import (
+    master,
+    master_sql,
+    model_replies,
+    model_replies_sql,
+    resolution,
+    searches,
+    searches_sql,
+)
 from payeelink.search import duplicates
 from payeelink.search.dice import DiceScorer
 from payeelink.search.index import Index, hit_rows
@@ -129,3 +137,8 @@ def test_boosted_hits_shuffle_each_name_once(without_copies, sample_data):
 def test_both_searches_shuffle_each_text_once(without_copies, sample_data):
     found = without_copies(searches.dual_name_search)
     assert_matches_sql(found, searches_sql.DUAL_HITS, sample_data)
+
+
+def test_candidates_for_a_judge_shuffle_each_name_once(without_copies, sample_data):
+    found = without_copies(model_replies.adjudicate_with_hook)
+    assert_matches_sql(found, model_replies_sql.OFFLINE_REPLIES, sample_data)
