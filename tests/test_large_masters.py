@@ -142,3 +142,8 @@ def test_both_searches_shuffle_each_text_once(without_copies, sample_data):
 def test_candidates_for_a_judge_shuffle_each_name_once(without_copies, sample_data):
     found = without_copies(model_replies.adjudicate_with_hook)
     assert_matches_sql(found, model_replies_sql.OFFLINE_REPLIES, sample_data)
+
+
+def test_merged_candidates_shuffle_each_name_once(without_copies, sample_data):
+    found = without_copies(searches.merge_candidates)
+    assert_matches_sql(found, searches_sql.CANDIDATES, sample_data)
