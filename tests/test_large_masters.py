@@ -147,3 +147,8 @@ def test_candidates_for_a_judge_shuffle_each_name_once(without_copies, sample_da
 def test_merged_candidates_shuffle_each_name_once(without_copies, sample_data):
     found = without_copies(searches.merge_candidates)
     assert_matches_sql(found, searches_sql.CANDIDATES, sample_data)
+
+
+def test_pairs_are_found_a_shard_at_a_time(sparing_spark, sample_data):
+    found = master.master_duplicate_pairs(sparing_spark, sample_data)
+    assert_matches_sql(found, master_sql.DUPLICATE_PAIRS, sample_data)
