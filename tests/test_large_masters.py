@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from payeelink.cluster import BROADCAST_BYTES, SHARD_BYTES, SPREAD_ROWS, SPREAD_TASKS, TILE_VALUES
 from payeelink.plans import (
+    continued,
     master,
     master_sql,
     model_replies,
     model_replies_sql,
     resolution,
+    resolution_sql,
     searches,
     searches_sql,
 )
@@ -152,3 +154,8 @@ def test_merged_candidates_shuffle_each_name_once(without_copies, sample_data):
 def test_pairs_are_found_a_shard_at_a_time(sparing_spark, sample_data):
     found = master.master_duplicate_pairs(sparing_spark, sample_data)
     assert_matches_sql(found, master_sql.DUPLICATE_PAIRS, sample_data)
+
+
+def test_the_grounding_check_shuffles_each_name_once(without_copies, sample_data):
+    found = without_copies(model_replies.reply_grounding_check)
+    assert_matches_sql(found, model_replies_sql.REPLY_GROUNDING, sample_data)
