@@ -159,3 +159,8 @@ def test_pairs_are_found_a_shard_at_a_time(sparing_spark, sample_data):
 def test_the_grounding_check_shuffles_each_name_once(without_copies, sample_data):
     found = without_copies(model_replies.reply_grounding_check)
     assert_matches_sql(found, model_replies_sql.REPLY_GROUNDING, sample_data)
+
+
+def test_a_resumable_run_searches_a_shard_at_a_time(sparing_spark, sample_data):
+    found = continued.resolve_resumable(sparing_spark, sample_data)
+    assert_matches_sql(found, resolution_sql.REPLY_FIRST_ROWS, sample_data)
