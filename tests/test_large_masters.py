@@ -164,3 +164,8 @@ def test_the_grounding_check_shuffles_each_name_once(without_copies, sample_data
 def test_a_resumable_run_searches_a_shard_at_a_time(sparing_spark, sample_data):
     found = continued.resolve_resumable(sparing_spark, sample_data)
     assert_matches_sql(found, resolution_sql.REPLY_FIRST_ROWS, sample_data)
+
+
+def test_bands_by_vector_shuffle_each_name_once(without_copies, sample_data):
+    found = without_copies(resolution.resolve_banded_vectors)
+    assert_matches_sql(found, resolution_sql.BANDED_ROWS_BY_VECTORS, sample_data)
