@@ -169,3 +169,8 @@ def test_a_resumable_run_searches_a_shard_at_a_time(sparing_spark, sample_data):
 def test_bands_by_vector_shuffle_each_name_once(without_copies, sample_data):
     found = without_copies(resolution.resolve_banded_vectors)
     assert_matches_sql(found, resolution_sql.BANDED_ROWS_BY_VECTORS, sample_data)
+
+
+def test_approximate_name_search_shuffles_each_name_once(without_copies, spark, sample_data):
+    found = without_copies(searches.approx_name_search)
+    assert rows_of(found) == rows_of(searches.approx_name_search(spark, sample_data))
