@@ -174,3 +174,17 @@ def test_bands_by_vector_shuffle_each_name_once(without_copies, sample_data):
 def test_approximate_name_search_shuffles_each_name_once(without_copies, spark, sample_data):
     found = without_copies(searches.approx_name_search)
     assert rows_of(found) == rows_of(searches.approx_name_search(spark, sample_data))
+
+
+def test_review_prompts_shuffle_each_name_once(without_copies, spark, sample_data):
+    found = without_copies(model_replies.render_review_prompts)
+    assert rows_of(found) == rows_of(model_replies.render_review_prompts(spark, sample_data))
+
+
+def test_strong_hits_among_very_many_shards_are_the_same(spark, sample_data):
+    session = session_with(spark, {**IN_SHARDS, SHARD_BYTES.setting: 2_000})
+    found, expected = (
+        rows_of(searches.topk_name_search(each, sample_data, min_score=65))
+        for each in (session, spark)
+    )
+    assert found == expected
