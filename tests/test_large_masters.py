@@ -12,6 +12,8 @@ from payeelink.plans import (
     master_sql,
     model_replies,
     model_replies_sql,
+    reports,
+    reports_sql,
     resolution,
     resolution_sql,
     searches,
@@ -188,3 +190,8 @@ def test_strong_hits_among_very_many_shards_are_the_same(spark, sample_data):
         for each in (session, spark)
     )
     assert found == expected
+
+
+def test_compared_variants_shuffle_each_name_once(without_copies, sample_data):
+    found = without_copies(reports.compare_resolution_variants)
+    assert_matches_sql(found, reports_sql.VARIANT_AGREEMENT, sample_data)
