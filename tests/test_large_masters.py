@@ -195,3 +195,8 @@ def test_strong_hits_among_very_many_shards_are_the_same(spark, sample_data):
 def test_compared_variants_shuffle_each_name_once(without_copies, sample_data):
     found = without_copies(reports.compare_resolution_variants)
     assert_matches_sql(found, reports_sql.VARIANT_AGREEMENT, sample_data)
+
+
+def test_exact_name_search_shuffles_each_name_once(without_copies, sample_data):
+    found = without_copies(searches.topk_name_search)
+    assert_matches_sql(found, searches_sql.NEAREST_BY_NAME, sample_data)
