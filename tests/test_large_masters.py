@@ -200,3 +200,8 @@ def test_compared_variants_shuffle_each_name_once(without_copies, sample_data):
 def test_exact_name_search_shuffles_each_name_once(without_copies, sample_data):
     found = without_copies(searches.topk_name_search)
     assert_matches_sql(found, searches_sql.NEAREST_BY_NAME, sample_data)
+
+
+def test_confidence_bands_shuffle_each_name_once(without_copies, sample_data):
+    found = without_copies(searches.confidence_bands)
+    assert_matches_sql(found, searches_sql.BANDS, sample_data)
