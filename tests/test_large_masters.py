@@ -205,3 +205,8 @@ def test_exact_name_search_shuffles_each_name_once(without_copies, sample_data):
 def test_confidence_bands_shuffle_each_name_once(without_copies, sample_data):
     found = without_copies(searches.confidence_bands)
     assert_matches_sql(found, searches_sql.BANDS, sample_data)
+
+
+def test_a_restarted_run_shuffles_each_name_once(without_copies, sample_data):
+    found = without_copies(continued.resolve_resume_after_stop)
+    assert_matches_sql(found, resolution_sql.REPLY_FIRST_ROWS, sample_data)
