@@ -215,3 +215,8 @@ def test_a_restarted_run_shuffles_each_name_once(without_copies, sample_data):
 def test_the_main_job_by_vector_shuffles_each_text_once(without_copies, sample_data):
     found = without_copies(resolution.resolve_config_driven_vectors)
     assert_matches_sql(found, resolution_sql.REPLY_FIRST_ROWS_BY_VECTORS, sample_data)
+
+
+def test_score_quantiles_shuffle_each_name_once(without_copies, sample_data):
+    found = without_copies(reports.approx_score_quantiles)
+    assert_matches_sql(found, reports_sql.SCORE_QUANTILES, sample_data)
