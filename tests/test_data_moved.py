@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from payeelink.cluster import BROADCAST_BYTES, SHARD_BYTES, SPREAD_TASKS, checkpoint
+from payeelink.plans import searches, searches_sql
 from payeelink.search.index import hit_rows
 from payeelink.search.vectors import CellIndex
-from tests.support import rows_of, session_with
+from tests.support import assert_matches_sql, rows_of, session_with
 
 BEYOND_BROADCAST = {
     BROADCAST_BYTES.setting: 20_000,
@@ -77,3 +78,9 @@ def test_hits_are_not_shuffled_however_many_the_shards_are(spark, session, moved
     session.conf.set(SHARD_BYTES.setting, 76)
     assert hits(session) == hits(spark)
     assert moved.shuffles and not moved.rows_with("n:int", "buf:binary")
+
+
+def test_boosting_leaves_a_names_own_hits_where_they_are(session, moved, sample_data):
+    found = checkpoint(searches.boost_candidates(session, sample_data))
+    assert_matches_sql(found, searches_sql.BOOSTED_HITS, sample_data)
+    assert moved.rows_with("keyword_hits:") and not moved.rows_with("name_clean:", "hits:")
