@@ -84,3 +84,9 @@ def test_boosting_leaves_a_names_own_hits_where_they_are(session, moved, sample_
     found = checkpoint(searches.boost_candidates(session, sample_data))
     assert_matches_sql(found, searches_sql.BOOSTED_HITS, sample_data)
     assert moved.rows_with("keyword_hits:") and not moved.rows_with("name_clean:", "hits:")
+
+
+def test_listing_both_searches_leaves_a_names_own_hits_where_they_are(session, moved, sample_data):
+    found = checkpoint(searches.dual_name_search(session, sample_data))
+    assert_matches_sql(found, searches_sql.DUAL_HITS, sample_data)
+    assert moved.rows_with("keyword_hits:") and not moved.rows_with("name_clean:", "hits:")
