@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payeelink.cluster import BROADCAST_BYTES, SHARD_BYTES, SPREAD_TASKS, checkpoint
-from payeelink.plans import searches, searches_sql
+from payeelink.plans import model_replies, model_replies_sql, searches, searches_sql
 from payeelink.search.index import hit_rows
 from payeelink.search.vectors import CellIndex
 from tests.support import assert_matches_sql, rows_of, session_with
@@ -90,3 +90,10 @@ def test_listing_both_searches_leaves_a_names_own_hits_where_they_are(session, m
     found = checkpoint(searches.dual_name_search(session, sample_data))
     assert_matches_sql(found, searches_sql.DUAL_HITS, sample_data)
     assert moved.rows_with("keyword_hits:") and not moved.rows_with("name_clean:", "hits:")
+
+
+def test_a_names_own_hits_are_not_stored_on_their_way_to_a_judge(session, moved, sample_data):
+    found = model_replies.adjudicate_with_hook(session, sample_data)
+    assert_matches_sql(found, model_replies_sql.OFFLINE_REPLIES, sample_data)
+    assert moved.stored and not any("hits" in schema.names for schema in moved.stored)
+    assert moved.rows_with("name_clean:", ",hits:") == found.count()
