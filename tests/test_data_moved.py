@@ -97,3 +97,9 @@ def test_a_names_own_hits_are_not_stored_on_their_way_to_a_judge(session, moved,
     assert_matches_sql(found, model_replies_sql.OFFLINE_REPLIES, sample_data)
     assert moved.stored and not any("hits" in schema.names for schema in moved.stored)
     assert moved.rows_with("name_clean:", ",hits:") == found.count()
+
+
+def test_hits_are_merged_without_their_entity_ids(session, moved, sample_data):
+    found = checkpoint(searches.merge_candidates(session, sample_data))
+    assert_matches_sql(found, searches_sql.CANDIDATES, sample_data)
+    assert moved.rows_with("hits:") and not moved.rows_with("hits:", "childcompanyid:")
