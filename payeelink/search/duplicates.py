@@ -20,7 +20,7 @@ from payeelink.operators.lookup import Lookup
 from payeelink.search.dice import DiceScorer
 from payeelink.search.index import hit_rows
 from payeelink.search.scorers import Pairs
-from payeelink.search.shards import Batches, shard_rows
+from payeelink.search.shards import Batches, Shards, shard_rows
 from payeelink.search.texts import (
     KEYS_PER_NAME,
     TrigramIndex,
@@ -146,26 +146,31 @@ def _self_join(
     schema: T.StructType,
     asking: Callable[[DataFrame], DataFrame] = lambda blocked: blocked,
 ) -> DataFrame:
-    """Summarize the close pairs that the ``asking`` texts have, by batch or else by tile."""
+    """Summarize the close pairs that the ``asking`` texts have, by shard or else by tile."""
     floor = max(lowest_similarity(min_score), DiceScorer.lowest)
 
     def compare(left: pa.RecordBatch, right: pa.RecordBatch, scorer: DiceScorer) -> Batches:
         close = scorer.pairs(left[FEATURES], np.full(len(left), floor), None)
         return summarize(left["id"], right["id"], close)
 
+    def against_shards(parcel: pa.RecordBatch, shards: Batches) -> Batches:
+        for shard in shards:
+            yield from compare(parcel, shard, DiceScorer(shard[FEATURES]))
+
     if size.rows and size.fits_broadcast(sets.sparkSession):
-        shared, rows_each = broadcast_entries(sets, size), shard_rows(sets.sparkSession, size)
+        asked = asking(sets.withColumn(BLOCKS, F.lit([0]))).drop(BLOCKS)
+        # Every Python worker keeps its own copy of a broadcast, so only a single shard is sent.
+        if size.rows > shard_rows(sets.sparkSession, size):
+            shards, features = Shards.of(sets, size), F.col(FEATURES)
+            return shards.sweep(asked, "id", features, against_shards, schema, lambda found: found)
+        shared = broadcast_entries(sets, size)
 
-        # A scorer takes many times the bytes of its sets, so it is built for a shard at a time.
         def against_all(batches: Batches) -> Batches:
-            own = list(batches)
-            for start in range(0, len(shared.value) if own else 0, rows_each):
-                shard = shared.value.slice(start, rows_each)
-                scorer = DiceScorer(shard[FEATURES])
-                for batch in own:
-                    yield from compare(batch, shard, scorer)
-
-        return asking(sets.withColumn(BLOCKS, F.lit([0]))).mapInArrow(against_all, schema)
+            scorer = DiceScorer(shared.value[FEATURES])
+            for batch in batches:
+                yield from compare(batch, shared.value, scorer)
+
+        return asked.mapInArrow(against_all, schema)
 
     def within(tile: Tile) -> pa.RecordBatch:
         scorer = DiceScorer(tile.entries[FEATURES])

@@ -7,7 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from payeelink.cluster import BROADCAST_BYTES, SHARD_BYTES, SPREAD_TASKS, checkpoint
-from payeelink.plans import model_replies, model_replies_sql, searches, searches_sql
+from payeelink.plans import (
+    master,
+    master_sql,
+    model_replies,
+    model_replies_sql,
+    searches,
+    searches_sql,
+)
+from payeelink.search import duplicates
 from payeelink.search.index import hit_rows
 from payeelink.search.vectors import CellIndex
 from tests.support import assert_matches_sql, rows_of, session_with
@@ -103,3 +111,19 @@ def test_hits_are_merged_without_their_entity_ids(session, moved, sample_data):
     found = checkpoint(searches.merge_candidates(session, sample_data))
     assert_matches_sql(found, searches_sql.CANDIDATES, sample_data)
     assert moved.rows_with("hits:") and not moved.rows_with("hits:", "childcompanyid:")
+
+
+@pytest.mark.parametrize("tasks", [1, 8])
+def test_no_worker_is_sent_a_master_of_several_shards(session, sample_data, monkeypatch, tasks):
+    send = duplicates.broadcast_entries
+
+    def watched(entries, size):
+        assert entries.sparkSession is not session, f"{size.rows} entries were broadcast"
+        return send(entries, size)
+
+    monkeypatch.setattr(duplicates, "broadcast_entries", watched)
+    session.conf.unset(BROADCAST_BYTES.setting)
+    session.conf.set(SHARD_BYTES.setting, 20_000)
+    session.conf.set(SPREAD_TASKS.setting, tasks)
+    found = master.master_duplicate_pairs(session, sample_data)
+    assert_matches_sql(found, master_sql.DUPLICATE_PAIRS, sample_data)
