@@ -10,7 +10,7 @@ from payeelink.functions.decisions import REFUSALS, UNMATCHED, declines
 from payeelink.functions.names import normalized_key
 from payeelink.functions.replies import Reading, read_banded, read_banded_strictly, read_tagged
 from payeelink.functions.text import normalize, strip_white_space
-from payeelink.operators.candidates import best_candidates, search_twice
+from payeelink.operators.candidates import best_candidates, for_merging, search_twice
 from payeelink.operators.decisions import uncertain
 from payeelink.operators.lookup import Lookup
 from payeelink.operators.model_calls import BestCandidateJudge, Judge
@@ -97,13 +97,15 @@ def _parsed(log: DataFrame, said: Reading) -> DataFrame:
 def reply_grounding_check(spark: SparkSession, data: str, config: Config = DEFAULT) -> DataFrame:
     """Whether each reply names one of its candidates, another entity, or one that doesn't exist."""
     run = Run(spark, data, config)
-    search, names = run.candidate_search(), run.cleaned.names()
-    replies = checkpoint(run.tagged_replies(names).join(names, CLEAN, "left_semi"))
+    search, names = for_merging(run.candidate_search()), run.cleaned.names()
+    logged = run.tagged_replies(names).join(names, CLEAN, "left_semi")
+    matched_name = read_tagged(REPLY).name.alias("matched_name")
+    replies = checkpoint(logged.select(CLEAN, "reply_id", matched_name))
     candidates = best_candidates(search_twice(replies.select(CLEAN), search), config.scoring)
     said = candidates.join(replies, CLEAN).select(
         CLEAN,
         "reply_id",
-        read_tagged(REPLY).name.alias("matched_name"),
+        "matched_name",
         F.transform("candidates", lambda candidate: normalize(candidate["name"])).alias("offered"),
     )
     forms = run.inputs.master().select(normalize(ENTITY_NAME).alias("form")).distinct()

@@ -127,3 +127,10 @@ def test_no_worker_is_sent_a_master_of_several_shards(session, sample_data, monk
     session.conf.set(SPREAD_TASKS.setting, tasks)
     found = master.master_duplicate_pairs(session, sample_data)
     assert_matches_sql(found, master_sql.DUPLICATE_PAIRS, sample_data)
+
+
+def test_the_grounding_check_keeps_only_the_name_of_a_reply(session, moved, sample_data):
+    found = checkpoint(model_replies.reply_grounding_check(session, sample_data))
+    assert_matches_sql(found, model_replies_sql.REPLY_GROUNDING, sample_data)
+    assert not any("llm_raw" in schema.names for schema in moved.stored)
+    assert moved.rows_with("hits:") and not moved.rows_with("hits:", "childcompanyid:")
