@@ -12,6 +12,8 @@ from payeelink.plans import (
     master_sql,
     model_replies,
     model_replies_sql,
+    resolution,
+    resolution_sql,
     searches,
     searches_sql,
 )
@@ -134,3 +136,16 @@ def test_the_grounding_check_keeps_only_the_name_of_a_reply(session, moved, samp
     assert_matches_sql(found, model_replies_sql.REPLY_GROUNDING, sample_data)
     assert not any("llm_raw" in schema.names for schema in moved.stored)
     assert moved.rows_with("hits:") and not moved.rows_with("hits:", "childcompanyid:")
+
+
+def vectors_shuffled(job, sql, session, moved, data):
+    """The supplied vectors that a job shuffles, as a share of the distinct ones."""
+    session.conf.unset(BROADCAST_BYTES.setting)
+    assert_matches_sql(job(session, data), sql, data)
+    texts = session.read.parquet(f"{data}/name_vectors.parquet").select("query_text").distinct()
+    return moved.rows_with("query_text:") / texts.count()
+
+
+def test_bands_by_vector_shuffle_only_the_vectors_that_they_search(session, moved, sample_data):
+    job, sql = resolution.resolve_banded_vectors, resolution_sql.BANDED_ROWS_BY_VECTORS
+    assert 0 < vectors_shuffled(job, sql, session, moved, sample_data) < 0.5
