@@ -34,6 +34,7 @@ from payeelink.search.tiles import (
     Tile,
     block_count,
     broadcast_entries,
+    in_crowded_block,
     pack_blocks,
     score_tiles,
 )
@@ -157,12 +158,15 @@ def _self_join(
         for shard in shards:
             yield from compare(parcel, shard, DiceScorer(shard[FEATURES]))
 
+    def swept(asked: DataFrame) -> DataFrame:
+        shards, features = Shards.of(sets, size), F.col(FEATURES)
+        return shards.sweep(asked, "id", features, against_shards, schema, lambda found: found)
+
     if size.rows and size.fits_broadcast(sets.sparkSession):
         asked = asking(sets.withColumn(BLOCKS, F.lit([0]))).drop(BLOCKS)
         # Every Python worker keeps its own copy of a broadcast, so only a single shard is sent.
         if size.rows > shard_rows(sets.sparkSession, size):
-            shards, features = Shards.of(sets, size), F.col(FEATURES)
-            return shards.sweep(asked, "id", features, against_shards, schema, lambda found: found)
+            return swept(asked)
         shared = broadcast_entries(sets, size)
 
         def against_all(batches: Batches) -> Batches:
@@ -178,7 +182,11 @@ def _self_join(
 
     blocks = pack_blocks(telling_trigrams(F.lit(floor)), block_count(size.rows * KEYS_PER_NAME))
     blocked = rarest_first(sets, trigram_counts(sets)).withColumn(BLOCKS, blocks)
-    return score_tiles(asking(blocked), blocked, within, schema, _TILE_SHARE)
+    asked, is_common = asking(blocked), in_crowded_block(blocked, _TILE_SHARE)
+    if is_common is None:
+        return score_tiles(asked, blocked, within, schema, _TILE_SHARE)
+    tiled = score_tiles(asked.where(~is_common), blocked, within, schema, _TILE_SHARE)
+    return tiled.union(swept(asked.where(is_common).drop(BLOCKS).distinct()))
 
 
 def _ordered_pairs(left: pa.Array, right: pa.Array, close: Iterator[Pairs]) -> Batches:

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from payeelink.cluster import BROADCAST_BYTES, SHARD_BYTES, SPREAD_TASKS, checkpoint
+from payeelink.cluster import BROADCAST_BYTES, SHARD_BYTES, SPREAD_TASKS, TILE_VALUES, checkpoint
+from payeelink.functions.similarity import trigrams
 from payeelink.plans import (
     master,
     master_sql,
@@ -19,6 +20,7 @@ from payeelink.plans import (
 )
 from payeelink.search import duplicates
 from payeelink.search.index import hit_rows
+from payeelink.search.texts import TrigramIndex, with_trigrams
 from payeelink.search.vectors import CellIndex
 from tests.support import assert_matches_sql, rows_of, session_with
 
@@ -149,3 +151,39 @@ def vectors_shuffled(job, sql, session, moved, data):
 def test_bands_by_vector_shuffle_only_the_vectors_that_they_search(session, moved, sample_data):
     job, sql = resolution.resolve_banded_vectors, resolution_sql.BANDED_ROWS_BY_VECTORS
     assert 0 < vectors_shuffled(job, sql, session, moved, sample_data) < 0.5
+
+
+def test_names_of_common_words_are_not_copied_for_every_tile(spark, session, moved):
+    # The names are made up. Half of them differ only in a number, so they crowd a few blocks.
+    letters = np.random.default_rng(2).choice(list("abcdefghijklmnopqrstuvwxyz"), (2000, 6))
+    brands = ["".join(row) for row in letters]
+    names = brands + [f"Velmo Freight Lines Depot {number}" for number in range(2000)]
+    rare, common = [*brands[:60], "?"], [f"Velmo Freight Lines Depo {n}" for n in range(40)]
+
+    def hits(each):
+        entries = each.createDataFrame(enumerate(names), "id int, name string")
+        index = TrigramIndex(with_trigrams(entries, "name"), 3, 75)
+        asked = each.createDataFrame(zip(rare + common), "text string")
+        found = checkpoint(index.search(asked, "text", trigrams("text")))
+        return found.count(), rows_of(hit_rows(found))
+
+    session.conf.set(SHARD_BYTES.setting, 20_000)
+    session.conf.set(TILE_VALUES.setting, 4_000)
+    assert hits(session) == hits(spark)
+    assert 0 < moved.rows_with("_block:", "text:") <= 12 * len(rare)
+
+
+def test_pairs_of_common_words_are_found_without_a_copy_for_every_tile(spark, session, moved):
+    # The names are made up. A third of them differ only in a number.
+    letters = np.random.default_rng(2).choice(list("abcdefghijklmnopqrstuvwxyz"), (1000, 9))
+    brands = ["".join(row) + ending for row in letters for ending in ("", " A")]
+    names = brands + [f"Velmo Freight Lines Depot {number}" for number in range(1000)]
+
+    def pairs(each):
+        rows = each.createDataFrame(enumerate(names), "id int, name string")
+        found = duplicates.similar_pairs(rows, "id", "name", 90)
+        return rows_of(found, "left.id", "right.id", "score")
+
+    session.conf.set(TILE_VALUES.setting, 16_000)
+    assert pairs(session) == pairs(spark)
+    assert 0 < moved.rows_with("_query_part:int,_entry_part:") <= 12 * len(brands)
