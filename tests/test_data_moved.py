@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from payeelink.cluster import BROADCAST_BYTES, SHARD_BYTES, SPREAD_TASKS, TILE_VALUES, checkpoint
 from payeelink.functions.similarity import trigrams
 from payeelink.plans import (
+    continued,
     master,
     master_sql,
     model_replies,
@@ -187,3 +188,9 @@ def test_pairs_of_common_words_are_found_without_a_copy_for_every_tile(spark, se
     session.conf.set(TILE_VALUES.setting, 16_000)
     assert pairs(session) == pairs(spark)
     assert 0 < moved.rows_with("_query_part:int,_entry_part:") <= 12 * len(brands)
+
+
+def test_a_restarted_run_stores_candidates_but_not_a_names_own_hits(session, moved, sample_data):
+    found = continued.resolve_resume_after_stop(session, sample_data)
+    assert_matches_sql(found, resolution_sql.REPLY_FIRST_ROWS, sample_data)
+    assert moved.stored and not any("hits" in schema.names for schema in moved.stored)
