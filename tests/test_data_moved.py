@@ -194,3 +194,8 @@ def test_a_restarted_run_stores_candidates_but_not_a_names_own_hits(session, mov
     found = continued.resolve_resume_after_stop(session, sample_data)
     assert_matches_sql(found, resolution_sql.REPLY_FIRST_ROWS, sample_data)
     assert moved.stored and not any("hits" in schema.names for schema in moved.stored)
+
+
+def test_the_main_job_does_not_shuffle_all_vectors_for_each_search(session, moved, sample_data):
+    job, sql = resolution.resolve_config_driven_vectors, resolution_sql.REPLY_FIRST_ROWS_BY_VECTORS
+    assert 0 < vectors_shuffled(job, sql, session, moved, sample_data) < 1
