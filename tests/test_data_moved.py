@@ -1,13 +1,18 @@
 """What jobs shuffle and store on their way when their tables are too large for a broadcast."""
 
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from payeelink.cluster import BROADCAST_BYTES, SHARD_BYTES, SPREAD_TASKS, TILE_VALUES, checkpoint
+from payeelink.columns import CLEAN, ENTITY_NAME, NORMALIZED, RAW
+from payeelink.config import DEFAULT, Scoring
 from payeelink.functions.similarity import trigrams
+from payeelink.operators.candidates import KEYWORD_HITS, best_candidates, search_twice
+from payeelink.operators.registry import Resolution, Spellings, count_spellings
 from payeelink.plans import (
     continued,
     master,
@@ -19,10 +24,12 @@ from payeelink.plans import (
     searches,
     searches_sql,
 )
+from payeelink.plans.run import Run
 from payeelink.search import duplicates
 from payeelink.search.index import hit_rows
 from payeelink.search.texts import TrigramIndex, with_trigrams
 from payeelink.search.vectors import CellIndex
+from payeelink.sources.tables import Folder
 from tests.support import assert_matches_sql, rows_of, session_with
 
 BEYOND_BROADCAST = {
@@ -33,16 +40,16 @@ BEYOND_BROADCAST = {
 }
 
 
-def shuffles_of(plan):
-    """The schema, as text, and the number of rows of each shuffle of an executed plan."""
+def shuffles_of(plan, metric="shuffleRecordsWritten"):
+    """The schema, as text, and the rows or another metric of each shuffle of an executed plan."""
     if plan.nodeName() == "AdaptiveSparkPlan":
-        yield from shuffles_of(plan.executedPlan())
+        yield from shuffles_of(plan.executedPlan(), metric)
     elif plan.nodeName().endswith("QueryStage"):
-        yield from shuffles_of(plan.plan())
-    elif (written := plan.metrics().get("shuffleRecordsWritten")).isDefined():
+        yield from shuffles_of(plan.plan(), metric)
+    elif (written := plan.metrics().get(metric)).isDefined():
         yield plan.schema().catalogString(), written.get().value()
     for number in range(plan.children().size()):
-        yield from shuffles_of(plan.children().apply(number))
+        yield from shuffles_of(plan.children().apply(number), metric)
 
 
 @dataclass
@@ -199,3 +206,54 @@ def test_a_restarted_run_stores_candidates_but_not_a_names_own_hits(session, mov
 def test_the_main_job_does_not_shuffle_all_vectors_for_each_search(session, moved, sample_data):
     job, sql = resolution.resolve_config_driven_vectors, resolution_sql.REPLY_FIRST_ROWS_BY_VECTORS
     assert 0 < vectors_shuffled(job, sql, session, moved, sample_data) < 1
+
+
+def test_a_restart_neither_counts_nor_decides_names_again(session, moved, sample_data, output):
+    first, outputs = DEFAULT.sources[0].output_table, Folder(session, output)
+    continued.resume(Run(session, sample_data, DEFAULT), outputs, stop_after=first)
+    assert moved.rows_with(f"{RAW}:", ",count:")
+    moved.shuffles.clear()
+
+    found = continued.resume(Run(session, sample_data, DEFAULT), outputs)
+    assert_matches_sql(found, resolution_sql.REPLY_FIRST_ROWS, sample_data)
+    assert not moved.rows_with(f"{RAW}:", ",count:") and not moved.rows_with("llm_raw:")
+
+
+def test_payments_are_shuffled_and_returned_in_runs_of_one_spelling(session):
+    # The names are made up. Each recurs only after 2,000 others, too late to be compressed.
+    name = F.sha2((F.col("id") % 2000).cast("string"), 256).alias(RAW)
+    rows = session.range(0, 100_000, 1, 2).select("id", name)
+    spellings = Spellings.normalized(count_spellings(rows))
+    decisions = spellings.names().withColumn(ENTITY_NAME, F.lower(NORMALIZED))
+    resolved = Resolution.of(spellings, decisions, {ENTITY_NAME: "none"}).apply(rows)
+
+    found = resolved.collect()
+    assert sorted(map(tuple, found)) == rows_of(rows, "id", RAW, RAW)
+    assert len(list(groupby(row[RAW] for row in found))) == 2000
+    shuffles = shuffles_of(resolved._jdf.queryExecution().executedPlan(), "shuffleBytesWritten")
+    assert 0 < sum(size for _, size in shuffles) < 20 * len(found)
+
+
+@pytest.mark.parametrize("scoring", [Scoring(), Scoring(candidates=2, keyword_in_candidate=0.8)])
+def test_a_keyword_keeps_only_the_hits_that_affect_the_candidates(spark, scoring):
+    # The names and hits are made up, with many ties, repeated names and invalid ones.
+    draw, brands = np.random.default_rng(7), [f"Velmo{number}" for number in range(80)]
+    names = [f"{brand} {trade}" for brand in brands for trade in ("Cargo", "Foods")]
+
+    def hits(text):
+        brand = text.split()[0]
+        pool = [None, "Velmo", brand, f"{brand} Cargo Inc", *(f"Orbek {n}" for n in range(9))]
+        similarities = np.sort(draw.integers(-2, 9, draw.choice([0, 3, 15, 15, 15])) / 8)[::-1]
+        return [(pool[draw.integers(len(pool))], value) for value in similarities.tolist()]
+
+    schema = f"text string, hits array<struct<{ENTITY_NAME}: string, similarity: double>>"
+    answers = spark.createDataFrame([(text, hits(text)) for text in brands + names], schema)
+
+    def search(texts, column):
+        return texts.join(answers.withColumnRenamed("text", column), column)
+
+    asked = spark.createDataFrame(zip(names), f"{CLEAN} string")
+    whole, cut = (search_twice(asked, search, merged_by=each) for each in (None, scoring))
+    assert rows_of(best_candidates(cut, scoring)) == rows_of(best_candidates(whole, scoring))
+    before, after = (each.agg(F.sum(F.size(KEYWORD_HITS))).first()[0] for each in (whole, cut))
+    assert after < 0.8 * before
