@@ -257,3 +257,11 @@ def test_a_keyword_keeps_only_the_hits_that_affect_the_candidates(spark, scoring
     assert rows_of(best_candidates(cut, scoring)) == rows_of(best_candidates(whole, scoring))
     before, after = (each.agg(F.sum(F.size(KEYWORD_HITS))).first()[0] for each in (whole, cut))
     assert after < 0.8 * before
+
+
+def test_vectors_of_other_texts_stay_put_beyond_the_broadcast_limit(session, moved, sample_data):
+    session.conf.set(BROADCAST_BYTES.setting, 4_000)
+    found = resolution.resolve_config_driven_vectors(session, sample_data)
+    assert_matches_sql(found, resolution_sql.REPLY_FIRST_ROWS_BY_VECTORS, sample_data)
+    texts = session.read.parquet(f"{sample_data}/name_vectors.parquet").select("query_text")
+    assert 0 < moved.rows_with("query_text:") < 0.5 * texts.distinct().count()
